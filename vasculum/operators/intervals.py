@@ -1,0 +1,27 @@
+"""Joining integer ranges to the values that they contain."""
+
+from pyspark.sql import DataFrame
+
+from vasculum.operators.skew import join_hot
+
+_WIDEST_SCALE = 63
+
+
+def join_contained(spans: DataFrame, values: DataFrame, low: str, high: str, value: str) -> DataFrame:
+    """Join each span to the rows of ``values`` with ``low <= value <= high``.
+
+    A ``BETWEEN`` join would compare everything with everything, and listing the members of a span fails
+    on an absurdly long one. Instead, each span is filed under the one or two blocks that cover it at the
+    power-of-two scale of its own length, and each value looks into its block at every scale. Reversed
+    spans and null bounds match nothing.
+    """
+    filed = (
+        spans.where(f"{low} <= {high}")
+        .selectExpr("*", f"coalesce(length(bin(try_subtract({high}, {low}))), {_WIDEST_SCALE}) AS _scale")
+        .selectExpr("*", f"explode(sequence(shiftright({low}, _scale), shiftright({high}, _scale))) AS _block")
+    )
+    probes = values.selectExpr("*", f"explode(sequence(1, {_WIDEST_SCALE})) AS _scale").selectExpr(
+        "*", f"shiftright(bigint({value}), _scale) AS _block"
+    )
+    near = join_hot(filed, probes, ["_scale", "_block"])
+    return near.where(f"{value} BETWEEN {low} AND {high}").drop("_scale", "_block")

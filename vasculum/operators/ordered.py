@@ -1,0 +1,133 @@
+"""Ranks, running totals and nearest neighbours within groups of any size.
+
+A plain window sorts each group in one task. Here the rows are cut into ordered slices of about equal
+size, so a large group spreads over many slices. Windows run within a slice, and one summary row per
+slice carries the totals across the cuts.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from vasculum.columns import quoted
+from vasculum.sources.scratch import materialize
+
+_SLICE = "_slice"
+
+# How two partial results of an aggregate combine, where null stands for "no rows".
+_COMBINE: dict[str, Callable[[Column, Column], Column]] = {
+    "sum": lambda left, right: F.zeroifnull(left) + F.zeroifnull(right),
+    "min": F.least,
+    "max": F.greatest,
+}
+
+
+@dataclass(frozen=True)
+class Running:
+    """The ``sum``, ``min`` or ``max`` of a SQL expression over a group's rows before the current one.
+
+    With ``following``, it covers the rows after the current one. Over no rows, a sum is 0 and the
+    others are null.
+    """
+
+    aggregate: str
+    value: str
+    following: bool = False
+
+    def frame(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        direction = F.desc if self.following else F.asc
+        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    @property
+    def total(self) -> Column:
+        return F.expr(f"{self.aggregate}({self.value})")
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows in ascending order, nulls first, within their groups. Create one with ``in_order``."""
+
+    rows: DataFrame
+    group: Sequence[str]
+    order: Sequence[str]
+
+    def with_running(self, **columns: Running) -> "OrderedGroups":
+        """Add running aggregates. They may build on those of an earlier call."""
+        in_slice = [*self.group, _SLICE]
+        # Only the first and the last group of a slice can continue in another, so at most two rows
+        # per slice remain, and there are no more slices than shuffle partitions.
+        carries = (
+            self.rows.groupBy(in_slice)
+            .agg(*(running.total.alias(name) for name, running in columns.items()))
+            .select(
+                F.struct(in_slice).alias("_carried_into"),
+                F.count("*").over(Window.partitionBy(*self.group)).alias("_slices"),
+                *(
+                    Running(running.aggregate, quoted(name))
+                    .total.over(running.frame(self.group, [_SLICE]))
+                    .alias(f"_carried_{name}")
+                    for name, running in columns.items()
+                ),
+            )
+            .where("_slices > 1")
+        )
+        local = {name: running.total.over(running.frame(in_slice, self.order)) for name, running in columns.items()}
+        joined = self.rows.withColumns(local).join(
+            F.broadcast(carries), F.struct(in_slice) == F.col("_carried_into"), "left"
+        )
+        combined = (
+            _COMBINE[running.aggregate](F.col(name), F.col(f"_carried_{name}")).alias(name)
+            for name, running in columns.items()
+        )
+        return OrderedGroups(joined.select(*self.rows.columns, *combined), self.group, self.order)
+
+    def result(self) -> DataFrame:
+        return self.rows.drop(_SLICE)
+
+
+def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    """Cut rows into ordered slices. The ``order`` columns must tell the rows of a group apart.
+
+    The slices are written down because their bounds come from a sample and would differ if recomputed.
+    """
+    sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
+    return OrderedGroups(materialize(sliced), group, order)
+
+
+def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``position``, which numbers the rows of each group from 1."""
+    counted = in_order(rows, group, order).with_running(position=Running("sum", "1")).result()
+    return counted.withColumn("position", F.expr("position + 1"))
+
+
+def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+    """The first ``limit`` rows of each group, with their ``position``.
+
+    For a small limit every task discards its surplus rows before the shuffle, so a plain window is safe.
+    """
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return with_position(rows, group, order).where(F.col("position") <= limit)
+    numbered = rows.withColumn("position", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return numbered.where(F.col("position") <= limit).withColumn("position", F.expr("bigint(position)"))
+
+
+def with_nearest(rows: DataFrame, known: DataFrame, group: str, along: str, row_id: str) -> DataFrame:
+    """An as-of join in both directions: give each row its neighbours among the known rows of its group.
+
+    Both sides have the columns ``group``, ``along`` (a non-null integer) and ``row_id``; ``known`` has at
+    most one row per group and place. The structs ``below`` (at or before the row's place), ``above`` and
+    ``nearest`` hold the other columns of the known row, or are null. Ties go to the lower ``row_id``.
+    """
+    details = [name for name in known.columns if name not in (group, along, row_id)]
+    marks = known.select(group, along, F.struct(along, row_id, *details).alias("_known"))
+    merged = in_order(rows.unionByName(marks, allowMissingColumns=True), [group], [along, row_id])
+    flanked = merged.with_running(below=Running("max", "_known"), above=Running("min", "_known", following=True))
+
+    def rank(side: str) -> str:
+        return f"named_struct('gap', abs(CAST({along} AS DECIMAL(20)) - {side}.{along}), 'id', {side}.{row_id})"
+
+    nearest = f"IF(below IS NULL OR (above IS NOT NULL AND {rank('above')} < {rank('below')}), above, below)"
+    return flanked.result().where("_known IS NULL").drop("_known").withColumn("nearest", F.expr(nearest))

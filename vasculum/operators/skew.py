@@ -1,0 +1,27 @@
+"""Joins that hold up when one key has a large share of all rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from vasculum.columns import quoted
+
+
+def join_hot(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join in a shape that lets adaptive execution split a hot key over many tasks.
+
+    Spark broadcasts a side whose size it has found to be small. Otherwise it cuts up oversized shuffle
+    partitions, but only if both sides come straight from a shuffle and no later step relies on the
+    join's partitioning. The commonest join here, of rows to an aggregate of the same key, meets neither
+    condition, so the partitioning of ``other`` and of the result is hidden from the planner.
+
+    An outer, semi or anti join can split only ``rows``; give it an ``other`` with few rows per key.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return _unpartitioned(rows.join(_unpartitioned(other, keys), keys, how), keys)
+
+
+def _unpartitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # greatest(k, k) is k, but the planner does not carry a partitioning through it.
+    template = {True: "greatest({0}, {0}) AS {0}", False: "{0}"}
+    return rows.selectExpr(*(template[name in keys].format(quoted(name)) for name in rows.columns))

@@ -1,0 +1,79 @@
+"""A stored table that takes inserts, updates and deletes without being rewritten."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vasculum.columns import DELETED
+from vasculum.operators.cleaning import latest_per_key
+from vasculum.operators.skew import join_hot
+from vasculum.sources.stored import StoredTable
+
+# Batches of changes that may pile up before they are folded into one.
+BATCHES_BEFORE_FOLDING = 32
+
+_MERGE_NUMBER = "_merge_number"
+
+
+class MergedTable:
+    """A starting table and the changes made to it since, combined when read.
+
+    For each key, the change that is greatest in the ``version`` columns (or else was merged last) replaces
+    all starting rows of that key, or removes them if its ``is_deleted`` is true. A merge costs as much as its
+    changes, not as much as the table, and versioned changes can be merged twice or in any order.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], version: Sequence[str] = ()) -> None:
+        self._start = StoredTable(spark, f"{folder}/start")
+        self._folder = folder
+        self._key = list(key)
+        self._version = [*version, _MERGE_NUMBER]
+
+    @property
+    def exists(self) -> bool:
+        return self._start.current() is not None
+
+    def begin(self, rows: DataFrame, stamp: str | None = None) -> None:
+        """Start afresh from these rows, unless the table was already started under this stamp."""
+        if not self._start.has_stamp(stamp):
+            self._start.replace(rows, stamp=stamp)
+
+    def merge(self, changes: DataFrame, stamp: str | None = None) -> None:
+        """Add a batch of changes. Repeating the latest merge under the same stamp adds nothing."""
+        log = self._changes()
+        latest = log.current()
+        if latest and latest.number - latest.since >= BATCHES_BEFORE_FOLDING:
+            log.replace(latest_per_key(log.read(), self._key, self._version), stamp=latest.stamp)
+        if DELETED not in changes.columns:
+            changes = changes.withColumn(DELETED, F.lit(False))
+        log.append(changes.withColumn(_MERGE_NUMBER, F.lit(latest.number if latest else 0)), stamp=stamp)
+
+    def starting_rows(self) -> DataFrame:
+        return self._start.read()
+
+    def deciding_changes(self, only: DataFrame | None = None) -> DataFrame:
+        """The winning change of every changed key, deletions included."""
+        return latest_per_key(_narrowed(self._changes().read(), only), self._key, self._version).drop(_MERGE_NUMBER)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The rows in force. Columns that only changes have are null in rows that never changed.
+
+        ``only`` narrows the result to given values of columns that the key determines.
+        """
+        start = _narrowed(self.starting_rows(), only)
+        if self._changes().current() is None:
+            return start
+        deciding = self.deciding_changes(only)
+        untouched = join_hot(start, deciding.select(self._key), self._key, "left_anti").select(start.columns)
+        return untouched.unionByName(deciding.where(f"NOT {DELETED}").drop(DELETED), allowMissingColumns=True)
+
+    def _changes(self) -> StoredTable:
+        start = self._start.current()
+        if start is None:
+            raise FileNotFoundError(f"no starting table in {self._folder}")
+        return StoredTable(self._start.spark, f"{self._folder}/changes-{start.number}")
+
+
+def _narrowed(rows: DataFrame, only: DataFrame | None) -> DataFrame:
+    return rows if only is None else join_hot(rows, only, only.columns, "left_semi").select(rows.columns)
