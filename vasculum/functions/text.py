@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vasculum.columns import quoted
+
 # The accented letters that a search treats as their plain letter.
 ACCENTS = {
     "a": "àáâãäå",
@@ -16,32 +18,37 @@ ACCENTS = {
 }
 _ACCENTED = "".join(ACCENTS.values())
 _PLAIN = "".join(plain * len(accented) for plain, accented in ACCENTS.items())
+_FOLDING = f"'{_ACCENTED}', '{_PLAIN}'"
 
 
-def tokens(*columns: Column | str) -> Column:
+def tokens(*columns: str) -> Column:
     """The search words of the columns, in order: lower-cased, accent-folded runs of letters and digits.
 
     Null text has no words, and no word spans two columns.
     """
-    folded = F.translate(F.lower(F.concat_ws(" ", *columns)), _ACCENTED, _PLAIN)
-    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}]+"), 0)
+    text = f"concat_ws(' ', {', '.join(map(quoted, columns))})"
+    # Folding is the slowest step, and text with one byte per character has nothing to fold.
+    folded = f"IF(length({text}) = octet_length({text}), lower({text}), translate(lower({text}), {_FOLDING}))"
+    return F.expr(rf"regexp_extract_all({folded}, r'[\p{{L}}\p{{N}}]+', 0)")
 
 
-def phrase(column: Column | str) -> Column:
+def phrase(column: str) -> Column:
     """A text reduced to its search words with one space between them; empty if it has none."""
     return F.array_join(tokens(column), " ")
 
 
-def name_words(column: Column | str) -> Column:
+def name_words(column: str) -> Column:
     """The distinct lower-cased parts of a family name, split at hyphens and Unicode white space.
 
     Accents and apostrophes are kept, and a hyphen at either end leaves an empty part.
     """
-    stripped = F.regexp_replace(column, r"(?U)^\s+|\s+\z", "")
-    return F.array_distinct(F.split(F.lower(stripped), r"(?U)[-\s]+"))
+    name = quoted(column)
+    stripped = rf"regexp_replace(lower({name}), r'(?U)^\s++|(?<!\s)\s++\z', '')"
+    parts = rf"array_distinct(split(regexp_replace({stripped}, r'(?U)[-\s]+', '-'), '-'))"
+    return F.expr(rf"IF({name} NOT RLIKE r'(?U)[-\s]', array(lower({name})), {parts})")
 
 
-def names_agree(left: Column | str, right: Column | str) -> Column:
+def names_agree(left: str, right: str) -> Column:
     """Whether two family names share a part, as ``Smith`` and ``Smith-Jones`` do. Never null."""
     return F.coalesce(F.arrays_overlap(name_words(left), name_words(right)), F.lit(False))
 

@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vasculum.columns import SURNAME
 from vasculum.operators import lookups
 from vasculum.operators.cleaning import limited_to
 from vasculum.plans.collection import Collection, Source
@@ -15,7 +17,10 @@ def specimen_locator(
     """Locate specimens by collector surname, record number and year."""
     collection = Collection.of(spark, source)
     requests = collection.requests("locate", collector_surname=surname, record_number=number, year=year)
-    return lookups.locate_specimens(collection.occurrences, requests, collection.addresses)
+    specimens = collection.occurrences
+    if surname is not None:
+        specimens = specimens.where((F.col(SURNAME) == surname) & (F.col("year") == year))
+    return lookups.locate_specimens(specimens, requests, collection.addresses)
 
 
 def fuzzy_specimen_locator(

@@ -65,6 +65,6 @@ def refresh_attribution(spark: SparkSession, source: Source, *, output: str | No
 
 
 def _quarantine(rejected: DataFrame, folder: str) -> None:
-    """Add the rejected rows that an earlier run has not already set aside."""
+    """Set each rejected row aside once, however often it is delivered or the job is run."""
     quarantine = StoredTable(rejected.sparkSession, f"{folder}/quarantine")
-    quarantine.append(rejected.exceptAll(quarantine.read()) if quarantine.current() else rejected)
+    quarantine.append(rejected.subtract(quarantine.read()) if quarantine.current() else rejected.distinct())

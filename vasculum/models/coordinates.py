@@ -15,8 +15,6 @@ _WHOLE_COUNTRY = ""
 _DOUBT_DEGREES = 0.2
 _RANK_ACCURACY = 200
 
-_INPUTS = ["countrycode", "locality"]
-
 
 def _with_words(rows: DataFrame) -> DataFrame:
     words = F.array_append(F.array_distinct(tokens("locality")), _WHOLE_COUNTRY)
@@ -43,11 +41,19 @@ def learn_gazetteer(located: DataFrame) -> DataFrame:
     )
 
 
-def place_localities(localities: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Put each distinct locality of a known country where its least vague word lies."""
-    known = join_hot(_with_words(localities.select(_INPUTS).distinct()), gazetteer, ["countrycode", "word"])
-    best = known.groupBy(_INPUTS).agg(F.expr("min(struct(vagueness, -length(word), word, latitude, longitude)) AS best"))
-    return best.selectExpr(*_INPUTS, "best.latitude AS predicted_latitude", "best.longitude AS predicted_longitude")
+def place_localities(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Put each row where the least vague word of its locality lies; nowhere if its country is unknown."""
+    wording = ["countrycode", "wording"]
+    # A hash stands in for the text, which would otherwise be shuffled once for each of its words.
+    hashed = rows.withColumn("wording", F.xxhash64("locality"))
+    words = _with_words(hashed.select(*wording, "locality").distinct())
+    best = (
+        join_hot(words, gazetteer, ["countrycode", "word"])
+        .groupBy(wording)
+        .agg(F.expr("min(struct(vagueness, -length(word), latitude, longitude)) AS best"))
+        .selectExpr(*wording, "best.latitude AS predicted_latitude", "best.longitude AS predicted_longitude")
+    )
+    return join_hot(hashed, best, wording, "left").drop("wording")
 
 
 def predict_points(specimens: DataFrame) -> DataFrame:
@@ -55,8 +61,8 @@ def predict_points(specimens: DataFrame) -> DataFrame:
     described = specimens.where("countrycode IS NOT NULL AND locality IS NOT NULL")
     is_training = has_usable_point() & ~is_held_out(TRIP)
     wanted = described.where(~is_training).select(
-        "gbifid", has_usable_point().alias("is_test"), *_INPUTS, LATITUDE, LONGITUDE
+        "gbifid", has_usable_point().alias("is_test"), "countrycode", "locality", LATITUDE, LONGITUDE
     )
-    placed = join_hot(wanted, place_localities(wanted, learn_gazetteer(described.where(is_training))), _INPUTS, "left")
+    placed = place_localities(wanted, learn_gazetteer(described.where(is_training)))
     error = F.when(F.col("is_test"), distance_km(LATITUDE, LONGITUDE, "predicted_latitude", "predicted_longitude"))
     return placed.select("gbifid", "is_test", "predicted_latitude", "predicted_longitude", error.alias("error_km"))

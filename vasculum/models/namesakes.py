@@ -22,8 +22,7 @@ _HALVING_DAYS = 30
 
 def _clues() -> Column:
     """What a specimen tells about its collector, as texts. A clue is null when a value it needs is."""
-    first_collector = F.regexp_extract("recordedby", "^[^;|&]*", 0)
-    signature = F.nullif(F.array_join(F.sort_array(tokens(first_collector)), " "), F.lit(""))
+    signature = F.array_join(F.sort_array(tokens("first_collector")), " ")
     return F.array(
         F.lit("surname"),
         F.concat(F.lit("signature "), signature),
@@ -38,8 +37,9 @@ def predict_people(attributed: DataFrame) -> DataFrame:
 
     ``confidence`` is the winner's share of the votes, and held-out rows also get ``is_correct``.
     """
+    signed = attributed.withColumn("first_collector", F.regexp_extract("recordedby", "^[^;|&]*", 0))
     rows = materialize(
-        attributed.where(f"{SURNAME} IS NOT NULL").select(
+        signed.where(f"{SURNAME} IS NOT NULL").select(
             "gbifid",
             "profile_id",
             (F.col("profile_id").isNotNull() & is_held_out(TRIP)).alias("is_test"),

@@ -79,11 +79,12 @@ def _specimen_node() -> Column:
 
 def _citations(specimens: DataFrame, end: Column) -> DataFrame:
     """The value of ``end`` for a citing (``a``) and a cited (``b``) specimen. Shared numbers link nothing."""
-    owners = uniquely_keyed(specimens.select("catalognumber", end.alias("b")), "catalognumber")
     citing = specimens.where("othercatalognumbers IS NOT NULL").select(
         end.alias("a"), F.explode(list_items("othercatalognumbers")).alias("catalognumber")
     )
-    return join_hot(citing, owners, "catalognumber").select("a", "b")
+    numbered = specimens.select("catalognumber", end.alias("b"))
+    cited = join_hot(numbered, citing.select("catalognumber").distinct(), "catalognumber")
+    return join_hot(citing, uniquely_keyed(cited, "catalognumber"), "catalognumber").select("a", "b")
 
 
 def duplicate_groups(specimens: DataFrame) -> DataFrame:

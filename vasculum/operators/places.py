@@ -89,45 +89,47 @@ def match_similar_localities(specimens: DataFrame, min_similarity: float = 0.7)
     def enough(shared: str, size: str, other_size: str) -> str:
         return f"{threshold.denominator}L * ({shared}) >= {threshold.numerator}L * ({size} + {other_size} - ({shared}))"
 
+    localities = materialize(
+        _with_locality_key(specimens)
+        .groupBy(_LOCALITY)
+        .agg(F.expr("min(gbifid) AS id"), F.expr("min(IF(is_located, gbifid, NULL)) AS donor_gbifid"))
+    )
     leading = materialize(
-        _words_by_rarity(specimens)
-        .selectExpr("*", "size(words) AS size", "posexplode(words) AS (place, word)")
+        localities.join(_words_by_rarity(localities), "id")
+        .selectExpr(*localities.columns, "size(words) AS size", "posexplode(words) AS (place, word)")
         .where(enough("size - place", "size", "size - place"))
     )
-    crowd = ["countrycode", "word", "other_size", "other_place"]
+    crowd = ["word", "other_size", "other_place"]
     located = leading.where("donor_gbifid IS NOT NULL").selectExpr(
-        "countrycode",
-        "word",
-        "size AS other_size",
-        "place AS other_place",
-        "struct(donor_gbifid, locality_key, words) AS other",
+        "word", "size AS other_size", "place AS other_place", "struct(donor_gbifid, countrycode, locality_key) AS other"
     )
     crowds = located.groupBy(crowd).agg(F.expr("min(other) AS other"), F.expr("count(*) AS members"))
-    promising = join_hot(leading.where("donor_gbifid IS NULL"), crowds, ["countrycode", "word"]).where(
+    promising = join_hot(leading.where("donor_gbifid IS NULL"), crowds, "word").where(
         enough("least(size - place, other_size - other_place)", "size", "other_size")
     )
 
     def matches(pairs: DataFrame) -> DataFrame:
-        compared = pairs.withColumn("shared", F.expr("size(array_intersect(words, other.words))"))
+        shared = F.expr("size(array_intersect(split(locality_key, ' '), split(other.locality_key, ' ')))")
+        compared = pairs.where("countrycode = other.countrycode").withColumn("shared", computed_once(shared))
         return compared.where(enough("shared", "size", "other_size")).selectExpr(
-            *_LOCALITY,
-            """struct(shared / (size + other_size - shared) AS similarity,
-                      other.locality_key AS matched_locality_key,
-                      other.donor_gbifid) AS match""",
+            "id", "struct(shared / (size + other_size - shared) AS similarity, other.*) AS match"
         )
 
-    quick = materialize(matches(promising))
-    unsettled = promising.where("members > 1").drop("other").join(quick.select(_LOCALITY), _LOCALITY, "left_anti")
-    found = quick.union(matches(join_hot(unsettled, located, crowd)))
-    best = found.groupBy(_LOCALITY).agg(F.expr("max(match) AS match"))
-    return best.select(*_LOCALITY, "match.matched_locality_key", "match.similarity", "match.donor_gbifid")
+    def best(found: DataFrame) -> DataFrame:
+        return found.groupBy("id").agg(F.expr("max(match) AS match"))
 
+    quick = materialize(best(matches(promising)))
+    unsettled = promising.where("members > 1").drop("other").join(quick, "id", "left_anti")
+    found = quick.union(best(matches(join_hot(unsettled, located, crowd))))
+    return localities.join(found, "id").selectExpr(
+        *_LOCALITY, "match.locality_key AS matched_locality_key", "match.similarity", "match.donor_gbifid"
+    )
 
-def _words_by_rarity(specimens: DataFrame) -> DataFrame:
-    """One row per locality, with its distinct ``words`` from rare to common and its first located specimen."""
-    localities = materialize(
-        _with_locality_key(specimens).groupBy(_LOCALITY).agg(F.expr("min(IF(is_located, gbifid, NULL)) AS donor_gbifid"))
+
+def _words_by_rarity(localities: DataFrame) -> DataFrame:
+    """Each locality's distinct words, from rare to common in its country, as hashes of country and word."""
+    words = localities.selectExpr("*", "explode(array_distinct(split(locality_key, ' '))) AS text").selectExpr(
+        "id", "xxhash64(countrycode, text) AS word"
     )
-    words = localities.selectExpr("*", "explode(array_distinct(split(locality_key, ' '))) AS word")
-    counted = join_hot(words, words.groupBy("countrycode", "word").count(), ["countrycode", "word"])
-    return counted.groupBy(localities.columns).agg(F.expr("sort_array(collect_list(struct(count, word))).word AS words"))
+    counted = join_hot(words, words.groupBy("word").count(), "word")
+    return counted.groupBy("id").agg(F.expr("sort_array(collect_list(struct(count, word))).word AS words"))

@@ -20,9 +20,18 @@ def word_rows(rows: DataFrame, id_column: str, texts: Sequence[str]) -> DataFram
 
 
 def postings(rows: DataFrame, id_column: str, texts: Sequence[str]) -> DataFrame:
-    """Like ``word_rows``, with the number of ``mentions`` of the word in the row."""
-    mentions = rows.select(F.explode(tokens(*texts)).alias("token"), F.col(id_column).alias("row_id"))
-    return mentions.groupBy("token", "row_id").agg(F.expr("count(*) AS mentions"))
+    """Like ``word_rows``, with the number of ``mentions`` of the word in the row.
+
+    Mentions are counted as runs in the row's own sorted words, which needs no shuffle.
+    """
+    ends_run = "IF(word <=> get(words, i + 1), NULL, i + 1)"
+    return (
+        rows.select(F.col(id_column).alias("row_id"), computed_once(F.sort_array(tokens(*texts))).alias("words"))
+        .selectExpr("*", f"array_compact(transform(words, (word, i) -> {ends_run})) AS run_ends")
+        .selectExpr("*", "posexplode_outer(run_ends) AS (run, run_end)")
+        .where("run IS NOT NULL")
+        .selectExpr("words[run_end - 1] AS token", "row_id", "run_end - coalesce(get(run_ends, run - 1), 0) AS mentions")
+    )
 
 
 def vocabulary(index: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vasculum.columns import quoted
 from vasculum.functions.fields import field_count
 
 # Spark reads a quoted empty field as null unless null has another spelling. This one is a Unicode
@@ -82,4 +83,6 @@ def read_delimited(spark: SparkSession, path: str, file_format: FileFormat, line
         path, StructType(list(header)).add(_UNEVEN_LINE, "string")
     )
     too_long = field_count(_UNEVEN_LINE, file_format.separator) > len(header)
-    return lines.where(F.coalesce(~too_long, F.lit(True))).drop(_UNEVEN_LINE)
+    # Spark refuses a scan of nothing but the uneven lines, as a count would be, so the filter names a column.
+    first = F.col(quoted(header.names[0]))
+    return lines.where(F.coalesce(~too_long, first.isNull() | first.isNotNull())).drop(_UNEVEN_LINE)
