@@ -60,15 +60,14 @@ def _words(random: Random) -> str | None:
 def _occurrence(random: Random, gbifid: int, specimens: int) -> dict:
     pick = random.choice
     cited = [pick([f"C{random.randrange(specimens)}", f" C{gbifid - 1} ", "s.n.", ""]) for _ in range(pick([1, 2]))]
+    team = [pick([pick(SURNAMES) or " ", f" n{random.randrange(900)}"]) for _ in range(pick([1, 2, 4]))]
     return {
         "gbifid": gbifid,
         "cluster_stage1_id": pick(["1.0", "-1", f"{random.randrange(2, 55)}.0", str(gbifid % 55), pick(TRIP_IDS)]),
         "recordedby_first_familyname": pick(["Arn", "Arn", pick(SURNAMES)]),
         "recordedby": pick(["A. Arn", "Arn, A.; Bel", "B. Arn & Müller", pick(TEXTS)]),
         "recordedbyid": pick([None, claim(0, pick(ORCIDS + WIKIDATA_IDS))["object"], pick(["Q1", "", "nobody"])]),
-        "recordedby_team_familynames": pick(
-            [None, ";".join(pick([pick(SURNAMES) or " ", f" n{random.randrange(900)}"]) for _ in range(pick([1, 2, 4])))]
-        ),
+        "recordedby_team_familynames": pick([None, ";".join(team)]),
         "recordnumber": pick(TEXTS),
         "recordnumber_mainnumber": pick(NUMBERS),
         "year": pick(YEARS),
@@ -113,7 +112,7 @@ def _claim(random: Random, ids: list[int]) -> dict:
     gbifid = pick(ids)
     made = claim(gbifid, pick([ORCIDS[0], pick(ORCIDS + WIKIDATA_IDS)]), pick(["recordedBy"] * 4 + ["identifiedBy"]))
     damage = {
-        "subject": [f"{gbifid}", f" {gbifid}.0", f"https://www.specimens.example/occurrence/{gbifid}", "777777", "", None],
+        "subject": [f"{gbifid}", f" {gbifid}.0", made["subject"].replace("//", "//www."), "777777", "", None],
         "predicate": ["recordedby", "recordedBy identifiedBy", "other/recordedByID", None],
         "object": ["Q1", "Q1 ", "https://www.orcid.example/1", "", None],
     }
@@ -150,7 +149,9 @@ def _descriptions() -> list[dict]:
     licence = "http://licences.example/by-nc/4.0/legalcode"
     payloads = {
         "d1": json.dumps({"title": 'The "First"\tone', "doi": "10.0000/1", "license": licence}),
-        "d2": json.dumps({"title": "", "doi": None, "license": licence.replace("http", "https"), "tags": [{"doi": "x"}]}),
+        "d2": json.dumps(
+            {"title": "", "doi": None, "license": licence.replace("http", "https"), "tags": [{"doi": "x"}]}
+        ),
         "d3": '{"title": "Cut off", "doi": "10.',
         "D3": "{'title': 'Single quotes'}",
         "": json.dumps({"license": licence}),
@@ -175,7 +176,8 @@ def _line(random: Random, line_id: int, occurrences: list[dict]) -> dict:
         *(pick(pool) for pool in (texts, texts, numbers, numbers, ["True", "FALSE", "1", " true", ""], texts, texts)),
     ]
     whole = "\t".join(fields)
-    broken = [None, "", "gbifid", "gbifid\tyear", "\t".join(fields[:4]), whole + "\t", '7\t"open', '7\t"shut"x', "\t", '"']
+    broken = [None, "", "gbifid", "gbifid\tyear", "\t".join(fields[:4]), whole + "\t"]
+    broken += ['7\t"open', '7\t"shut"x', "\t", '"']
     exported = START + timedelta(days=random.randrange(4))
     return {
         "line_id": line_id,

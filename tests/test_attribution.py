@@ -34,6 +34,7 @@ CASES = [
 OCCURRENCES = [specimen(gbifid, trip, surname) for gbifid, trip, surname, _ in CASES]
 CLAIMS = [claim(gbifid, person) for gbifid, _, _, claimants in CASES for person in claimants]
 CLAIMS += [claim(99, ANN), claim("lost", ANN), claim(2, "Q404"), claim(1, CEM, "identifiedBy")]
+TRIP_SUMMARIES = [{"cluster_stage1_id": f"{trip}.0", "year_min": 1964} for trip in range(10, 17)]
 TRIP_PEOPLE = [(10, ANN), (11, None), (12, ANN), (13, None), (14, ANN), (15, None), (16, None)]
 
 
@@ -44,7 +45,7 @@ def tables(tmp_path_factory):
         occurrences=OCCURRENCES,
         claims=CLAIMS,
         profiles=PROFILES,
-        trip_summaries=[{"cluster_stage1_id": f"{trip}.0"} for trip in range(10, 17)],
+        trip_summaries=TRIP_SUMMARIES,
         person_payloads=[
             {"id": ANN, "payload": '{"name": {"family-name": {"value": "Other"}, "given-names": {"value": "Ann"}}}'}
         ],
@@ -91,7 +92,8 @@ def test_first_claims_of_chosen_people(spark, tables):
 def test_supplied_pairs_are_exported_for_every_specimen_of_their_trips(spark, tables):
     pairs = frame(spark, "cluster_stage1_id bigint, profile string", [(10, BOB), (10, BOB), (-1, BOB), (77, BOB)])
     source = {"occurrences": f"{tables}/occurrences.parquet", "trip_assignments": pairs}
-    assert rows_of(exports.export_trip_claims(spark, source)) == [(10, 1, "recordedBy", BOB), (10, 2, "recordedBy", BOB)]
+    exported = exports.export_trip_claims(spark, source)
+    assert rows_of(exported) == [(10, 1, "recordedBy", BOB), (10, 2, "recordedBy", BOB)]
 
 
 def test_other_address_prefixes(spark):
@@ -118,11 +120,12 @@ def test_the_steps_can_be_chained_through_delimited_files(spark, tables, tmp_pat
     people.build_profile_table(spark, {**source, "verified_claims": verified}, output=named)
     later = {
         "occurrences": source["occurrences"],
-        "trip_summaries": write("trips.tsv", [{"cluster_stage1_id": trip, "year_min": 1964} for trip in range(10, 17)], "\t"),
+        "trip_summaries": write("trips.tsv", TRIP_SUMMARIES, "\t"),
         "verified_claims": verified,
         "people": named,
     }
 
-    assert reported("verify_collector_claims") == {"claims": 16, "collector_claims": 15, "in_download": 13, "verified": 9}
+    counts = reported("verify_collector_claims")
+    assert counts == {"claims": 16, "collector_claims": 15, "in_download": 13, "verified": 9}
     assert attribution.attribute_specimens(spark, later).where("profile_id IS NOT NULL").count() == 5
     assert rows_of(attribution.attribute_trips(spark, later), "cluster_stage1_id", "profile_object") == TRIP_PEOPLE

@@ -64,8 +64,8 @@ def test_a_stopped_build_resumes_and_later_redoes_only_what_changed(spark, table
     assert stages_built(caplog) == {"cluster"}
     joined = spark.sql("SELECT gbifid, profile_object FROM occ JOIN cluster USING (cluster_stage1_id)")
     assert rows_of(joined) == [(1, None), (2, None), (3, "Q2")]
-    quarantined = LinkedTables.open(spark, output).quarantined("cluster")
-    assert rows_of(quarantined, "cluster_stage1_id", "key_status") == [(None, "missing"), (3, "repeated"), (3, "repeated")]
+    quarantined = LinkedTables.open(spark, output).quarantined("cluster").select("cluster_stage1_id", "key_status")
+    assert rows_of(quarantined) == [(None, "missing"), (3, "repeated"), (3, "repeated")]
 
     add_file(tables, "dataset_payloads", [{"id": "d", "payload": '{"title": "Found"}'}])
     assert rows_of(build_linked_tables(spark, tables, output=output)) == COUNTS
@@ -88,7 +88,11 @@ def test_editions_are_judged_stored_and_rebuilt_apart(spark, tables, tmp_path):
         return rows_of(open_edition(spark, str(output), country).published(name), *columns)
 
     counts = build_country_editions(spark, tables, output=str(output))
-    assert rows_of(counts, "countrycode", "specimens", "attributed_trips") == [("NA", 1, 1), ("XA", 3, 1), ("x/y", 1, 1)]
+    assert rows_of(counts, "countrycode", "specimens", "attributed_trips") == [
+        ("NA", 1, 1),
+        ("XA", 3, 1),
+        ("x/y", 1, 1),
+    ]
     assert published("XA", "cluster", "cluster_stage1_id", "profile_object") == [(1, "Q1"), (2, None)]
     assert published("NA", "cluster", "cluster_stage1_id", "profile_object") == [(1, "Q2")]
     assert published("x/y", "occ", "gbifid", "countrycode") == [(3, "x/y")]

@@ -42,6 +42,11 @@ def by_id(result):
     return {row.gbifid: row for row in rows}
 
 
+def nearest(row, others, column):
+    comparable = [other for other in others if None not in (other[column], row[column])]
+    return min(comparable, key=lambda other: (abs(other[column] - row[column]), other["gbifid"]), default=None)
+
+
 def in_test_trip(row):
     return row["cluster_stage1_id"] is not None and row["cluster_stage1_id"] % 5 == 0
 
@@ -126,7 +131,7 @@ def test_dates_are_as_good_as_copying_the_nearest_number(spark, tables, specimen
     }
 
     def copied(row):
-        return min(training[row["surname"]], key=lambda known: (abs(known["serial"] - row["serial"]), known["gbifid"]))[day]
+        return nearest(row, training[row["surname"]], "serial")[day]
 
     scored = [row for row in wanted if row[day] is not None and row["surname"] in training]
     errors = [abs(found[row["gbifid"]].predicted_day - row[day]) for row in scored]
@@ -186,14 +191,12 @@ def test_namesakes_are_told_apart_as_well_as_by_the_nearest_date(spark, tables,
     def is_right(row):
         return found[row["gbifid"]].predicted_profile == row["profile_id"]
 
-    def copied(row):
-        dated = (known for known in training[row["surname"]] if None not in (known[day], row[day]))
-        return min(((abs(known[day] - row[day]), known["gbifid"], known["profile_id"]) for known in dated), default=[None])[-1]
-
     tested = [row for row in wanted if row["profile_id"] is not None]
-    answered = [(row, person) for row in tested if (person := copied(row)) is not None]
-    assert reported("resolve_namesakes") == {"test_rows": len(tested), "accuracy": pytest.approx(mean(map(is_right, tested)))}
-    assert len(answered) < 200 or mean(is_right(row) - (person == row["profile_id"]) for row, person in answered) >= -0.03
+    neighbours = [(row, nearest(row, training[row["surname"]], day)) for row in tested]
+    gains = [is_right(row) - (known["profile_id"] == row["profile_id"]) for row, known in neighbours if known]
+    assert len(gains) < 200 or mean(gains) >= -0.03
+    accuracy = mean(map(is_right, tested))
+    assert reported("resolve_namesakes") == {"test_rows": len(tested), "accuracy": pytest.approx(accuracy)}
 
 
 def test_planted_habitat_themes_are_found(spark, tmp_path):

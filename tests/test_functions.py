@@ -4,7 +4,6 @@ import math
 import re
 from decimal import Decimal
 from itertools import product
-from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -157,5 +156,5 @@ def test_great_circle_distance(spark):
         (90.0, 0.0, -90.0, 5.0): 180 * degree,
         (10.0, 20.0, -10.0, -160.0): 180 * degree,
     }
-    found = evaluate(spark, geometry.distance_km("a", "b", "c", "d"), expected, "a double, b double, c double, d double")
-    assert found == pytest.approx(expected)
+    distance = geometry.distance_km("a", "b", "c", "d")
+    assert evaluate(spark, distance, expected, "a double, b double, c double, d double") == pytest.approx(expected)

@@ -4,8 +4,6 @@ from collections import defaultdict
 from itertools import pairwise
 from random import Random
 
-import pytest
-
 from tests.support import frame, rows_of
 from vasculum.graphs import nearest
 from vasculum.graphs.components import connected_components

@@ -9,11 +9,24 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql, write_tables
 from vasculum import cli
-from vasculum.jobs import claims, datasets, exports, lookups, maps, matching, preparation, quality, search, search_sql, trips
+from vasculum.jobs import (
+    attribution,
+    claims,
+    datasets,
+    exports,
+    lookups,
+    maps,
+    matching,
+    preparation,
+    quality,
+    search,
+    search_sql,
+    trips,
+)
 from vasculum.sources.exports import fetch_trip_export
-from vasculum.sources.inputs import InputError
+from vasculum.sources.inputs import InputError, find_tables
 from vasculum.sources.stored import StoredTable
 
 
@@ -65,8 +78,25 @@ def test_key_layout_is_a_parameter(spark):
         spark, "sheet string, outing string, a string, b bigint", [("s1", "1.0", "x", 2), ("s2", "-1", "x", 2)]
     )
     layout = {"fields": ["b", "a"], "separator": "|", "id_column": "sheet", "trip_column": "outing", "key_column": "k"}
-    keys = matching.build_event_keys(spark, {"occurrences": occurrences}, **layout)
-    assert (keys.columns, rows_of(keys)) == (["sheet", "k"], [("s1", "2|x")])
+    keys = matching.build_event_keys(spark, {"occurrences": occurrences}, output_id_column="id", **layout)
+    assert (keys.columns, rows_of(keys)) == (["id", "k"], [("s1", "2|x")])
+
+
+def test_day_keys_can_be_kept_once_and_one_citation_can_be_reconciled(spark, tmp_path):
+    sheets = [(2, 10, "12"), (1, 11, "120"), (0, -1, "12")]
+    rows = [specimen(n, trip, "Arn", eventdate="1964", year=1964, recordnumber_mainnumber=no) for n, trip, no in sheets]
+    tables = write_tables(tmp_path, occurrences=rows)
+
+    assert rows_of(matching.build_collector_day_keys(spark, tables, one_per_key=True)) == [(11, "Arn 1964")]
+    candidates = matching.reconcile_events(spark, tables, query="ARN, 1964")
+    assert rows_of(candidates, "position", "name", "score") == [(1, "Arn 12 1964", 72), (2, "Arn 120 1964", 66)]
+
+
+def test_a_job_accepts_its_own_output(spark, awkward_tables, tmp_path):
+    for job in (preparation.repair_trip_ids, attribution.attribute_trips):
+        output = str(tmp_path / job.__name__)
+        once = job(spark, awkward_tables, output=output)
+        assert_same_rows(job(spark, {**find_tables(spark, awkward_tables), "trip_summaries": output}), once)
 
 
 def test_dataset_column_and_licences_are_parameters(spark, reported):
@@ -115,7 +145,8 @@ def test_searches_can_use_the_stored_index(spark, awkward_tables, tmp_path):
 
     specimens = run_sql(awkward_tables, search_sql.SPECIMEN_MATCHES)
     assert_same_rows(search.search_occurrences(spark, awkward_tables, index=index), specimens)
-    assert_same_rows(search.search_trips(spark, awkward_tables, index=index), run_sql(awkward_tables, search_sql.TRIP_MATCHES))
+    found_trips = search.search_trips(spark, awkward_tables, index=index)
+    assert_same_rows(found_trips, run_sql(awkward_tables, search_sql.TRIP_MATCHES))
     one = search.search_occurrences(spark, {}, index=index, query="arn RÍO")
     assert rows_of(one) == [row for row in rows_of(specimens) if row[0] == "arn RÍO"] != []
 

@@ -61,9 +61,8 @@ def test_nearest_known_row(spark, many_partitions):
 def test_spans_meet_exactly_the_values_they_contain(spark):
     values = [-(2**63), -1025, -2, -1, 0, 1, 7, 8, 1963, 1964, 2047, 2048, 9999, 2**62, 2**63 - 1]
     spans = [(low, high) for low in [*values, None] for high in [*values, None]]
-    joined = join_contained(
-        frame(spark, "low bigint, high bigint", spans), frame(spark, "n bigint", zip([*values, None])), "low", "high", "n"
-    )
+    asked = frame(spark, "n bigint", zip([*values, None]))
+    joined = join_contained(frame(spark, "low bigint, high bigint", spans), asked, "low", "high", "n")
     assert rows_of(joined) == [(low, high, n) for low in values for high in values for n in values if low <= n <= high]
 
 

@@ -22,7 +22,8 @@ from vasculum.sources.stored import StoredTable, store
 @pytest.mark.parametrize("file_format", [TSV, CSV, GZIP_CSV], ids=["tsv", "csv", "gzip"])
 def test_any_text_survives_writing_and_reading(spark, tmp_path, file_format):
     texts = [*TEXTS, "x" * 100_000]
-    rows = frame(spark, "a string, n bigint, b string", [(text, n, text) for n, text in enumerate(texts)] + [(None,) * 3])
+    values = [(text, number, text) for number, text in enumerate(texts)]
+    rows = frame(spark, "a string, n bigint, b string", [*values, (None, None, None)])
 
     assert_same_rows(store(rows.coalesce(1), str(tmp_path), file_format), rows)
 
@@ -108,7 +109,7 @@ def test_an_append_is_not_repeated_under_the_same_stamp(spark, tmp_path):
 
 def test_merges_give_the_same_table_in_any_order_and_after_folding(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(merged, "BATCHES_BEFORE_FOLDING", 1)
-    start = frame(spark, "key string, value string", [("a", "old"), ("a", "old"), ("b", "old"), ("c", "old"), (None, "x")])
+    start = frame(spark, "key string, value string", [*((key, "old") for key in "aabc"), (None, "x")])
     batches = [
         [("a", "newest", 3, False), ("b", None, 2, True)],
         [("a", "newer", 2, False), ("d", "added", 1, False)],
@@ -133,7 +134,8 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -59,7 +59,9 @@ def stopping_at(folder_name, monkeypatch):
     ],
     ids=["deliveries", "claims", "attributions"],
 )
-def test_a_merge_in_two_unordered_parts_with_a_stop(spark, awkward_rows, tmp_path, monkeypatch, job, feed, statement, last_table):
+def test_a_merge_in_two_unordered_parts_with_a_stop(
+    spark, awkward_rows, tmp_path, monkeypatch, job, feed, statement, last_table
+):
     tables, output = write_tables(tmp_path / "inputs", **awkward_rows), str(tmp_path / "output")
     sources = []
     for name, part in zip(("first", "second"), halves(awkward_rows[feed])):
@@ -85,7 +87,11 @@ def test_a_merge_in_two_unordered_parts_with_a_stop(spark, awkward_rows, tmp_pat
 
 STREAMS = {
     claims.stream_verify_claims: ("claims", final_states_sql.VERIFIED_CLAIMS, None),
-    claims.stream_specimen_attribution: ("claim_changes", final_states_sql.SPECIMEN_ATTRIBUTIONS, "attributions/changes"),
+    claims.stream_specimen_attribution: (
+        "claim_changes",
+        final_states_sql.SPECIMEN_ATTRIBUTIONS,
+        "attributions/changes",
+    ),
     claims.stream_trip_consensus: ("claims", final_states_sql.TRIP_VERDICTS, "trips/changes"),
     claims.stream_claim_activity: ("claim_changes", final_states_sql.DAILY_ACTIVITY, "activity/changes"),
     deliveries.stream_occurrence_deliveries: ("occurrence_lines", final_states_sql.EVENT_KEYS, "quarantine"),

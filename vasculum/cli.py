@@ -63,6 +63,8 @@ def _parsing(annotation: object) -> dict[str, object]:
         return {"type": get_args(kind)[0], "nargs": "+"}
     if get_origin(kind) is Mapping:
         return {"type": json.loads, "help": "JSON object"}
+    if kind is bool:
+        return {"action": "store_true"}
     if kind is Pace:
         return {"type": lambda text: Pace(**json.loads(text)), "help": 'JSON object, like {"interval": "1 minute"}'}
     return {"type": kind}

@@ -18,7 +18,7 @@ def attribute_specimens(spark: SparkSession, source: Source, *, output: str | No
     """Name the collector of each specimen that has exactly one verified claim."""
     collection, tally = Collection.of(spark, source), Tally()
     counted = tally.measure(
-        collection.specimens.join(attribution.claim_counts(collection.verified), "gbifid", "left"),
+        collection.specimens.drop("profile_id").join(attribution.claim_counts(collection.verified), "gbifid", "left"),
         specimens=F.count("*"),
         with_one_claim=F.expr("count_if(claim_count = 1)"),
         with_several_claims=F.expr("count_if(claim_count > 1)"),
@@ -52,7 +52,7 @@ def claim_evidence(spark: SparkSession, source: Source) -> DataFrame:
     """Show every verified claim with its specimen's trip and surname beside the person's names."""
     collection = Collection.of(spark, source)
     names = collection.names.select("object", "family", "given").distinct()
-    named = join_hot(collection.verified, names, "object", "left")
+    named = join_hot(collection.verified_with_trip, names, "object", "left")
     return named.select("gbifid", TRIP, SURNAME, "object", "family", "given")
 
 
@@ -91,7 +91,9 @@ def publisher_id_agreement(spark: SparkSession, source: Source) -> DataFrame:
 def attribution_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Count the claims, specimens and people that survive each stage of attribution."""
     collection = Collection.of(spark, source).verify_once()
-    return coverage.funnel(collection.collector_claims, collection.occurrences, collection.verified, collection.consensus)
+    return coverage.funnel(
+        collection.collector_claims, collection.occurrences, collection.verified_with_trip, collection.consensus
+    )
 
 
 def trip_claim_coverage(spark: SparkSession, source: Source) -> DataFrame:

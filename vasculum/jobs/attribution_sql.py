@@ -10,7 +10,8 @@ SELECT summaries.*, profile_object FROM summaries LEFT JOIN trip_people USING (c
 
 CLAIM_EVIDENCE = f"""
 WITH {ATTRIBUTION}
-SELECT gbifid, cluster_stage1_id, surname AS {SURNAME}, object, family, given FROM verified JOIN people USING (object)"""
+SELECT gbifid, cluster_stage1_id, surname AS {SURNAME}, object, family, given
+FROM verified JOIN people USING (object)"""
 
 TRIP_CONSENSUS = f"WITH {ATTRIBUTION} SELECT cluster_stage1_id, profile_object, spelling AS {SURNAME} FROM trip_people"
 

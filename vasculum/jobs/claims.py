@@ -30,7 +30,7 @@ def verify_collector_claims(spark: SparkSession, source: Source, *, output: str
 
 
 def scope_identifier_claims(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Keep the identifier claims on known specimens. Names are not compared: an identifier need not be the collector."""
+    """Keep the identifier claims on known specimens, whatever the name: an identifier need not be the collector."""
     collection = Collection.of(spark, source)
     identified = claims.claims_in_role(collection.claim_dump, claims.IDENTIFIER, collection.addresses)
     scoped = claims.scope_claims(identified, collection.occurrences)

@@ -7,7 +7,8 @@ SELECT datasetkey, license, license_url, source_url, name
 FROM (SELECT DISTINCT datasetkey FROM occurrences WHERE datasetkey IS NOT NULL)
 LEFT JOIN {provenance("dataset_payloads")} ON id = datasetkey"""
 
-DOWNLOAD_PROVENANCE = f"SELECT id AS download_id, license, license_url, source_url FROM {provenance('download_payloads')}"
+DOWNLOAD_PROVENANCE = f"""
+SELECT id AS download_id, license, license_url, source_url FROM {provenance("download_payloads")}"""
 
 DATASET_CONTRIBUTIONS = f"""
 WITH {SPECIMENS}

@@ -5,7 +5,8 @@ from vasculum.jobs.shared_sql import SPECIMENS, VERIFICATION, components
 SHARED_GATHERINGS = f"""
 WITH {SPECIMENS}
 SELECT cluster_stage1_id, event_key, count(*) AS specimens, count(DISTINCT datasetkey) AS datasets,
-       count(*) FILTER (usable) AS located_specimens, list_sort(list_distinct(list(scientificname))) AS scientific_names,
+       count(*) FILTER (usable) AS located_specimens,
+       list_sort(list_distinct(list(scientificname))) AS scientific_names,
        count(DISTINCT scientificname) > 1 AS names_conflict
 FROM facts WHERE event_key IS NOT NULL GROUP BY cluster_stage1_id, event_key HAVING datasets > 1"""
 
@@ -30,7 +31,8 @@ links AS (
 DUPLICATE_GROUPS = f"""
 WITH RECURSIVE {SPECIMENS}, {_LINKS},
 {components("(SELECT gbifid AS node FROM occurrences)", "links")}
-SELECT gbifid, label AS group_id, count(*) OVER copies AS group_size, count(DISTINCT datasetkey) OVER copies AS group_datasets
+SELECT gbifid, label AS group_id, count(*) OVER copies AS group_size,
+       count(DISTINCT datasetkey) OVER copies AS group_datasets
 FROM occurrences JOIN lowest ON node = gbifid WINDOW copies AS (PARTITION BY label)"""
 
 SPREAD_ATTRIBUTIONS = f"""

@@ -43,7 +43,8 @@ def georeference_from_text(spark: SparkSession, source: Source, *, output: str |
 def resolve_namesakes(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Learn to tell apart people who share a surname, and pick the likely collector of unattributed specimens."""
     predictions = predict_people(Collection.of(spark, source).attributed_specimens)
-    return _store_scored("resolve_namesakes", predictions, output, "is_correct", accuracy=F.expr("avg(int(is_correct))"))
+    share_correct = F.expr("avg(int(is_correct))")
+    return _store_scored("resolve_namesakes", predictions, output, "is_correct", accuracy=share_correct)
 
 
 def trip_habitat_themes(spark: SparkSession, source: Source, *, themes: int = 8) -> DataFrame:

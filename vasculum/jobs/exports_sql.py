@@ -4,8 +4,9 @@ from vasculum.jobs.shared_sql import ATTRIBUTION, REAL_TRIP, SPECIMENS, SURNAME
 
 EXPORTED_LOCALITIES = f"""
 WITH {SPECIMENS}
-SELECT cluster_stage1_id, gbifid, eventdate, recordedby, {SURNAME}, recordnumber, main_number AS recordnumber_mainnumber,
-       locality, decimallatitude, decimallongitude, catalognumber, scientificname
+SELECT cluster_stage1_id, gbifid, eventdate, recordedby, {SURNAME}, recordnumber,
+       main_number AS recordnumber_mainnumber, locality, decimallatitude, decimallongitude,
+       catalognumber, scientificname
 FROM facts WHERE {REAL_TRIP}"""
 
 EXPORTED_CLAIMS = f"""

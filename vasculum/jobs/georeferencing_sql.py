@@ -10,7 +10,8 @@ choices AS (
                 WHEN by_day IS NOT NULL THEN 'collector_day' ELSE 'none' END AS coordinate_source,
            CASE WHEN usable THEN gbifid ELSE coalesce(by_event, by_day) END AS donor_gbifid
     FROM facts
-    LEFT JOIN (SELECT trip, event_key, min(gbifid) AS by_event FROM facts WHERE usable GROUP BY ALL) USING (trip, event_key)
+    LEFT JOIN (SELECT trip, event_key, min(gbifid) AS by_event FROM facts WHERE usable GROUP BY ALL)
+        USING (trip, event_key)
     LEFT JOIN (SELECT trip, surname, eventdate_day_offset, min(gbifid) AS by_day FROM facts WHERE usable GROUP BY ALL)
         USING (trip, surname, eventdate_day_offset))
 SELECT choices.*, decimallatitude AS latitude, decimallongitude AS longitude

@@ -12,7 +12,12 @@ from vasculum.plans.collection import Collection, Source
 
 
 def specimen_locator(
-    spark: SparkSession, source: Source, *, surname: str | None = None, number: str | None = None, year: int | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    surname: str | None = None,
+    number: str | None = None,
+    year: int | None = None,
 ) -> DataFrame:
     """Locate specimens by collector surname, record number and year."""
     collection = Collection.of(spark, source)
@@ -24,7 +29,12 @@ def specimen_locator(
 
 
 def fuzzy_specimen_locator(
-    spark: SparkSession, source: Source, *, surname: str | None = None, number: str | None = None, year: int | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    surname: str | None = None,
+    number: str | None = None,
+    year: int | None = None,
 ) -> DataFrame:
     """Find likely specimens where locating failed through a misspelt surname or a year that is off by one."""
     collection = Collection.of(spark, source)
@@ -35,7 +45,8 @@ def fuzzy_specimen_locator(
 def who_was_there(spark: SparkSession, source: Source, *, year: int | None = None) -> DataFrame:
     """List the trips under way in a year."""
     collection = Collection.of(spark, source)
-    return lookups.trips_in_years(collection.trips, collection.requests("who_was_there", year=year), collection.addresses)
+    years = collection.requests("who_was_there", year=year)
+    return lookups.trips_in_years(collection.trips, years, collection.addresses)
 
 
 def collectors_by_year(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,7 +4,8 @@ from vasculum.jobs.shared_sql import ATTRIBUTION, SPECIMENS, SURNAME, TRIPS, edi
 
 LOCATED_SPECIMENS = f"""
 WITH {SPECIMENS}
-SELECT request_id, '{{"href":"https://specimens.example/occurrence/' || gbifid || '","label":' || gbifid || '}}' AS link,
+SELECT request_id,
+       '{{"href":"https://specimens.example/occurrence/' || gbifid || '","label":' || gbifid || '}}' AS link,
        gbifid, scientificname, eventdate, locality, recordedby, recordnumber
 FROM lookup_requests r JOIN facts f
   ON surname = collector_surname AND main_number = {main_number("record_number")} AND f.year = r.year
@@ -41,8 +42,9 @@ FROM specimens JOIN (SELECT {whole_number("cluster_id")} AS cluster_stage1_id, c
 
 SPECIMEN_DETAILS = f"""
 WITH {SPECIMENS}
-SELECT gbifid, 'https://specimens.example/occurrence/' || gbifid AS url, scientificname, recordedby, eventdate, locality,
-       countrycode, basisofrecord, institutionid, datasetkey, decimallatitude, decimallongitude, cluster_stage1_id,
+SELECT gbifid, 'https://specimens.example/occurrence/' || gbifid AS url,
+       scientificname, recordedby, eventdate, locality, countrycode, basisofrecord, institutionid, datasetkey,
+       decimallatitude, decimallongitude, cluster_stage1_id,
        coalesce(cluster_stage1_id > -1, false) AS in_trip,
        CASE WHEN in_trip THEN '/cluster/' || cluster_stage1_id END AS trip_url
 FROM specimens"""

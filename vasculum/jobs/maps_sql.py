@@ -17,7 +17,8 @@ FROM (SELECT *, {HAS_POINT} AS mapped FROM specimens) WHERE {REAL_TRIP} GROUP BY
 
 GRID_MARKERS = f"""
 WITH {SPECIMENS}
-SELECT zoom, CAST(floor(decimallongitude / size) AS BIGINT) AS cell_x, CAST(floor(decimallatitude / size) AS BIGINT) AS cell_y,
+SELECT zoom, CAST(floor(decimallongitude / size) AS BIGINT) AS cell_x,
+       CAST(floor(decimallatitude / size) AS BIGINT) AS cell_y,
        count(*) AS specimens, count(DISTINCT trip) AS trips,
        avg(decimallatitude) AS marker_latitude, avg(decimallongitude) AS marker_longitude
 FROM (SELECT *, unnest(range(1, 4)) AS zoom, unnest([8, 1, 0.125]) AS size FROM facts) WHERE {ON_GLOBE} GROUP BY ALL"""
@@ -33,5 +34,6 @@ centres AS (
     FROM points GROUP BY cluster_stage1_id HAVING count(*) >= 5)
 SELECT gbifid, cluster_stage1_id, centre_latitude, centre_longitude,
        2 * 6371 * asin(least(1, sqrt(sin(radians(y - centre_latitude) / 2) ^ 2
-           + cos(radians(y)) * cos(radians(centre_latitude)) * sin(radians(x - centre_longitude) / 2) ^ 2))) AS distance_km
+           + cos(radians(y)) * cos(radians(centre_latitude))
+             * sin(radians(x - centre_longitude) / 2) ^ 2))) AS distance_km
 FROM points JOIN centres USING (cluster_stage1_id) WHERE distance_km > 200"""

@@ -21,6 +21,7 @@ def build_event_keys(
     fields: Sequence[str] = keys.EVENT_FIELDS,
     separator: str = " ",
     id_column: str = "gbifid",
+    output_id_column: str | None = None,
     trip_column: str = TRIP,
     key_column: str = MATCH_KEY,
 ) -> DataFrame:
@@ -28,12 +29,18 @@ def build_event_keys(
     needed = list(dict.fromkeys([id_column, trip_column, *fields]))
     occurrences = Collection.of(spark, source).inputs.read("occurrences", required=needed)
     specimens = repair_ids(occurrences.selectExpr(*map(quoted, needed)), trip_column)
-    return store(keys.key_table(specimens, fields, [id_column], separator, key_column, trip_column), output, TSV)
+    table = keys.key_table(specimens, fields, [id_column], separator, key_column, trip_column)
+    return store(table.toDF(output_id_column or id_column, key_column), output, TSV)
 
 
-def build_collector_day_keys(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Build keys of collector surname and date that point to a trip."""
-    return store(keys.collector_day_keys(Collection.of(spark, source).specimens), output, TSV)
+def build_collector_day_keys(
+    spark: SparkSession, source: Source, *, output: str | None = None, one_per_key: bool = False
+) -> DataFrame:
+    """Build keys of collector surname and date that point to a trip.
+
+    There is a row per specimen or, with ``one_per_key``, only the row of each key's lowest specimen id.
+    """
+    return store(keys.collector_day_keys(Collection.of(spark, source).specimens, one_per_key), output, TSV)
 
 
 def first_per_event_key(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
@@ -41,11 +48,11 @@ def first_per_event_key(spark: SparkSession, source: Source, *, output: str | No
     return store(keys.first_per_key(keys.event_keys(Collection.of(spark, source).specimens)), output, TSV)
 
 
-def reconcile_events(spark: SparkSession, source: Source) -> DataFrame:
-    """Match each requested citation of a collecting event to at most five candidate specimens."""
+def reconcile_events(spark: SparkSession, source: Source, *, query: str | None = None) -> DataFrame:
+    """Match each requested citation of a collecting event, or one ``query``, to at most five specimens."""
     collection = Collection.of(spark, source)
-    index = key_index(keys.event_keys(collection.specimens))
-    return reconcile(index, collection.requests("reconcile"), collection.addresses)
+    requests = collection.requests("reconcile", query_text=query, max_results=None)
+    return reconcile(key_index(keys.event_keys(collection.specimens)), requests, collection.addresses)
 
 
 def place_stray_specimens(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from vasculum.jobs.shared_sql import SPECIMENS, edit_distance, tokens
 
-EVENT_KEYS = f"WITH {SPECIMENS} SELECT gbifid, event_key AS reconciliation_backend_key FROM facts WHERE event_key IS NOT NULL"
+EVENT_KEYS = f"""
+WITH {SPECIMENS}
+SELECT gbifid, event_key AS reconciliation_backend_key FROM facts WHERE event_key IS NOT NULL"""
 
 COLLECTOR_DAY_KEYS = f"""
 WITH {SPECIMENS}
@@ -14,8 +16,10 @@ SELECT reconciliation_backend_key, min(gbifid) AS gbifid, count(*) AS specimens
 
 RECONCILED_EVENTS = f"""
 WITH keyed AS (
-    SELECT gbifid, reconciliation_backend_key AS name, {tokens("reconciliation_backend_key")} AS held FROM ({EVENT_KEYS})),
-asked AS (SELECT request_id, max_results, {tokens("query_text")} AS words FROM lookup_requests WHERE service = 'reconcile'),
+    SELECT gbifid, reconciliation_backend_key AS name, {tokens("reconciliation_backend_key")} AS held
+    FROM ({EVENT_KEYS})),
+asked AS (
+    SELECT request_id, max_results, {tokens("query_text")} AS words FROM lookup_requests WHERE service = 'reconcile'),
 candidates AS (
     SELECT request_id, max_results, gbifid, name, array_to_string(words, ' ') AS a, array_to_string(held, ' ') AS b
     FROM asked JOIN (SELECT *, unnest(list_distinct(held)) AS word FROM keyed) ON word = words[1]
@@ -23,7 +27,8 @@ candidates AS (
 scored AS (
     SELECT *, greatest(length(a), length(b)) AS n, 100 * (n - {edit_distance("a", "b")}) // n AS score FROM candidates)
 SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, gbifid) AS position, gbifid, name,
-       'collectingEvent' AS candidate_type, score, a = b AS is_match, 'https://specimens.example/occurrence/' || gbifid AS url
+       'collectingEvent' AS candidate_type, score, a = b AS is_match,
+       'https://specimens.example/occurrence/' || gbifid AS url
 FROM scored QUALIFY position <= least(coalesce(max_results, 5), 5)"""
 
 STRAY_PLACEMENTS = f"""

@@ -5,7 +5,8 @@ from vasculum.jobs.shared_sql import REAL_TRIP, SPECIMENS, SURNAME, TRIPS
 _FLAGS = "eventdate_eligible, recordnumber_eligible, recordedby_eligible"
 
 FLAG_DISTRIBUTION = f"""
-SELECT flag, flag_value, count(*) AS row_count FROM occurrences UNPIVOT (flag_value FOR flag IN ({_FLAGS})) GROUP BY ALL"""
+SELECT flag, flag_value, count(*) AS row_count
+FROM occurrences UNPIVOT (flag_value FOR flag IN ({_FLAGS})) GROUP BY ALL"""
 
 FLAG_COMBINATIONS = f"""
 SELECT {_FLAGS}, count(*) AS row_count, row_number() OVER (ORDER BY count(*) DESC, {_FLAGS}) AS position
@@ -20,8 +21,10 @@ FROM occurrences GROUP BY {_FLAGS}"""
 CLUSTERING_STATUS = f"""
 WITH {SPECIMENS}
 SELECT {_FLAGS},
-       CASE WHEN eventdate_eligible IS FALSE AND recordnumber_eligible IS FALSE AND recordedby_eligible IS FALSE THEN 'n/a'
-            WHEN cluster_stage1_id = -1 THEN 'noise' WHEN cluster_stage1_id >= 0 THEN 'clustered' ELSE 'n/a' END AS status,
+       CASE WHEN eventdate_eligible IS FALSE AND recordnumber_eligible IS FALSE AND recordedby_eligible IS FALSE
+              THEN 'n/a'
+            WHEN cluster_stage1_id = -1 THEN 'noise'
+            WHEN cluster_stage1_id >= 0 THEN 'clustered' ELSE 'n/a' END AS status,
        count(*) AS row_count
 FROM specimens GROUP BY ALL"""
 
@@ -51,12 +54,14 @@ KEY_AUDIT = f"WITH {SPECIMENS}, {TRIPS}\n" + "\nUNION ALL\n".join(
 SUMMARY_DRIFT = f"""
 WITH {SPECIMENS}, {TRIPS},
 actual AS (
-    SELECT cluster_stage1_id, count(gbifid) AS actual_records, min(year) AS actual_year_min, max(year) AS actual_year_max
+    SELECT cluster_stage1_id, count(gbifid) AS actual_records,
+           min(year) AS actual_year_min, max(year) AS actual_year_max
     FROM (SELECT cluster_stage1_id FROM specimens UNION SELECT cluster_stage1_id FROM summaries)
     LEFT JOIN specimens USING (cluster_stage1_id) WHERE {REAL_TRIP} GROUP BY ALL),
 compared AS (
     SELECT a.cluster_stage1_id,
-           CASE WHEN NOT EXISTS (FROM summaries WHERE summaries.cluster_stage1_id = a.cluster_stage1_id) THEN 'no_summary'
+           CASE WHEN NOT EXISTS (FROM summaries WHERE summaries.cluster_stage1_id = a.cluster_stage1_id)
+                  THEN 'no_summary'
                 WHEN s.cluster_stage1_id IS NULL THEN 'repeated_summary'
                 WHEN actual_records = 0 THEN 'no_specimens'
                 WHEN num_records IS DISTINCT FROM actual_records THEN 'count_differs'

@@ -1,13 +1,12 @@
 """Word search over specimens and trips."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vasculum.columns import SURNAME, TRIP
 from vasculum.operators import search
 from vasculum.operators.skew import join_hot
 from vasculum.plans.collection import Collection, Source
-from vasculum.sources.stored import StoredTable
+from vasculum.sources.stored import StoredTable, store
 
 
 def build_search_index(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
@@ -15,9 +14,8 @@ def build_search_index(spark: SparkSession, source: Source, *, output: str | Non
     collection = Collection.of(spark, source)
     specimens = search.postings(collection.occurrences, "gbifid", search.SPECIMEN_TEXTS)
     trips = search.postings(collection.trips, TRIP, search.TRIP_TEXTS)
-    index = specimens.withColumn("source", F.lit("occ")).union(trips.withColumn("source", F.lit("cluster")))
-    ordered = index.sortWithinPartitions("source", "token")
-    return search.vocabulary(StoredTable(spark, output).replace(ordered, partition_by=["source"]))
+    index = specimens.selectExpr("'occ' AS source", "*").union(trips.selectExpr("'cluster'", "*"))
+    return search.vocabulary(store(index.sortWithinPartitions("token"), output))
 
 
 def search_occurrences(
@@ -35,7 +33,9 @@ def search_occurrences(
     return search.search(words, collection.requests("search_specimens", query_text=query)).toDF("query_text", "gbifid")
 
 
-def search_trips(spark: SparkSession, source: Source, *, query: str | None = None, index: str | None = None) -> DataFrame:
+def search_trips(
+    spark: SparkSession, source: Source, *, query: str | None = None, index: str | None = None
+) -> DataFrame:
     """Answer the requested word searches, or one ``query``, over trip habitats, itineraries and areas.
 
     ``index`` names the output of ``build_search_index``; without it, the texts are read afresh.

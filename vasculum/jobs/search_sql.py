@@ -23,4 +23,6 @@ GROUP BY ALL"""
 
 SPECIMEN_MATCHES = f"SELECT query_text, gbifid FROM {_matches('search_specimens', _SPECIMEN_WORDS)}"
 
-TRIP_MATCHES = f"WITH {TRIPS} SELECT query_text, cluster_stage1_id, {SURNAME} FROM {_matches('search_trips', _TRIP_WORDS)}"
+TRIP_MATCHES = f"""
+WITH {TRIPS}
+SELECT query_text, cluster_stage1_id, {SURNAME} FROM {_matches("search_trips", _TRIP_WORDS)}"""

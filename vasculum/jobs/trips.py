@@ -43,6 +43,8 @@ def suggest_trip_profiles(spark: SparkSession, source: Source) -> DataFrame:
     return journeys.people_from_nearest_trip(Collection.of(spark, source).attributed_trips)
 
 
-def regroup_noise_specimens(spark: SparkSession, source: Source, *, max_days: int = 7, max_numbers: int = 20) -> DataFrame:
+def regroup_noise_specimens(
+    spark: SparkSession, source: Source, *, max_days: int = 7, max_numbers: int = 20
+) -> DataFrame:
     """Find candidate trips among the specimens that trip clustering left as noise."""
     return journeys.regroup_noise(Collection.of(spark, source).specimens, max_days, max_numbers)

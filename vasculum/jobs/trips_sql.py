@@ -21,7 +21,8 @@ FROM sound"""
 
 ITINERARIES = f"""
 WITH {SPECIMENS}
-SELECT cluster_stage1_id, row_number() OVER (PARTITION BY cluster_stage1_id ORDER BY eventdate NULLS FIRST, gbifid) AS position,
+SELECT cluster_stage1_id,
+       row_number() OVER (PARTITION BY cluster_stage1_id ORDER BY eventdate NULLS FIRST, gbifid) AS position,
        gbifid, locality, eventdate, hascoordinate
 FROM specimens WHERE {REAL_TRIP}"""
 
@@ -35,7 +36,8 @@ QUALIFY missing_count > 0"""
 JOURNEYS = f"""
 WITH RECURSIVE {TRIPS},
 spans AS (
-    SELECT cluster_stage1_id AS node, {SURNAME} AS surname, eventdate_day_offset_min AS begins, eventdate_day_offset_max AS ends
+    SELECT cluster_stage1_id AS node, {SURNAME} AS surname,
+           eventdate_day_offset_min AS begins, eventdate_day_offset_max AS ends
     FROM sound WHERE surname IS NOT NULL AND begins <= ends),
 links AS (
     SELECT x.node AS a, y.node AS b FROM spans x JOIN spans y USING (surname)

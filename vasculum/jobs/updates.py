@@ -6,8 +6,9 @@ starts afresh only when the files of the starting table have changed.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vasculum.columns import TRIPLE
 from vasculum.operators import deliveries
-from vasculum.operators.claim_changes import CHANGE_VERSION, TRIPLE, claim_edits, invalid_changes
+from vasculum.operators.claim_changes import CHANGE_VERSION, claim_edits, invalid_changes
 from vasculum.plans.collection import Collection, Source
 from vasculum.plans.concurrency import run_together
 from vasculum.plans.ledger import refresh
@@ -51,7 +52,7 @@ def apply_claim_changes(spark: SparkSession, source: Source, *, output: str | No
     def merge() -> None:
         if "claims" in collection.inputs:
             stamp = collection.inputs.fingerprint("claims")
-            claims.begin(collection.claim_dump.select(*TRIPLE), stamp)
+            claims.begin(collection.claim_dump, stamp)
         claims.merge(claim_edits(changes))
 
     run_together(spark, merge, lambda: _quarantine(invalid_changes(changes), folder))

@@ -3,8 +3,8 @@
 from vasculum.jobs.preparation_sql import PARSED_LINES
 from vasculum.jobs.shared_sql import SPECIMENS, SURNAME, attribution
 
-_DELIVERED = f"""gbifid, cluster_stage1_id, recordedby, {SURNAME}, recordnumber_mainnumber, eventdate, year, countrycode,
-    locality, decimallatitude, decimallongitude, hascoordinate, scientificname, datasetkey"""
+_DELIVERED = f"""gbifid, cluster_stage1_id, recordedby, {SURNAME}, recordnumber_mainnumber, eventdate, year,
+    countrycode, locality, decimallatitude, decimallongitude, hascoordinate, scientificname, datasetkey"""
 
 VALID_CHANGE = """change_kind IN ('add', 'remove') AND changed_at IS NOT NULL
     AND subject IS NOT NULL AND predicate IS NOT NULL AND object IS NOT NULL"""
@@ -40,5 +40,6 @@ UNION ALL SELECT 'trip', cluster_stage1_id, profile_object FROM trip_people)"""
 CHANGED_ATTRIBUTIONS = f"""
 SELECT level, id, old_profile, new_profile,
        CASE WHEN old_profile IS NULL THEN 'gained' WHEN new_profile IS NULL THEN 'lost' ELSE 'changed' END AS outcome
-FROM {_attributions("claims", "old_profile")} FULL JOIN {_attributions(f"({CURRENT_CLAIMS})", "new_profile")} USING (level, id)
+FROM {_attributions("claims", "old_profile")}
+FULL JOIN {_attributions(f"({CURRENT_CLAIMS})", "new_profile")} USING (level, id)
 WHERE old_profile IS DISTINCT FROM new_profile"""

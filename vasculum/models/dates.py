@@ -19,8 +19,9 @@ def predict_days(specimens: DataFrame) -> DataFrame:
     Each surname's dated numbers form a piecewise curve. Within a spell of field work a number's day is
     interpolated. Across a pause, or between the series of two namesakes, the nearest number's day is taken.
     """
+    number = computed_once(serial_number(NUMBER))
     numbered = (
-        specimens.select("gbifid", SURNAME, F.col(DAY).alias("day"), computed_once(serial_number(NUMBER)).alias("number"))
+        specimens.select("gbifid", SURNAME, F.col(DAY).alias("day"), number.alias("number"))
         .dropna(subset=[SURNAME, "number"])
         .withColumn("is_test", F.col("day").isNotNull() & is_held_out("number"))
     )

@@ -33,6 +33,7 @@ def specimen_people(verified: DataFrame, within: Sequence[str] = ()) -> DataFram
 
 def with_specimen_person(specimens: DataFrame, verified: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add ``profile_id`` to every specimen; it is null unless exactly one claim was verified."""
+    specimens = specimens.drop("profile_id")
     joined = specimens.join(specimen_people(verified, within), [*within, "gbifid"], "left")
     return joined.selectExpr(*map(quoted, specimens.columns), "profile_id")
 
@@ -83,6 +84,7 @@ def consensus_status(votes: DataFrame, people: DataFrame) -> DataFrame:
 
 def with_trip_person(rows: DataFrame, consensus: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the trip's person, ``profile_object``, to rows that have a repaired trip id."""
+    rows = rows.drop("profile_object")
     joined = join_hot(rows, consensus.select(*within, TRIP, "profile_object"), [*within, TRIP], "left")
     return joined.selectExpr(*map(quoted, rows.columns), "profile_object")
 

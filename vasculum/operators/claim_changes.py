@@ -4,11 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vasculum.addresses import DEFAULT_ADDRESSES, Addresses
-from vasculum.columns import DELETED
+from vasculum.columns import DELETED, TRIPLE
 from vasculum.functions.identifiers import bare_person_id
 
-TRIPLE = ("subject", "predicate", "object")
-
 # Of several changes to one claim, the one greatest in these columns decides, whenever it arrived.
 CHANGE_VERSION = ("changed_at", "change_id")
 

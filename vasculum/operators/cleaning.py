@@ -33,6 +33,7 @@ def limited_to(rows: DataFrame, column: str, values: Iterable | None) -> DataFra
 
 def with_key_status(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``key_status``: ``missing`` for a null key, ``repeated`` if another row shares it, else ``ok``."""
+    rows = rows.drop("key_status")
     missing = " OR ".join(f"{quoted(name)} IS NULL" for name in key)
     repeated = rows.where(f"NOT ({missing})").groupBy(*key).agg(F.expr("count(*) > 1 AS _repeated"))
     return join_hot(rows, repeated.where("_repeated"), key, "left").selectExpr(

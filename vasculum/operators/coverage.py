@@ -62,7 +62,9 @@ def claim_coverage(specimens: DataFrame, claims: DataFrame, verified: DataFrame)
         )
     )
     return counted.selectExpr(
-        "*", "100D * linked_specimens / specimens AS linked_pct", "100D * verified_specimens / specimens AS verified_pct"
+        "*",
+        "100D * linked_specimens / specimens AS linked_pct",
+        "100D * verified_specimens / specimens AS verified_pct",
     )
 
 

@@ -18,6 +18,7 @@ from vasculum.operators.skew import join_hot
 from vasculum.sources.scratch import materialize
 
 _GATHERING = [TRIP, "event_key"]
+_HOLDERS_PER_SHARE = 64
 
 
 def _sheets(specimens: DataFrame, *columns: str) -> DataFrame:
@@ -43,8 +44,9 @@ def shared_gatherings(specimens: DataFrame) -> DataFrame:
 def overlapping_datasets(specimens: DataFrame) -> DataFrame:
     """The pairs of datasets that share gatherings, and how often one has coordinates that the other lacks.
 
-    Specimens are never paired. A gathering is first reduced to its list of holders, and a trip's gatherings
-    with the same list to one row, so the only pairs formed are pairs of datasets that the result reports.
+    Specimens are never paired. A gathering of any size is first reduced to its list of holders, which has at
+    most one entry per dataset, and a trip's gatherings with the same list to one row. The only pairs formed are
+    pairs of datasets that the result reports, and those of a long list are shared out among tasks.
     """
     holdings = (
         _sheets(specimens.where("datasetkey IS NOT NULL"))
@@ -55,10 +57,11 @@ def overlapping_datasets(specimens: DataFrame) -> DataFrame:
         holdings.groupBy(_GATHERING)
         .agg(F.expr("sort_array(collect_list(struct(datasetkey, located))) AS holders"))
         .where("size(holders) > 1")
-        .groupBy(TRIP, "holders")
+        .selectExpr("*", f"explode(sequence(1, size(holders) - 1, {_HOLDERS_PER_SHARE})) AS start")
+        .groupBy(TRIP, F.expr("slice(holders, start, size(holders)) AS holders"))
         .agg(F.expr("count(*) AS gatherings"))
     )
-    pairs = circles.selectExpr("*", "posexplode(holders) AS (place, a)").selectExpr(
+    pairs = circles.selectExpr("*", f"posexplode(slice(holders, 1, {_HOLDERS_PER_SHARE})) AS (place, a)").selectExpr(
         TRIP, "gatherings", "a", "explode(slice(holders, place + 2, size(holders))) AS b"
     )
     return pairs.groupBy(F.expr("a.datasetkey AS dataset_a"), F.expr("b.datasetkey AS dataset_b")).agg(
@@ -125,12 +128,14 @@ def spread_people(attributed: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
 
     to_hubs = links.where("a.hub IS NOT NULL").selectExpr("a.node AS a", "a.hub AS b", "1 AS length").distinct()
     between = links.where("b.profile_id IS NULL AND a.node < b.node").selectExpr("a.node", "b.node", "2")
-    at_hubs = specimens.selectExpr("hub AS node", "1 AS distance", "profile_id AS label")
-    seeds = at_hubs.union(links.selectExpr("a.node", "2", "b.profile_id")).dropna()
+    unattributed = specimens.where("profile_id IS NULL")
+    sources = join_hot(specimens.where("profile_id IS NOT NULL"), unattributed.select("hub").distinct(), "hub")
+    at_hubs = sources.selectExpr("hub AS node", "1 AS distance", "profile_id AS label")
+    seeds = at_hubs.union(links.where("b.profile_id IS NOT NULL").selectExpr("a.node", "2", "b.profile_id"))
 
     nearest = nearest_labels(to_hubs.union(between), seeds, rows_per_task)
     reached = materialize(nearest.selectExpr("node", "struct(distance, labels, lowest_label) AS found"))
-    by_citation = specimens.where("profile_id IS NULL").join(reached.toDF("node", "own"), "node", "left")
+    by_citation = unattributed.join(reached.toDF("node", "own"), "node", "left")
     return (
         join_hot(by_citation, reached.toDF("hub", "shared"), "hub", "left")
         .selectExpr("gbifid", "coalesce(own, shared) AS found")

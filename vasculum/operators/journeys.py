@@ -17,7 +17,7 @@ def merge_into_journeys(trips: DataFrame, max_gap_days: int = 7) -> DataFrame:
 
     In order of first day, a journey starts wherever a trip begins too long after all earlier ones ended.
     """
-    spans = trips.select(TRIP, SURNAME, FIRST_DAY, LAST_DAY).where(f"{SURNAME} IS NOT NULL AND {FIRST_DAY} <= {LAST_DAY}")
+    spans = trips.select(TRIP, SURNAME, FIRST_DAY, LAST_DAY).dropna().where(f"{FIRST_DAY} <= {LAST_DAY}")
     starts = f"IF({FIRST_DAY} > try_add(reach, {max_gap_days:d}), 1, 0)"
     numbered = materialize(
         in_order(spans, [SURNAME], [FIRST_DAY, TRIP])

@@ -42,9 +42,12 @@ def event_keys(specimens: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return key_table(specimens, EVENT_FIELDS, [*within, "gbifid"])
 
 
-def collector_day_keys(specimens: DataFrame) -> DataFrame:
-    """Keys of surname and date, one per specimen, each pointing to the specimen's trip."""
-    return key_table(specimens, COLLECTOR_DAY_FIELDS, [TRIP])
+def collector_day_keys(specimens: DataFrame, one_per_key: bool = False) -> DataFrame:
+    """Keys of surname and date, pointing to the trip of every specimen or of each key's first specimen."""
+    keys = key_table(specimens, COLLECTOR_DAY_FIELDS, [TRIP, "gbifid"])
+    if one_per_key:
+        keys = keys.groupBy(MATCH_KEY).agg(F.min_by(TRIP, "gbifid").alias(TRIP))
+    return keys.select(TRIP, MATCH_KEY)
 
 
 def first_per_key(keys: DataFrame) -> DataFrame:

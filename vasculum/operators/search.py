@@ -25,12 +25,13 @@ def postings(rows: DataFrame, id_column: str, texts: Sequence[str]) -> DataFrame
     Mentions are counted as runs in the row's own sorted words, which needs no shuffle.
     """
     ends_run = "IF(word <=> get(words, i + 1), NULL, i + 1)"
+    run_length = "run_end - coalesce(get(run_ends, run - 1), 0)"
     return (
         rows.select(F.col(id_column).alias("row_id"), computed_once(F.sort_array(tokens(*texts))).alias("words"))
         .selectExpr("*", f"array_compact(transform(words, (word, i) -> {ends_run})) AS run_ends")
         .selectExpr("*", "posexplode_outer(run_ends) AS (run, run_end)")
         .where("run IS NOT NULL")
-        .selectExpr("words[run_end - 1] AS token", "row_id", "run_end - coalesce(get(run_ends, run - 1), 0) AS mentions")
+        .selectExpr("words[run_end - 1] AS token", "row_id", f"{run_length} AS mentions")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vasculum.addresses import DEFAULT_ADDRESSES, Addresses
-from vasculum.columns import SURNAME, TRIP
+from vasculum.columns import SURNAME, TRIP, TRIPLE
 from vasculum.operators import attribution, claims, cleaning, datasets, people
 from vasculum.sources.inputs import Inputs, Locations
 from vasculum.sources.schemas import SCHEMAS
@@ -65,7 +65,7 @@ class Collection:
 
     @cached_property
     def claim_dump(self) -> DataFrame:
-        return self.inputs.read("claims")
+        return self.inputs.read("claims").select(*TRIPLE)
 
     @cached_property
     def role_claims(self) -> DataFrame:
@@ -77,24 +77,27 @@ class Collection:
 
     def verified_on(self, specimens: DataFrame) -> DataFrame:
         """The verified claims with the columns of these specimens, taken from ``verified_claims`` if supplied."""
-        if "verified_claims" in self.inputs:
-            supplied = self.inputs.read("verified_claims").where("family_name_agreement")
-            return claims.claims_on_specimens(supplied.selectExpr("subject AS gbifid", "predicate", "object"), specimens)
-        return claims.verify_claims(self.collector_claims.drop("subject"), specimens, self.profiles)
+        if "verified_claims" not in self.inputs:
+            return claims.verify_claims(self.collector_claims.drop("subject"), specimens, self.profiles)
+        supplied = self.inputs.read("verified_claims").where("family_name_agreement")
+        return claims.claims_on_specimens(supplied.selectExpr("subject AS gbifid", "predicate", "object"), specimens)
 
     @cached_property
     def verified(self) -> DataFrame:
-        """The verified claims, each with its specimen's trip and surname."""
+        return self.verified_on(self.occurrences.select("gbifid", SURNAME))
+
+    @cached_property
+    def verified_with_trip(self) -> DataFrame:
         return self.verified_on(self.labels)
 
     def verify_once(self) -> "Collection":
         """Compute the verified claims now, for a job that goes on to use them several times."""
-        self.verified = materialize(self.verified)
+        self.verified = self.verified_with_trip = materialize(self.verified_with_trip)
         return self
 
     @cached_property
     def evidence(self) -> DataFrame:
-        return attribution.trip_evidence(self.verified)
+        return attribution.trip_evidence(self.verified_with_trip)
 
     @cached_property
     def directory(self) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vasculum.columns import DELETED, SURNAME, TRIP
+from vasculum.columns import DELETED, SURNAME, TRIP, TRIPLE
 from vasculum.operators import attribution
-from vasculum.operators.claim_changes import CHANGE_VERSION, TRIPLE, claim_edits
+from vasculum.operators.claim_changes import CHANGE_VERSION, claim_edits
 from vasculum.operators.claims import COLLECTOR, claims_in_role, verify_claims
 from vasculum.operators.cleaning import clustered_rows, latest_per_key
 from vasculum.plans.collection import Collection
@@ -23,7 +23,7 @@ class ClaimLedger:
 
     def begin(self, stamp: str | None = None) -> None:
         """Start from the verified claims of the dump, unless that was already done under this stamp."""
-        self._table.begin(self._verify(self._collection.claim_dump.select(*TRIPLE)).withColumn("copies", F.lit(1)), stamp)
+        self._table.begin(self._verify(self._collection.claim_dump).withColumn("copies", F.lit(1)), stamp)
 
     def verified_edits(self, changes: DataFrame) -> DataFrame:
         """The deciding change of each claim that verifies. No other change can affect an attribution."""

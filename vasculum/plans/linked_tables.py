@@ -20,6 +20,7 @@ from vasculum.reporting import log
 from vasculum.sources.stored import StoredTable
 
 VERIFIED = "verified_claims"
+_INPUTS = ("occurrences", "trip_summaries", "claims", "profiles", "person_payloads", "dataset_payloads")
 _VERIFICATION_INPUTS = ("occurrences", "claims", "profiles", VERIFIED)
 _NAMING_INPUTS = (*_VERIFICATION_INPUTS, "person_payloads", "people")
 
@@ -74,7 +75,7 @@ class LinkedTables:
     @classmethod
     def derive(cls, collection: Collection) -> "LinkedTables":
         """The tables that a build would store, for a query that needs only some of their columns."""
-        verified = collection.verify_once().verified
+        verified = collection.verify_once().verified_with_trip
         return cls(draft_tables(collection, collection.specimens, collection.summaries, verified))
 
     def published(self, name: str) -> DataFrame:
@@ -137,40 +138,53 @@ class LinkedTables:
 def build(collection: Collection, folder: str) -> LinkedTables:
     """Store the verified claims and then the five tables, skipping every stage that is up to date.
 
-    A stage is stamped with the state of the input files it depends on. Its table changes in one step when
-    it finishes, so a build can be stopped at any moment and simply started again.
+    Delimited inputs are first copied to Parquet, since the later stages read them several times.
     """
-    spark, inputs = collection.spark, collection.inputs
-
-    def stamp(tables: Sequence[str]) -> str | None:
-        files = inputs.fingerprint(*(table for table in tables if table in inputs))
-        return files and hashlib.sha256(f"{__version__} {collection.addresses} {files}".encode()).hexdigest()
-
-    # Stamping precedes reading, so a file that changes in between is noticed by the next build.
-    stamp(sorted({name for table in TABLES.values() for name in table.inputs}))
-
-    def stage(name: str, rows: DataFrame, tables: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
-        stored = StoredTable(spark, f"{folder}/{name}")
-        if stored.has_stamp(stamp(tables)):
-            log.info("%s is up to date", name)
-            return stored.read()
-        log.info("building %s", name)
-        return stored.replace(rows, partition_by=partition_by, stamp=stamp(tables))
+    stages, inputs = _Stages(collection, folder), collection.inputs
+    check_inputs(collection)
+    for name in filter(inputs.is_delimited, _INPUTS):
+        inputs.read_from_copy(name, stages.run(f"inputs/{name}", inputs.read(name), [name]))
+    verified = stages.run(VERIFIED, collection.verified_with_trip, _VERIFICATION_INPUTS)
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
         table = TABLES[name]
         ordered = rows.sortWithinPartitions("key_status", table.sorted_by or table.key)
-        return stage(name, ordered, table.inputs, ["key_status"])
+        return stages.run(name, ordered, table.inputs, partition_by=["key_status"])
 
-    check_inputs(collection)
-    verified = stage(VERIFIED, collection.verified, _VERIFICATION_INPUTS)
     drafts = draft_tables(collection, collection.specimens, collection.summaries, verified)
-    stored = run_together(spark, *(partial(publish, name, rows) for name, rows in drafts.items()))
+    stored = run_together(collection.spark, *(partial(publish, name, rows) for name, rows in drafts.items()))
     return LinkedTables(dict(zip(drafts, stored)))
 
 
 def check_inputs(collection: Collection) -> None:
     """Raise an ``InputError`` now if an input of the build is absent or lacks a column, not hours into it."""
-    collection.inputs.read("occurrences", required=("gbifid", TRIP, *keys.EVENT_FIELDS, "datasetkey"))
-    for table in ("trip_summaries", "claims", "profiles", "person_payloads", "dataset_payloads"):
-        collection.inputs.read(table)
+    for name in _INPUTS:
+        collection.inputs.read(name)
+    collection.inputs.read("occurrences", required=(*keys.EVENT_FIELDS, "datasetkey"))
+
+
+class _Stages:
+    """Stored steps of a build, each stamped with the state of the input files that it depends on.
+
+    A stage's table changes in one step when it finishes, so a build can be stopped at any moment.
+    """
+
+    def __init__(self, collection: Collection, folder: str) -> None:
+        self._collection = collection
+        self._folder = folder
+        # The files are listed before any is read, so one that changes in between is noticed by the next build.
+        self._stamp(sorted({name for table in TABLES.values() for name in table.inputs}))
+
+    def run(self, name: str, rows: DataFrame, depends_on: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+        """The stage's stored rows, written now unless they are up to date."""
+        stored, stamp = StoredTable(self._collection.spark, f"{self._folder}/{name}"), self._stamp(depends_on)
+        if stored.has_stamp(stamp):
+            log.info("%s is up to date", name)
+            return stored.read()
+        log.info("building %s", name)
+        return stored.replace(rows, partition_by=partition_by, stamp=stamp)
+
+    def _stamp(self, tables: Sequence[str]) -> str | None:
+        inputs = self._collection.inputs
+        files = inputs.fingerprint(*(table for table in tables if table in inputs))
+        return files and hashlib.sha256(f"{__version__} {self._collection.addresses} {files}".encode()).hexdigest()

@@ -29,4 +29,5 @@ def fetch_trip_export(spark: SparkSession, folder: str, trip_id: int) -> DataFra
     """The exported rows of one trip, read from its shelf alone."""
     exports = StoredTable(spark, folder)
     version = exports.current()
-    return exports.read(version).where(f"{_SHELF} = {trip_id % version.notes['shelves']} AND {TRIP} = {trip_id:d}").drop(_SHELF)
+    shelf = exports.read(version).where(F.col(_SHELF) == trip_id % version.notes["shelves"])
+    return shelf.where(F.col(TRIP) == trip_id).drop(_SHELF)

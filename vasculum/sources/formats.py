@@ -75,7 +75,8 @@ def read_delimited(spark: SparkSession, path: str, file_format: FileFormat, line
 
     Lines with too many fields are skipped, since their values have slipped into the wrong columns.
     Short lines are padded with nulls. Each file is read by one task, because a quoted value may hold
-    line breaks; pass ``line_breaks=False`` for files known to have none, and Spark splits them.
+    line breaks, so the rows of a few large files are spread over the cluster at once. Pass
+    ``line_breaks=False`` for uncompressed files known to have none, and Spark splits the files themselves.
     """
     options = {**file_format.read_options, "multiLine": line_breaks, "columnPruning": False}
     header = spark.read.options(**options).csv(path).schema
@@ -85,4 +86,8 @@ def read_delimited(spark: SparkSession, path: str, file_format: FileFormat, line
     too_long = field_count(_UNEVEN_LINE, file_format.separator) > len(header)
     # Spark refuses a scan of nothing but the uneven lines, as a count would be, so the filter names a column.
     first = F.col(quoted(header.names[0]))
-    return lines.where(F.coalesce(~too_long, first.isNull() | first.isNotNull())).drop(_UNEVEN_LINE)
+    rows = lines.where(F.coalesce(~too_long, first.isNull() | first.isNotNull())).drop(_UNEVEN_LINE)
+
+    cores = spark.sparkContext.defaultParallelism
+    one_task_per_file = line_breaks or file_format.compression
+    return rows.repartition(cores) if one_task_per_file and len(rows.inputFiles()) < cores else rows

@@ -69,6 +69,14 @@ class Inputs:
             raise InputError(f"input {table} lacks the required column {', '.join(missing)} (read from {location})")
         return self._tables[table]
 
+    def is_delimited(self, table: str) -> bool:
+        location = self._location(table)
+        return not isinstance(location, DataFrame) and format_of(location) != PARQUET
+
+    def read_from_copy(self, table: str, copy: DataFrame) -> None:
+        """Let later reads of a table use a copy of it that is cheaper to scan."""
+        self._tables[table] = copy
+
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """Read a table's files as they appear. The files must have all the declared columns."""
         location = self._location(table)

@@ -29,7 +29,8 @@ def stream_occurrence_deliveries(
 
     def process(parsed: DataFrame, stamp: str) -> None:
         key = F.when(real_trip().isNotNull(), composite_key())
-        keys.merge(accepted_lines(parsed).select("gbifid", key.alias(MATCH_KEY), *LINE_VERSION, key.isNull().alias(DELETED)))
+        edits = accepted_lines(parsed).select("gbifid", key.alias(MATCH_KEY), *LINE_VERSION)
+        keys.merge(edits.withColumn(DELETED, F.isnull(MATCH_KEY)))
         quarantine.append(rejected_lines(parsed), stamp=stamp)
 
     lines = collection.inputs.stream("occurrence_lines", pace.files_per_batch)

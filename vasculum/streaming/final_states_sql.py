@@ -1,7 +1,15 @@
 """DuckDB statements of what each stream's table holds once all input has arrived."""
 
 from vasculum.jobs.matching_sql import RECONCILED_EVENTS
-from vasculum.jobs.shared_sql import ATTRIBUTION, REAL_TRIP, SURNAME, VERIFICATION, bare_person, main_number, verification
+from vasculum.jobs.shared_sql import (
+    ATTRIBUTION,
+    REAL_TRIP,
+    SURNAME,
+    VERIFICATION,
+    bare_person,
+    main_number,
+    verification,
+)
 from vasculum.jobs.updates_sql import CURRENT_CLAIMS, MERGED_SPECIMENS, VALID_CHANGE
 
 VERIFIED_CLAIMS = f"WITH {VERIFICATION} SELECT gbifid, object, cluster_stage1_id FROM verified"
@@ -13,12 +21,14 @@ FROM verified GROUP BY gbifid"""
 
 TRIP_VERDICTS = f"""
 WITH {ATTRIBUTION}
-SELECT cluster_stage1_id, count(*) AS evidence_rows, count(DISTINCT object) AS people, count(DISTINCT surname) AS surnames,
+SELECT cluster_stage1_id, count(*) AS evidence_rows,
+       count(DISTINCT object) AS people, count(DISTINCT surname) AS surnames,
        profile_object, CASE WHEN profile_object IS NULL THEN 'conflict' ELSE 'attributed' END AS status
 FROM evidence LEFT JOIN trip_people USING (cluster_stage1_id) GROUP BY ALL"""
 
 EVENT_KEYS = f"""
-SELECT gbifid, {SURNAME} || ' ' || {main_number("recordnumber_mainnumber")} || ' ' || year AS reconciliation_backend_key,
+SELECT gbifid,
+       {SURNAME} || ' ' || {main_number("recordnumber_mainnumber")} || ' ' || year AS reconciliation_backend_key,
        line_id
 FROM ({MERGED_SPECIMENS}) WHERE {REAL_TRIP} AND reconciliation_backend_key IS NOT NULL"""
 

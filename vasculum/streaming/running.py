@@ -26,7 +26,7 @@ def run_streams(folder: str, pace: Pace, **writers: DataStreamWriter) -> None:
     running = []
     try:
         for name, writer in writers.items():
-            running.append(writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").trigger(**trigger).start())
+            running.append(writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoints/{name}"))
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
