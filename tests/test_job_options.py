@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql, specimen, write_tables
 from vasculum import cli
 from vasculum.jobs import (
     attribution,

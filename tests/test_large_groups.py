@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, physical_plan, rows_of, session_settings
-from vasculum.operators.intervals import join_contained
-from vasculum.operators.ordered import Running, first_rows, in_order, with_nearest
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.intervals import join_contained
+from vasculum.scaling.joins import join_hot
+from vasculum.scaling.ordered import Running, first_rows, in_order, with_nearest
 
 GROUPS = ["hot"] * 6 + ["a", "m", "z", None]
 

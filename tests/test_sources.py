@@ -3,6 +3,7 @@
 import gzip
 import os
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pandas as pd
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.awkward import TEXTS
 from tests.support import add_file, assert_same_rows, frame, rows_of, specimen
-from vasculum.sources import files, merged
+from vasculum.plans import merged
+from vasculum.plans.merged import MergedTable
+from vasculum.sources import files
 from vasculum.sources.formats import CSV, GZIP_CSV, TSV, read_delimited
 from vasculum.sources.inputs import InputError, Inputs
-from vasculum.sources.merged import MergedTable
-from vasculum.sources.scratch import materialize, materialize_counted, shared_folder
+from vasculum.sources.scratch import materialize, shared_folder
 from vasculum.sources.stored import StoredTable, store
 
 
@@ -32,6 +34,14 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path, file_format):
     assert list(outside["b"]) == [text or "" for text in [*texts, None]]
 
 
+def test_random_runs_of_special_characters_survive(spark):
+    random = Random(1)
+    special = [*'""\\\t,\n\r #a\0\x1a\x85', "\N{LINE SEPARATOR}"]
+    values = [["".join(random.choices(special, k=random.randint(0, 6))) for _ in range(3)] for _ in range(5000)]
+    rows = frame(spark, "a string, b string, c string", values)
+    assert_same_rows(store(rows, None, TSV), rows)
+
+
 @pytest.mark.parametrize("line_breaks", [True, False])
 def test_long_lines_are_skipped_and_short_ones_padded(spark, tmp_path, line_breaks):
     path = tmp_path / "rows.tsv"
@@ -128,7 +138,6 @@ def test_merges_give_the_same_table_in_any_order_and_after_folding(spark, tmp_pa
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
-    assert [materialize_counted(spark.range(3).limit(rows))[1] for rows in (0, 3)] == [0, 3]
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vasculum.graphs.in_task import local_leaders
-from vasculum.operators.skew import join_hot
-from vasculum.sources.scratch import materialize, materialize_counted
+from vasculum.scaling.joins import join_hot
+from vasculum.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,11 +19,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A node that is linked only to itself is left out.
     """
-    edges, remaining = materialize_counted(edges.select("a", "b").where("a <> b"))
+    edges = materialize(edges.select("a", "b").where("a <> b"))
     passes = []
-    while remaining:
+    while not edges.isEmpty():
         passes.append(materialize(_leaders(edges, seed=len(passes))))
-        edges, remaining = materialize_counted(_contracted(edges, passes[-1]))
+        edges = materialize(_contracted(edges, passes[-1]))
 
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):

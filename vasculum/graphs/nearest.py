@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vasculum.graphs.components import connected_components, with_component
 from vasculum.graphs.in_task import shortest_paths
 from vasculum.graphs.unions import union_sizes
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
 from vasculum.sources.scratch import materialize
 
 ROWS_PER_TASK = 1_000_000

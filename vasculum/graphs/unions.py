@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
 
 
 def union_sizes(holdings: DataFrame, members: DataFrame) -> DataFrame:

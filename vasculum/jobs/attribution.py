@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from vasculum.columns import SURNAME, TRIP
 from vasculum.operators import attribution, coverage
-from vasculum.operators.skew import join_hot
 from vasculum.plans.collection import Collection, Source
 from vasculum.plans.concurrency import run_together
 from vasculum.reporting import Tally, report
+from vasculum.scaling.joins import join_hot
 from vasculum.sources.formats import TSV
 from vasculum.sources.scratch import materialize
 from vasculum.sources.stored import store
@@ -30,19 +30,14 @@ def attribute_specimens(spark: SparkSession, source: Source, *, output: str | No
 
 def attribute_trips(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Add to every trip summary the person on whom the trip's verified claims agree."""
-    collection = Collection.of(spark, source).verify_once()
-    consensus = materialize(collection.consensus)
-    figures = (
-        collection.evidence.select(TRIP)
-        .distinct()
-        .join(consensus, TRIP, "left")
-        .selectExpr(
-            "count(profile_object) AS attributed_trips",
-            "count(DISTINCT profile_object) AS people",
-            "count_if(profile_object IS NULL) AS conflicting_trips",
-        )
+    collection = Collection.of(spark, source)
+    verdicts = materialize(collection.evidence.select(TRIP).distinct().join(collection.consensus, TRIP, "left"))
+    figures = verdicts.selectExpr(
+        "count(profile_object) AS attributed_trips",
+        "count(DISTINCT profile_object) AS people",
+        "count_if(profile_object IS NULL) AS conflicting_trips",
     )
-    attributed = attribution.with_trip_person(collection.summaries, consensus)
+    attributed = attribution.with_trip_person(collection.summaries, verdicts)
     stored, counts = run_together(spark, lambda: store(attributed, output, TSV), figures.first)
     report("attribute_trips", **counts.asDict())
     return stored

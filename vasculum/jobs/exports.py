@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vasculum.columns import TRIP
 from vasculum.operators.attribution import trip_claims
 from vasculum.operators.cleaning import repair_ids
-from vasculum.operators.skew import join_hot
 from vasculum.operators.trips import localities
 from vasculum.plans.collection import Collection, Source
+from vasculum.scaling.joins import join_hot
 from vasculum.sources.exports import write_trip_exports
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vasculum.columns import SURNAME
 from vasculum.operators import people
-from vasculum.operators.attribution import summarise_collectors
+from vasculum.operators.attribution import summarise_collectors, trip_evidence
 from vasculum.operators.claims import scope_claims
 from vasculum.operators.cleaning import limited_to
 from vasculum.operators.teams import team_networks
@@ -21,7 +21,8 @@ from vasculum.sources.stored import store
 def build_profile_table(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """List the people with verified claims, completing missing names from the person registry."""
     collection = Collection.of(spark, source)
-    named = materialize(people.with_names(collection.verified.select("object").distinct(), collection.directory))
+    claimed = collection.verified_counts().select("object").distinct()
+    named = materialize(people.with_names(claimed, collection.directory))
     nameless = "family IS NULL OR given IS NULL"
     figures = named.agg(
         F.expr("count(DISTINCT object) AS people"),
@@ -42,7 +43,7 @@ def name_claims(spark: SparkSession, source: Source) -> DataFrame:
 def incomplete_orcids(spark: SparkSession, source: Source) -> DataFrame:
     """List the people whose names must be fetched from the person registry."""
     collection = Collection.of(spark, source)
-    return people.orcids_lacking_names(collection.verified, collection.profiles)
+    return people.orcids_lacking_names(collection.verified_counts(), collection.profiles)
 
 
 def extract_person_names(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,7 +54,7 @@ def extract_person_names(spark: SparkSession, source: Source) -> DataFrame:
 def top_family_names(spark: SparkSession, source: Source, *, limit: int = 20) -> DataFrame:
     """Find the family names with the most verified claims."""
     collection = Collection.of(spark, source)
-    return people.commonest_families(collection.verified, collection.directory, limit)
+    return people.commonest_families(collection.verified_counts(), collection.directory, limit)
 
 
 def profile_first_claims(
@@ -69,7 +70,7 @@ def profile_first_claims(
 def collector_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise each person's trips, specimens and the surname spellings on their labels."""
     collection = Collection.of(spark, source)
-    return summarise_collectors(collection.evidence, collection.names)
+    return summarise_collectors(trip_evidence(collection.verified_with_trip), collection.names)
 
 
 def collector_team_networks(spark: SparkSession, source: Source) -> DataFrame:

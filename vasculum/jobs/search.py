@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vasculum.columns import SURNAME, TRIP
 from vasculum.operators import search
-from vasculum.operators.skew import join_hot
 from vasculum.plans.collection import Collection, Source
+from vasculum.scaling.joins import join_hot
 from vasculum.sources.stored import StoredTable, store
 
 

@@ -12,7 +12,7 @@ from vasculum.operators.claim_changes import CHANGE_VERSION, claim_edits, invali
 from vasculum.plans.collection import Collection, Source
 from vasculum.plans.concurrency import run_together
 from vasculum.plans.ledger import refresh
-from vasculum.sources.merged import MergedTable
+from vasculum.plans.merged import MergedTable
 from vasculum.sources.scratch import materialize
 from vasculum.sources.stored import StoredTable, output_folder
 

@@ -7,7 +7,7 @@ from vasculum.columns import LATITUDE, LONGITUDE, TRIP
 from vasculum.functions.geometry import distance_km, has_usable_point
 from vasculum.functions.text import tokens
 from vasculum.models.holdout import is_held_out
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
 
 # Every locality also holds this word, so the gazetteer knows the middle of each country as a last resort.
 _WHOLE_COUNTRY = ""

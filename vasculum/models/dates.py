@@ -7,7 +7,7 @@ from vasculum.columns import DAY, NUMBER, SURNAME
 from vasculum.functions.evaluation import computed_once
 from vasculum.functions.numbers import serial_number
 from vasculum.models.holdout import is_held_out
-from vasculum.operators.ordered import with_nearest
+from vasculum.scaling.ordered import with_nearest
 
 # Two dated numbers at most this many days apart are taken to come from one spell of field work.
 SAME_SPELL_DAYS = 30

@@ -11,8 +11,8 @@ from vasculum.columns import DAY, NUMBER, SURNAME, TRIP
 from vasculum.functions.numbers import serial_number
 from vasculum.functions.text import tokens
 from vasculum.models.holdout import is_held_out
-from vasculum.operators.ordered import with_nearest
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
+from vasculum.scaling.ordered import with_nearest
 from vasculum.sources.scratch import materialize
 
 # The odds that a training row of the same day names the right person, and the gap that halves them.

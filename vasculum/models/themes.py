@@ -1,6 +1,9 @@
 """Grouping trips into themes by the words of their habitat descriptions."""
 
+from itertools import combinations
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
@@ -18,52 +21,73 @@ FILLER_WORDS = ("and", "for", "from", "mostly", "near", "over", "the", "under",
 
 _VOCABULARY_SIZE = 1000
 _WORDS_PER_THEME = 6
-_SCHEMA = f"{TRIP} bigint, theme_id bigint, theme_words string, closeness double"
+# K-means easily lumps two themes together and splits a third. Asking it for more clusters than themes and
+# joining the most alike afterwards avoids that without a second pass over the trips.
+_CLUSTERS_PER_THEME = 3
 
 
 def habitat_themes(specimens: DataFrame, trips: DataFrame, themes: int = 8, seed: int = 1) -> DataFrame:
     """Put each described trip into one of at most ``themes`` themes, named by their weightiest words.
 
     A trip's words, from its summary and its specimens, become a TF-IDF vector of unit length, and k-means
-    groups the vectors. ``closeness`` is the cosine between a trip and its theme. A trip that has none of the
-    thousand most widespread words gets no row.
+    groups the vectors. Themes are numbered from the largest, and ``closeness`` is the cosine between a trip
+    and its theme. A trip that has none of the thousand most widespread words gets no row.
     """
     spark = specimens.sparkSession
-    descriptions = clustered_rows(specimens.select(TRIP, "habitat").union(trips.select(TRIP, "habitat")))
-    words = descriptions.select(TRIP, F.explode(tokens("habitat")).alias("word"))
-    telling = words.where(F.col("word").rlike(r"\p{L}{3}") & ~F.col("word").isin(*FILLER_WORDS))
-    counts = materialize(telling.groupBy(TRIP, "word").count())
-
-    spread = counts.groupBy("word").count().orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE).collect()
-    if not spread:
-        return spark.createDataFrame([], _SCHEMA)
-    vocabulary = [word for word, _ in spread]
-    trips_with_word = np.array([count for _, count in spread])
-    vectors = materialize(_trip_vectors(counts, vocabulary, np.log1p(trips_with_word.max() / trips_with_word)))
-
-    model = KMeans(k=themes, seed=seed, maxIter=15, tol=0.01, predictionCol="theme").fit(vectors)
-    centres = [centre / np.linalg.norm(centre) for centre in model.clusterCenters()]
-    names = [
-        ", ".join(vocabulary[index] for index in np.argsort(-centre)[:_WORDS_PER_THEME] if centre[index] > 0)
-        for centre in centres
-    ]
-    centre = F.from_json(F.lit(str([centre.tolist() for centre in centres])), "array<array<double>>")[F.col("theme")]
-    products = F.zip_with(vector_to_array("features"), centre, lambda left, right: left * right)
-    return model.transform(vectors).select(
-        TRIP,
-        F.expr("theme + 1L AS theme_id"),
-        F.lit(names)[F.col("theme")].alias("theme_words"),
-        F.least(F.aggregate(products, F.lit(0.0), lambda total, part: total + part), F.lit(1.0)).alias("closeness"),
+    counts = materialize(_word_counts(specimens.select(TRIP, "habitat").union(trips.select(TRIP, "habitat"))))
+    vocabulary = counts.groupBy("word").count().orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE).toArrow()
+    if not vocabulary.num_rows:
+        return spark.createDataFrame([], f"{TRIP} bigint, theme_id bigint, theme_words string, closeness double")
+
+    vectors = materialize(_trip_vectors(counts, vocabulary))
+    model = KMeans(k=themes * _CLUSTERS_PER_THEME, seed=seed, maxIter=8, predictionCol="cluster").fit(vectors)
+    joined = _join_clusters(model.clusterCenters(), model.summary.clusterSizes, themes, vocabulary["word"].to_pylist())
+    cosine = "aggregate(zip_with(weights, centre, (a, b) -> a * b), 0D, (total, part) -> total + part)"
+    return (
+        model.transform(vectors)
+        .join(F.broadcast(spark.createDataFrame(joined)), "cluster")
+        .withColumn("weights", vector_to_array("features"))
+        .selectExpr(TRIP, "theme_id", "theme_words", f"least({cosine}, 1D) AS closeness")
     )
 
 
-def _trip_vectors(counts: DataFrame, vocabulary: list[str], weights: np.ndarray) -> DataFrame:
+def _word_counts(descriptions: DataFrame) -> DataFrame:
+    words = clustered_rows(descriptions).select(TRIP, F.explode(tokens("habitat")).alias("word"))
+    telling = words.where(F.col("word").rlike(r"\p{L}{3}") & ~F.col("word").isin(*FILLER_WORDS))
+    return telling.groupBy(TRIP, "word").count()
+
+
+def _trip_vectors(counts: DataFrame, vocabulary: pa.Table) -> DataFrame:
+    known = counts.join(F.broadcast(counts.sparkSession.createDataFrame(vocabulary.select(["word"]))), "word")
     # A word is repeated by the logarithm of its count, which keeps the list short for a trip of any size.
-    damped = counts.where(F.array_contains(F.split(F.lit(" ".join(vocabulary)), " "), F.col("word"))).groupBy(TRIP)
-    documents = damped.agg(F.expr("flatten(collect_list(array_repeat(word, int(log2(count)) + 1))) AS words"))
+    damped = F.expr("flatten(collect_list(array_repeat(word, int(log2(count)) + 1))) AS words")
+    documents = known.groupBy(TRIP).agg(damped)
+    spread = vocabulary["count"].to_numpy()
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts"),
-        ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weighted"),
+        CountVectorizerModel.from_vocabulary(vocabulary["word"].to_pylist(), inputCol="words", outputCol="counts"),
+        ElementwiseProduct(scalingVec=np.log1p(spread.max() / spread), inputCol="counts", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
     return Pipeline(stages=stages).fit(documents).transform(documents).select(TRIP, "features")
+
+
+def _join_clusters(centres: list[np.ndarray], sizes: list[int], themes: int, words: list[str]) -> pa.Table:
+    """Join the most alike clusters until only ``themes`` remain; return each cluster with its theme."""
+
+    def direction(group: list[int]) -> np.ndarray:
+        total = sum(centres[cluster] * sizes[cluster] for cluster in group)
+        return total / np.linalg.norm(total)
+
+    groups = [[cluster] for cluster, size in enumerate(sizes) if size]
+    while len(groups) > themes:
+        kept, absorbed = max(combinations(groups, 2), key=lambda pair: direction(pair[0]) @ direction(pair[1]))
+        groups.remove(absorbed)
+        kept.extend(absorbed)
+    groups.sort(key=lambda group: -sum(sizes[cluster] for cluster in group))
+
+    rows = []
+    for theme_id, group in enumerate(groups, start=1):
+        centre = direction(group)
+        name = ", ".join(words[index] for index in np.argsort(-centre)[:_WORDS_PER_THEME] if centre[index] > 0)
+        rows += [{"cluster": cluster, "theme_id": theme_id, "theme_words": name, "centre": centre} for cluster in group]
+    return pa.Table.from_pylist(rows)

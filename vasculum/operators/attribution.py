@@ -16,19 +16,22 @@ from vasculum.functions.identifiers import bare_person_id
 from vasculum.functions.text import names_agree
 from vasculum.operators.claims import COLLECTOR, join_agreeing
 from vasculum.operators.cleaning import clustered_rows
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
 
 
-def claim_counts(verified: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Per claimed specimen, its ``claim_count`` and, if that is 1, its person as ``profile_id``."""
+def claim_counts(verified: DataFrame, within: Sequence[str] = (), copies: str = "1") -> DataFrame:
+    """Per claimed specimen, its ``claim_count`` and, if that is 1, its person as ``profile_id``.
+
+    ``copies`` names a column that says how many claims a row stands for.
+    """
     return verified.groupBy(*within, "gbifid").agg(
-        F.expr("count(*) AS claim_count"), F.expr("IF(count(*) = 1, min(object), NULL) AS profile_id")
+        F.expr(f"sum({copies}) AS claim_count"), F.expr(f"IF(sum({copies}) = 1, min(object), NULL) AS profile_id")
     )
 
 
-def specimen_people(verified: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def specimen_people(verified: DataFrame, within: Sequence[str] = (), copies: str = "1") -> DataFrame:
     """The ``profile_id`` of every specimen that has exactly one verified claim."""
-    return claim_counts(verified, within).where("claim_count = 1").drop("claim_count")
+    return claim_counts(verified, within, copies).where("claim_count = 1").drop("claim_count")
 
 
 def with_specimen_person(specimens: DataFrame, verified: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,7 @@
 """Public claims about who collected or identified a specimen, and their verification."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from vasculum.functions.evaluation import computed_once
 from vasculum.functions.identifiers import bare_person_id, id_scheme, without_prefixes
 from vasculum.functions.numbers import whole_number
 from vasculum.functions.text import name_words
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
 
 COLLECTOR = "recordedBy"
 IDENTIFIER = "identifiedBy"
@@ -78,18 +80,28 @@ def verify_claims(claims: DataFrame, specimens: DataFrame, profiles: DataFrame)
     return join_agreeing(claims_on_specimens(claims, specimens), key_profiles(profiles))
 
 
+def count_verified(claims: DataFrame, specimens: DataFrame, profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Numbers of verified ``claims`` by person, surname and the specimen columns ``by``.
+
+    Claims are counted before they meet the profiles, so the busiest collector is a few rows in that join. A
+    repeated profile repeats its counts.
+    """
+    counted = claims_on_specimens(claims, specimens).groupBy(*by, "object", SURNAME).agg(F.expr("count(*) AS claims"))
+    return join_agreeing(counted, key_profiles(profiles))
+
+
 def rejected_claims(claims: DataFrame, specimens: DataFrame, profiles: DataFrame) -> DataFrame:
     """The collector claims that fail verification, each with the first ``reason`` that applies."""
     labels = specimens.selectExpr("gbifid", SURNAME, "true AS in_download")
-    verified = verify_claims(claims, labels, profiles).select("gbifid", "object").distinct()
+    agreeing = count_verified(claims, labels, profiles).selectExpr("object", SURNAME).distinct()
     ids = (
         key_profiles(profiles)
         .selectExpr("stack(2, object, true, family IS NOT NULL, wikidata, false, false) AS (object, main, named)")
         .groupBy("object")
         .agg(F.expr("bool_or(main) AS is_main_id"), F.expr("bool_or(named) AS has_family"))
     )
-    failed = join_hot(claims, verified, ["gbifid", "object"], "left_anti")
-    return join_hot(join_hot(failed, labels, "gbifid", "left"), ids, "object", "left").selectExpr(
+    failed = join_hot(join_hot(claims, labels, "gbifid", "left"), agreeing, ["object", SURNAME], "left_anti")
+    return join_hot(failed, ids, "object", "left").selectExpr(
         "subject",
         "object",
         f"""CASE WHEN gbifid IS NULL THEN 'bad_subject'

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vasculum.columns import NOISE, TRIP, quoted
 from vasculum.functions.evaluation import computed_once
 from vasculum.functions.numbers import whole_number
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
 
 
 def repair_ids(rows: DataFrame, column: str = TRIP) -> DataFrame:

@@ -8,7 +8,7 @@ from vasculum.functions.geometry import has_point
 from vasculum.functions.numbers import decade
 from vasculum.operators.attribution import with_trip_person
 from vasculum.operators.cleaning import clustered_rows, real_trip
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
 
 STAGES = ("collector_claims", "in_download", "verified", "single_claim", "trip_evidence", "trip_consensus")
 

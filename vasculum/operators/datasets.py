@@ -10,7 +10,7 @@ from vasculum.columns import TRIP, quoted
 from vasculum.functions.identifiers import url
 from vasculum.functions.payloads import parse_payload
 from vasculum.operators.cleaning import clustered_rows
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
 
 
 def provenance(payloads: DataFrame, addresses: Addresses = DEFAULT_ADDRESSES) -> DataFrame:

@@ -71,7 +71,10 @@ def merge_outcomes(stored: DataFrame, winners: DataFrame) -> DataFrame:
     values = [name for name in FIELDS if name != "gbifid"]
     before = stored.select("gbifid", F.struct(values).alias("before"))
     after = winners.select("gbifid", F.struct(values).alias("after"), "line_id")
-    merged = before.join(after, "gbifid", "full").selectExpr(
+    # A full join would shuffle the whole table even for a handful of lines.
+    added = after.join(stored.select("gbifid"), "gbifid", "left_anti")
+    paired = before.join(after, "gbifid", "left").unionByName(added, allowMissingColumns=True)
+    merged = paired.selectExpr(
         "gbifid",
         "coalesce(after, before) AS latest",
         "CASE WHEN before IS NULL THEN 'inserted' WHEN before <> after THEN 'updated' ELSE 'unchanged' END AS outcome",

@@ -14,7 +14,7 @@ from vasculum.graphs.components import connected_components, with_component
 from vasculum.graphs.nearest import ROWS_PER_TASK, nearest_labels
 from vasculum.operators.cleaning import real_trip, uniquely_keyed
 from vasculum.operators.keys import EVENT_FIELDS, composite_key, key_table
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
 from vasculum.sources.scratch import materialize
 
 _GATHERING = [TRIP, "event_key"]

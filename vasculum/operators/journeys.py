@@ -7,8 +7,8 @@ from vasculum.columns import DAY, FIRST_DAY, LAST_DAY, NOISE, NUMBER, SURNAME, T
 from vasculum.functions.evaluation import computed_once
 from vasculum.functions.numbers import floor_divide, serial_number
 from vasculum.graphs.components import connected_components, with_component
-from vasculum.operators.ordered import Running, in_order, with_nearest
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
+from vasculum.scaling.ordered import Running, in_order, with_nearest
 from vasculum.sources.scratch import materialize
 
 

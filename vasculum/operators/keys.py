@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vasculum.columns import MATCH_KEY, NUMBER, SURNAME, TRIP, quoted
 from vasculum.functions.numbers import main_number
 from vasculum.operators.cleaning import clustered_rows, real_trip
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
 
 EVENT_FIELDS = (SURNAME, NUMBER, "year")
 COLLECTOR_DAY_FIELDS = (SURNAME, "eventdate")

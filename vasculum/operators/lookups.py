@@ -8,8 +8,8 @@ from vasculum.columns import LATITUDE, LONGITUDE, NOISE, NUMBER, SURNAME, TRIP
 from vasculum.functions.identifiers import link, url
 from vasculum.functions.numbers import main_number
 from vasculum.operators.cleaning import repair_ids
-from vasculum.operators.intervals import join_contained
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.intervals import join_contained
+from vasculum.scaling.joins import join_hot
 
 _EVENT = ["surname", "number", "year"]
 

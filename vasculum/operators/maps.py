@@ -9,8 +9,8 @@ from vasculum.columns import LATITUDE, LONGITUDE, NUMBER, SURNAME, TRIP
 from vasculum.functions import geometry
 from vasculum.functions.numbers import main_number
 from vasculum.operators.cleaning import clustered_rows, real_trip
-from vasculum.operators.ordered import Running, in_order
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
+from vasculum.scaling.ordered import Running, in_order
 
 CELL_DEGREES = (8.0, 1.0, 0.125)
 

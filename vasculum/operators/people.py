@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from vasculum.functions.identifiers import is_orcid, is_wikidata
 from vasculum.functions.payloads import parse_payload
-from vasculum.operators.ordered import first_rows
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
+from vasculum.scaling.ordered import first_rows
 
 _PERSON_FIELDS = "name: struct<`family-name`: struct<value: string>, `given-names`: struct<value: string>>"
 
@@ -67,11 +67,11 @@ def orcids_lacking_names(verified: DataFrame, profiles: DataFrame) -> DataFrame:
     return orcids.join(gaps, "orcid", "left").fillna(True).where("lacks_family OR lacks_given")
 
 
-def commonest_families(claims: DataFrame, directory: DataFrame, limit: int) -> DataFrame:
-    """The family names with the most claims, ranked. Namesakes count together."""
-    named = join_hot(directory.where("family IS NOT NULL"), claims.groupBy("object").count(), "object")
+def commonest_families(counts: DataFrame, directory: DataFrame, limit: int) -> DataFrame:
+    """The family names with the most claims, ranked, from numbers of ``claims`` by person. Namesakes add up."""
+    named = join_hot(counts, directory.where("family IS NOT NULL").groupBy("object", "family").count(), "object")
     ranking = (F.desc("claim_count"), "family")
-    top = named.groupBy("family").agg(F.sum("count").alias("claim_count")).orderBy(*ranking).limit(limit)
+    top = named.groupBy("family").agg(F.expr("sum(claims * count) AS claim_count")).orderBy(*ranking).limit(limit)
     position = F.row_number().over(Window.orderBy(*ranking)).cast("bigint")
     return top.select(position.alias("position"), "family", "claim_count")
 

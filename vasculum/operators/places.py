@@ -11,8 +11,8 @@ from vasculum.functions.geometry import has_usable_point
 from vasculum.functions.text import phrase
 from vasculum.operators.cleaning import real_trip
 from vasculum.operators.keys import composite_key
-from vasculum.operators.ordered import with_position
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
+from vasculum.scaling.ordered import with_position
 from vasculum.sources.scratch import materialize
 
 # Where a specimen may borrow a point from, best first, and what it must share with the donor.

@@ -13,9 +13,10 @@ from vasculum.columns import MATCH_KEY
 from vasculum.functions.evaluation import computed_once
 from vasculum.functions.identifiers import url
 from vasculum.functions.text import phrase
-from vasculum.operators.ordered import first_rows
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
+from vasculum.scaling.ordered import first_rows
 
+# The most candidates that a request can get, and the type under which they are offered.
 MAX_CANDIDATES = 5
 CANDIDATE_TYPE = "collectingEvent"
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vasculum.functions.evaluation import computed_once
 from vasculum.functions.text import tokens
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
 from vasculum.sources.scratch import materialize
 
 SPECIMEN_TEXTS = ("locality", "recordedby")

@@ -10,8 +10,9 @@ from vasculum.functions.geometry import has_point
 from vasculum.functions.identifiers import url
 from vasculum.functions.numbers import main_number, serial_number
 from vasculum.operators.cleaning import clustered_rows
-from vasculum.operators.ordered import Running, in_order, with_position
+from vasculum.scaling.ordered import Running, in_order, with_position
 
+# A trip with more records than this is marked as large.
 LARGE_TRIP_RECORDS = 50
 
 

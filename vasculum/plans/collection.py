@@ -29,6 +29,7 @@ class Collection:
         self.spark = spark
         self.inputs = Inputs(spark, locations, line_breaks)
         self.addresses = addresses
+        self._verified_once = False
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> "Collection":
@@ -92,12 +93,22 @@ class Collection:
 
     def verify_once(self) -> "Collection":
         """Compute the verified claims now, for a job that goes on to use them several times."""
-        self.verified = self.verified_with_trip = materialize(self.verified_with_trip)
+        if not self._verified_once:
+            self.verified = self.verified_with_trip = materialize(self.verified_with_trip)
+            self._verified_once = True
         return self
 
+    def verified_counts(self, per_trip: bool = False) -> DataFrame:
+        """Numbers of verified ``claims`` by person and surname, for jobs that need no single claim."""
+        by, specimens = ([TRIP], self.specimens) if per_trip else ([], self.occurrences)
+        if self._verified_once or "verified_claims" in self.inputs:
+            return self.verified_with_trip.groupBy(*by, "object", SURNAME).agg(F.expr("count(*) AS claims"))
+        return claims.count_verified(self.collector_claims, specimens.select("gbifid", SURNAME, *by), self.profiles, by)
+
     @cached_property
     def evidence(self) -> DataFrame:
-        return attribution.trip_evidence(self.verified_with_trip)
+        """The people and surnames in the verified claims of each real trip."""
+        return attribution.trip_evidence(self.verified_counts(per_trip=True))
 
     @cached_property
     def directory(self) -> DataFrame:

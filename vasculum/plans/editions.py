@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from vasculum.columns import SURNAME, TRIP
 from vasculum.operators.cleaning import clustered_rows, real_trip
-from vasculum.operators.skew import join_hot
 from vasculum.plans.collection import Collection
 from vasculum.plans.concurrency import run_together
 from vasculum.plans.linked_tables import TABLES, VERIFIED, LinkedTables, check_inputs, draft_tables
+from vasculum.scaling.joins import join_hot
 from vasculum.sources.scratch import materialize
 from vasculum.sources.stored import StoredTable
 
@@ -37,8 +37,7 @@ def build_editions(collection: Collection, folder: str, country: str | None = No
     drafts = draft_tables(collection, specimens, join_hot(collection.summaries, visited, TRIP), verified, [COUNTRY])
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives each country few files, yet spreads a large country over many tasks.
-        filed = rows.withColumn(_SUBFOLDER, _subfolder(F.col(COUNTRY))).hint("rebalance", _SUBFOLDER)
+        filed = rows.withColumn(_SUBFOLDER, _subfolder(F.col(COUNTRY)))
         notes = {"overrides": _full_builds(spark, folder, name)}
         return _table(spark, folder, name, country).replace(filed, partition_by=[_SUBFOLDER], notes=notes)
 

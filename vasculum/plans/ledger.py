@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vasculum.columns import DELETED, SURNAME, TRIP, TRIPLE
+from vasculum.columns import DELETED, TRIP, TRIPLE
 from vasculum.operators import attribution
 from vasculum.operators.claim_changes import CHANGE_VERSION, claim_edits
 from vasculum.operators.claims import COLLECTOR, claims_in_role, verify_claims
 from vasculum.operators.cleaning import clustered_rows, latest_per_key
 from vasculum.plans.collection import Collection
 from vasculum.plans.concurrency import run_together
-from vasculum.sources.merged import MergedTable
+from vasculum.plans.merged import MergedTable
 from vasculum.sources.scratch import materialize
 
 
 class ClaimLedger:
-    """The verified claims in force, stored under the raw triple by which a change refers to them."""
+    """The verified claims in force, stored under the raw triple by which a change refers to them.
+
+    Repeats of a claim are held as a number of ``copies``.
+    """
 
     def __init__(self, collection: Collection, folder: str) -> None:
         self._collection = collection
@@ -23,12 +26,13 @@ class ClaimLedger:
 
     def begin(self, stamp: str | None = None) -> None:
         """Start from the verified claims of the dump, unless that was already done under this stamp."""
-        self._table.begin(self._verify(self._collection.claim_dump).withColumn("copies", F.lit(1)), stamp)
+        counted = self._collection.claim_dump.groupBy(*TRIPLE).agg(F.expr("count(*) AS copies"))
+        self._table.begin(self._verify(counted), stamp)
 
     def verified_edits(self, changes: DataFrame) -> DataFrame:
         """The deciding change of each claim that verifies. No other change can affect an attribution."""
         edits = self._verify(latest_per_key(claim_edits(changes), TRIPLE, CHANGE_VERSION))
-        return edits.groupBy(edits.columns).agg(F.expr("int(count(*)) AS copies"))
+        return edits.groupBy(edits.columns).agg(F.expr("count(*) AS copies"))
 
     def merge(self, edits: DataFrame) -> None:
         self._table.merge(edits)
@@ -38,8 +42,7 @@ class ClaimLedger:
 
     def in_force(self, only: DataFrame | None = None) -> DataFrame:
         """The verified claims now, or those on the specimens or trips listed in ``only``."""
-        repeated = self._table.read(only).withColumn("copy", F.expr("explode(sequence(1, copies))"))
-        return repeated.select("gbifid", "object", TRIP, SURNAME)
+        return self._table.read(only)
 
     def _verify(self, claims: DataFrame) -> DataFrame:
         collection = self._collection
@@ -62,7 +65,7 @@ def refresh(collection: Collection, changes: DataFrame, folder: str) -> DataFram
     stored = stored_attributions(collection, folder)
 
     def attributions(on_specimens: DataFrame, on_trips: DataFrame) -> DataFrame:
-        specimens = attribution.specimen_people(on_specimens)
+        specimens = attribution.specimen_people(on_specimens, copies="copies")
         trips = attribution.trip_consensus(attribution.trip_evidence(on_trips), collection.names)
         return specimens.selectExpr("'specimen' AS level", "gbifid AS id", "profile_id AS profile").union(
             trips.selectExpr("'trip'", TRIP, "profile_object")

@@ -13,10 +13,10 @@ from vasculum.columns import TRIP
 from vasculum.operators import attribution, datasets, keys, people
 from vasculum.operators.cleaning import with_key_status
 from vasculum.operators.quality import dangling_references
-from vasculum.operators.skew import join_hot
 from vasculum.plans.collection import Collection
 from vasculum.plans.concurrency import run_together
 from vasculum.reporting import log
+from vasculum.scaling.joins import join_hot
 from vasculum.sources.stored import StoredTable
 
 VERIFIED = "verified_claims"

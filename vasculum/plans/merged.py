@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vasculum.columns import DELETED
 from vasculum.operators.cleaning import latest_per_key
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
 from vasculum.sources.stored import StoredTable
 
 # Batches of changes that may pile up before they are folded into one.

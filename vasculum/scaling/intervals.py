@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from vasculum.operators.skew import join_hot
+from vasculum.scaling.joins import join_hot
 
 _WIDEST_SCALE = 63
 

@@ -11,8 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Skew is judged by compressed size, and the rows of a hot key compress unusually well.
+    # Skew is measured in compressed bytes, and the rows of a hot key compress unusually well. The default codec
+    # shrinks exact copies some two hundredfold, which would hide them; this one stops at about twenty.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.io.compression.codec": "snappy",
     # Keeps streaming state on disk instead of on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

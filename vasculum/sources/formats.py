@@ -35,6 +35,7 @@ class FileFormat:
             "sep": self.separator,
             "header": True,
             "escape": '"',
+            "charToEscapeQuoteEscaping": '"',
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }

@@ -8,7 +8,6 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from vasculum.reporting import Tally
 from vasculum.sources import files
 
 _run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
@@ -42,11 +41,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize rows and count them in the same pass."""
-    tally = Tally()
-    stored = materialize(tally.count(rows, "rows"))
-    counted = tally.figures()["rows"]
-    return stored, stored.count() if counted is None else counted

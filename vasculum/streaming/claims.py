@@ -10,7 +10,7 @@ from vasculum.operators.claims import COLLECTOR, claims_in_role, verify_claims
 from vasculum.plans.collection import Collection, Source
 from vasculum.plans.concurrency import run_together
 from vasculum.plans.ledger import ClaimLedger
-from vasculum.sources.merged import MergedTable
+from vasculum.plans.merged import MergedTable
 from vasculum.sources.stored import StoredTable, output_folder
 from vasculum.streaming.running import CATCH_UP, Pace, held, in_batches, no_rows, run_streams
 
@@ -47,14 +47,14 @@ def stream_specimen_attribution(
     quarantine = StoredTable(spark, f"{folder}/quarantine")
     if not attributions.exists:
         ledger.begin()
-        attributions.begin(attribution.claim_counts(ledger.at_start()))
+        attributions.begin(attribution.claim_counts(ledger.at_start(), copies="copies"))
 
     def attribute_again(changes: DataFrame) -> None:
         with held(ledger.verified_edits(changes)) as edits:
             ledger.merge(edits)
             touched = edits.select("gbifid").distinct()
-            renewed = touched.join(attribution.claim_counts(ledger.in_force(touched)), "gbifid", "left")
-            attributions.merge(renewed.withColumn(DELETED, F.isnull("claim_count")))
+            counts = attribution.claim_counts(ledger.in_force(touched), copies="copies")
+            attributions.merge(touched.join(counts, "gbifid", "left").withColumn(DELETED, F.isnull("claim_count")))
 
     def process(changes: DataFrame, stamp: str) -> None:
         run_together(

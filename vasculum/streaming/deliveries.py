@@ -8,7 +8,7 @@ from vasculum.operators.cleaning import real_trip
 from vasculum.operators.deliveries import LINE_VERSION, accepted_lines, parse_lines, rejected_lines
 from vasculum.operators.keys import composite_key, event_keys
 from vasculum.plans.collection import Collection, Source
-from vasculum.sources.merged import MergedTable
+from vasculum.plans.merged import MergedTable
 from vasculum.sources.stored import StoredTable, output_folder
 from vasculum.streaming.running import CATCH_UP, Pace, in_batches, run_streams
 
