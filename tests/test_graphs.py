@@ -3,9 +3,10 @@
 from collections import defaultdict
 from itertools import pairwise
 from random import Random
+from unittest.mock import Mock
 
 from tests.support import frame, rows_of
-from vasculum.graphs import nearest
+from vasculum.graphs import nearest, paths
 from vasculum.graphs.components import connected_components
 from vasculum.graphs.nearest import nearest_labels
 from vasculum.graphs.unions import union_sizes
@@ -81,3 +82,12 @@ def test_nearest_labels_in_a_component_too_large_for_one_task(spark):
     seeds = [(f"in{n}", 2, f"label {n % 25}") for n in range(40)] + [("out1", 4, "other"), ("far3", 2, "near")]
 
     assert_nearest_labels(spark, inward + outward, seeds, rows_per_task=20)
+
+
+def test_a_chain_too_long_for_one_task_needs_few_steps(spark, monkeypatch):
+    monkeypatch.setattr(paths, "_advance_frontier", Mock(wraps=paths._advance_frontier))
+    chain = [(f"c{n}", f"c{n + 1}", 1) for n in range(400)]
+    twigs = [(f"c{n}", f"twig{n}", 2) for n in range(0, 400, 25)]
+
+    assert_nearest_labels(spark, chain + twigs, [("c0", 1, "left"), ("c400", 1, "right")], rows_per_task=150)
+    assert 0 < paths._advance_frontier.call_count <= 6

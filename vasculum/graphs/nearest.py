@@ -1,24 +1,17 @@
-"""Shortest distances from many labelled seeds, and the labels that lie at exactly that distance.
+"""The labels that lie nearest to each node of a graph.
 
-Labels do not travel along the edges, since a hub would hand all of its labels to each of its neighbours.
-A node only records the way by which it was reached (``via``): an *origin*, which names the labels of one
-seed node, or a *junction*, a node that was reached by several equally short ways. The labels behind
-each way are counted at the end.
+Labels do not travel along the edges, since a hub would hand all of its labels to each of its neighbours. A node
+only records the way by which it was reached: an *origin*, which names the labels of one seed node, or a
+*junction* of several ways. The labels behind each way are counted at the end.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from vasculum.graphs.components import connected_components, with_component
-from vasculum.graphs.in_task import shortest_paths
+from vasculum.graphs.paths import ROWS_PER_TASK, handed_on, shortest_ways
 from vasculum.graphs.unions import union_sizes
 from vasculum.scaling.joins import join_hot
 from vasculum.sources.scratch import materialize
 
-ROWS_PER_TASK = 1_000_000
-
 # A junction of more ways than this gets a label set of its own, so that its ways are not handed on.
 _WIDE_JUNCTION = 16
 
@@ -30,61 +23,15 @@ def nearest_labels(edges: DataFrame, seeds: DataFrame, rows_per_task: int = ROWS
     Lengths are positive integers, and nodes are texts that do not start with a digit.
     """
     origins = materialize(seeds.selectExpr("node", "bigint(distance)", "distance || node AS via", "label").distinct())
-    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, target)", "bigint(length) AS distance")
+    arcs = edges.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (node, target)", "bigint(length) AS distance")
     offers = origins.drop("label").distinct()
-    ways = materialize(_settle(materialize(arcs.unionByName(offers, allowMissingColumns=True)), rows_per_task))
+    ways = shortest_ways(materialize(arcs.unionByName(offers, allowMissingColumns=True)), rows_per_task)
 
-    nodes = ways.groupBy("node", "distance").agg(F.expr("IF(count(*) = 1, min(via), node) AS owner"))
     holdings, members = _label_sets(ways, origins.selectExpr("via AS set_id", "label AS member"))
-    counted = join_hot(nodes, union_sizes(holdings, members), "owner")
+    counted = join_hot(handed_on(ways).withColumnRenamed("onward", "owner"), union_sizes(holdings, members), "owner")
     return counted.selectExpr("node", "distance", "size AS labels", "lowest AS lowest_label")
 
 
-def _settle(graph: DataFrame, rows_per_task: int) -> DataFrame:
-    """The shortest ways ``(node, distance, via)`` in a table of arcs, which have a ``target``, and offers.
-
-    Components of a checked size are finished within a task, however long their chains. In larger ones
-    the whole cluster advances the frontier, which removes the hubs and lets the rest fall apart.
-    """
-    settled, steps = [], 2
-    while True:
-        labels = connected_components(graph.where("node < target").selectExpr("node AS a", "target AS b"))
-        placed = with_component(graph, "node", labels)
-        sizes = placed.groupBy("component").agg(F.expr("count(*) AS size"), F.expr("count(via) AS offers"))
-        sized = materialize(join_hot(placed, sizes.where("offers > 0"), "component"))
-
-        small = sized.where(F.col("size") <= rows_per_task).select("component", "node", "target", "distance", "via")
-        together = small.repartition("component").sortWithinPartitions("component")
-        settled.append(together.mapInArrow(shortest_paths, "node string, distance bigint, via string"))
-
-        graph = sized.where(F.col("size") > rows_per_task).select(graph.columns)
-        for _ in range(steps):
-            nearest = graph.where("target IS NULL").agg(F.min("distance")).first()[0]
-            if nearest is None:
-                return reduce(DataFrame.union, settled)
-            frontier, graph = _advance(graph, nearest)
-            settled.append(frontier)
-        steps *= 2
-
-
-def _advance(graph: DataFrame, nearest: int) -> tuple[DataFrame, DataFrame]:
-    """Settle the nodes that are offered at the nearest distance; return them and the graph without them."""
-    frontier = graph.where(f"target IS NULL AND distance = {nearest}").select("node", "distance", "via").distinct()
-    passed_on = materialize(frontier.groupBy("node").agg(F.expr("IF(count(*) = 1, min(via), node) AS onward")))
-    inward = join_hot(graph, passed_on.selectExpr("node AS target"), "target", "left_anti")
-    remaining = (
-        join_hot(inward, passed_on, "node", "left")
-        .where("onward IS NULL OR target IS NOT NULL")
-        .selectExpr(
-            "IF(onward IS NULL, node, target) AS node",
-            "IF(onward IS NULL, target, NULL) AS target",
-            f"IF(onward IS NULL, distance, distance + {nearest}) AS distance",
-            "coalesce(onward, via) AS via",
-        )
-    )
-    return frontier, materialize(remaining)
-
-
 def _label_sets(ways: DataFrame, origin_labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Which label sets lie behind each origin and junction, and the labels in those sets."""
     junctions = ways.groupBy("node").count().where("count > 1").selectExpr("node", f"count > {_WIDE_JUNCTION} AS wide")

@@ -11,7 +11,7 @@ from vasculum.columns import TRIP
 from vasculum.functions.geometry import has_usable_point
 from vasculum.functions.text import list_items
 from vasculum.graphs.components import connected_components, with_component
-from vasculum.graphs.nearest import ROWS_PER_TASK, nearest_labels
+from vasculum.graphs.nearest import nearest_labels
 from vasculum.operators.cleaning import real_trip, uniquely_keyed
 from vasculum.operators.keys import EVENT_FIELDS, composite_key, key_table
 from vasculum.scaling.joins import join_hot
@@ -107,7 +107,7 @@ def duplicate_groups(specimens: DataFrame) -> DataFrame:
     return join_hot(members.drop("datasetkey"), groups, "component").drop("component")
 
 
-def spread_people(attributed: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def spread_people(attributed: DataFrame) -> DataFrame:
     """Suggest a person for unattributed specimens from the attributed ones that are fewest links away.
 
     Lengths are in half steps: a citation measures 2, and each specimen lies 1 from the hub of its gathering.
@@ -133,7 +133,7 @@ def spread_people(attributed: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     at_hubs = sources.selectExpr("hub AS node", "1 AS distance", "profile_id AS label")
     seeds = at_hubs.union(links.where("b.profile_id IS NOT NULL").selectExpr("a.node", "2", "b.profile_id"))
 
-    nearest = nearest_labels(to_hubs.union(between), seeds, rows_per_task)
+    nearest = nearest_labels(to_hubs.union(between), seeds)
     reached = materialize(nearest.selectExpr("node", "struct(distance, labels, lowest_label) AS found"))
     by_citation = unattributed.join(reached.toDF("node", "own"), "node", "left")
     return (
