@@ -12,7 +12,7 @@ from statistics import mean, median, median_low
 import pytest
 
 from tests.support import rows_of, run_sql, specimen, write_tables
-from vasculum.jobs import estimates, georeferencing, georeferencing_sql, maps
+from vasculum.jobs import estimates, georeferencing, georeferencing_sql, maps, search
 from vasculum.jobs.shared_sql import TRIPS, VERIFICATION
 from vasculum.operators.sketches import combined_diversity
 from vasculum.sources.stored import StoredTable
@@ -75,6 +75,32 @@ def test_outlines_are_the_convex_hulls(spark, tables, specimens):
         assert corners < 3 or set(zip(drawn, drawn[1:])) == edges
 
 
+def test_an_outline_with_very_many_corners(spark, tmp_path):
+    parabola = [specimen(n, 1, decimallongitude=n / 100, decimallatitude=n * n / 1e6) for n in range(-9000, 9001) if n]
+    outline = maps.trip_polygons(spark, write_tables(tmp_path, occurrences=parabola)).first()
+    assert (outline.distinct_points, outline.corners) == (18_000, 18_000)
+
+
+def test_very_long_texts_are_compared_and_searched_whole(spark, tmp_path):
+    def text(start, end):
+        return " ".join(f"w{n}" for n in range(start, end))
+
+    point = {"decimallatitude": 1.0, "decimallongitude": 1.0}
+    tables = write_tables(
+        tmp_path,
+        occurrences=[
+            specimen(1, countrycode="XA", locality=text(0, 20_000), **point),
+            specimen(2, countrycode="XA", locality=text(6_000, 20_000)),
+            specimen(3, countrycode="XA", locality=text(0, 13_999)),
+        ],
+        lookup_requests=[{"request_id": 1, "service": "search_specimens", "query_text": text(7_000, 14_000)}],
+    )
+
+    similar = georeferencing.similar_located_localities(spark, tables)
+    assert rows_of(similar, "locality_key", "similarity", "donor_gbifid") == [(text(6_000, 20_000), 0.7, 1)]
+    assert rows_of(search.search_occurrences(spark, tables), "gbifid") == [(1,), (2,)]
+
+
 def test_every_locality_with_a_match_gets_one_true_match(spark, tables):
     matches = rows_of(run_sql(tables, georeferencing_sql.ALL_SIMILAR_LOCALITIES))
     found = rows_of(georeferencing.similar_located_localities(spark, tables))

@@ -1,4 +1,4 @@
-"""Coordinates, distances and outlines."""
+"""Coordinates and distances."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from vasculum.columns import LATITUDE, LONGITUDE, quoted
 
 EARTH_RADIUS_KM = 6371.0
-MICRODEGREES = 1_000_000
 
 
 def has_point() -> Column:
@@ -34,48 +33,3 @@ def distance_km(latitude: str, longitude: str, other_latitude: str, other_longit
         f"abs(pow(sin(({lat2} - {lat1}) / 2), 2) + cos({lat1}) * cos({lat2}) * pow(sin(({lon2} - {lon1}) / 2), 2))"
     )
     return F.expr(f"2 * {EARTH_RADIUS_KM}D * atan2(sqrt({haversine}), sqrt(abs(1 - {haversine})))")
-
-
-def microdegrees(column: str) -> Column:
-    """A coordinate rounded to six decimals, as an integer on which plane geometry is exact."""
-    return F.expr(f"CAST(CAST({quoted(column)} AS DECIMAL(9, 6)) * {MICRODEGREES} AS BIGINT)")
-
-
-def convex_hull(column: str) -> Column:
-    """The corners, anticlockwise, of the convex hull of a sorted array of distinct ``(x, y)`` integer points.
-
-    This is Andrew's monotone chain: each half of the hull takes the points in order and keeps only
-    the corners at which the way to the newest point turns left.
-    """
-    points = quoted(column)
-
-    def half(ordered: str) -> str:
-        turn = "(q.x - kept[i - 1].x) * (p.y - q.y) - (q.y - kept[i - 1].y) * (p.x - q.x)"
-        return f"""aggregate({ordered}, slice({points}, 1, 0),
-            (kept, p) -> concat(filter(kept, (q, i) -> IF(i = 0, true, {turn} > 0)), array(p)),
-            kept -> slice(kept, 1, size(kept) - 1))"""
-
-    return F.expr(f"IF(size({points}) < 3, {points}, concat({half(points)}, {half(f'reverse({points})')}))")
-
-
-def hull_area(column: str) -> Column:
-    """The area, in square degrees, of a convex polygon whose corners are in microdegrees."""
-    hull = quoted(column)
-    triangle = (
-        f"({hull}[i - 1].x - {hull}[0].x) * (p.y - {hull}[0].y) - ({hull}[i - 1].y - {hull}[0].y) * (p.x - {hull}[0].x)"
-    )
-    doubled = f"aggregate(transform({hull}, (p, i) -> IF(i < 2, 0L, {triangle})), 0L, (total, part) -> total + part)"
-    return F.expr(f"{doubled} / {2 * MICRODEGREES**2}D")
-
-
-def hull_wkt(column: str) -> Column:
-    """A hull in microdegrees as a well-known text POINT, LINESTRING or POLYGON in degrees."""
-    hull = quoted(column)
-
-    def listed(points: str) -> str:
-        return f"array_join(transform({points}, p -> concat(p.x * 0.000001, ' ', p.y * 0.000001)), ', ')"
-
-    return F.expr(f"""
-        CASE size({hull}) WHEN 1 THEN concat('POINT (', {listed(hull)}, ')')
-                          WHEN 2 THEN concat('LINESTRING (', {listed(hull)}, ')')
-                          ELSE concat('POLYGON ((', {listed(f"array_append({hull}, {hull}[0])")}, '))') END""")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vasculum.columns import LATITUDE, LONGITUDE, NUMBER, SURNAME, TRIP
-from vasculum.functions import geometry
+from vasculum.functions import geometry, hulls
 from vasculum.functions.numbers import main_number
 from vasculum.operators.cleaning import clustered_rows, real_trip
 from vasculum.scaling.joins import join_hot
@@ -45,7 +45,7 @@ def outlines(specimens: DataFrame) -> DataFrame:
     points = (
         clustered_rows(specimens)
         .where(geometry.has_usable_point())
-        .select(TRIP, geometry.microdegrees(LONGITUDE).alias("x"), geometry.microdegrees(LATITUDE).alias("y"))
+        .select(TRIP, hulls.microdegrees(LONGITUDE).alias("x"), hulls.microdegrees(LATITUDE).alias("y"))
     )
     meridians = points.groupBy(TRIP, "x").agg(
         F.expr("count(DISTINCT y) AS distinct_points"),
@@ -56,8 +56,8 @@ def outlines(specimens: DataFrame) -> DataFrame:
         TRIP,
         "distinct_points",
         F.expr("bigint(size(hull)) AS corners"),
-        geometry.hull_area("hull").alias("area_sq_degrees"),
-        geometry.hull_wkt("hull").alias("outline_wkt"),
+        hulls.hull_area("hull").alias("area_sq_degrees"),
+        hulls.hull_wkt("hull").alias("outline_wkt"),
     )
 
 
@@ -65,7 +65,7 @@ def _merge_hulls(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     merged = parts.groupBy(*keys).agg(
         F.expr("sum(distinct_points) AS distinct_points"), F.expr("sort_array(flatten(collect_list(hull))) AS points")
     )
-    return merged.select(*keys, "distinct_points", geometry.convex_hull("points").alias("hull"))
+    return merged.select(*keys, "distinct_points", hulls.convex_hull("points").alias("hull"))
 
 
 def grid_markers(specimens: DataFrame, cell_degrees: Sequence[float] = CELL_DEGREES) -> DataFrame:

@@ -1,7 +1,5 @@
 """Getting coordinates for specimens that have none."""
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from vasculum.functions.geometry import has_usable_point
 from vasculum.functions.text import phrase
 from vasculum.operators.cleaning import real_trip
 from vasculum.operators.keys import composite_key
+from vasculum.operators.similarity import match_to_targets
 from vasculum.scaling.joins import join_hot
 from vasculum.scaling.ordered import with_position
 from vasculum.sources.scratch import materialize
@@ -75,61 +74,18 @@ def rank_localities(specimens: DataFrame) -> DataFrame:
 
 
 def match_similar_localities(specimens: DataFrame, min_similarity: float = 0.7) -> DataFrame:
-    """For each locality without a usable point, one located locality of its country with similar words.
-
-    Similarity is the Jaccard index of the word sets, and every locality that has a match gets one. With
-    words ordered from rare to common, two localities can match only if enough words follow their first
-    shared word, so they meet only on rare words (prefix filtering). A locality first tries a single member
-    of each crowd of candidates, which settles most of them; only the rest are compared with all members.
-    """
-    threshold = Fraction(str(min_similarity))
-    if not 0 < threshold <= 1:
-        raise ValueError("min_similarity must be above 0 and at most 1")
-
-    def enough(shared: str, size: str, other_size: str) -> str:
-        return f"{threshold.denominator}L * ({shared}) >= {threshold.numerator}L * ({size} + {other_size} - ({shared}))"
-
+    """For each locality without a usable point, one located locality of its country with similar words."""
     localities = materialize(
         _with_locality_key(specimens)
         .groupBy(_LOCALITY)
-        .agg(F.expr("min(gbifid) AS id"), F.expr("min(IF(is_located, gbifid, NULL)) AS donor_gbifid"))
-    )
-    leading = materialize(
-        localities.join(_words_by_rarity(localities), "id")
-        .selectExpr(*localities.columns, "size(words) AS size", "posexplode(words) AS (place, word)")
-        .where(enough("size - place", "size", "size - place"))
-    )
-    crowd = ["word", "other_size", "other_place"]
-    located = leading.where("donor_gbifid IS NOT NULL").selectExpr(
-        "word", "size AS other_size", "place AS other_place", "struct(donor_gbifid, countrycode, locality_key) AS other"
-    )
-    crowds = located.groupBy(crowd).agg(F.expr("min(other) AS other"), F.expr("count(*) AS members"))
-    promising = join_hot(leading.where("donor_gbifid IS NULL"), crowds, "word").where(
-        enough("least(size - place, other_size - other_place)", "size", "other_size")
-    )
-
-    def matches(pairs: DataFrame) -> DataFrame:
-        shared = F.expr("size(array_intersect(split(locality_key, ' '), split(other.locality_key, ' ')))")
-        compared = pairs.where("countrycode = other.countrycode").withColumn("shared", computed_once(shared))
-        return compared.where(enough("shared", "size", "other_size")).selectExpr(
-            "id", "struct(shared / (size + other_size - shared) AS similarity, other.*) AS match"
+        .agg(
+            F.expr("coalesce(min(IF(is_located, gbifid, NULL)), min(gbifid)) AS id"),
+            F.expr("bool_or(is_located) AS is_located"),
         )
-
-    def best(found: DataFrame) -> DataFrame:
-        return found.groupBy("id").agg(F.expr("max(match) AS match"))
-
-    quick = materialize(best(matches(promising)))
-    unsettled = promising.where("members > 1").drop("other").join(quick, "id", "left_anti")
-    found = quick.union(best(matches(join_hot(unsettled, located, crowd))))
-    return localities.join(found, "id").selectExpr(
-        *_LOCALITY, "match.locality_key AS matched_locality_key", "match.similarity", "match.donor_gbifid"
     )
-
-
-def _words_by_rarity(localities: DataFrame) -> DataFrame:
-    """Each locality's distinct words, from rare to common in its country, as hashes of country and word."""
-    words = localities.selectExpr("*", "explode(array_distinct(split(locality_key, ' '))) AS text").selectExpr(
-        "id", "xxhash64(countrycode, text) AS word"
+    texts = localities.selectExpr("id", "countrycode AS scope", "locality_key AS phrase", "is_located AS is_target")
+    matched = localities.where("NOT is_located").join(match_to_targets(texts, min_similarity), "id")
+    donors = localities.where("is_located").selectExpr("id AS target_id", "locality_key AS matched_locality_key")
+    return join_hot(matched, donors, "target_id").selectExpr(
+        *_LOCALITY, "matched_locality_key", "similarity", "target_id AS donor_gbifid"
     )
-    counted = join_hot(words, words.groupBy("word").count(), "word")
-    return counted.groupBy("id").agg(F.expr("sort_array(collect_list(struct(count, word))).word AS words"))

@@ -42,31 +42,29 @@ def vocabulary(index: DataFrame) -> DataFrame:
     )
 
 
-def search(index: DataFrame, queries: DataFrame) -> DataFrame:
+def search(index: DataFrame, requests: DataFrame) -> DataFrame:
     """Pair each distinct ``query_text`` with the ``row_id`` of every row that holds all of its words.
 
     A query of several words starts from the rows of its rarest word and looks the others up by row,
-    so a word like "district" costs nothing unless it is what the query is really about.
+    so a word like "district" costs little unless it is what the query is really about.
     """
-    parsed = (
-        queries.select("query_text")
-        .distinct()
-        .withColumn("words", computed_once(F.array_distinct(tokens("query_text"))))
-    )
-    terms = parsed.selectExpr("query_text", "words", "explode(words) AS token")
+    queries = requests.groupBy("query_text").agg(F.expr("min(request_id) AS query"))
+    split = queries.withColumn("words", computed_once(F.array_distinct(tokens("query_text"))))
+    terms = split.selectExpr("query", "query_text", "size(words) AS needed", "explode(words) AS token")
     hits = materialize(join_hot(index.select("token", "row_id"), terms.select("token").distinct(), "token"))
 
-    frequencies = hits.groupBy("token").agg(F.expr("count(*) AS frequency"))
-    anchors = (
-        join_hot(terms.where("size(words) > 1"), frequencies, "token", "left")
-        .groupBy("query_text", "words")
-        .agg(F.expr("min_by(token, struct(coalesce(frequency, 0), token)) AS token"))
-        .selectExpr("query_text", "token", "array_remove(words, token) AS others")
-    )
-    wanted = join_hot(hits, anchors, "token").selectExpr(
-        "query_text", "row_id", "size(others) AS needed", "explode(others) AS token"
+    one_word = join_hot(hits, terms.where("needed = 1"), "token")
+    several_words = join_hot(_rows_with_all_words(hits, terms.where("needed > 1").drop("query_text")), queries, "query")
+    return one_word.select("query_text", "row_id").union(several_words.select("query_text", "row_id"))
+
+
+def _rows_with_all_words(hits: DataFrame, terms: DataFrame) -> DataFrame:
+    rarest = (
+        join_hot(terms, hits.groupBy("token").count(), "token", "left")
+        .groupBy("query")
+        .agg(F.expr("min_by(token, struct(coalesce(count, 0), token)) AS token"))
     )
-    found = join_hot(wanted, hits, ["token", "row_id"]).groupBy("query_text", "row_id", "needed").count()
-    several = found.where("count = needed").select("query_text", "row_id")
-    single = join_hot(hits, terms.where("size(words) = 1"), "token").select("query_text", "row_id")
-    return single.union(several)
+    candidates = join_hot(hits, rarest, "token").withColumnRenamed("token", "rarest")
+    wanted = join_hot(candidates, terms, "query").where("token <> rarest")
+    found = join_hot(wanted, hits, ["token", "row_id"]).groupBy("query", "row_id", "needed").count()
+    return found.where("count = needed - 1")
