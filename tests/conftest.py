@@ -11,7 +11,13 @@ from vasculum.session import open_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = open_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # The same plans run on several sets of tables, so their compiled code is worth keeping.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+    }
+    session = open_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -56,6 +56,7 @@ STATEMENTS = {
     claims.split_claims_by_role: claims_sql.CLAIMS_BY_ROLE,
     claims.verify_collector_claims: claims_sql.VERIFIED_CLAIMS,
     claims.scope_identifier_claims: claims_sql.IDENTIFIER_CLAIMS,
+    claims.flag_name_agreement: claims_sql.NAME_AGREEMENT,
     claims.claim_rejections: claims_sql.REJECTED_CLAIMS,
     claims.classify_person_ids: claims_sql.PERSON_ID_CLASSES,
     people.build_profile_table: people_sql.PROFILE_TABLE,

@@ -1,4 +1,4 @@
-"""The building blocks that spread a large group over tasks, against plain Python."""
+"""Spreading a large group over tasks changes no result."""
 
 from collections import Counter
 from random import Random
@@ -6,7 +6,17 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, physical_plan, rows_of, session_settings
+from tests.support import (
+    assert_same_rows,
+    frame,
+    physical_plan,
+    rows_of,
+    run_sql,
+    session_settings,
+    specimen,
+    write_tables,
+)
+from vasculum.jobs import duplicates, duplicates_sql, maps, maps_sql, trips, trips_sql
 from vasculum.scaling.intervals import join_contained
 from vasculum.scaling.joins import join_hot
 from vasculum.scaling.ordered import Running, first_rows, in_order, with_nearest
@@ -85,3 +95,25 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, how):
         assert largest_task(rows.join(totals.where("count > 1"), "key")) > 20_000
         joined = join_hot(rows, totals, "key", how)
         assert largest_task(joined.withColumn("value", F.hash(*joined.columns))) < 8_000
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        pytest.param(trips.merge_trip_fragments, trips_sql.JOURNEYS, id="journeys"),
+        pytest.param(trips.record_number_gaps, trips_sql.NUMBER_GAPS, id="gaps"),
+        pytest.param(maps.coordinate_outliers, maps_sql.COORDINATE_OUTLIERS, id="medians"),
+    ],
+)
+def test_jobs_whose_groups_span_several_slices(spark, many_partitions, awkward_tables, job, statement):
+    assert_same_rows(job(spark, awkward_tables), run_sql(awkward_tables, statement))
+
+
+def test_a_gathering_held_by_very_many_datasets(spark, tmp_path):
+    def sheet(gbifid):
+        gathering = {"recordnumber_mainnumber": str(gbifid % 2), "year": 1964}
+        point = {"decimallatitude": 1.0, "decimallongitude": 1.0} if gbifid % 3 == 0 else {}
+        return specimen(gbifid, 1, "Arn", datasetkey=f"d{gbifid % 131}", **gathering, **point)
+
+    tables = write_tables(tmp_path, occurrences=map(sheet, range(258)))
+    assert_same_rows(duplicates.dataset_overlap(spark, tables), run_sql(tables, duplicates_sql.DATASET_OVERLAP))

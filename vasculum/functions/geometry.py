@@ -7,21 +7,22 @@ from vasculum.columns import LATITUDE, LONGITUDE, quoted
 
 EARTH_RADIUS_KM = 6371.0
 
+_BOTH_GIVEN = f"{LATITUDE} IS NOT NULL AND {LONGITUDE} IS NOT NULL"
+
 
 def has_point() -> Column:
     """Whether a specimen has both coordinates, plausible or not. Never null."""
-    return F.expr(f"nanvl({LATITUDE}, NULL) IS NOT NULL AND nanvl({LONGITUDE}, NULL) IS NOT NULL")
+    return F.expr(f"{_BOTH_GIVEN} AND NOT isnan({LATITUDE}) AND NOT isnan({LONGITUDE})")
 
 
 def on_globe() -> Column:
-    """Whether a specimen's coordinates lie within range; null if one is missing."""
-    return F.expr(f"{LATITUDE} BETWEEN -90 AND 90 AND {LONGITUDE} BETWEEN -180 AND 180")
+    """Whether a specimen has both coordinates within range. Never null."""
+    return F.expr(f"{_BOTH_GIVEN} AND {LATITUDE} BETWEEN -90 AND 90 AND {LONGITUDE} BETWEEN -180 AND 180")
 
 
 def has_usable_point() -> Column:
     """Whether a specimen's point can be trusted: within range, not 0/0 and not flagged. Never null."""
-    doubtful = F.expr(f"({LATITUDE} = 0 AND {LONGITUDE} = 0) OR hasgeospatialissues IS TRUE")
-    return F.coalesce(on_globe() & ~doubtful, F.lit(False))
+    return on_globe() & F.expr(f"({LATITUDE} <> 0 OR {LONGITUDE} <> 0) AND hasgeospatialissues IS NOT TRUE")
 
 
 def distance_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> Column:

@@ -37,6 +37,12 @@ def scope_identifier_claims(spark: SparkSession, source: Source, *, output: str
     return store(scoped.selectExpr("gbifid AS subject", "predicate", "object"), output, TSV)
 
 
+def flag_name_agreement(spark: SparkSession, source: Source) -> DataFrame:
+    """Show every pair of profile name and label surname that verification compares, with its verdict."""
+    collection = Collection.of(spark, source)
+    return claims.compare_names(collection.collector_claims, collection.occurrences, collection.profiles)
+
+
 def claim_rejections(spark: SparkSession, source: Source) -> DataFrame:
     """Explain why each collector claim that failed verification did so."""
     collection = Collection.of(spark, source)

@@ -1,6 +1,6 @@
 """DuckDB statements of what the claim jobs return."""
 
-from vasculum.jobs.shared_sql import ORCID_SHAPE, SURNAME, VERIFICATION, role_claims
+from vasculum.jobs.shared_sql import ORCID_SHAPE, SURNAME, VERIFICATION, agree, role_claims
 
 CLAIMS_BY_ROLE = f"WITH {role_claims()} FROM role_claims"
 
@@ -13,6 +13,12 @@ WITH {role_claims()}
 SELECT gbifid AS subject, predicate, object FROM role_claims
 WHERE role = 'identifiedBy' AND gbifid IN (SELECT gbifid FROM occurrences)"""
 
+NAME_AGREEMENT = f"""
+WITH {role_claims()}
+SELECT object, family, {SURNAME}, {agree(SURNAME, "family")} AS family_name_agreement, count(*) AS claims
+FROM collector_claims JOIN occurrences USING (gbifid)
+JOIN (SELECT DISTINCT coalesce(orcid, wikidata) AS object, family FROM profiles) USING (object) GROUP BY ALL"""
+
 REJECTED_CLAIMS = f"""
 WITH {VERIFICATION}
 SELECT subject, object,

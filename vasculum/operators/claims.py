@@ -10,7 +10,7 @@ from vasculum.columns import SURNAME
 from vasculum.functions.evaluation import computed_once
 from vasculum.functions.identifiers import bare_person_id, id_scheme, without_prefixes
 from vasculum.functions.numbers import whole_number
-from vasculum.functions.text import name_words
+from vasculum.functions.text import name_words, names_agree
 from vasculum.scaling.joins import join_hot
 
 COLLECTOR = "recordedBy"
@@ -90,6 +90,19 @@ def count_verified(claims: DataFrame, specimens: DataFrame, profiles: DataFrame,
     return join_agreeing(counted, key_profiles(profiles))
 
 
+def compare_names(claims: DataFrame, specimens: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each claimed person's family name beside each surname on the labels they claim, and whether the two agree."""
+    counted = claims_on_specimens(claims, specimens.select("gbifid", SURNAME)).groupBy("object", SURNAME).count()
+    families = key_profiles(profiles).select("object", "family").distinct()
+    return join_hot(counted, families, "object").select(
+        "object",
+        "family",
+        SURNAME,
+        names_agree(SURNAME, "family").alias("family_name_agreement"),
+        F.col("count").alias("claims"),
+    )
+
+
 def rejected_claims(claims: DataFrame, specimens: DataFrame, profiles: DataFrame) -> DataFrame:
     """The collector claims that fail verification, each with the first ``reason`` that applies."""
     labels = specimens.selectExpr("gbifid", SURNAME, "true AS in_download")

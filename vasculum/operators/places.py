@@ -35,13 +35,17 @@ def borrow_points(specimens: DataFrame) -> DataFrame:
         'gbifid', min(gbifid),
         '{LATITUDE}', min_by(specimen.{LATITUDE}, gbifid),
         '{LONGITUDE}', min_by(specimen.{LONGITUDE}, gbifid))"""
+    # Only specimens that need a point and could borrow one take part in the joins.
+    may_borrow = F.expr("specimen IS NULL AND trip IS NOT NULL")
+    borrowers = rows.where(may_borrow)
     for lender, shared in _LENDERS.items():
         offers = donors.dropna(subset=shared).groupBy(shared).agg(F.expr(lowest).alias(lender))
-        rows = join_hot(rows, offers, shared, "left")
+        borrowers = join_hot(borrowers, offers, shared, "left")
 
     sources = ["specimen", *_LENDERS]
     first_present = " ".join(f"WHEN {source} IS NOT NULL THEN '{source}'" for source in sources)
-    return rows.withColumn("point", F.coalesce(*sources)).selectExpr(
+    everyone = borrowers.unionByName(rows.where(~may_borrow), allowMissingColumns=True)
+    return everyone.withColumn("point", F.coalesce(*sources)).selectExpr(
         "gbifid",
         f"CASE {first_present} ELSE 'none' END AS coordinate_source",
         "point.gbifid AS donor_gbifid",

@@ -16,7 +16,8 @@ from vasculum.sources.scratch import materialize
 class Collection:
     """A specimen collection with its trips, claims and people.
 
-    Every job accepts one in place of a folder, which is how to pass other ``addresses``.
+    Every job accepts one in place of a folder, which is how to pass other ``addresses``. It keeps seeing the
+    input files as they were when it first used them, so make a new one after they have changed.
     """
 
     def __init__(
@@ -85,6 +86,7 @@ class Collection:
 
     @cached_property
     def verified(self) -> DataFrame:
+        """The verified claims: ``gbifid``, ``predicate``, ``object`` and the surname on the label."""
         return self.verified_on(self.occurrences.select("gbifid", SURNAME))
 
     @cached_property
@@ -101,17 +103,19 @@ class Collection:
     def verified_counts(self, per_trip: bool = False) -> DataFrame:
         """Numbers of verified ``claims`` by person and surname, for jobs that need no single claim."""
         by, specimens = ([TRIP], self.specimens) if per_trip else ([], self.occurrences)
-        if self._verified_once or "verified_claims" in self.inputs:
+        if "verified_claims" in self.inputs:
             return self.verified_with_trip.groupBy(*by, "object", SURNAME).agg(F.expr("count(*) AS claims"))
         return claims.count_verified(self.collector_claims, specimens.select("gbifid", SURNAME, *by), self.profiles, by)
 
     @cached_property
     def evidence(self) -> DataFrame:
         """The people and surnames in the verified claims of each real trip."""
-        return attribution.trip_evidence(self.verified_counts(per_trip=True))
+        verified = self.verified_with_trip if self._verified_once else self.verified_counts(per_trip=True)
+        return attribution.trip_evidence(verified)
 
     @cached_property
     def directory(self) -> DataFrame:
+        """People's names by id, from their profiles and the person registry."""
         return people.name_directory(self.profiles, self.inputs.read("person_payloads"))
 
     @cached_property
