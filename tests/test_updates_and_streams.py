@@ -1,12 +1,13 @@
 """Merges and streams end in the same state however their input is ordered, cut up and interrupted."""
 
+import gzip
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from random import Random
 
 import pytest
 
-from tests.support import add_file, assert_same_rows, claim, rows_of, run_sql, write_tables
+from tests.support import add_file, assert_same_rows, claim, rows_of, run_sql, specimen, write_tables
 from vasculum.jobs import preparation_sql, updates, updates_sql
 from vasculum.jobs.shared_sql import attribution
 from vasculum.plans.collection import Collection
@@ -117,6 +118,16 @@ def test_a_stream_of_unordered_files_resumes_after_a_stop(spark, awkward_rows, t
         assert_quarantined(spark, output, tables, feed)
 
 
+def test_a_stream_of_gzip_claim_files_skips_long_lines(spark, tmp_path):
+    add_file(tmp_path, "occurrences", [specimen(1, 7, "Arn"), specimen(2, 7, "Arn")])
+    add_file(tmp_path, "profiles", [{"family": "Arn", "wikidata": "Q1"}])
+    # Made-up claims, the second with a field too many on purpose.
+    lines = b"Subject,Predicate,Object\n1,recordedBy,Q1\n2,recordedBy,Q1,stray\n"
+    (tmp_path / "claims.csv.gz").write_bytes(gzip.compress(lines))
+
+    assert rows_of(claims.stream_verify_claims(spark, tmp_path)) == [(1, "Q1", 7)]
+
+
 def test_activity_sets_late_changes_aside_and_can_forget_old_ids(spark, tmp_path):
     def change(change_id, day, delay_days=0, kind="add"):
         changed = datetime(2026, 1, 1) + timedelta(days=day)

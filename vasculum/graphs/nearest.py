@@ -36,7 +36,8 @@ def _label_sets(ways: DataFrame, origin_labels: DataFrame) -> tuple[DataFrame, D
     """Which label sets lie behind each origin and junction, and the labels in those sets."""
     junctions = ways.groupBy("node").count().where("count > 1").selectExpr("node", f"count > {_WIDE_JUNCTION} AS wide")
     links = materialize(join_hot(ways, junctions, "node").selectExpr("node AS owner", "wide", "via"))
-    # Each pass replaces a link to a junction by that junction's own links, which halves the depth.
+    # Each pass replaces a link to a junction by that junction's own links, which halves the depth. A narrow
+    # junction stops at wide ones, while a wide junction follows every link down to the origins.
     while True:
         onward = links.selectExpr("owner AS via", "explode(array_distinct(array(wide, true))) AS wide", "via AS next")
         followed = join_hot(links, onward, ["via", "wide"])

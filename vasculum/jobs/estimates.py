@@ -1,4 +1,7 @@
-"""Approximate statistics and learned estimates. The models log how they did on held-out rows."""
+"""Approximate statistics and learned estimates.
+
+The models log how they did on held-out rows. A logged median comes from a sketch, so it is itself an estimate.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

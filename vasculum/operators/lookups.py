@@ -64,9 +64,10 @@ def locate_near_misses(specimens: DataFrame, requests: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(length(name) - 1, length(name) + 1)) AS size")
         .selectExpr("*", "try_add(year, year_difference) AS label_year", halves("name"))
     )
+    first_shared_half = "side = 0 OR left(name, size DIV 2) <> left(label_name, size DIV 2)"
     near = (
         join_hot(filed, probes, ["number", "label_year", "size", "side", "half"])
-        .where("side = 0 OR left(name, size DIV 2) <> left(label_name, size DIV 2)")
+        .where(first_shared_half)
         .selectExpr(*_EVENT, "gbifid", "bigint(levenshtein(name, label_name)) AS name_distance", "year_difference")
         .where("name_distance <= 1")
     )

@@ -32,6 +32,7 @@ def _word_set(column: str) -> str:
 
 def key_index(keys: DataFrame) -> DataFrame:
     """File every event key under the ``entry`` texts by which a citation can reach it."""
+    # ``choice`` is a bit mask over the words of a short key, and the place of one word in a wordy key.
     members = ", ".join(f"IF(getbit(choice, {place}) = 1, words[{place}], NULL)" for place in range(_SUBSET_WORDS))
     wordy = f"size(words) > {_SUBSET_WORDS}"
     return (

@@ -27,7 +27,10 @@ _NAMING_INPUTS = (*_VERIFICATION_INPUTS, "person_payloads", "people")
 
 @dataclass(frozen=True)
 class Table:
-    """A linked table: its key, the inputs it depends on, and its references as column to parent table."""
+    """A linked table: its key, the inputs it depends on, and its references as column to parent table.
+
+    ``person`` is the column that attribution fills. Files are sorted by the key unless ``sorted_by`` says otherwise.
+    """
 
     key: str
     inputs: Sequence[str]

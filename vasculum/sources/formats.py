@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from vasculum.columns import quoted
@@ -79,16 +80,20 @@ def read_delimited(spark: SparkSession, path: str, file_format: FileFormat, line
     line breaks, so the rows of a few large files are spread over the cluster at once. Pass
     ``line_breaks=False`` for uncompressed files known to have none, and Spark splits the files themselves.
     """
-    options = {**file_format.read_options, "multiLine": line_breaks, "columnPruning": False}
-    header = spark.read.options(**options).csv(path).schema
-    lines = spark.read.options(**options, columnNameOfCorruptRecord=_UNEVEN_LINE).csv(
-        path, StructType(list(header)).add(_UNEVEN_LINE, "string")
-    )
-    too_long = field_count(_UNEVEN_LINE, file_format.separator) > len(header)
-    # Spark refuses a scan of nothing but the uneven lines, as a count would be, so the filter names a column.
-    first = F.col(quoted(header.names[0]))
-    rows = lines.where(F.coalesce(~too_long, first.isNull() | first.isNotNull())).drop(_UNEVEN_LINE)
-
+    reader = spark.read.options(**{**file_format.read_options, "multiLine": line_breaks})
+    rows = load_without_long_lines(reader, path, reader.csv(path).schema, file_format.separator)
     cores = spark.sparkContext.defaultParallelism
     one_task_per_file = line_breaks or file_format.compression
     return rows.repartition(cores) if one_task_per_file and len(rows.inputFiles()) < cores else rows
+
+
+def load_without_long_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, separator: str
+) -> DataFrame:
+    """Load delimited files, as a table or a stream, leaving out lines with more fields than the schema."""
+    reader = reader.options(columnPruning=False, columnNameOfCorruptRecord=_UNEVEN_LINE)
+    lines = reader.csv(path, StructType(list(schema)).add(_UNEVEN_LINE, "string"))
+    too_long = field_count(_UNEVEN_LINE, separator) > len(schema)
+    # Spark refuses a scan of nothing but the uneven lines, as a count would be, so the filter names a column.
+    first = F.col(quoted(schema.names[0]))
+    return lines.where(F.coalesce(~too_long, first.isNull() | first.isNotNull())).drop(_UNEVEN_LINE)

@@ -7,11 +7,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vasculum.columns import quoted
 from vasculum.functions.numbers import truth_value, whole_number
 from vasculum.sources import files
-from vasculum.sources.formats import PARQUET, SUFFIXES, format_of, read_delimited
+from vasculum.sources.formats import PARQUET, SUFFIXES, format_of, load_without_long_lines, read_delimited
 from vasculum.sources.lines import read_lines
 from vasculum.sources.schemas import SCHEMAS
 from vasculum.sources.stored import StoredTable
@@ -78,7 +79,7 @@ class Inputs:
         self._tables[table] = copy
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
-        """Read a table's files as they appear. The files must have all the declared columns."""
+        """Read a table's files as they appear. Delimited ones must have exactly the declared columns, in order."""
         location = self._location(table)
         if isinstance(location, DataFrame):
             if not location.isStreaming:
@@ -89,8 +90,12 @@ class Inputs:
             # A file stream takes a folder or a pattern, so a single file is written as a pattern.
             folder, slash, name = location.rpartition("/")
             location = f"{folder}{slash}{{{name}}}"
+        # By default Spark ignores a file that is a week older than the newest, but a late file must count.
         options = {**file_format.read_options, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-        return self.spark.readStream.load(location, file_format.name, SCHEMAS[table].ddl, **options)
+        reader, schema = self.spark.readStream.options(**options), StructType.fromDDL(SCHEMAS[table].ddl)
+        if file_format == PARQUET:
+            return reader.schema(schema).parquet(location)
+        return load_without_long_lines(reader, location, schema, file_format.separator)
 
     def fingerprint(self, *tables: str) -> str | None:
         """A text that changes whenever a file of these tables does; None if one is given as a DataFrame."""
