@@ -16,23 +16,29 @@ STAGES = ("collector_claims", "in_download", "verified", "single_claim", "trip_e
 def funnel(claims: DataFrame, specimens: DataFrame, verified: DataFrame, consensus: DataFrame) -> DataFrame:
     """The claim rows, specimens and people that survive each stage of attribution.
 
-    Every row gets one flag per stage, so that all stages are counted in a single aggregation.
+    Repeated claims are counted first. Every row then gets one flag per stage, so that all stages are counted in a
+    single aggregation.
     """
+    copies = F.expr("count(*) AS copies")
     downloaded = specimens.selectExpr("gbifid", "true AS in_download").distinct()
-    received = join_hot(claims.selectExpr("gbifid", "object", "true AS collector_claims"), downloaded, "gbifid", "left")
+    received = join_hot(claims.groupBy("gbifid", "object").agg(copies), downloaded, "gbifid", "left")
     singles = verified.groupBy("gbifid").agg(F.expr("count(*) = 1 AS single_claim"))
-    accepted = join_hot(with_trip_person(verified, consensus), singles, "gbifid").selectExpr(
+    judged = with_trip_person(verified.groupBy("gbifid", "object", TRIP).agg(copies), consensus)
+    accepted = join_hot(judged, singles, "gbifid").selectExpr(
         "gbifid",
         "object",
+        "copies",
         "true AS verified",
         "single_claim",
         f"{TRIP} <> {NOISE} AS trip_evidence",
         "profile_object IS NOT NULL AS trip_consensus",
     )
+    totals = [f"sum(IF({stage}, copies, 0)) AS {stage}" for stage in STAGES]
     per_id = (
-        received.unionByName(accepted, allowMissingColumns=True)
+        received.withColumn("collector_claims", F.lit(True))
+        .unionByName(accepted, allowMissingColumns=True)
         .groupingSets([["gbifid"], ["object"]], "gbifid", "object")
-        .agg(F.expr("grouping(object) = 0 AS by_person"), *(F.count_if(stage).alias(stage) for stage in STAGES))
+        .agg(F.expr("grouping(object) = 0 AS by_person"), *map(F.expr, totals))
     )
     figures = ", ".join(
         f"""named_struct(
