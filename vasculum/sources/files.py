@@ -51,6 +51,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder, and return its location in full, with the scheme of its file system."""
+    system, located = _locate(spark, path)
+    system.mkdirs(located)
+    return system.makeQualified(located).toString()
+
+
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new, uniquely named folder that is removed again when this application ends."""
     path = f"{parent.rstrip('/')}/vasculum-{uuid4().hex}"
