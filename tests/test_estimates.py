@@ -240,7 +240,17 @@ def test_planted_habitat_themes_are_found(spark, tmp_path):
     )
     found = estimates.trip_habitat_themes(spark, tables, themes=3).collect()
 
-    assert sorted(row.cluster_stage1_id for row in found) == list(range(33))
+    assert sorted(row.cluster_stage1_id for row in found) == [*range(33), 77]
+    found = [row for row in found if row.cluster_stage1_id != 77]
     assert len({(row.cluster_stage1_id % 3, row.theme_id) for row in found}) == 3
     assert all(set(row.theme_words.split(", ")[:4]) > set(habitats[row.cluster_stage1_id % 3]) for row in found)
     assert all(0.5 < row.closeness <= 1 for row in found)
+
+
+@pytest.mark.parametrize(("trips", "words"), [(3000, 1500), (9, 3), (5, 1), (1, 1)])
+def test_every_described_trip_gets_a_theme_however_rare_its_words(spark, tmp_path, trips, words):
+    tables = write_tables(tmp_path, occurrences=[specimen(n, n, habitat=f"w{n % words}") for n in range(trips)])
+    found = estimates.trip_habitat_themes(spark, tables).collect()
+
+    assert sorted(row.cluster_stage1_id for row in found) == list(range(trips))
+    assert all(1 <= row.theme_id <= 8 and row.theme_words and 0 < row.closeness <= 1 for row in found)

@@ -3,91 +3,112 @@
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vasculum.columns import TRIP
 from vasculum.functions.text import tokens
 from vasculum.operators.cleaning import clustered_rows
+from vasculum.scaling.joins import join_hot
+from vasculum.scaling.ordered import first_rows
 from vasculum.sources.scratch import materialize
 
-# Words that join a description together without saying anything about the habitat.
-FILLER_WORDS = ("and", "for", "from", "mostly", "near", "over", "the", "under", "with")
+# Words that join a description together without saying anything about the habitat. They name a theme last.
+FILLER_WORDS = ("a", "and", "at", "by", "for", "from", "in", "mostly", "near", "of", "on", "the", "under", "with")
 
-_VOCABULARY_SIZE = 1000
+_HASH_BUCKETS = 1 << 14
 _WORDS_PER_THEME = 6
+# K-means stops when no centre moves further than this. The vectors have length 1.
+_TOLERANCE = 0.02
 # K-means easily lumps two themes together and splits a third. Asking it for more clusters than themes and
 # joining the most alike afterwards avoids that without a second pass over the trips.
 _CLUSTERS_PER_THEME = 3
 
 
 def habitat_themes(specimens: DataFrame, trips: DataFrame, themes: int = 8, seed: int = 1) -> DataFrame:
-    """Put each described trip into one of at most ``themes`` themes, named by their weightiest words.
+    """Put each trip with a word of habitat into one of at most ``themes`` themes, named by their weightiest words.
 
-    A trip's words, from its summary and its specimens, become a TF-IDF vector of unit length, and k-means
-    groups the vectors. Themes are numbered from the largest, and ``closeness`` is the cosine between a trip
-    and its theme. A trip that has none of the thousand most widespread words gets no row.
+    All of a trip's words, from its summary and its specimens, become a TF-IDF vector of unit length, and k-means
+    groups the hashed vectors. Themes are numbered from the largest. ``closeness``, the cosine between a trip and its
+    theme, and the themes' names are then worked out on the words themselves.
     """
-    spark = specimens.sparkSession
-    counts = materialize(_word_counts(specimens.select(TRIP, "habitat").union(trips.select(TRIP, "habitat"))))
-    vocabulary = counts.groupBy("word").count().orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE).toArrow()
-    if not vocabulary.num_rows:
-        return spark.createDataFrame([], f"{TRIP} bigint, theme_id bigint, theme_words string, closeness double")
-
-    vectors = materialize(_trip_vectors(counts, vocabulary))
-    model = KMeans(k=themes * _CLUSTERS_PER_THEME, seed=seed, maxIter=8, predictionCol="cluster").fit(vectors)
-    joined = _join_clusters(model.clusterCenters(), model.summary.clusterSizes, themes, vocabulary["word"].to_pylist())
-    cosine = "aggregate(zip_with(weights, centre, (a, b) -> a * b), 0D, (total, part) -> total + part)"
+    descriptions = clustered_rows(specimens.select(TRIP, "habitat").union(trips.select(TRIP, "habitat")))
+    # A word counts by the logarithm of its mentions, which keeps a trip's list short however large the trip.
+    counts = materialize(
+        descriptions.select(TRIP, F.explode(tokens("habitat")).alias("word"))
+        .groupBy(TRIP, "word")
+        .agg(F.expr("int(log2(count(*))) + 1 AS count"))
+    )
+    if counts.isEmpty():
+        return counts.selectExpr(TRIP, "0L AS theme_id", "'' AS theme_words", "0D AS closeness")
+
+    vectors = materialize(_hashed_vectors(counts))
+    return _described(materialize(_unit_weights(counts, vectors.count()).join(_assigned(vectors, themes, seed), TRIP)))
+
+
+def _assigned(vectors: DataFrame, themes: int, seed: int) -> DataFrame:
+    """Each trip's ``theme_id``."""
+    # Spark's k-means fails if it finds fewer distinct starting points than clusters, so those are counted first.
+    kmeans = KMeans(k=themes * _CLUSTERS_PER_THEME, seed=seed, maxIter=0, tol=_TOLERANCE)
+    while (starts := len(kmeans.fit(vectors).clusterCenters())) < kmeans.getK():
+        if starts == 1:
+            return vectors.selectExpr(TRIP, "1L AS theme_id")
+        kmeans.setK(starts)
+    model = kmeans.setMaxIter(2**31 - 1).fit(vectors)
+    joined = _join_clusters(np.array(model.clusterCenters()), model.summary.clusterSizes, themes)
+    return model.transform(vectors).select(TRIP, F.lit(joined)[F.col("prediction")].cast("bigint").alias("theme_id"))
+
+
+def _hashed_vectors(counts: DataFrame) -> DataFrame:
+    documents = counts.groupBy(TRIP).agg(F.expr("flatten(collect_list(array_repeat(word, count))) AS words"))
+    hashed = HashingTF(numFeatures=_HASH_BUCKETS, inputCol="words", outputCol="counts").transform(documents)
+    # One is added inside the logarithm, so that a word which every trip has still has some weight.
+    rarity = np.logaddexp(0, IDF(inputCol="counts", outputCol="unused").fit(hashed).idf.toArray())
+    weighted = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weighted").transform(hashed)
+    return Normalizer(inputCol="weighted", outputCol="features").transform(weighted).select(TRIP, "features")
+
+
+def _unit_weights(counts: DataFrame, trips: int) -> DataFrame:
+    rarity = counts.groupBy("word").agg(F.expr(f"ln(1 + {trips + 1} / (count(*) + 1)) AS rarity"))
+    weight = F.expr("count * rarity")
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(TRIP)))
+    return join_hot(counts, rarity, "word").select(TRIP, "word", (weight / length).alias("weight"))
+
+
+def _described(weights: DataFrame) -> DataFrame:
+    """From each trip's ``theme_id`` and word weights to its row of the result."""
+    centres = materialize(weights.groupBy("theme_id", "word").agg(F.sum("weight").alias("total")))
+    ranked = centres.withColumns({"is_filler": F.col("word").isin(*FILLER_WORDS), "lightness": -F.col("total")})
+    names = (
+        first_rows(ranked, ["theme_id"], ["is_filler", "lightness", "word"], _WORDS_PER_THEME)
+        .groupBy("theme_id")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(position, word))).word, ', ') AS theme_words"))
+    )
+    per_theme = names.join(centres.groupBy("theme_id").agg(F.expr("sqrt(sum(total * total)) AS length")), "theme_id")
     return (
-        model.transform(vectors)
-        .join(F.broadcast(spark.createDataFrame(joined)), "cluster")
-        .withColumn("weights", vector_to_array("features"))
-        .selectExpr(TRIP, "theme_id", "theme_words", f"least({cosine}, 1D) AS closeness")
+        join_hot(weights, centres, ["theme_id", "word"])
+        .groupBy(TRIP, "theme_id")
+        .agg(F.expr("sum(weight * total) AS product"))
+        .join(F.broadcast(per_theme), "theme_id")
+        .selectExpr(TRIP, "theme_id", "theme_words", "least(product / length, 1D) AS closeness")
     )
 
 
-def _word_counts(descriptions: DataFrame) -> DataFrame:
-    words = clustered_rows(descriptions).select(TRIP, F.explode(tokens("habitat")).alias("word"))
-    telling = words.where(F.col("word").rlike(r"\p{L}{3}") & ~F.col("word").isin(*FILLER_WORDS))
-    return telling.groupBy(TRIP, "word").count()
-
-
-def _trip_vectors(counts: DataFrame, vocabulary: pa.Table) -> DataFrame:
-    known = counts.join(F.broadcast(counts.sparkSession.createDataFrame(vocabulary.select(["word"]))), "word")
-    # A word is repeated by the logarithm of its count, which keeps the list short for a trip of any size.
-    damped = F.expr("flatten(collect_list(array_repeat(word, int(log2(count)) + 1))) AS words")
-    documents = known.groupBy(TRIP).agg(damped)
-    spread = vocabulary["count"].to_numpy()
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary["word"].to_pylist(), inputCol="words", outputCol="counts"),
-        ElementwiseProduct(scalingVec=np.log1p(spread.max() / spread), inputCol="counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-    ]
-    return Pipeline(stages=stages).fit(documents).transform(documents).select(TRIP, "features")
-
-
-def _join_clusters(centres: list[np.ndarray], sizes: list[int], themes: int, words: list[str]) -> pa.Table:
-    """Join the most alike clusters until only ``themes`` remain; return each cluster with its theme."""
+def _join_clusters(centres: np.ndarray, sizes: list[int], themes: int) -> list[int]:
+    """The theme of each cluster, after joining those whose union adds least variance until ``themes`` remain."""
+    products = centres @ centres.T
 
-    def direction(group: list[int]) -> np.ndarray:
-        total = sum(centres[cluster] * sizes[cluster] for cluster in group)
-        return total / np.linalg.norm(total)
+    def added_variance(pair: tuple[int, int]) -> float:
+        one, other = (groups[group] for group in pair)
+        between = one / one.sum() - other / other.sum()
+        return between @ products @ between / (1 / one.sum() + 1 / other.sum())
 
-    groups = [[cluster] for cluster, size in enumerate(sizes) if size]
+    # A group is a vector of the sizes of its clusters.
+    groups = [members for members in np.diag(sizes) if members.any()]
     while len(groups) > themes:
-        kept, absorbed = max(combinations(groups, 2), key=lambda pair: direction(pair[0]) @ direction(pair[1]))
-        groups.remove(absorbed)
-        kept.extend(absorbed)
-    groups.sort(key=lambda group: -sum(sizes[cluster] for cluster in group))
-
-    rows = []
-    for theme_id, group in enumerate(groups, start=1):
-        centre = direction(group)
-        name = ", ".join(words[index] for index in np.argsort(-centre)[:_WORDS_PER_THEME] if centre[index] > 0)
-        rows += [{"cluster": cluster, "theme_id": theme_id, "theme_words": name, "centre": centre} for cluster in group]
-    return pa.Table.from_pylist(rows)
+        kept, absorbed = min(combinations(range(len(groups)), 2), key=added_variance)
+        groups[kept] = groups[kept] + groups.pop(absorbed)
+    groups.sort(key=lambda members: -members.sum())
+    return (np.argmax(groups, axis=0) + 1).tolist()
