@@ -1,5 +1,6 @@
 """The graph algorithms against plain Python, on graphs with hubs, long chains and ties."""
 
+import math
 from collections import defaultdict
 from itertools import pairwise
 from random import Random
@@ -46,7 +47,7 @@ def test_union_sizes(spark):
     assert rows_of(counted) == [(owner, len(members), min(members)) for owner, members in unions.items()]
 
 
-def assert_nearest_labels(spark, edges, seeds, **options):
+def assert_nearest_labels(spark, edges, seeds):
     best = {}
     pending = list(seeds)
     while pending:
@@ -59,7 +60,6 @@ def assert_nearest_labels(spark, edges, seeds, **options):
     found = nearest_labels(
         frame(spark, "a string, b string, length bigint", edges),
         frame(spark, "node string, distance bigint, label string", seeds),
-        **options,
     )
     assert rows_of(found) == sorted((node, far, len(labels), min(labels)) for node, (far, labels) in best.items())
 
@@ -76,18 +76,24 @@ def test_nearest_labels_through_long_chains_and_nested_junctions(spark, monkeypa
     assert_nearest_labels(spark, tangle + chain + [("unreached", "too", 1)], seeds)
 
 
-def test_nearest_labels_in_a_component_too_large_for_one_task(spark):
+def test_nearest_labels_around_a_hub(spark):
     inward = [(f"in{n}", "hub", 1) for n in range(40)]
     outward = [edge for n in range(30) for edge in [("hub", f"out{n}", 1), (f"out{n}", f"far{n // 2}", 2)]]
     seeds = [(f"in{n}", 2, f"label {n % 25}") for n in range(40)] + [("out1", 4, "other"), ("far3", 2, "near")]
 
-    assert_nearest_labels(spark, inward + outward, seeds, rows_per_task=20)
+    assert_nearest_labels(spark, inward + outward, seeds)
 
 
-def test_a_chain_too_long_for_one_task_needs_few_steps(spark, monkeypatch):
+def test_nearest_labels_in_a_mesh(spark):
+    mesh = [(f"m{x} {y}", f"m{x + east} {y + 1 - east}", 2) for x in range(7) for y in range(7) for east in (0, 1)]
+
+    assert_nearest_labels(spark, mesh, [("m0 0", 2, "p"), ("m6 6", 2, "q"), ("m0 6", 2, "r"), ("m6 0", 2, "p")])
+
+
+def test_a_long_chain_needs_few_steps(spark, monkeypatch):
     monkeypatch.setattr(paths, "_advance_frontier", Mock(wraps=paths._advance_frontier))
     chain = [(f"c{n}", f"c{n + 1}", 1) for n in range(400)]
     twigs = [(f"c{n}", f"twig{n}", 2) for n in range(0, 400, 25)]
 
-    assert_nearest_labels(spark, chain + twigs, [("c0", 1, "left"), ("c400", 1, "right")], rows_per_task=150)
-    assert 0 < paths._advance_frontier.call_count <= 6
+    assert_nearest_labels(spark, chain + twigs, [("c0", 1, "left"), ("c400", 1, "right")])
+    assert 0 < paths._advance_frontier.call_count <= math.log(len(chain), 1.5) + 3

@@ -1,11 +1,8 @@
-"""The two steps of the graph algorithms that run in Python, each on a bounded share of the edges."""
+"""The one step of the graph algorithms that runs in Python, on arrays of a bounded share of the edges."""
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from heapq import heappop, heappush
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +12,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCHES_AT_ONCE = 500
-_ROWS_PER_BATCH = 10_000
 
 
 def local_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,32 +35,3 @@ def local_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
         nodes = ends.dictionary.take(by_rank)
         yield pa.record_batch({"node": nodes, "component": nodes.take(leaders)})
-
-
-def shortest_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settle whole components, whose rows ``(component, node, target, distance, via)`` come together."""
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    settled = (found for _, component in groupby(rows, itemgetter(0)) for found in _dijkstra(component))
-    for chunk in batched(settled, _ROWS_PER_BATCH):
-        yield pa.record_batch([pa.array(column) for column in zip(*chunk)], names=["node", "distance", "via"])
-
-
-def _dijkstra(rows: Iterable[tuple]) -> Iterator[tuple[str, int, str]]:
-    arcs, offers, settled = defaultdict(list), [], set()
-    for _, node, target, distance, via in rows:
-        if target is None:
-            heappush(offers, (distance, node, via))
-        else:
-            arcs[node].append((target, distance))
-
-    while offers:
-        distance, node, via = heappop(offers)
-        if node in settled:
-            continue
-        settled.add(node)
-        ways = {via}
-        while offers and offers[0][:2] == (distance, node):
-            ways.add(heappop(offers)[2])
-        yield from ((node, distance, way) for way in ways)
-        for target, length in arcs[node]:
-            heappush(offers, (distance + length, target, via if len(ways) == 1 else node))

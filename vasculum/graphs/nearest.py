@@ -7,7 +7,7 @@ only records the way by which it was reached: an *origin*, which names the label
 
 from pyspark.sql import DataFrame
 
-from vasculum.graphs.paths import ROWS_PER_TASK, handed_on, shortest_ways
+from vasculum.graphs.paths import handed_on, shortest_ways
 from vasculum.graphs.unions import union_sizes
 from vasculum.scaling.joins import join_hot
 from vasculum.sources.scratch import materialize
@@ -16,7 +16,7 @@ from vasculum.sources.scratch import materialize
 _WIDE_JUNCTION = 16
 
 
-def nearest_labels(edges: DataFrame, seeds: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def nearest_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """For every reachable ``node``: its ``distance``, its number of nearest ``labels`` and the ``lowest_label``.
 
     ``edges`` has undirected rows ``(a, b, length)`` and ``seeds`` has rows ``(node, distance, label)``.
@@ -25,7 +25,7 @@ def nearest_labels(edges: DataFrame, seeds: DataFrame, rows_per_task: int = ROWS
     origins = materialize(seeds.selectExpr("node", "bigint(distance)", "distance || node AS via", "label").distinct())
     arcs = edges.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (node, target)", "bigint(length) AS distance")
     offers = origins.drop("label").distinct()
-    ways = shortest_ways(materialize(arcs.unionByName(offers, allowMissingColumns=True)), rows_per_task)
+    ways = shortest_ways(materialize(arcs.unionByName(offers, allowMissingColumns=True)))
 
     holdings, members = _label_sets(ways, origins.selectExpr("via AS set_id", "label AS member"))
     counted = join_hot(handed_on(ways).withColumnRenamed("onward", "owner"), union_sizes(holdings, members), "owner")

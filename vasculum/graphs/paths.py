@@ -6,39 +6,30 @@ one way hands that way on; a *junction*, reached by several equally short ways,
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vasculum.graphs.components import connected_components, with_component
-from vasculum.graphs.in_task import shortest_paths
 from vasculum.scaling.joins import join_hot
 from vasculum.sources.scratch import materialize
 
-ROWS_PER_TASK = 1_000_000
-
 _WAY = ["node", "distance", "via"]
 
 
-def shortest_ways(graph: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def shortest_ways(graph: DataFrame) -> DataFrame:
     """The rows ``(node, distance, via)`` of all shortest ways to every reachable node.
 
-    A component of at most ``rows_per_task`` rows is finished within a task. Larger ones are worn down by the
-    whole cluster until they fall into such pieces: advancing the frontier removes their hubs, and bypassing
-    nodes shortens their chains by a third at each step.
+    Each step settles the nearest nodes, hubs included, and bypasses a third of the nodes on every chain. So the
+    number of steps is at most that of the distinct distances, and for chains and trees only its logarithm.
     """
     settled, bypassed = [], []
-    for attempt in count(1):
-        finished, graph = _finish_small_components(graph, rows_per_task)
-        settled.append(finished)
-        for _ in range(2**attempt):
-            if graph.where("target IS NULL").isEmpty():
-                return _with_bypassed(settled, bypassed)
-            removed, graph = _bypass_chain_nodes(graph, seed=len(bypassed))
-            frontier, graph = _advance_frontier(graph)
-            bypassed.append(removed)
-            settled.append(frontier)
+    while True:
+        frontier, graph = _advance_frontier(graph)
+        settled.append(frontier)
+        if graph.where("target IS NULL").isEmpty():
+            return _with_bypassed(settled, bypassed)
+        removed, graph = _bypass_chain_nodes(graph, seed=len(bypassed))
+        bypassed.append(removed)
 
 
 def handed_on(ways: DataFrame) -> DataFrame:
@@ -46,19 +37,6 @@ def handed_on(ways: DataFrame) -> DataFrame:
     return ways.groupBy("node", "distance").agg(F.expr("IF(count(*) = 1, min(via), node) AS onward"))
 
 
-def _finish_small_components(graph: DataFrame, rows_per_task: int) -> tuple[DataFrame, DataFrame]:
-    """The ways in the small components, and the rows of the large ones. Components without offers are dropped."""
-    labels = connected_components(graph.where("node < target").selectExpr("node AS a", "target AS b"))
-    placed = with_component(graph, "node", labels)
-    sizes = placed.groupBy("component").agg(F.expr("count(*) AS size"), F.expr("count(via) AS offers"))
-    sized = materialize(join_hot(placed, sizes.where("offers > 0"), "component"))
-
-    small = sized.where(F.col("size") <= rows_per_task).select("component", "node", "target", "distance", "via")
-    together = small.repartition("component").sortWithinPartitions("component")
-    ways = together.mapInArrow(shortest_paths, "node string, distance bigint, via string")
-    return materialize(ways), sized.where(F.col("size") > rows_per_task).select(graph.columns)
-
-
 def _advance_frontier(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ways to the nodes that are offered at the least distance, and the graph without those nodes."""
     offers = graph.where("target IS NULL").select(_WAY)
@@ -101,7 +79,7 @@ def _bypass_chain_nodes(graph: DataFrame, seed: int) -> tuple[DataFrame, DataFra
 
 def _with_bypassed(settled: list[DataFrame], bypassed: list[DataFrame]) -> DataFrame:
     """All ways: the settled ones, and those to the bypassed nodes, worked out from their neighbours last to first."""
-    ways = reduce(DataFrame.union, settled)
+    ways = materialize(reduce(DataFrame.union, settled))
     for removed in reversed(bypassed):
         offers = (
             join_hot(removed, handed_on(ways).toDF("target", "so_far", "onward"), "target", "left")
