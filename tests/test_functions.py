@@ -133,6 +133,7 @@ def test_link_keeps_a_numeric_label(spark):
 def test_only_valid_json_yields_a_field(spark):
     expected = {'{"a": "\\u00f8"}': "ø", ' {"b": [1], "a": "x"}\n': "x"}
     invalid = ['{"a": "x"', '{"a": "x"} junk', '{"a": "x"}{}', "{'a': 'x'}", '{"a": "x", "n": NaN}', '[{"a": "x"}]', ""]
+    invalid += ['{"a": "x"},"b": 1', '{"a": "x"}, {"a": "y"}']
     expected.update(dict.fromkeys([*invalid, '{"a": "x",}', '{"a": "x", "b": {"c": 1,}}', '{"a": null}', None]))
     assert evaluate(spark, parse_payload("value", "a: string")["a"], expected) == expected
 

@@ -27,10 +27,7 @@ def has_usable_point() -> Column:
 
 def distance_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> Column:
     """The great-circle distance between two points given in degrees; null if a coordinate is."""
-    lat1, lon1, lat2, lon2 = (
-        f"radians({quoted(name)})" for name in (latitude, longitude, other_latitude, other_longitude)
-    )
-    haversine = (
-        f"abs(pow(sin(({lat2} - {lat1}) / 2), 2) + cos({lat1}) * cos({lat2}) * pow(sin(({lon2} - {lon1}) / 2), 2))"
-    )
+    lat1, lon1, lat2, lon2 = map(quoted, (latitude, longitude, other_latitude, other_longitude))
+    north, east = (f"pow(sin(radians({end} - {start}) / 2), 2)" for start, end in ((lat1, lat2), (lon1, lon2)))
+    haversine = f"abs({north} + cos(radians({lat1})) * cos(radians({lat2})) * {east})"
     return F.expr(f"2 * {EARTH_RADIUS_KM}D * atan2(sqrt({haversine}), sqrt(abs(1 - {haversine})))")

@@ -2,8 +2,8 @@
 
 import sys
 from collections.abc import Iterable
-from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -26,8 +26,11 @@ def convex_hull(column: str) -> Column:
     """The corners, anticlockwise, of the hull of a sorted array of distinct points.
 
     This runs in Python because the algorithm needs a stack, which Spark's array functions copy at every step.
+    One or two points are their own hull and are not sent there.
     """
-    return F.arrow_udf(_corners, "array<struct<x: bigint, y: bigint>>")(column)
+    needs_work = F.size(column) > 2
+    corners = F.arrow_udf(_corners, "array<struct<x: bigint, y: bigint>>")(F.when(needs_work, F.col(column)))
+    return F.when(needs_work, corners).otherwise(F.col(column))
 
 
 def _corners(point_lists: pa.Array) -> pa.Array:
@@ -45,11 +48,14 @@ def _corners(point_lists: pa.Array) -> pa.Array:
             kept.append(index)
         return kept
 
-    corners, offsets = [], [0]
-    for start, end in pairwise(point_lists.offsets.to_pylist()):
-        corners += monotone_chain(range(start, end)) + monotone_chain(reversed(range(start, end)))[1:-1]
-        offsets.append(len(corners))
-    return pa.ListArray.from_arrays(offsets, points.take(pa.array(corners, pa.int64())))
+    bounds = point_lists.offsets.to_numpy()
+    corners, counts = [], np.zeros(len(bounds), np.int32)
+    for row in np.flatnonzero(np.diff(bounds)):
+        places = range(bounds[row], bounds[row + 1])
+        hull = monotone_chain(places) + monotone_chain(reversed(places))[1:-1]
+        corners += hull
+        counts[row + 1] = len(hull)
+    return pa.ListArray.from_arrays(counts.cumsum(), points.take(pa.array(corners, pa.int64())))
 
 
 def hull_area(column: str) -> Column:

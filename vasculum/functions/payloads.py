@@ -10,8 +10,13 @@ def parse_payload(column: str, fields: str) -> Column:
     """Read the ``fields`` (written as ``name: type, ...``) of a JSON object; null if it is not valid JSON.
 
     Spark's parser stops at the end of the first value. Embedding the answer in a larger object,
-    followed by a marker, makes it notice anything that trails the value or is missing from it.
+    followed by a marker, makes it notice anything that trails the value or is missing from it. Within
+    that object it is the only element of an array, so further members cannot pass as the object's own.
     """
-    embedded = F.concat(F.lit('{"answer":'), column, F.lit(',"complete":true}'))
-    parsed = F.from_json(embedded, f"answer struct<{fields}>, complete boolean", _STRICT)
-    return F.transform(F.array(parsed), lambda value: F.when(value["complete"], value["answer"]))[0]
+    embedded = F.concat(F.lit('{"answer":['), column, F.lit('],"complete":true}'))
+    parsed = F.from_json(embedded, f"answer array<struct<{fields}>>, complete boolean", _STRICT)
+
+    def sole_answer(value: Column) -> Column:
+        return F.when(value["complete"] & (F.size(value["answer"]) == 1), value["answer"][0])
+
+    return F.transform(F.array(parsed), sole_answer)[0]
