@@ -3,10 +3,13 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, physical_plan, run_sql
 from vasculum.cli import all_jobs
 from vasculum.jobs import (
+    answers,
+    answers_sql,
     attribution,
     attribution_sql,
     claims,
@@ -40,6 +43,7 @@ from vasculum.jobs import (
     updates,
     updates_sql,
 )
+from vasculum.sources.scratch import materialize
 from vasculum.streaming import claims as claim_streams
 from vasculum.streaming import deliveries as delivery_streams
 from vasculum.streaming import final_states_sql
@@ -124,6 +128,13 @@ STATEMENTS = {
     updates.upsert_occurrences: updates_sql.MERGED_SPECIMENS,
     updates.apply_claim_changes: updates_sql.CURRENT_CLAIMS,
     updates.refresh_attribution: updates_sql.CHANGED_ATTRIBUTIONS,
+    answers.answer_request_log: answers_sql.ANSWER_SUMMARIES,
+    updates.refresh_linked_tables: updates_sql.CHANGED_LINKED_ROWS,
+    trips.rebuild_trip_summaries: trips_sql.REBUILT_SUMMARIES,
+    trips.trip_encounters: trips_sql.ENCOUNTERS,
+    matching.compare_key_layouts: matching_sql.KEY_LAYOUTS,
+    georeferencing.build_gazetteer: georeferencing_sql.GAZETTEER,
+    people.unify_collector_names: people_sql.UNIFIED_NAMES,
     claim_streams.stream_verify_claims: final_states_sql.VERIFIED_CLAIMS,
     claim_streams.stream_specimen_attribution: final_states_sql.SPECIMEN_ATTRIBUTIONS,
     claim_streams.stream_trip_consensus: final_states_sql.TRIP_VERDICTS,
@@ -137,15 +148,35 @@ TABLE_SETS = ("sample_tables", "awkward_tables", "empty_tables")
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(rows):
+    plan = physical_plan(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
-    """The rows and plan of every selected case. Small jobs mostly wait, so several run side by side."""
+def checked_writes():
+    """Check the plan behind every stored or intermediate table too, which the job's result no longer shows."""
+    create_writer = DataFrameWriter.__init__
+
+    def check_and_create(writer, rows):
+        assert_scalable(rows)
+        create_writer(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "__init__", check_and_create)
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, checked_writes):
+    """The rows of every selected case. Small jobs mostly wait, so several run side by side."""
 
     def run(job, folder):
         rows = JOBS[job](spark, folder)
-        return rows.toArrow(), physical_plan(rows)
+        assert_scalable(rows)
+        return rows.toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.function is test_job]
     with ThreadPoolExecutor(6) as pool:
         yield {
             (case["job"], case["tables"]): pool.submit(run, case["job"], request.getfixturevalue(case["tables"]))
@@ -154,12 +185,16 @@ def outcomes(request, spark):
         pool.shutdown(cancel_futures=True)
 
 
+def test_the_plan_check_sees_behind_an_intermediate_table(spark, checked_writes):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 @pytest.mark.parametrize("job", JOBS)
 @pytest.mark.parametrize("tables", TABLE_SETS)
 def test_job(request, outcomes, job, tables):
-    rows, plan = outcomes[job, tables].result()
+    rows = outcomes[job, tables].result()
 
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
     if JOBS[job] in STATEMENTS:
         assert_same_rows(rows, run_sql(request.getfixturevalue(tables), STATEMENTS[JOBS[job]]))
     if tables != "empty_tables":

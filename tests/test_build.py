@@ -9,7 +9,9 @@ from vasculum.jobs.publishing import build_country_editions, build_linked_tables
 from vasculum.plans.editions import open_edition
 from vasculum.plans.linked_tables import LinkedTables
 from vasculum.sources import files
-from vasculum.sources.inputs import InputError, find_tables
+from vasculum.sources.formats import format_of
+from vasculum.sources.inputs import Inputs, find_tables
+from vasculum.sources.schemas import InputError
 
 COUNTS = [
     ("cluster", 2, 3, 1, 0),
@@ -56,7 +58,7 @@ def test_a_stopped_build_resumes_and_later_redoes_only_what_changed(spark, table
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(files, "create_text", stop_before_finishing_trips)
         build_linked_tables(spark, tables, output=output)
-    assert len(stages_built(caplog)) == 6
+    assert len(stages_built(caplog)) == 7
     with pytest.raises(FileNotFoundError, match="cluster"):
         LinkedTables.open(spark, output)
 
@@ -74,6 +76,19 @@ def test_a_stopped_build_resumes_and_later_redoes_only_what_changed(spark, table
     assert rows_of(orphan_references(spark, {}, built=output)) == [("occ_to_cluster", "-1", 1)]
 
 
+def test_a_build_from_delimited_files_parses_them_once(spark, tables, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "vasculum")
+    delivered = {"occurrences": f"{tmp_path}/occurrences.tsv", "claims": f"{tmp_path}/claims.csv.gz"}
+    for name, path in delivered.items():
+        format_of(path).write(Inputs(spark, tables).read(name), path)
+
+    for parsed in (2, 0):
+        caplog.clear()
+        built = build_linked_tables(spark, find_tables(spark, tables) | delivered, output=f"{tmp_path}/built")
+        assert rows_of(built) == COUNTS
+        assert caplog.text.count("read_delimited:") == parsed
+
+
 def test_a_missing_column_stops_the_build_before_it_writes(spark, tables, tmp_path):
     source = {**find_tables(spark, tables), "dataset_payloads": frame(spark, "id string", [("d",)])}
     with pytest.raises(InputError, match="dataset_payloads lacks the required column payload"):

@@ -26,7 +26,8 @@ from vasculum.jobs import (
     trips,
 )
 from vasculum.sources.exports import fetch_trip_export
-from vasculum.sources.inputs import InputError, find_tables
+from vasculum.sources.inputs import find_tables
+from vasculum.sources.schemas import InputError
 from vasculum.sources.stored import StoredTable
 
 
@@ -88,6 +89,8 @@ def test_day_keys_can_be_kept_once_and_one_citation_can_be_reconciled(spark, tmp
     tables = write_tables(tmp_path, occurrences=rows)
 
     assert rows_of(matching.build_collector_day_keys(spark, tables, one_per_key=True)) == [(11, "Arn 1964")]
+    by_year = matching.build_event_keys(spark, tables, fields=["year"], id_column="cluster_stage1_id", one_per_key=True)
+    assert rows_of(by_year) == [(11, "1964")]
     candidates = matching.reconcile_events(spark, tables, query="ARN, 1964")
     assert rows_of(candidates, "position", "name", "score") == [(1, "Arn 12 1964", 72), (2, "Arn 120 1964", 66)]
 
@@ -136,7 +139,29 @@ def test_one_trip_is_fetched_from_the_latest_exports(spark, sample_tables, awkwa
     for trip in (1, -7, 200):
         fetched = fetch_trip_export(spark, str(tmp_path), trip)
         assert_same_rows(fetched, latest.where(F.col("cluster_stage1_id") == trip))
-        assert re.search(rf"PartitionFilters: \[.*shelf#\d+L = {trip % 3}", physical_plan(fetched))
+        assert all(f"/shelf={trip % 3}/" in path for path in fetched.inputFiles())
+
+
+def test_a_fetch_opens_only_the_files_that_can_hold_the_trip(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("vasculum.sources.exports.ROWS_PER_FILE", 10)
+    tables = write_tables(tmp_path, occurrences=[specimen(n, n // 4) for n in range(200)])
+    everything = exports.export_trip_localities(spark, tables, output=(output := f"{tmp_path}/my exports"), shelves=1)
+
+    fetched = fetch_trip_export(spark, output, 2)
+    assert rows_of(fetched, "gbifid") == [(8,), (9,), (10,), (11,)]
+    assert (len(fetched.inputFiles()), len(everything.inputFiles())) == (2, 20)
+    assert fetch_trip_export(spark, output, 999).count() == 0
+
+
+def test_supplied_pairs_that_conflict_are_refused(spark, tmp_path):
+    def export(*pairs):
+        assignments = frame(spark, "cluster_stage1_id string, profile string", pairs)
+        return exports.export_trip_claims(spark, {**tables, "trip_assignments": assignments})
+
+    tables = find_tables(spark, write_tables(tmp_path, occurrences=[specimen(1, 7), specimen(2, 8)]))
+    assert rows_of(export(("7", "Q1"), ("7.0", "Q1"), ("x", "Q2"), ("y", "Q3"))) == [(7, 1, "recordedBy", "Q1")]
+    with pytest.raises(InputError, match="more than one profile, first trip 7"):
+        export(("7", "Q1"), ("7.0", "Q2"))
 
 
 def test_searches_can_use_the_stored_index(spark, awkward_tables, tmp_path):
@@ -170,7 +195,15 @@ def test_single_lookups(spark, awkward_rows, awkward_tables):
 
 @pytest.mark.parametrize(
     "job",
-    [trips.trip_report, trips.trip_itinerary, maps.trip_points, maps.trip_extent, datasets.dataset_contributions],
+    [
+        trips.trip_report,
+        trips.trip_itinerary,
+        maps.trip_points,
+        maps.trip_extent,
+        datasets.dataset_contributions,
+        exports.export_trip_localities,
+        exports.export_trip_claims,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_reports_on_chosen_trips(spark, awkward_tables, job):

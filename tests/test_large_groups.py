@@ -17,8 +17,11 @@ from tests.support import (
     write_tables,
 )
 from vasculum.jobs import duplicates, duplicates_sql, maps, maps_sql, trips, trips_sql
+from vasculum.operators.attribution import trip_claims
+from vasculum.operators.claims import verify_claims
+from vasculum.operators.reconcile import KeyIndex
 from vasculum.scaling.intervals import join_contained
-from vasculum.scaling.joins import join_hot
+from vasculum.scaling.joins import join_hot, join_salted
 from vasculum.scaling.ordered import Running, first_rows, in_order, with_nearest
 
 GROUPS = ["hot"] * 6 + ["a", "m", "z", None]
@@ -97,6 +100,45 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, how):
         assert largest_task(joined.withColumn("value", F.hash(*joined.columns))) < 8_000
 
 
+@pytest.fixture
+def no_help_with_skew(spark, many_partitions):
+    """Nothing is small enough to broadcast, and adaptive execution splits nothing."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.enabled": "false"}
+    with session_settings(spark, settings | {"spark.sql.shuffle.partitions": "32"}):
+        yield
+
+
+def largest_share(rows, key):
+    """The most rows that one task has of one key."""
+    return max(Counter(rows.select(F.spark_partition_id(), key).collect()).values())
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, no_help_with_skew, how):
+    rows = spark.range(3000).selectExpr("element_at(array(NULL, 5, id % 200), int(id % 3) + 1) AS key", "id")
+    other = spark.range(300).selectExpr("nullif(id % 150, 9) AS key", "id AS other_id")
+    assert_same_rows(join_salted(rows, other, "key", how), rows.join(other, "key", how))
+
+
+def test_no_task_holds_a_whole_hot_person_or_trip(spark, no_help_with_skew):
+    hot = "IF(id % 3 = 0, 0, id % 500 + 1)"
+    numbers = spark.range(30_000)
+    specimens = numbers.selectExpr("id", hot, "'Arn'").toDF(*specimen(0))
+    claims = numbers.selectExpr("id AS gbifid", f"'Q' || {hot} AS object")
+    profiles = spark.range(501).selectExpr("'Arn' AS family", "string(NULL) AS orcid", "'Q' || id AS wikidata")
+    assignments = spark.range(501).selectExpr("id AS cluster_stage1_id", "'Q' || id AS profile_object")
+
+    assert largest_share(verify_claims(claims, specimens, profiles), "object") < 3_000
+    assert largest_share(trip_claims(specimens, assignments), "profile") < 3_000
+
+
+@pytest.mark.parametrize("size", [1_000, 4_000])
+def test_a_long_surname_gives_one_candidate_per_full_citation(spark, size):
+    keys = spark.range(size).selectExpr("id AS gbifid", "'van der Berg Smith n' || id || ' ' || (1900 + id % 9) AS key")
+    index = KeyIndex(keys.toDF("gbifid", "reconciliation_backend_key"))
+    assert index.probe(keys.selectExpr("lower(key) AS citation")).count() == size
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [

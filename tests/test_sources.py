@@ -1,7 +1,9 @@
 """Reading inputs and storing tables. All file contents are made up, and their damage is deliberate."""
 
+import csv
 import gzip
 import os
+import re
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -11,12 +13,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import TEXTS
-from tests.support import add_file, assert_same_rows, frame, rows_of, specimen
+from tests.support import add_file, assert_same_rows, frame, physical_plan, rows_of, session_settings, specimen
 from vasculum.plans import merged
 from vasculum.plans.merged import MergedTable
-from vasculum.sources import files
-from vasculum.sources.formats import CSV, GZIP_CSV, TSV, read_delimited
-from vasculum.sources.inputs import InputError, Inputs
+from vasculum.sources import files, stored
+from vasculum.sources.delimited import read_delimited
+from vasculum.sources.formats import CSV, GZIP_CSV, TSV
+from vasculum.sources.inputs import Inputs
+from vasculum.sources.lines import numbered_lines
+from vasculum.sources.schemas import InputError
 from vasculum.sources.scratch import materialize, shared_folder
 from vasculum.sources.stored import StoredTable, store
 
@@ -42,15 +47,49 @@ def test_random_runs_of_special_characters_survive(spark):
     assert_same_rows(store(rows, None, TSV), rows)
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_long_lines_are_skipped_and_short_ones_padded(spark, tmp_path, line_breaks):
+def test_long_lines_are_skipped_and_short_ones_padded(spark, tmp_path, reported):
     path = tmp_path / "rows.tsv"
     path.write_text('a\tb\tc\n1\tx\tNA\n2\t"x\ty"\n3\tx\ty\tz\n4\tx\ty\t\n5\t6" tall\t\n')
-    rows = read_delimited(spark, str(path), TSV, line_breaks)
+    rows = read_delimited(spark, [str(path)], TSV)
 
     assert rows_of(rows) == [("1", "x", "NA"), ("2", "x\ty", None), ("5", '6" tall', None)]
     assert rows_of(rows.select("a")) == [("1",), ("2",), ("5",)]
     assert rows.count() == 3
+    assert reported("read_delimited")["too_long"] == 2
+
+
+@pytest.mark.parametrize(
+    "later", ["plain", '"quoted"', '"two\nlines"', 'ends like a value, 6"'], ids=["none", "quoted", "broken", "inches"]
+)
+def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path, caplog, later):
+    localities = ["somewhere"] * 1000
+    localities[9], localities[500] = '"Big rock, 5 km N', later
+    path = tmp_path / "rows.tsv"
+    path.write_text("a\tb\tc\n" + "".join(f"{number}\t{locality}\tz\n" for number, locality in enumerate(localities)))
+
+    rows = read_delimited(spark, [str(path)], TSV)
+    assert sorted(int(number) for (number,) in rows_of(rows.where("c = 'z'"), "a")) == [*range(9), *range(10, 1000)]
+    assert rows.count() == 999
+    assert "skipped 1 malformed line(s), first line 11 of" in caplog.text
+
+
+def test_one_file_with_line_breaks_in_its_values_is_read_by_many_tasks(spark, tmp_path):
+    random = Random(2)
+    special = '""\t\n\n\r a'
+    values = [["".join(random.choices(special, k=random.randint(1, 5))) for _ in range(8)] for _ in range(3000)]
+    with (path := tmp_path / "rows.tsv").open("w", newline="") as file:
+        csv.writer(file, delimiter="\t").writerows([list("abcdefgh"), *values])
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        assert len(numbered_lines(spark, [str(path)]).inputFiles()) > 10
+        assert rows_of(read_delimited(spark, [str(path)], TSV)) == sorted(map(tuple, values))
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(InputError, match="same header"):
+        read_delimited(spark, [str(tmp_path)], CSV)
 
 
 def test_delimited_inputs_get_declared_names_and_types(spark, tmp_path):
@@ -117,7 +156,32 @@ def test_an_append_is_not_repeated_under_the_same_stamp(spark, tmp_path):
     assert table.read().count() == 4
 
 
-def test_merges_give_the_same_table_in_any_order_and_after_folding(spark, tmp_path, monkeypatch):
+def test_appended_folders_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "FOLDERS_PER_COMPACTION", 3)
+    table = StoredTable(spark, str(tmp_path))
+    for batch in range(10):
+        for _ in range(2):
+            rows = spark.range(batch, batch + 1).selectExpr("id", "id % 2 AS part")
+            table.append(rows, partition_by=["part"], stamp=f"batch {batch}")
+
+    expected = [(batch, batch % 2) for batch in range(10)]
+    assert rows_of(table.read()) == rows_of(table.added_by(range(1, table.current().number + 1))) == expected
+    assert [generation for _, generation in table.current().parts] == [2, 0]
+    assert len(table.superseded()) == 12
+
+
+def test_given_keys_are_read_from_their_buckets_alone(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), ["id"], bucket_by="id")
+    table.begin(spark.range(100).selectExpr("id", "'old' AS value"))
+    table.merge(spark.range(50).selectExpr("id", "'new' AS value"))
+
+    rows = table.read(spark.range(7, 8))
+    assert len(re.findall(r"PartitionFilters: \[.*key_bucket#\d+L = \d", physical_plan(rows))) == 3
+    assert rows_of(rows) == [(7, "new")]
+
+
+@pytest.mark.parametrize("bucket_by", [None, "key"])
+def test_merges_give_the_same_table_in_any_order_and_after_folding(spark, tmp_path, monkeypatch, bucket_by):
     monkeypatch.setattr(merged, "BATCHES_BEFORE_FOLDING", 1)
     start = frame(spark, "key string, value string", [*((key, "old") for key in "aabc"), (None, "x")])
     batches = [
@@ -126,7 +190,7 @@ def test_merges_give_the_same_table_in_any_order_and_after_folding(spark, tmp_pa
         [("b", "stale", 1, False), ("e", None, 1, True)],
     ]
     for name, ordered in {"forward": batches, "backward and repeated": [*batches[::-1], batches[2]]}.items():
-        table = MergedTable(spark, str(tmp_path / name), ["key"], ["version"])
+        table = MergedTable(spark, str(tmp_path / name), ["key"], ["version"], bucket_by)
         table.begin(start)
         for batch in ordered:
             table.merge(frame(spark, "key string, value string, version bigint, is_deleted boolean", batch))

@@ -1,13 +1,14 @@
 """Merges and streams end in the same state however their input is ordered, cut up and interrupted."""
 
 import gzip
+import os
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from random import Random
 
 import pytest
 
-from tests.support import add_file, assert_same_rows, claim, rows_of, run_sql, specimen, write_tables
+from tests.support import add_file, assert_same_rows, claim, frame, rows_of, run_sql, specimen, write_tables
 from vasculum.jobs import preparation_sql, updates, updates_sql
 from vasculum.jobs.shared_sql import attribution
 from vasculum.plans.collection import Collection
@@ -86,8 +87,56 @@ def test_a_merge_in_two_unordered_parts_with_a_stop(
         assert_same_rows(StoredTable(spark, f"{output}/quarantine").read().select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "feeds", "statement"),
+    [
+        (updates.upsert_occurrences, ["occurrence_lines"], updates_sql.MERGED_SPECIMENS),
+        (updates.apply_claim_changes, ["claim_changes"], updates_sql.CURRENT_CLAIMS),
+        (updates.refresh_attribution, ["claim_changes"], updates_sql.CHANGED_ATTRIBUTIONS),
+        (updates.refresh_linked_tables, ["occurrence_lines", "claim_changes"], updates_sql.CHANGED_LINKED_ROWS),
+    ],
+    ids=["deliveries", "claims", "attributions", "tables"],
+)
+def test_a_merge_into_dataframes_keeps_earlier_batches(spark, awkward_rows, tmp_path, job, feeds, statement):
+    for part in (1, 0):
+        tables = write_tables(tmp_path / str(part), **awkward_rows | {f: halves(awkward_rows[f])[part] for f in feeds})
+        frames = {table: spark.read.parquet(f"{tables}/{table}.parquet") for table in awkward_rows}
+        merged = job(spark, frames, output=str(tmp_path / "output"))
+    assert_same_rows(merged, run_sql(write_tables(tmp_path / "all", **awkward_rows), statement))
+
+
+def test_a_restart_drops_earlier_changes(spark, tmp_path):
+    def apply(gbifid, **options):
+        added = {"change_id": gbifid, "change_kind": "add", "changed_at": datetime(2026, 1, 1), **claim(gbifid, "Q1")}
+        tables = write_tables(tmp_path / str(gbifid), claim_changes=[added])
+        return rows_of(updates.apply_claim_changes(spark, tables, output=str(tmp_path), **options), "change_id")
+
+    assert [apply(1), apply(2), apply(3, restart=True)] == [[(1,)], [(1,), (2,)], [(3,)]]
+
+
+def test_text_deliveries_give_the_same_table_in_any_order_and_as_a_stream(spark, tmp_path):
+    # Made-up deliveries. The first two tie in time, and the last was exported early but copied late.
+    deliveries_by_name = {"a.tsv": (1, 9), "b.tsv": (1, 9), "c-20260301T1200.tsv": (2, 9), "d_2026-02-01.tsv": (2, 99)}
+    (folder := tmp_path / "lines").mkdir()
+    for name, (gbifid, modified) in deliveries_by_name.items():
+        (folder / name).write_text(f"{gbifid}\t7\t\tOld\t1\t\t1964\n{gbifid}\t7\t\t{name[0]}\t1\t\t1964\n")
+        os.utime(folder / name, (modified, modified))
+    start = {"occurrences": f"{write_tables(tmp_path)}/occurrences.parquet"}
+
+    def merged(output, names):
+        for name in names:
+            rows = updates.upsert_occurrences(spark, start | {"occurrence_lines": folder / name}, output=str(output))
+        return rows_of(rows, "gbifid", "line_id", "recordedby_first_familyname")
+
+    forward = merged(tmp_path / "forward", deliveries_by_name)
+    assert forward == merged(tmp_path / "backward", reversed(deliveries_by_name))
+    assert forward[0][2] in "ab" and forward[1][2] == "c"
+    streamed = deliveries.stream_occurrence_deliveries(spark, start | {"occurrence_lines": folder}, pace=Pace(3))
+    assert rows_of(streamed, "gbifid", "line_id") == [row[:2] for row in forward]
+
+
 STREAMS = {
-    claims.stream_verify_claims: ("claims", final_states_sql.VERIFIED_CLAIMS, None),
+    claims.stream_verify_claims: ("claims", final_states_sql.VERIFIED_CLAIMS, "verified_claims"),
     claims.stream_specimen_attribution: (
         "claim_changes",
         final_states_sql.SPECIMEN_ATTRIBUTIONS,
@@ -108,9 +157,8 @@ def test_a_stream_of_unordered_files_resumes_after_a_stop(spark, awkward_rows, t
 
     stream(spark, tables, output=output)
     add_file(tables, feed, second)
-    if last_table:
-        with stopping_at(last_table, monkeypatch):
-            stream(spark, tables, output=output)
+    with stopping_at(last_table, monkeypatch):
+        stream(spark, tables, output=output)
 
     assert_same_rows(stream(spark, tables, output=output), run_sql(tables, statement))
     assert not spark.streams.active
@@ -128,7 +176,22 @@ def test_a_stream_of_gzip_claim_files_skips_long_lines(spark, tmp_path):
     assert rows_of(claims.stream_verify_claims(spark, tmp_path)) == [(1, "Q1", 7)]
 
 
-def test_activity_sets_late_changes_aside_and_can_forget_old_ids(spark, tmp_path):
+def test_a_stream_follows_a_stored_table(spark, tmp_path):
+    add_file(tmp_path, "occurrences", [specimen(gbifid, 7, "Arn") for gbifid in range(4)])
+    add_file(tmp_path, "profiles", [{"family": "Arn", "wikidata": "Q1"}])
+    stored, output = StoredTable(spark, f"{tmp_path}/claims"), f"{tmp_path}/output"
+
+    def claim_on(gbifid):
+        return frame(spark, "subject string, predicate string, object string", [claim(gbifid, "Q1").values()])
+
+    stored.replace(claim_on(0))
+    stored.replace(claim_on(1))
+    assert rows_of(claims.stream_verify_claims(spark, tmp_path, output=output), "gbifid") == [(1,)]
+    stored.append(claim_on(2))
+    assert rows_of(claims.stream_verify_claims(spark, tmp_path, output=output), "gbifid") == [(1,), (2,)]
+
+
+def test_activity_sets_late_changes_aside_and_counts_timely_ones_from_late_files(spark, tmp_path):
     def change(change_id, day, delay_days=0, kind="add"):
         changed = datetime(2026, 1, 1) + timedelta(days=day)
         times = {"changed_at": changed, "received_at": changed + timedelta(days=delay_days)}
@@ -138,8 +201,10 @@ def test_activity_sets_late_changes_aside_and_can_forget_old_ids(spark, tmp_path
     add_file(tmp_path, "claim_changes", [change(1, 0), change(4, 0, 7, "remove"), change(5, 0, 8), change(6, 30)])
     output = str(tmp_path / "output")
 
-    activity = claims.stream_claim_activity(spark, tmp_path, output=output, pace=Pace(1), max_disorder="10 days")
+    claims.stream_claim_activity(spark, tmp_path, output=output, pace=Pace(1))
+    add_file(tmp_path, "claim_changes", [change(7, 0), change(1, 0)])
+    activity = claims.stream_claim_activity(spark, tmp_path, output=output)
 
-    assert [(day.day, *counts) for day, _, *counts in rows_of(activity)] == [(1, 1, 1), (6, 1, 0), (31, 1, 0)]
-    set_aside = spark.read.parquet(f"{output}/set_aside")
+    assert [(day.day, *counts) for day, _, *counts in rows_of(activity)] == [(1, 2, 1), (6, 1, 0), (31, 1, 0)]
+    set_aside = StoredTable(spark, f"{output}/set_aside").read()
     assert rows_of(set_aside, "change_id", "reason") == [(3, "unknown_kind"), (5, "too_late")]

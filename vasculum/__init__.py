@@ -1,3 +1,3 @@
 """Link museum specimens to the people who collected them and the trips they were collected on."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -17,7 +17,8 @@ from vasculum.addresses import Addresses
 from vasculum.plans.collection import Collection
 from vasculum.session import open_session
 from vasculum.sources.formats import format_of
-from vasculum.sources.inputs import InputError, find_tables
+from vasculum.sources.inputs import find_tables
+from vasculum.sources.schemas import InputError
 from vasculum.sources.stored import store
 from vasculum.streaming.running import Pace
 
@@ -28,7 +29,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     for package in (jobs, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
+                is_public = function.__module__ == entry.name and not name.startswith("_")
+                if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
                     found[name] = function
     return found
 
@@ -44,7 +46,6 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("source", nargs="?", help="folder of input tables")
         command.add_argument("--input", nargs=2, action="append", default=[], metavar=("TABLE", "PATH"))
         command.add_argument("--addresses", type=json.loads, default={}, help="JSON object of address prefixes")
-        command.add_argument("--no-line-breaks", action="store_true", help="split delimited files at any line end")
         command.add_argument("--result", help="store the returned rows here, in the format that the name ends in")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         for parameter in _options(job):
@@ -80,7 +81,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     locations = {**(find_tables(spark, arguments.source) if arguments.source else {}), **dict(arguments.input)}
     options = {option.name: getattr(arguments, option.name) for option in _options(arguments.job)}
     try:
-        collection = Collection(spark, locations, Addresses(**arguments.addresses), not arguments.no_line_breaks)
+        collection = Collection(spark, locations, Addresses(**arguments.addresses))
         rows = arguments.job(spark, collection, **options)
     except InputError as error:
         parser.exit(1, f"vasculum: {error}\n")

@@ -1,32 +1,50 @@
-"""The fields of a line of delimited text."""
+"""The fields of a line of delimited text.
+
+A field that starts with a double quote may hold separators and must end with its closing quote. Quotes elsewhere
+are ordinary characters.
+"""
 
 import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+_OPEN = '"[^"]*+(?:""[^"]*+)*+'
+
+
+def _field(separator: str) -> str:
+    """The pattern of one field, as group 1, and the separator after it."""
+    end = re.escape(separator)
+    return f'({_OPEN}"|(?!")[^{end}]*+){end}'
 
 
 def raw_fields(line: Column | str, separator: str) -> Column:
-    """Split a line into fields, quotes included, stopping at the first badly quoted field.
+    """Split a line into fields, quotes included, stopping at the first badly quoted field."""
+    return F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(rf"\G{_field(separator)}"), 1)
 
-    A field that starts with a double quote may hold separators and must end with its closing quote.
-    Quotes elsewhere are ordinary characters.
-    """
-    end = re.escape(separator)
-    pattern = rf'\G({_QUOTED}|(?!")[^{end}]*+){end}'
-    return F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(pattern), 1)
 
+def is_well_quoted(line: Column, separator: str) -> Column:
+    return F.concat(line, F.lit(separator)).rlike(rf"^(?:{_field(separator)})*+\z")
 
-def field_count(line: Column | str, separator: str) -> Column:
-    """The number of fields of a line, reading a badly quoted field up to the next separator."""
-    end = re.escape(separator)
-    return F.regexp_count(F.concat(line, F.lit(separator)), F.lit(f"(?:{_QUOTED})?[^{end}]*+{end}"))
+
+def ends_in_quotes(line: Column, separator: str) -> Column:
+    """Whether a line is well quoted except that its last field is still open."""
+    return line.contains('"') & line.rlike(rf"^(?:{_field(separator)})*+{_OPEN}\z")
+
+
+def field_values(line: Column, separator: str) -> Column:
+    """The texts of all fields, where only an unquoted empty field is null. A badly quoted line gives null."""
+    raw = F.when(~line.contains('"'), F.split(line, re.escape(separator))).when(
+        is_well_quoted(line, separator), raw_fields(line, separator)
+    )
+    return F.transform(raw, lambda field: F.when(field != "", _unquoted(field)))
 
 
 def field_text(field: Column) -> Column:
-    """The text of a raw field without its quoting; null for an empty field."""
+    """The text of a raw field without its quoting; null for an empty field, quoted or not."""
+    return F.when(~field.isin("", '""'), _unquoted(field))
+
+
+def _unquoted(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
-    text = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-    return F.when(~field.isin("", '""'), text)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -30,16 +30,13 @@ def attribute_specimens(spark: SparkSession, source: Source, *, output: str | No
 
 def attribute_trips(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Add to every trip summary the person on whom the trip's verified claims agree."""
-    collection = Collection.of(spark, source)
-    verdicts = materialize(collection.evidence.select(TRIP).distinct().join(collection.consensus, TRIP, "left"))
-    figures = verdicts.selectExpr(
-        "count(profile_object) AS attributed_trips",
-        "count(DISTINCT profile_object) AS people",
-        "count_if(profile_object IS NULL) AS conflicting_trips",
-    )
-    attributed = attribution.with_trip_person(collection.summaries, verdicts)
-    stored, counts = run_together(spark, lambda: store(attributed, output, TSV), figures.first)
-    report("attribute_trips", **counts.asDict())
+    collection, tally = Collection.of(spark, source), Tally()
+    ballots = materialize(tally.count(attribution.trip_ballots(collection.evidence), "trips"))
+    consensus = attribution.confirmed_ballots(ballots, collection.names)
+    attributed = attribution.with_trip_person(collection.summaries, consensus)
+    figures = consensus.selectExpr("count(*)", "count(DISTINCT profile_object)")
+    stored, (trips, people) = run_together(spark, lambda: store(attributed, output, TSV), figures.first)
+    report("attribute_trips", attributed_trips=trips, people=people, conflicting_trips=tally.figures()["trips"] - trips)
     return stored
 
 
@@ -52,8 +49,9 @@ def claim_evidence(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def trip_consensus(spark: SparkSession, source: Source) -> DataFrame:
-    """List the trips that have a person, whether or not they have a summary."""
-    return Collection.of(spark, source).consensus
+    """List the trips that have a person, whether or not they have a summary, with that person's names."""
+    collection = Collection.of(spark, source)
+    return attribution.with_consensus_names(collection.consensus, collection.names)
 
 
 def trip_conflicts(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,7 +13,11 @@ WITH {ATTRIBUTION}
 SELECT gbifid, cluster_stage1_id, surname AS {SURNAME}, object, family, given
 FROM verified JOIN people USING (object)"""
 
-TRIP_CONSENSUS = f"WITH {ATTRIBUTION} SELECT cluster_stage1_id, profile_object, spelling AS {SURNAME} FROM trip_people"
+TRIP_CONSENSUS = f"""
+WITH {ATTRIBUTION}
+SELECT DISTINCT ON (cluster_stage1_id) cluster_stage1_id, profile_object, spelling AS {SURNAME}, family, given
+FROM trip_people JOIN people ON object = profile_object WHERE {agree("spelling", "family")}
+ORDER BY given IS NULL, family, given"""
 
 TRIP_CONFLICTS = f"""
 WITH {ATTRIBUTION}

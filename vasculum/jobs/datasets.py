@@ -14,7 +14,7 @@ from vasculum.plans.collection import Collection, Source
 from vasculum.reporting import Tally, log
 from vasculum.sources import files
 from vasculum.sources.formats import TSV
-from vasculum.sources.inputs import InputError
+from vasculum.sources.schemas import InputError
 from vasculum.sources.stored import store
 
 

@@ -1,33 +1,66 @@
-"""Per-trip exports for outside tools. ``vasculum.sources.exports.fetch_trip_export`` reads one trip back."""
+"""Per-trip exports for outside tools. ``vasculum.sources.exports.fetch_trip_export`` reads one trip back.
+
+Without ``trip_ids``, all trips are exported. ``built`` names the output of an earlier build, whose tables then take
+the place of the inputs.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vasculum.columns import TRIP
 from vasculum.operators.attribution import trip_claims
-from vasculum.operators.cleaning import repair_ids
+from vasculum.operators.cleaning import clustered_rows, limited_to, repair_ids
 from vasculum.operators.trips import localities
-from vasculum.plans.collection import Collection, Source
+from vasculum.plans.collection import Source
+from vasculum.plans.published import open_collection
 from vasculum.scaling.joins import join_hot
 from vasculum.sources.exports import write_trip_exports
+from vasculum.sources.schemas import InputError
+from vasculum.sources.scratch import materialize
 
 
 def export_trip_localities(
-    spark: SparkSession, source: Source, *, output: str | None = None, shelves: int | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    shelves: int | None = None,
+    trip_ids: Sequence[int] | None = None,
+    built: str | None = None,
 ) -> DataFrame:
     """Export every trip's localities for georeferencing."""
-    return write_trip_exports(localities(Collection.of(spark, source).specimens), output, shelves)
+    specimens = limited_to(open_collection(spark, source, built).specimens, TRIP, trip_ids)
+    return write_trip_exports(localities(specimens), output, shelves)
 
 
 def export_trip_claims(
-    spark: SparkSession, source: Source, *, output: str | None = None, shelves: int | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    shelves: int | None = None,
+    trip_ids: Sequence[int] | None = None,
+    built: str | None = None,
 ) -> DataFrame:
     """Export, for every trip, claims that attribute all its specimens to the trip's person.
 
     If the source has a table ``trip_assignments`` of trip id and ``profile``, those pairs are exported instead.
+    Pairs that give one trip different profiles are refused before anything is written.
     """
-    collection = Collection.of(spark, source)
-    if "trip_assignments" not in collection.inputs:
-        return write_trip_exports(trip_claims(collection.specimens, collection.consensus), output, shelves)
-    pairs = repair_ids(collection.inputs.read("trip_assignments")).selectExpr(TRIP, "profile AS profile_object")
-    specimens = join_hot(collection.specimens, pairs.select(TRIP).distinct(), TRIP, "left_semi")
-    return write_trip_exports(trip_claims(specimens, pairs.distinct()), output, shelves)
+    collection = open_collection(spark, source, built)
+    specimens = limited_to(collection.specimens, TRIP, trip_ids)
+    if "trip_assignments" in collection.inputs:
+        pairs = _supplied_pairs(limited_to(repair_ids(collection.inputs.read("trip_assignments")), TRIP, trip_ids))
+        specimens = join_hot(specimens, pairs.select(TRIP), TRIP, "left_semi")
+    else:
+        pairs = materialize(limited_to(collection.consensus, TRIP, trip_ids))
+    return write_trip_exports(trip_claims(specimens, pairs), output, shelves)
+
+
+def _supplied_pairs(assignments: DataFrame) -> DataFrame:
+    pairs = materialize(clustered_rows(assignments).selectExpr(TRIP, "profile AS profile_object").distinct())
+    conflicts, first = pairs.groupBy(TRIP).count().where("count > 1").selectExpr("count(*)", f"min({TRIP})").first()
+    if conflicts:
+        raise InputError(f"trip_assignments gives {conflicts} trip(s) more than one profile, first trip {first}")
+    return pairs

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vasculum.operators import places
 from vasculum.plans.collection import Collection, Source
+from vasculum.sources.stored import store
 
 
 def borrow_coordinates(spark: SparkSession, source: Source) -> DataFrame:
@@ -19,3 +20,10 @@ def georeferencing_worklist(spark: SparkSession, source: Source) -> DataFrame:
 def similar_located_localities(spark: SparkSession, source: Source, *, min_similarity: float = 0.7) -> DataFrame:
     """For localities that nobody has georeferenced, find a similarly worded one that has coordinates."""
     return places.match_similar_localities(Collection.of(spark, source).occurrences, min_similarity)
+
+
+def build_gazetteer(
+    spark: SparkSession, source: Source, *, output: str | None = None, agree_within_km: float = 10
+) -> DataFrame:
+    """Pool the coordinates of all collections into one agreed point per locality, with its spread and support."""
+    return store(places.gazetteer(Collection.of(spark, source).occurrences, agree_within_km), output)

@@ -1,6 +1,6 @@
 """DuckDB statements of what the georeferencing jobs return."""
 
-from vasculum.jobs.shared_sql import SPECIMENS, tokens
+from vasculum.jobs.shared_sql import SPECIMENS, distance_km, tokens
 
 BORROWED_COORDINATES = f"""
 WITH {SPECIMENS},
@@ -40,3 +40,18 @@ SELECT countrycode, x.locality_key, y.locality_key AS matched_locality_key,
        len(list_intersect(x.words, y.words)) / len(list_distinct(x.words || y.words)) AS similarity, y.donor_gbifid
 FROM localities x JOIN localities y USING (countrycode)
 WHERE x.donor_gbifid IS NULL AND y.donor_gbifid IS NOT NULL AND similarity >= 0.7"""
+
+GAZETTEER = f"""
+WITH {_WORDED},
+centres AS (
+    SELECT countrycode, locality_key, count(*) AS point_count,
+           list_sort(list(decimallatitude))[(point_count + 1) // 2] AS latitude,
+           list_sort(list(decimallongitude))[(point_count + 1) // 2] AS longitude
+    FROM worded WHERE usable GROUP BY countrycode, locality_key),
+measured AS (
+    SELECT centres.*, datasetkey, {distance_km("decimallatitude", "decimallongitude", "latitude", "longitude")} AS km
+    FROM worded JOIN centres USING (countrycode, locality_key) WHERE usable)
+SELECT countrycode, locality_key, point_count, latitude, longitude,
+       list_sort(list(km))[(point_count + 1) // 2] AS spread_km, count(*) FILTER (km <= 10) AS agreeing_points,
+       count(DISTINCT datasetkey) FILTER (km <= 10) AS agreeing_datasets
+FROM measured GROUP BY countrycode, locality_key, point_count, latitude, longitude"""

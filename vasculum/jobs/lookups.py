@@ -1,14 +1,18 @@
-"""Answers to users' questions. Without parameters, each job answers all stored requests."""
+"""Answers to users' questions. Without parameters, each job answers all stored requests.
+
+``built`` names the output of an earlier build, whose tables then take the place of the inputs.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vasculum.columns import SURNAME
+from vasculum.columns import SURNAME, TRIP
 from vasculum.operators import lookups
 from vasculum.operators.cleaning import limited_to
-from vasculum.plans.collection import Collection, Source
+from vasculum.plans.collection import Source
+from vasculum.plans.published import open_collection
 
 
 def specimen_locator(
@@ -18,9 +22,10 @@ def specimen_locator(
     surname: str | None = None,
     number: str | None = None,
     year: int | None = None,
+    built: str | None = None,
 ) -> DataFrame:
     """Locate specimens by collector surname, record number and year."""
-    collection = Collection.of(spark, source)
+    collection = open_collection(spark, source, built)
     requests = collection.requests("locate", collector_surname=surname, record_number=number, year=year)
     specimens = collection.occurrences
     if surname is not None:
@@ -35,33 +40,41 @@ def fuzzy_specimen_locator(
     surname: str | None = None,
     number: str | None = None,
     year: int | None = None,
+    built: str | None = None,
 ) -> DataFrame:
     """Find likely specimens where locating failed through a misspelt surname or a year that is off by one."""
-    collection = Collection.of(spark, source)
+    collection = open_collection(spark, source, built)
     requests = collection.requests("locate", collector_surname=surname, record_number=number, year=year)
     return lookups.locate_near_misses(collection.occurrences, requests)
 
 
-def who_was_there(spark: SparkSession, source: Source, *, year: int | None = None) -> DataFrame:
+def who_was_there(
+    spark: SparkSession, source: Source, *, year: int | None = None, built: str | None = None
+) -> DataFrame:
     """List the trips under way in a year."""
-    collection = Collection.of(spark, source)
-    years = collection.requests("who_was_there", year=year)
-    return lookups.trips_in_years(collection.trips, years, collection.addresses)
+    collection = open_collection(spark, source, built)
+    trips = collection.trips if year is None else collection.trips.where(f"{year:d} BETWEEN year_min AND year_max")
+    return lookups.trips_in_years(trips, collection.requests("who_was_there", year=year), collection.addresses)
 
 
-def collectors_by_year(spark: SparkSession, source: Source) -> DataFrame:
+def collectors_by_year(spark: SparkSession, source: Source, *, built: str | None = None) -> DataFrame:
     """Answer who was collecting in every year that has specimens, and which person it was."""
-    collection = Collection.of(spark, source)
+    collection = open_collection(spark, source, built)
     return lookups.collectors_in_years(collection.attributed_trips, collection.occurrences)
 
 
-def trip_occurrences(spark: SparkSession, source: Source, *, trip_id: int | None = None) -> DataFrame:
+def trip_occurrences(
+    spark: SparkSession, source: Source, *, trip_id: int | None = None, built: str | None = None
+) -> DataFrame:
     """List all specimens of the trips that were asked for; -1 asks for the noise."""
-    collection = Collection.of(spark, source)
-    return lookups.specimens_of_trips(collection.specimens, collection.requests("trip", cluster_id=trip_id))
+    collection = open_collection(spark, source, built)
+    specimens = limited_to(collection.specimens, TRIP, None if trip_id is None else [trip_id])
+    return lookups.specimens_of_trips(specimens, collection.requests("trip", cluster_id=trip_id))
 
 
-def specimen_details(spark: SparkSession, source: Source, *, specimen_ids: Sequence[int] | None = None) -> DataFrame:
+def specimen_details(
+    spark: SparkSession, source: Source, *, specimen_ids: Sequence[int] | None = None, built: str | None = None
+) -> DataFrame:
     """Give the description, links and trip context of every specimen, or of the given ones."""
-    collection = Collection.of(spark, source)
+    collection = open_collection(spark, source, built)
     return lookups.describe_specimens(limited_to(collection.specimens, "gbifid", specimen_ids), collection.addresses)

@@ -1,4 +1,7 @@
-"""Data for maps. Where a job takes ``trip_ids``, leaving them out means all trips."""
+"""Data for maps. Where a job takes ``trip_ids``, leaving them out means all trips.
+
+``built`` names the output of an earlier build, whose tables then take the place of the inputs.
+"""
 
 from collections.abc import Sequence
 
@@ -8,21 +11,28 @@ from vasculum.columns import TRIP
 from vasculum.operators import maps
 from vasculum.operators.cleaning import limited_to
 from vasculum.plans.collection import Collection, Source
+from vasculum.plans.published import open_collection
 
 
-def trip_points(spark: SparkSession, source: Source, *, trip_ids: Sequence[int] | None = None) -> DataFrame:
+def trip_points(
+    spark: SparkSession, source: Source, *, trip_ids: Sequence[int] | None = None, built: str | None = None
+) -> DataFrame:
     """Give the labelled map points of each trip's specimens."""
-    return maps.labelled_points(limited_to(Collection.of(spark, source).specimens, TRIP, trip_ids))
+    return maps.labelled_points(limited_to(open_collection(spark, source, built).specimens, TRIP, trip_ids))
 
 
-def trip_extent(spark: SparkSession, source: Source, *, trip_ids: Sequence[int] | None = None) -> DataFrame:
+def trip_extent(
+    spark: SparkSession, source: Source, *, trip_ids: Sequence[int] | None = None, built: str | None = None
+) -> DataFrame:
     """Give each trip's number of map points and its bounding box."""
-    return maps.extents(limited_to(Collection.of(spark, source).specimens, TRIP, trip_ids))
+    return maps.extents(limited_to(open_collection(spark, source, built).specimens, TRIP, trip_ids))
 
 
-def trip_polygons(spark: SparkSession, source: Source, *, trip_ids: Sequence[int] | None = None) -> DataFrame:
+def trip_polygons(
+    spark: SparkSession, source: Source, *, trip_ids: Sequence[int] | None = None, built: str | None = None
+) -> DataFrame:
     """Infer the area that each trip covered as a convex polygon around its usable points."""
-    return maps.outlines(limited_to(Collection.of(spark, source).specimens, TRIP, trip_ids))
+    return maps.outlines(limited_to(open_collection(spark, source, built).specimens, TRIP, trip_ids))
 
 
 def map_grid_counts(

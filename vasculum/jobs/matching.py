@@ -1,16 +1,21 @@
 """Keys for matching outside records, and the matching itself."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vasculum.columns import MATCH_KEY, TRIP, quoted
 from vasculum.operators import keys
 from vasculum.operators.cleaning import repair_ids
-from vasculum.operators.reconcile import key_index, reconcile
+from vasculum.operators.reconcile import KeyIndex, reconcile
 from vasculum.plans.collection import Collection, Source
+from vasculum.plans.concurrency import run_together
+from vasculum.plans.published import open_collection
 from vasculum.sources.formats import TSV
-from vasculum.sources.stored import store
+from vasculum.sources.scratch import materialize
+from vasculum.sources.stored import output_folder, store
 
 
 def build_event_keys(
@@ -24,13 +29,19 @@ def build_event_keys(
     output_id_column: str | None = None,
     trip_column: str = TRIP,
     key_column: str = MATCH_KEY,
+    one_per_key: bool = False,
 ) -> DataFrame:
-    """Build the collecting-event keys (surname, number, year) against which outside records are matched."""
-    needed = list(dict.fromkeys([id_column, trip_column, *fields]))
-    occurrences = Collection.of(spark, source).inputs.read("occurrences", required=needed)
-    specimens = repair_ids(occurrences.selectExpr(*map(quoted, needed)), trip_column)
-    table = keys.key_table(specimens, fields, [id_column], separator, key_column, trip_column)
-    return store(table.toDF(output_id_column or id_column, key_column), output, TSV)
+    """Build the collecting-event keys (surname, number, year) against which outside records are matched.
+
+    With ``one_per_key``, a key keeps only the row of its lowest ``gbifid`` or, if there is none, of its lowest id.
+    """
+    occurrences = Collection.of(spark, source).inputs.read("occurrences", required=[id_column, trip_column, *fields])
+    order = "gbifid" if "gbifid" in occurrences.columns else id_column
+    ids = [quoted(id_column), quoted(order)]
+    table = keys.key_table(repair_ids(occurrences, trip_column), fields, ids, separator, trip_column=trip_column)
+    table = table.toDF("target", "gbifid", MATCH_KEY)
+    chosen = (keys.first_targets(table, "target") if one_per_key else table).select("target", MATCH_KEY)
+    return store(chosen.toDF(output_id_column or id_column, key_column), output, TSV)
 
 
 def build_collector_day_keys(
@@ -48,11 +59,38 @@ def first_per_event_key(spark: SparkSession, source: Source, *, output: str | No
     return store(keys.first_per_key(keys.event_keys(Collection.of(spark, source).specimens)), output, TSV)
 
 
-def reconcile_events(spark: SparkSession, source: Source, *, query: str | None = None) -> DataFrame:
-    """Match each requested citation of a collecting event, or one ``query``, to at most five specimens."""
-    collection = Collection.of(spark, source)
+def compare_key_layouts(
+    spark: SparkSession, source: Source, *, output: str | None = None, layouts: Mapping[str, Mapping] | None = None
+) -> DataFrame:
+    """Store a matching table with one row per key for each layout, and report how often it leads to the wrong trip.
+
+    ``layouts`` gives, by name, ``fields`` and optionally ``separator``, ``target`` and ``key_column``.
+    """
+    collection, folder = Collection.of(spark, source), output_folder(spark, output)
+    chosen = {name: keys.KeyLayout(**layout) for name, layout in layouts.items()} if layouts else keys.LAYOUTS
+    for layout in chosen.values():
+        collection.inputs.require("occurrences", [*layout.fields, layout.target])
+    specimens = collection.specimens
+
+    def build_one(name: str, layout: keys.KeyLayout) -> DataFrame:
+        described = materialize(keys.describe_keys(specimens, layout))
+        table = described.where("key IS NOT NULL").select("target", "key").toDF(layout.target, layout.key_column)
+        store(table, f"{folder}/{name}", TSV)
+        return keys.layout_figures(described).select(F.lit(name).alias("layout"), "*")
+
+    return reduce(DataFrame.union, run_together(spark, *(partial(build_one, *entry) for entry in chosen.items())))
+
+
+def reconcile_events(
+    spark: SparkSession, source: Source, *, query: str | None = None, built: str | None = None
+) -> DataFrame:
+    """Match each requested citation of a collecting event, or one ``query``, to at most five specimens.
+
+    ``built`` names the output of an earlier build, whose keys are then used.
+    """
+    collection = open_collection(spark, source, built)
     requests = collection.requests("reconcile", query_text=query, max_results=None)
-    return reconcile(key_index(keys.event_keys(collection.specimens)), requests, collection.addresses)
+    return reconcile(KeyIndex(collection.event_keys), requests, collection.addresses)
 
 
 def place_stray_specimens(spark: SparkSession, source: Source) -> DataFrame:

@@ -40,3 +40,18 @@ best AS (
     QUALIFY row_number() OVER (PARTITION BY reconciliation_backend_key ORDER BY count(*) DESC, cluster_stage1_id) = 1)
 SELECT gbifid, suggested_trip_id, supporting_specimens, candidate_trips
 FROM facts JOIN best ON reconciliation_backend_key = surname || ' ' || eventdate WHERE trip IS NULL"""
+
+KEY_LAYOUTS = f"""
+WITH {SPECIMENS},
+keyed AS (
+    SELECT layout, trip, key, arg_min(trip, gbifid) OVER same_key AS first_trip,
+           count(*) OVER same_key AS holders, count(DISTINCT trip) OVER same_key AS trips
+    FROM (SELECT gbifid, trip, unnest(['rb_rn_yr', 'rb_rn', 'rb_day']) AS layout,
+                 unnest([event_key, surname || ' ' || main_number, surname || ' ' || eventdate]) AS key
+          FROM facts WHERE trip IS NOT NULL)
+    WINDOW same_key AS (PARTITION BY layout, key))
+SELECT layout, count(key) AS keyed_specimens, count(trip) - count(key) AS unkeyed_specimens,
+       count(DISTINCT key) AS distinct_keys, count(DISTINCT key) FILTER (holders > 1) AS shared_keys,
+       count(DISTINCT key) FILTER (trips > 1) AS ambiguous_keys,
+       count(key) FILTER (trip <> first_trip) AS misdirected_specimens
+FROM (VALUES ('rb_rn_yr'), ('rb_rn'), ('rb_day')) layouts(layout) LEFT JOIN keyed USING (layout) GROUP BY layout"""

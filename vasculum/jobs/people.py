@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vasculum.columns import SURNAME
-from vasculum.operators import people
+from vasculum.operators import people, spellings
 from vasculum.operators.attribution import summarise_collectors, trip_evidence
 from vasculum.operators.claims import scope_claims
 from vasculum.operators.cleaning import limited_to
@@ -76,3 +76,8 @@ def collector_summary(spark: SparkSession, source: Source) -> DataFrame:
 def collector_team_networks(spark: SparkSession, source: Source) -> DataFrame:
     """Find the networks of collectors who worked together, directly or through others."""
     return team_networks(Collection.of(spark, source).occurrences)
+
+
+def unify_collector_names(spark: SparkSession, source: Source) -> DataFrame:
+    """Group the spellings of a surname that differ by case, punctuation, accents or a typo, and pick a standard one."""
+    return spellings.unify_spellings(Collection.of(spark, source).specimens)

@@ -1,6 +1,16 @@
 """DuckDB statements of what the jobs about people return."""
 
-from vasculum.jobs.shared_sql import ATTRIBUTION, FETCHED_NAMES, ORCID_SHAPE, VERIFICATION, components, named
+from vasculum.jobs.shared_sql import (
+    ATTRIBUTION,
+    FETCHED_NAMES,
+    ORCID_SHAPE,
+    SPECIMENS,
+    VERIFICATION,
+    components,
+    edit_distance,
+    named,
+    tokens,
+)
 
 PROFILE_TABLE = f"WITH {ATTRIBUTION} FROM people"
 
@@ -44,3 +54,19 @@ pairs AS (SELECT DISTINCT x.node AS a, y.node AS b FROM members x JOIN members y
 SELECT node AS collector, specimens, (SELECT count(*) FROM pairs WHERE a = node) AS partners,
        label AS network_id, count(*) OVER (PARTITION BY label) AS network_size
 FROM collectors JOIN lowest USING (node)"""
+
+UNIFIED_NAMES = f"""
+WITH RECURSIVE {SPECIMENS},
+labels AS (SELECT surname, trip, array_to_string({tokens("surname")}, ' ') AS plain FROM facts),
+names AS (SELECT surname AS node, plain, count(*) AS specimens FROM labels WHERE surname IS NOT NULL GROUP BY ALL),
+in_trips AS (SELECT DISTINCT * FROM labels WHERE length(plain) >= 4),
+links AS (
+    SELECT x.node AS a, y.node AS b FROM names x JOIN names y USING (plain) WHERE plain <> ''
+    UNION SELECT x.surname, y.surname FROM in_trips x JOIN in_trips y USING (trip)
+          WHERE {edit_distance("x.plain", "y.plain")} = 1),
+{components("names", "links")}
+SELECT node AS surname, specimens,
+       first(node) OVER (PARTITION BY label ORDER BY specimens DESC, node) AS standard_surname,
+       count(*) OVER (PARTITION BY label) AS spellings,
+       CAST(sum(specimens) OVER (PARTITION BY label) AS BIGINT) AS group_specimens
+FROM names JOIN lowest USING (node)"""

@@ -3,18 +3,19 @@
 from vasculum.jobs.datasets_sql import DATASET_TABLE
 from vasculum.jobs.shared_sql import ATTRIBUTION, SURNAME, TRIPS, agree
 
-_TABLES = f"""{ATTRIBUTION}, {TRIPS},
+LINKED_TABLES = f"""{ATTRIBUTION}, {TRIPS},
 occ AS (FROM specimens LEFT JOIN specimen_people USING (gbifid)),
 cluster AS (SELECT sound.*, profile_object FROM sound LEFT JOIN trip_people USING (cluster_stage1_id)),
 profile AS (FROM people QUALIFY count(*) OVER (PARTITION BY object) = 1),
-dataset AS ({DATASET_TABLE})"""
+dataset AS ({DATASET_TABLE}),
+reconcile_rb_rn_yr AS (SELECT gbifid, event_key AS reconciliation_backend_key FROM facts WHERE event_key IS NOT NULL)"""
 
 _LACKS_TRIP = "cluster_stage1_id IS NOT NULL AND cluster_stage1_id NOT IN (SELECT cluster_stage1_id FROM cluster)"
 _LACKS_DATASET = "datasetkey IS NOT NULL AND datasetkey NOT IN (SELECT datasetkey FROM dataset)"
 _LACKS_PROFILE = "profile_object IS NOT NULL AND profile_object NOT IN (SELECT object FROM profile)"
 
 LINKED_TABLE_COUNTS = f"""
-WITH {_TABLES}
+WITH {LINKED_TABLES}
 SELECT 'occ' AS table_name, count(*) AS published_rows, 0 AS quarantined_rows, count(profile_id) AS attributed_rows,
        count(*) FILTER ({_LACKS_TRIP} OR {_LACKS_DATASET}) AS orphan_rows FROM occ
 UNION ALL
@@ -44,14 +45,14 @@ LEFT JOIN (SELECT cluster_stage1_id, true AS is_sound FROM sound) USING (cluster
 WHERE countrycode IS NOT NULL GROUP BY countrycode"""
 
 EXPANDED_SPECIMENS = f"""
-WITH {_TABLES}
+WITH {LINKED_TABLES}
 SELECT gbifid, scientificname, profile_id, cluster_stage1_id, cluster.{SURNAME} AS trip_surname, year_min, year_max,
        num_records, profile_object, family, given, datasetkey, name AS dataset_name, license, source_url
 FROM occ LEFT JOIN cluster USING (cluster_stage1_id) LEFT JOIN profile ON object = profile_object
 LEFT JOIN dataset USING (datasetkey)"""
 
 ORPHAN_REFERENCES = f"""
-WITH {_TABLES}
+WITH {LINKED_TABLES}
 SELECT 'occ_to_cluster' AS relation, CAST(cluster_stage1_id AS VARCHAR) AS missing_key, count(*) AS row_count
 FROM occ WHERE {_LACKS_TRIP} GROUP BY ALL
 UNION ALL SELECT 'cluster_to_profile', profile_object, count(*) FROM cluster WHERE {_LACKS_PROFILE} GROUP BY ALL

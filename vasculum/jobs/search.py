@@ -1,49 +1,62 @@
-"""Word search over specimens and trips."""
+"""Word search over specimens and trips.
+
+``index`` names the output of ``build_search_index``; without it, the texts are read afresh. ``built`` names the
+output of an earlier build, whose tables then take the place of the inputs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vasculum.columns import SURNAME, TRIP
+from vasculum.functions.text import tokens
 from vasculum.operators import search
 from vasculum.plans.collection import Collection, Source
+from vasculum.plans.published import open_collection
 from vasculum.scaling.joins import join_hot
-from vasculum.sources.stored import StoredTable, store
+from vasculum.sources.stored import StoredTable, in_ranges
 
 
-def build_search_index(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Store which specimens and trips hold each word, and report the vocabulary."""
-    collection = Collection.of(spark, source)
+def build_search_index(
+    spark: SparkSession, source: Source, *, output: str | None = None, built: str | None = None
+) -> DataFrame:
+    """Store which specimens and trips hold each word, in the order of the words, and report the vocabulary."""
+    collection = open_collection(spark, source, built)
     specimens = search.postings(collection.occurrences, "gbifid", search.SPECIMEN_TEXTS)
     trips = search.postings(collection.trips, TRIP, search.TRIP_TEXTS)
     index = specimens.selectExpr("'occ' AS source", "*").union(trips.selectExpr("'cluster'", "*"))
-    return search.vocabulary(store(index.sortWithinPartitions("token"), output))
+    ordered = in_ranges(index, "source", "token", "row_id")
+    return search.vocabulary(StoredTable(spark, output).replace(ordered, partition_by=["source"]))
 
 
 def search_occurrences(
-    spark: SparkSession, source: Source, *, query: str | None = None, index: str | None = None
+    spark: SparkSession, source: Source, *, query: str | None = None, index: str | None = None, built: str | None = None
 ) -> DataFrame:
-    """Answer the requested word searches, or one ``query``, over specimen localities and collector names.
-
-    ``index`` names the output of ``build_search_index``; without it, the texts are read afresh.
-    """
-    collection = Collection.of(spark, source)
+    """Answer the requested word searches, or one ``query``, over specimen localities and collector names."""
+    collection = open_collection(spark, source, built)
     if index:
-        words = StoredTable(spark, index).read().where("source = 'occ'")
+        words = _stored_words(collection, index, "occ", query)
     else:
         words = search.word_rows(collection.occurrences, "gbifid", search.SPECIMEN_TEXTS)
     return search.search(words, collection.requests("search_specimens", query_text=query)).toDF("query_text", "gbifid")
 
 
 def search_trips(
-    spark: SparkSession, source: Source, *, query: str | None = None, index: str | None = None
+    spark: SparkSession, source: Source, *, query: str | None = None, index: str | None = None, built: str | None = None
 ) -> DataFrame:
-    """Answer the requested word searches, or one ``query``, over trip habitats, itineraries and areas.
-
-    ``index`` names the output of ``build_search_index``; without it, the texts are read afresh.
-    """
-    collection = Collection.of(spark, source)
+    """Answer the requested word searches, or one ``query``, over trip habitats, itineraries and areas."""
+    collection = open_collection(spark, source, built)
     if index:
-        words = StoredTable(spark, index).read().where("source = 'cluster'")
+        words = _stored_words(collection, index, "cluster", query)
     else:
         words = search.word_rows(collection.trips, TRIP, search.TRIP_TEXTS)
     found = search.search(words, collection.requests("search_trips", query_text=query)).toDF("query_text", TRIP)
     return join_hot(found, collection.trips, TRIP).select("query_text", TRIP, SURNAME)
+
+
+def _stored_words(collection: Collection, index: str, source: str, query: str | None) -> DataFrame:
+    """One source's part of the index. For a single query, its words go to the scan as literals."""
+    words = StoredTable(collection.spark, index).read().where(F.col("source") == source)
+    if query is None:
+        return words
+    [wanted] = collection.requests("search", query_text=query).select(tokens("query_text")).first()
+    return words.where(F.col("token").isin(wanted))

@@ -54,6 +54,12 @@ def edit_distance(left: str, right: str) -> str:
     return f"levenshtein({narrowed(left)}, {narrowed(right)})"
 
 
+def distance_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> str:
+    north, east = f"radians({other_latitude} - {latitude})", f"radians({other_longitude} - {longitude})"
+    parallels = f"cos(radians({latitude})) * cos(radians({other_latitude}))"
+    return f"2 * 6371 * asin(least(1, sqrt(sin({north} / 2) ** 2 + {parallels} * sin({east} / 2) ** 2)))"
+
+
 SPECIMENS = f"""
 specimens AS (SELECT * REPLACE ({whole_number("cluster_stage1_id")} AS cluster_stage1_id) FROM occurrences),
 facts AS (

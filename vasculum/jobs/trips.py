@@ -1,18 +1,26 @@
-"""Reports on trips. Where a job takes ``trip_ids``, leaving them out means all trips."""
+"""Reports on trips. Where a job takes ``trip_ids``, leaving them out means all trips.
+
+``built`` names the output of an earlier build, whose tables then take the place of the inputs.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vasculum.columns import TRIP
-from vasculum.operators import journeys, trips
+from vasculum.operators import encounters, journeys, summaries, trips
 from vasculum.operators.cleaning import limited_to
 from vasculum.plans.collection import Collection, Source
+from vasculum.plans.published import open_collection
+from vasculum.sources.formats import TSV
+from vasculum.sources.stored import store
 
 
-def trip_report(spark: SparkSession, source: Source, *, trip_ids: Sequence[int] | None = None) -> DataFrame:
+def trip_report(
+    spark: SparkSession, source: Source, *, trip_ids: Sequence[int] | None = None, built: str | None = None
+) -> DataFrame:
     """Assemble each trip's years, size, descriptions, coordinate coverage, person and specimen counts."""
-    collection = Collection.of(spark, source)
+    collection = open_collection(spark, source, built)
     chosen = limited_to(collection.attributed_trips, TRIP, trip_ids)
     return trips.describe_trips(chosen, limited_to(collection.specimens, TRIP, trip_ids), collection.addresses)
 
@@ -23,9 +31,11 @@ def trip_labels(spark: SparkSession, source: Source, *, large_above: int = trips
     return trips.label_trips(collection.trips, large_above, collection.addresses)
 
 
-def trip_itinerary(spark: SparkSession, source: Source, *, trip_ids: Sequence[int] | None = None) -> DataFrame:
+def trip_itinerary(
+    spark: SparkSession, source: Source, *, trip_ids: Sequence[int] | None = None, built: str | None = None
+) -> DataFrame:
     """List the localities of each trip in date order."""
-    return trips.itineraries(limited_to(Collection.of(spark, source).specimens, TRIP, trip_ids))
+    return trips.itineraries(limited_to(open_collection(spark, source, built).specimens, TRIP, trip_ids))
 
 
 def record_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,3 +58,14 @@ def regroup_noise_specimens(
 ) -> DataFrame:
     """Find candidate trips among the specimens that trip clustering left as noise."""
     return journeys.regroup_noise(Collection.of(spark, source).specimens, max_days, max_numbers)
+
+
+def rebuild_trip_summaries(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+    """Recompute the trip summaries from the specimens, as an input for trips whose own is missing or stale."""
+    collection = Collection.of(spark, source)
+    return store(summaries.summarise_trips(collection.specimens, collection.trips), output, TSV)
+
+
+def trip_encounters(spark: SparkSession, source: Source, *, max_days: int = 30, max_km: float = 10) -> DataFrame:
+    """Find the pairs of trips that collected at the same place and time, and can help georeference each other."""
+    return encounters.encounters(Collection.of(spark, source).specimens, max_days, max_km)

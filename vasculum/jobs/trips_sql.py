@@ -1,6 +1,6 @@
 """DuckDB statements of what the trip jobs return."""
 
-from vasculum.jobs.shared_sql import ATTRIBUTION, HAS_POINT, REAL_TRIP, SPECIMENS, SURNAME, TRIPS, components
+from vasculum.jobs.shared_sql import ATTRIBUTION, HAS_POINT, REAL_TRIP, SPECIMENS, SURNAME, TRIPS, components, distance_km
 
 TRIP_REPORT = f"""
 WITH {ATTRIBUTION}, {TRIPS}
@@ -70,3 +70,35 @@ neighbours AS (
 SELECT node AS gbifid, label AS group_id, count(*) OVER members AS group_size,
        min(dated) OVER members AS first_day, max(dated) OVER members AS last_day
 FROM noise JOIN lowest USING (node) WINDOW members AS (PARTITION BY label)"""
+
+REBUILT_SUMMARIES = f"""
+WITH {SPECIMENS}, {TRIPS},
+commonest AS (
+    SELECT trip, surname FROM facts WHERE surname IS NOT NULL GROUP BY trip, surname
+    QUALIFY row_number() OVER (PARTITION BY trip ORDER BY count(*) DESC, surname) = 1),
+figures AS (
+    SELECT trip, count(*) AS num_records, count(DISTINCT recordedby) AS recordedby_unique,
+           count(DISTINCT recordnumber) AS recordnumber_unique, count(DISTINCT eventdate) AS eventdate_unique,
+           min(eventdate_day_offset) AS eventdate_day_offset_min, max(eventdate_day_offset) AS eventdate_day_offset_max,
+           min(year) AS year_min, max(year) AS year_max, count(DISTINCT countrycode) AS countrycode_unique,
+           eventdate_day_offset_max - eventdate_day_offset_min + 1 AS duration_days,
+           count(*) FILTER (hascoordinate) AS hascoordinate_count,
+           100 * hascoordinate_count / num_records AS hascoordinate_pct,
+           100 * count(DISTINCT eventdate_day_offset) / duration_days AS days_active_pct
+    FROM facts WHERE trip IS NOT NULL GROUP BY trip)
+SELECT trip AS cluster_stage1_id, surname AS {SURNAME}, figures.* EXCLUDE (trip),
+       habitat, itinerary, collecting_areas, placenames, regional_units
+FROM figures LEFT JOIN commonest USING (trip) LEFT JOIN sound ON sound.cluster_stage1_id = trip"""
+
+ENCOUNTERS = f"""
+WITH {SPECIMENS},
+points AS (
+    SELECT gbifid, trip, surname, decimallatitude AS y, decimallongitude AS x, eventdate_day_offset AS day
+    FROM facts WHERE usable AND trip IS NOT NULL)
+SELECT a.trip AS trip_a, b.trip AS trip_b,
+       count(DISTINCT a.gbifid) AS specimens_a, count(DISTINCT b.gbifid) AS specimens_b,
+       min({distance_km("a.y", "a.x", "b.y", "b.x")}) AS nearest_km,
+       min(least(a.day, b.day)) AS first_day, max(greatest(a.day, b.day)) AS last_day,
+       bool_or((a.surname = b.surname) IS TRUE) AS same_surname
+FROM points a JOIN points b ON b.day BETWEEN CAST(a.day AS HUGEINT) - 30 AND CAST(a.day AS HUGEINT) + 30
+WHERE a.trip < b.trip AND {distance_km("a.y", "a.x", "b.y", "b.x")} <= 10 GROUP BY ALL"""

@@ -1,23 +1,27 @@
 """Merging later deliveries and claim changes into stored tables.
 
-Each job can be stopped and run again, or run with further changes on the same ``output``. The stored table
-starts afresh only when the files of the starting table have changed.
+Each job can be stopped and run again, or run with further changes on the same ``output``. No change is ever
+lost: if the starting table is replaced, all earlier changes apply to the new one. Pass ``restart`` to drop them
+instead, as when a new download already includes them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vasculum.columns import TRIPLE
+from vasculum.columns import TRIPLE, quoted
 from vasculum.operators import deliveries
 from vasculum.operators.claim_changes import CHANGE_VERSION, claim_edits, invalid_changes
 from vasculum.plans.collection import Collection, Source
 from vasculum.plans.concurrency import run_together
 from vasculum.plans.ledger import refresh
+from vasculum.plans.linked_tables import build
 from vasculum.plans.merged import MergedTable
 from vasculum.sources.scratch import materialize
 from vasculum.sources.stored import StoredTable, output_folder
 
 
-def upsert_occurrences(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+def upsert_occurrences(
+    spark: SparkSession, source: Source, *, output: str | None = None, restart: bool = False
+) -> DataFrame:
     """Merge later deliveries into the stored specimens; the most recently exported line wins.
 
     Malformed lines go to ``quarantine``. Once the specimens are stored, the source may hold only the lines.
@@ -28,7 +32,7 @@ def upsert_occurrences(spark: SparkSession, source: Source, *, output: str | Non
     def store_starting_table() -> None:
         if "occurrences" in collection.inputs:
             stamp = collection.inputs.fingerprint("occurrences")
-            specimens.begin(collection.specimens.select(*deliveries.FIELDS), stamp)
+            specimens.begin(collection.specimens.select(*deliveries.FIELDS), stamp, forget_changes=restart)
 
     lines = collection.inputs.read("occurrence_lines")
     _, parsed = run_together(spark, store_starting_table, lambda: materialize(deliveries.parse_lines(lines)))
@@ -40,7 +44,9 @@ def upsert_occurrences(spark: SparkSession, source: Source, *, output: str | Non
     return deliveries.merge_outcomes(specimens.starting_rows(), specimens.deciding_changes())
 
 
-def apply_claim_changes(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+def apply_claim_changes(
+    spark: SparkSession, source: Source, *, output: str | None = None, restart: bool = False
+) -> DataFrame:
     """Bring the stored claim dump up to date; the latest change to a claim decides.
 
     Invalid changes go to ``quarantine``. Once the dump is stored, the source may hold only the changes.
@@ -52,7 +58,7 @@ def apply_claim_changes(spark: SparkSession, source: Source, *, output: str | No
     def merge() -> None:
         if "claims" in collection.inputs:
             stamp = collection.inputs.fingerprint("claims")
-            claims.begin(collection.claim_dump, stamp)
+            claims.begin(collection.claim_dump, stamp, forget_changes=restart)
         claims.merge(claim_edits(changes))
 
     run_together(spark, merge, lambda: _quarantine(invalid_changes(changes), folder))
@@ -65,6 +71,30 @@ def refresh_attribution(spark: SparkSession, source: Source, *, output: str | No
     return refresh(collection, collection.inputs.read("claim_changes"), output_folder(spark, output))
 
 
+def refresh_linked_tables(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+    """Bring the five linked tables up to date with deliveries and claim changes, and list the rows that changed.
+
+    The feeds are merged into the stored specimens and claims, each with its ``quarantine``, and a new version of the
+    tables is built from those in ``current``. Changes are relative to the tables of the inputs alone, in ``start``.
+    """
+    collection, folder = Collection.of(spark, source), output_folder(spark, output)
+    before = build(collection, f"{folder}/start")
+
+    def current_specimens() -> DataFrame:
+        delivered = upsert_occurrences(spark, collection, output=f"{folder}/deliveries").select(*deliveries.FIELDS)
+        others = collection.specimens.drop(*(name for name in deliveries.FIELDS if name != "gbifid"))
+        return materialize(delivered.join(others, "gbifid", "left").select(*map(quoted, collection.specimens.columns)))
+
+    def current_claims() -> DataFrame:
+        return apply_claim_changes(spark, collection, output=f"{folder}/claim_changes")
+
+    specimens, claims = run_together(spark, current_specimens, current_claims)
+    updated = Collection(spark, collection.inputs.replaced(occurrences=specimens, claims=claims), collection.addresses)
+    after = build(updated, f"{folder}/current")
+    after.register_views()
+    return after.changes_since(before)
+
+
 def _quarantine(rejected: DataFrame, folder: str) -> None:
     """Set each rejected row aside once, however often it is delivered or the job is run."""
     quarantine = StoredTable(rejected.sparkSession, f"{folder}/quarantine")

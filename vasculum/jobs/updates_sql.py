@@ -1,6 +1,7 @@
 """DuckDB statements of the tables after deliveries and claim changes have been merged."""
 
 from vasculum.jobs.preparation_sql import PARSED_LINES
+from vasculum.jobs.publishing_sql import LINKED_TABLES
 from vasculum.jobs.shared_sql import SPECIMENS, SURNAME, attribution
 
 _DELIVERED = f"""gbifid, cluster_stage1_id, recordedby, {SURNAME}, recordnumber_mainnumber, eventdate, year,
@@ -43,3 +44,32 @@ SELECT level, id, old_profile, new_profile,
 FROM {_attributions("claims", "old_profile")}
 FULL JOIN {_attributions(f"({CURRENT_CLAIMS})", "new_profile")} USING (level, id)
 WHERE old_profile IS DISTINCT FROM new_profile"""
+
+_KEYS = {
+    "occ": "gbifid",
+    "cluster": "cluster_stage1_id",
+    "profile": "object",
+    "dataset": "datasetkey",
+    "reconcile_rb_rn_yr": "gbifid",
+}
+_PUBLISHED_VALUES = f"WITH {LINKED_TABLES} " + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, CAST({key} AS VARCHAR) AS row_key,
+               unnest(json_keys(to_json(t))) AS field, unnest(json_extract_string(to_json(t), '$.*')) AS value
+        FROM {table} t"""
+    for table, key in _KEYS.items()
+)
+
+CHANGED_LINKED_ROWS = f"""
+WITH merged AS MATERIALIZED (
+    SELECT m.* EXCLUDE (outcome, line_id) REPLACE (CAST(m.cluster_stage1_id AS VARCHAR) AS cluster_stage1_id),
+           o.* EXCLUDE ({_DELIVERED})
+    FROM ({MERGED_SPECIMENS}) m LEFT JOIN occurrences o USING (gbifid)),
+current_claims AS MATERIALIZED ({CURRENT_CLAIMS}),
+earlier AS ({_PUBLISHED_VALUES}),
+later AS (WITH occurrences AS (FROM merged), claims AS (FROM current_claims) FROM ({_PUBLISHED_VALUES}))
+SELECT table_name, row_key,
+       CASE WHEN count(earlier.field) = 0 THEN 'inserted' WHEN count(later.field) = 0 THEN 'deleted'
+            ELSE 'updated' END AS outcome,
+       CASE WHEN outcome = 'updated' THEN list(field ORDER BY field) ELSE [] END AS changed_columns
+FROM earlier FULL JOIN later USING (table_name, row_key, field)
+WHERE earlier.value IS DISTINCT FROM later.value GROUP BY table_name, row_key"""

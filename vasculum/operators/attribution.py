@@ -16,7 +16,7 @@ from vasculum.functions.identifiers import bare_person_id
 from vasculum.functions.text import names_agree
 from vasculum.operators.claims import COLLECTOR, join_agreeing
 from vasculum.operators.cleaning import clustered_rows
-from vasculum.scaling.joins import join_hot
+from vasculum.scaling.joins import join_hot, join_salted
 
 
 def claim_counts(verified: DataFrame, within: Sequence[str] = (), copies: str = "1") -> DataFrame:
@@ -60,20 +60,33 @@ def trip_consensus(evidence: DataFrame, people: DataFrame, within: Sequence[str]
 
     The surname must also agree with a ``family`` that ``people`` lists for the person.
     """
+    return confirmed_ballots(trip_ballots(evidence, within), people, within)
+
+
+def trip_ballots(evidence: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per trip with evidence: whether that is ``unanimous`` and, if so, its person and surname."""
     # Comparing extremes tests for one distinct value while letting every task reduce to one row per trip.
-    unanimous = (
-        evidence.groupBy(*within, TRIP)
-        .agg(
-            F.expr("min(object) AS object"),
-            F.expr(f"min({SURNAME}) AS {SURNAME}"),
-            F.expr(f"min(object) = max(object) AND min({SURNAME}) = max({SURNAME}) AS unanimous"),
-        )
-        .where("unanimous")
+    return evidence.groupBy(*within, TRIP).agg(
+        F.expr("min(object) AS object"),
+        F.expr(f"min({SURNAME}) AS {SURNAME}"),
+        F.expr(f"min(object) = max(object) AND min({SURNAME}) = max({SURNAME}) AS unanimous"),
     )
-    confirmed = join_agreeing(unanimous, people.select("object", "family").distinct())
+
+
+def confirmed_ballots(ballots: DataFrame, people: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """``trip_consensus`` from the result of ``trip_ballots``."""
+    confirmed = join_agreeing(ballots.where("unanimous"), people.select("object", "family").distinct())
     return confirmed.selectExpr(*within, TRIP, "object AS profile_object", SURNAME).distinct()
 
 
+def with_consensus_names(consensus: DataFrame, people: DataFrame) -> DataFrame:
+    """Add the person's ``family`` and ``given`` name. Of several that agree with the label, the first full one wins."""
+    named = join_hot(consensus, people.selectExpr("object AS profile_object", "family", "given"), "profile_object")
+    first = F.expr("min(struct(given IS NULL, family, given)) AS name")
+    chosen = named.where(names_agree(SURNAME, "family")).groupBy(consensus.columns).agg(first)
+    return chosen.select(*consensus.columns, "name.family", "name.given")
+
+
 def consensus_status(votes: DataFrame, people: DataFrame) -> DataFrame:
     """Each trip's weight of evidence and verdict, from ``votes`` counted per trip, person and spelling."""
     weighed = votes.groupBy(TRIP).agg(
@@ -122,7 +135,8 @@ def summarise_collectors(evidence: DataFrame, people: DataFrame) -> DataFrame:
 
 def trip_claims(specimens: DataFrame, assignments: DataFrame) -> DataFrame:
     """A collector claim for every specimen of every trip, naming the trip's ``profile_object`` if it has one."""
-    assigned = with_trip_person(clustered_rows(specimens).select(TRIP, "gbifid"), assignments)
+    in_trips = clustered_rows(specimens).select(TRIP, "gbifid")
+    assigned = join_salted(in_trips, assignments.select(TRIP, "profile_object"), TRIP, "left")
     return assigned.selectExpr(TRIP, "gbifid", f"'{COLLECTOR}' AS predicate", "profile_object AS profile")
 
 

@@ -10,6 +10,8 @@ from vasculum.functions.identifiers import bare_person_id
 # Of several changes to one claim, the one greatest in these columns decides, whenever it arrived.
 CHANGE_VERSION = ("changed_at", "change_id")
 
+ACTIVITY_KEY = ["activity_date", "object"]
+
 
 def _fault(max_delay_hours: int | None) -> Column:
     invalid = F.expr("""
@@ -37,9 +39,14 @@ def claim_edits(changes: DataFrame) -> DataFrame:
     return valid_changes(changes).selectExpr(*TRIPLE, *CHANGE_VERSION, f"change_kind = 'remove' AS {DELETED}")
 
 
-def daily_activity(changes: DataFrame, addresses: Addresses = DEFAULT_ADDRESSES) -> DataFrame:
-    """The claims added and withdrawn per day and person, given valid changes without repeats."""
-    person = bare_person_id("object", addresses).alias("object")
-    return changes.groupBy(F.expr("date(changed_at) AS activity_date"), person).agg(
+def dated_changes(changes: DataFrame, addresses: Addresses = DEFAULT_ADDRESSES) -> DataFrame:
+    """Each change's id and kind, with its day and the bare id of its person."""
+    day = F.expr("date(changed_at) AS activity_date")
+    return changes.select("change_id", "change_kind", day, bare_person_id("object", addresses).alias("object"))
+
+
+def daily_activity(dated: DataFrame) -> DataFrame:
+    """The claims added and withdrawn per day and person, given valid ``dated_changes`` without repeats."""
+    return dated.groupBy(ACTIVITY_KEY).agg(
         F.expr("count_if(change_kind = 'add') AS added"), F.expr("count_if(change_kind = 'remove') AS removed")
     )

@@ -1,6 +1,6 @@
 """Public claims about who collected or identified a specimen, and their verification."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from vasculum.functions.evaluation import computed_once
 from vasculum.functions.identifiers import bare_person_id, id_scheme, without_prefixes
 from vasculum.functions.numbers import whole_number
 from vasculum.functions.text import name_words, names_agree
-from vasculum.scaling.joins import join_hot
+from vasculum.scaling.joins import join_hot, join_salted
 
 COLLECTOR = "recordedBy"
 IDENTIFIER = "identifiedBy"
@@ -51,7 +51,7 @@ def key_profiles(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("object", F.coalesce("orcid", "wikidata"))
 
 
-def join_agreeing(rows: DataFrame, people: DataFrame) -> DataFrame:
+def join_agreeing(rows: DataFrame, people: DataFrame, join: Callable[..., DataFrame] = join_hot) -> DataFrame:
     """Repeat each row once per row of ``people`` with its ``object`` whose ``family`` agrees with its surname.
 
     Names agree when they share a part. Joining on the parts, rather than comparing after the join, never
@@ -61,7 +61,7 @@ def join_agreeing(rows: DataFrame, people: DataFrame) -> DataFrame:
     right = people.select("object", name_words("family").alias("_family_parts")).selectExpr(
         "*", "explode_outer(_family_parts) AS _part"
     )
-    sharing = join_hot(left, right, ["object", "_part"])
+    sharing = join(left, right, ["object", "_part"])
     once = sharing.where("size(_parts) = 1 OR _part = array_min(array_intersect(_parts, _family_parts))")
     return once.select(rows.columns)
 
@@ -75,9 +75,9 @@ def verify_claims(claims: DataFrame, specimens: DataFrame, profiles: DataFrame)
     """Keep the collector claims whose person's family name agrees with the surname on the specimen's label.
 
     The result has the columns of both the claim and the specimen. Repeated claims stay repeated, and a
-    repeated profile repeats its claims. ``claims`` may be a stream.
+    repeated profile repeats its claims.
     """
-    return join_agreeing(claims_on_specimens(claims, specimens), key_profiles(profiles))
+    return join_agreeing(claims_on_specimens(claims, specimens), key_profiles(profiles), join_salted)
 
 
 def count_verified(claims: DataFrame, specimens: DataFrame, profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:

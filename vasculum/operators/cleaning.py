@@ -13,6 +13,8 @@ from vasculum.scaling.joins import join_hot
 
 def repair_ids(rows: DataFrame, column: str = TRIP) -> DataFrame:
     """Turn ids such as ``191.0`` into whole numbers and unreadable ones into null, keeping every row."""
+    if (column, "bigint") in rows.dtypes:
+        return rows
     return rows.withColumn(column, computed_once(whole_number(column)))
 
 

@@ -1,6 +1,7 @@
 """Text keys by which outside records are matched to specimens and trips."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,23 @@ EVENT_FIELDS = (SURNAME, NUMBER, "year")
 COLLECTOR_DAY_FIELDS = (SURNAME, "eventdate")
 
 
+@dataclass(frozen=True)
+class KeyLayout:
+    """Which fields make a key, and the id column and key column of its matching table."""
+
+    fields: Sequence[str]
+    separator: str = " "
+    target: str = "gbifid"
+    key_column: str = MATCH_KEY
+
+
+LAYOUTS = {
+    "rb_rn_yr": KeyLayout(EVENT_FIELDS),
+    "rb_rn": KeyLayout((SURNAME, NUMBER)),
+    "rb_day": KeyLayout(COLLECTOR_DAY_FIELDS, target=TRIP),
+}
+
+
 def composite_key(fields: Sequence[str] = EVENT_FIELDS, separator: str = " ") -> Column:
     """The fields joined as text, like ``Arn 12 1964``; null if any is null. Case and spacing are kept."""
     parts = [main_number(name) if name == NUMBER else F.col(quoted(name)).cast("string") for name in fields]
@@ -45,9 +63,12 @@ def event_keys(specimens: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def collector_day_keys(specimens: DataFrame, one_per_key: bool = False) -> DataFrame:
     """Keys of surname and date, pointing to the trip of every specimen or of each key's first specimen."""
     keys = key_table(specimens, COLLECTOR_DAY_FIELDS, [TRIP, "gbifid"])
-    if one_per_key:
-        keys = keys.groupBy(MATCH_KEY).agg(F.min_by(TRIP, "gbifid").alias(TRIP))
-    return keys.select(TRIP, MATCH_KEY)
+    return (first_targets(keys, TRIP) if one_per_key else keys).select(TRIP, MATCH_KEY)
+
+
+def first_targets(keys: DataFrame, target: str) -> DataFrame:
+    """One row per key, with the column ``target`` of its lowest specimen id."""
+    return keys.groupBy(MATCH_KEY).agg(F.min_by(target, "gbifid").alias(target))
 
 
 def first_per_key(keys: DataFrame) -> DataFrame:
@@ -55,6 +76,37 @@ def first_per_key(keys: DataFrame) -> DataFrame:
     return keys.groupBy(MATCH_KEY).agg(F.expr("min(gbifid) AS gbifid"), F.expr("count(*) AS specimens"))
 
 
+def describe_keys(specimens: DataFrame, layout: KeyLayout) -> DataFrame:
+    """Per ``key`` among the specimens of real trips, null included: its ``specimens`` and ``trips``.
+
+    ``target`` is that of the key's lowest specimen id, and ``in_first_trip`` counts the specimens in that one's trip.
+    """
+    key = composite_key(layout.fields, layout.separator).alias("key")
+    keyed = clustered_rows(specimens).select(key, TRIP, "gbifid", F.col(quoted(layout.target)).alias("target"))
+    per_trip = keyed.groupBy("key", TRIP).agg(
+        F.expr("count(*) AS specimens"), F.expr("min(gbifid) AS gbifid"), F.expr("min_by(target, gbifid) AS target")
+    )
+    return per_trip.groupBy("key").agg(
+        F.expr("sum(specimens) AS specimens"),
+        F.expr("count(*) AS trips"),
+        F.expr("min_by(target, gbifid) AS target"),
+        F.expr("min_by(specimens, gbifid) AS in_first_trip"),
+    )
+
+
+def layout_figures(described: DataFrame) -> DataFrame:
+    """One row that says, from ``describe_keys``, how many specimens a layout reaches and how many it misdirects."""
+    keyed = "key IS NOT NULL"
+    return described.selectExpr(
+        f"coalesce(sum(specimens) FILTER (WHERE {keyed}), 0) AS keyed_specimens",
+        f"coalesce(sum(specimens) FILTER (WHERE NOT {keyed}), 0) AS unkeyed_specimens",
+        "count(key) AS distinct_keys",
+        f"count_if({keyed} AND specimens > 1) AS shared_keys",
+        f"count_if({keyed} AND trips > 1) AS ambiguous_keys",
+        f"coalesce(sum(specimens - in_first_trip) FILTER (WHERE {keyed}), 0) AS misdirected_specimens",
+    )
+
+
 def trips_for_strays(specimens: DataFrame) -> DataFrame:
     """For specimens outside any trip, the trip with the most specimens of the same collector and date."""
     support = collector_day_keys(specimens).groupBy(MATCH_KEY, TRIP).agg(F.expr("count(*) AS specimens"))

@@ -10,7 +10,7 @@ from vasculum.functions import geometry, hulls
 from vasculum.functions.numbers import main_number
 from vasculum.operators.cleaning import clustered_rows, real_trip
 from vasculum.scaling.joins import join_hot
-from vasculum.scaling.ordered import Running, in_order
+from vasculum.scaling.ordered import lower_medians
 
 CELL_DEGREES = (8.0, 1.0, 0.125)
 
@@ -88,25 +88,9 @@ def outliers(specimens: DataFrame, beyond_km: float = 200, min_points: int = 5)
     """The specimens mapped far from the centre of their trip, which is the exact median of its points."""
     points = clustered_rows(specimens).where(geometry.on_globe()).select("gbifid", TRIP, LATITUDE, LONGITUDE)
     distance = geometry.distance_km(LATITUDE, LONGITUDE, "centre_latitude", "centre_longitude")
+    centres = lower_medians(points, [TRIP], [LATITUDE, LONGITUDE]).where(F.col("rows") >= min_points)
     return (
-        join_hot(points, _median_centres(points, min_points), TRIP)
+        join_hot(points, centres.toDF(TRIP, "rows", "centre_latitude", "centre_longitude"), TRIP)
         .select("gbifid", TRIP, "centre_latitude", "centre_longitude", distance.alias("distance_km"))
         .where(F.col("distance_km") > beyond_km)
     )
-
-
-def _median_centres(points: DataFrame, min_points: int) -> DataFrame:
-    values = points.unpivot(TRIP, [LATITUDE, LONGITUDE], "axis", "value")
-    counted = values.groupBy(TRIP, "axis", "value").agg(F.expr("count(*) AS equal"))
-    ranked = in_order(counted, [TRIP, "axis"], ["value"]).with_running(
-        lower=Running("sum", "equal"), higher=Running("sum", "equal", following=True)
-    )
-    medians = (
-        ranked.result()
-        .selectExpr("*", "lower + equal + higher AS points")
-        .where(f"points >= {min_points:d} AND (points + 1) DIV 2 BETWEEN lower + 1 AND lower + equal")
-    )
-    return medians.groupBy(TRIP).agg(
-        F.expr(f"max(IF(axis = '{LATITUDE}', value, NULL)) AS centre_latitude"),
-        F.expr(f"max(IF(axis = '{LONGITUDE}', value, NULL)) AS centre_longitude"),
-    )

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from vasculum.columns import DAY, LATITUDE, LONGITUDE, SURNAME
 from vasculum.functions.evaluation import computed_once
-from vasculum.functions.geometry import has_usable_point
+from vasculum.functions.geometry import distance_km, has_usable_point
 from vasculum.functions.text import phrase
 from vasculum.operators.cleaning import real_trip
 from vasculum.operators.keys import composite_key
 from vasculum.operators.similarity import match_to_targets
 from vasculum.scaling.joins import join_hot
-from vasculum.scaling.ordered import with_position
+from vasculum.scaling.ordered import lower_medians, with_position
 from vasculum.sources.scratch import materialize
 
 # Where a specimen may borrow a point from, best first, and what it must share with the donor.
@@ -77,6 +77,24 @@ def rank_localities(specimens: DataFrame) -> DataFrame:
     return with_position(wanting, ["countrycode"], ["most_first", "locality_key"]).drop("most_first")
 
 
+def gazetteer(specimens: DataFrame, agree_within_km: float) -> DataFrame:
+    """Each located locality's median point, the median distance of its points from that, and how many lie near."""
+    located = _with_locality_key(specimens.where(has_usable_point()))
+    points = materialize(located.select(*_LOCALITY, LATITUDE, LONGITUDE, "datasetkey"))
+    centres = lower_medians(points, _LOCALITY, [LATITUDE, LONGITUDE])
+    centres = centres.toDF(*_LOCALITY, "point_count", "latitude", "longitude")
+    distance = distance_km(LATITUDE, LONGITUDE, "latitude", "longitude")
+    measured = materialize(join_hot(points, centres, _LOCALITY).withColumn("spread_km", distance))
+
+    agrees = F.col("spread_km") <= agree_within_km
+    support = measured.groupBy(centres.columns).agg(
+        F.count_if(agrees).alias("agreeing_points"),
+        F.count_distinct(F.when(agrees, F.col("datasetkey"))).alias("agreeing_datasets"),
+    )
+    described = support.join(lower_medians(measured, _LOCALITY, ["spread_km"]), _LOCALITY)
+    return described.select(*centres.columns, "spread_km", "agreeing_points", "agreeing_datasets")
+
+
 def match_similar_localities(specimens: DataFrame, min_similarity: float = 0.7) -> DataFrame:
     """For each locality without a usable point, one located locality of its country with similar words."""
     localities = materialize(

@@ -1,8 +1,8 @@
 """Matching free-text citations such as "Arn 12, 1964" to the keys of collecting events.
 
 A key is a candidate when it holds every word of the citation. No single word is selective, since years
-and numbers repeat across all collectors. But a key has only a few words, so it can be filed under each
-subset of them, and a citation then finds exactly its candidates with one equi-join.
+and numbers repeat across all collectors and a surname across all of a collector's keys. But some pair of
+words is, so keys are filed under all their pairs, and a citation looks up its rarest.
 """
 
 from pyspark.sql import DataFrame
@@ -15,41 +15,50 @@ from vasculum.functions.identifiers import url
 from vasculum.functions.text import phrase
 from vasculum.scaling.joins import join_hot
 from vasculum.scaling.ordered import first_rows
+from vasculum.sources.scratch import materialize
 
 # The most candidates that a request can get, and the type under which they are offered.
 MAX_CANDIDATES = 5
 CANDIDATE_TYPE = "collectingEvent"
 
-# A key with more distinct words than this is filed under each single word instead, behind a mark that
-# no word contains. Citations look there too, and their other words are checked after the join.
-_SUBSET_WORDS = 5
-_WORDY = "*"
 
+class KeyIndex:
+    """Event keys, prepared once for any number of lookups."""
 
-def _word_set(column: str) -> str:
-    return f"sort_array(array_distinct(split({column}, ' ')))"
+    def __init__(self, keys: DataFrame) -> None:
+        phrased = keys.select("gbifid", F.col(MATCH_KEY).alias("name"), phrase(MATCH_KEY).alias("key_phrase"))
+        self._keys = materialize(phrased)
+
+    def probe(self, citations: DataFrame) -> DataFrame:
+        """Pair each distinct ``citation`` phrase with the ``gbifid`` of every key that has its rarest word pair."""
+        wanted = _word_pairs(citations, "citation", "citation")
+        filed = _word_pairs(self._keys, "gbifid", "key_phrase")
+        hits = materialize(join_hot(filed, wanted.select("pair").distinct(), "pair"))
+        rarest = (
+            join_hot(wanted, hits.groupBy("pair").count(), "pair", "left")
+            .groupBy("citation")
+            .agg(F.expr("min_by(pair, struct(coalesce(count, 0), pair)) AS pair"))
+        )
+        return join_hot(hits, rarest, "pair").drop("pair")
+
+    def candidates(self, citations: DataFrame) -> DataFrame:
+        """Pair each distinct ``citation`` phrase with the keys that hold all of its words."""
+        probed = join_hot(self.probe(citations), self._keys, "gbifid")
+        return probed.where("size(array_except(split(citation, ' '), split(key_phrase, ' '))) = 0")
 
 
-def key_index(keys: DataFrame) -> DataFrame:
-    """File every event key under the ``entry`` texts by which a citation can reach it."""
-    # ``choice`` is a bit mask over the words of a short key, and the place of one word in a wordy key.
-    members = ", ".join(f"IF(getbit(choice, {place}) = 1, words[{place}], NULL)" for place in range(_SUBSET_WORDS))
-    wordy = f"size(words) > {_SUBSET_WORDS}"
+def _word_pairs(rows: DataFrame, owner: str, text: str) -> DataFrame:
+    """The hash of each unordered ``pair`` of a phrase's words. A word also pairs with itself, and so is found alone."""
+    words = rows.select(owner, computed_once(F.expr(f"sort_array(array_distinct(split({text}, ' ')))")).alias("words"))
     return (
-        keys.select("gbifid", F.col(MATCH_KEY).alias("name"), computed_once(phrase(MATCH_KEY)).alias("key_phrase"))
-        .selectExpr("*", f"{_word_set('key_phrase')} AS words")
-        .selectExpr("*", f"explode(sequence(1, IF({wordy}, size(words), shiftleft(1, size(words)) - 1))) AS choice")
-        .selectExpr(
-            f"IF({wordy}, '{_WORDY}' || words[choice - 1], concat_ws(' ', {members})) AS entry",
-            "gbifid",
-            "name",
-            "key_phrase",
-        )
+        words.selectExpr("*", "posexplode(words) AS (place, first)")
+        .selectExpr(owner, "first", "explode(slice(words, place + 1, size(words))) AS second")
+        .selectExpr(owner, "xxhash64(first, second) AS pair")
     )
 
 
-def reconcile(index: DataFrame, requests: DataFrame, addresses: Addresses = DEFAULT_ADDRESSES) -> DataFrame:
-    """The best candidates in a ``key_index`` for each request, scored by edit distance from 0 to 100.
+def reconcile(index: KeyIndex, requests: DataFrame, addresses: Addresses = DEFAULT_ADDRESSES) -> DataFrame:
+    """The best candidates for each request, scored by edit distance from 0 to 100.
 
     Requests that differ only in case or punctuation are scored once.
     """
@@ -58,17 +67,7 @@ def reconcile(index: DataFrame, requests: DataFrame, addresses: Addresses = DEFA
         F.expr(f"least(max_results, {MAX_CANDIDATES}) AS wanted"),
         computed_once(phrase("query_text")).alias("citation"),
     ).where("citation <> '' AND wanted > 0")
-    longest_word = "array_max(transform(split(citation, ' '), word -> struct(length(word), word AS word))).word"
-    lookups = (
-        cited.select("citation")
-        .distinct()
-        .selectExpr(
-            "citation", f"stack(2, array_join({_word_set('citation')}, ' '), '{_WORDY}' || {longest_word}) AS entry"
-        )
-    )
-    candidates = join_hot(index, lookups, "entry").where(
-        f"NOT startswith(entry, '{_WORDY}') OR size(array_except(split(citation, ' '), split(key_phrase, ' '))) = 0"
-    )
+    candidates = index.candidates(cited.select("citation").distinct())
     longer = "bigint(greatest(length(citation), length(key_phrase)))"
     scored = candidates.selectExpr(
         "citation",
@@ -93,7 +92,7 @@ def reconcile(index: DataFrame, requests: DataFrame, addresses: Addresses = DEFA
     )
 
 
-def best_candidates(index: DataFrame, requests: DataFrame) -> DataFrame:
+def best_candidates(index: KeyIndex, requests: DataFrame) -> DataFrame:
     """One answer per request: its number of candidates and the first of them, if any."""
     answers = (
         reconcile(index, requests)

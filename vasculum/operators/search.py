@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vasculum.functions.evaluation import computed_once
 from vasculum.functions.text import tokens
-from vasculum.scaling.joins import join_hot
+from vasculum.scaling.joins import join_hot, join_salted
 from vasculum.sources.scratch import materialize
 
 SPECIMEN_TEXTS = ("locality", "recordedby")
@@ -51,7 +51,7 @@ def search(index: DataFrame, requests: DataFrame) -> DataFrame:
     queries = requests.groupBy("query_text").agg(F.expr("min(request_id) AS query"))
     split = queries.withColumn("words", computed_once(F.array_distinct(tokens("query_text"))))
     terms = split.selectExpr("query", "query_text", "size(words) AS needed", "explode(words) AS token")
-    hits = materialize(join_hot(index.select("token", "row_id"), terms.select("token").distinct(), "token"))
+    hits = materialize(join_salted(index.select("token", "row_id"), terms.select("token").distinct(), "token"))
 
     one_word = join_hot(hits, terms.where("needed = 1"), "token")
     several_words = join_hot(_rows_with_all_words(hits, terms.where("needed > 1").drop("query_text")), queries, "query")

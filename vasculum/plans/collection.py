@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vasculum.addresses import DEFAULT_ADDRESSES, Addresses
 from vasculum.columns import SURNAME, TRIP, TRIPLE
-from vasculum.operators import attribution, claims, cleaning, datasets, people
+from vasculum.operators import attribution, claims, cleaning, datasets, keys, people
 from vasculum.sources.inputs import Inputs, Locations
 from vasculum.sources.schemas import SCHEMAS
 from vasculum.sources.scratch import materialize
@@ -20,15 +20,9 @@ class Collection:
     input files as they were when it first used them, so make a new one after they have changed.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        locations: Locations,
-        addresses: Addresses = DEFAULT_ADDRESSES,
-        line_breaks: bool = True,
-    ) -> None:
+    def __init__(self, spark: SparkSession, locations: Locations, addresses: Addresses = DEFAULT_ADDRESSES) -> None:
         self.spark = spark
-        self.inputs = Inputs(spark, locations, line_breaks)
+        self.inputs = Inputs(spark, locations)
         self.addresses = addresses
         self._verified_once = False
 
@@ -137,6 +131,10 @@ class Collection:
         """The sound trip summaries with their person."""
         return attribution.with_trip_person(self.trips, self.consensus)
 
+    @cached_property
+    def event_keys(self) -> DataFrame:
+        return keys.event_keys(self.specimens)
+
     @cached_property
     def dataset_registry(self) -> DataFrame:
         return datasets.provenance(self.inputs.read("dataset_payloads"), self.addresses)

@@ -9,9 +9,24 @@ from vasculum.operators.claim_changes import CHANGE_VERSION, claim_edits
 from vasculum.operators.claims import COLLECTOR, claims_in_role, verify_claims
 from vasculum.operators.cleaning import clustered_rows, latest_per_key
 from vasculum.plans.collection import Collection
-from vasculum.plans.concurrency import run_together
 from vasculum.plans.merged import MergedTable
 from vasculum.sources.scratch import materialize
+from vasculum.sources.stored import StoredTable
+
+
+class StoredLabels:
+    """The specimens' labels in buckets by id, so that a few claims can be verified without reading them all."""
+
+    def __init__(self, collection: Collection, folder: str) -> None:
+        self._collection = collection
+        self._labels = MergedTable(collection.spark, folder, ["gbifid"], bucket_by="gbifid")
+        if not self._labels.is_started(stamp := collection.inputs.fingerprint("occurrences")):
+            self._labels.begin(collection.labels, stamp)
+
+    def verify(self, claims: DataFrame) -> DataFrame:
+        """The raw claims that are verified collector claims, each with its specimen's label."""
+        collected = claims_in_role(claims, COLLECTOR, self._collection.addresses).drop("subject", "predicate")
+        return verify_claims(collected, self._labels.read(collected.select("gbifid")), self._collection.profiles)
 
 
 class ClaimLedger:
@@ -22,17 +37,20 @@ class ClaimLedger:
 
     def __init__(self, collection: Collection, folder: str) -> None:
         self._collection = collection
-        self._table = MergedTable(collection.spark, folder, ["gbifid", "claim"], CHANGE_VERSION)
+        self._labels = StoredLabels(collection, f"{folder}/labels")
+        self._table = MergedTable(collection.spark, folder, ["gbifid", "claim"], CHANGE_VERSION, bucket_by="gbifid")
 
-    def begin(self, stamp: str | None = None) -> None:
-        """Start from the verified claims of the dump, unless that was already done under this stamp."""
-        counted = self._collection.claim_dump.groupBy(*TRIPLE).agg(F.expr("count(*) AS copies"))
-        self._table.begin(self._verify(counted), stamp)
+    def begin(self) -> None:
+        """Start afresh from the verified claims of the dump."""
+        collection = self._collection
+        counted = _with_raw_triple(collection.claim_dump.groupBy(*TRIPLE).agg(F.expr("count(*) AS copies")))
+        collected = claims_in_role(counted, COLLECTOR, collection.addresses).drop("subject", "predicate")
+        self._table.begin(verify_claims(collected, collection.labels, collection.profiles), forget_changes=True)
 
-    def verified_edits(self, changes: DataFrame) -> DataFrame:
-        """The deciding change of each claim that verifies. No other change can affect an attribution."""
-        edits = self._verify(latest_per_key(claim_edits(changes), TRIPLE, CHANGE_VERSION))
-        return edits.groupBy(edits.columns).agg(F.expr("count(*) AS copies"))
+    def verified_edits(self, edits: DataFrame) -> DataFrame:
+        """The deciding edit of each claim that verifies. No other edit can affect an attribution."""
+        verified = self._labels.verify(_with_raw_triple(latest_per_key(edits, TRIPLE, CHANGE_VERSION)))
+        return verified.groupBy(verified.columns).agg(F.expr("count(*) AS copies"))
 
     def merge(self, edits: DataFrame) -> None:
         self._table.merge(edits)
@@ -44,10 +62,9 @@ class ClaimLedger:
         """The verified claims now, or those on the specimens or trips listed in ``only``."""
         return self._table.read(only)
 
-    def _verify(self, claims: DataFrame) -> DataFrame:
-        collection = self._collection
-        collected = claims_in_role(claims.withColumn("claim", F.array(*TRIPLE)), COLLECTOR, collection.addresses)
-        return verify_claims(collected.drop("subject", "predicate"), collection.labels, collection.profiles)
+
+def _with_raw_triple(claims: DataFrame) -> DataFrame:
+    return claims.withColumn("claim", F.array(*TRIPLE))
 
 
 def stored_attributions(collection: Collection, folder: str) -> MergedTable:
@@ -58,7 +75,8 @@ def stored_attributions(collection: Collection, folder: str) -> MergedTable:
 def refresh(collection: Collection, changes: DataFrame, folder: str) -> DataFrame:
     """Bring the stored attributions up to date, and list those that differ from before any change.
 
-    Only the specimens and trips that a change touches are attributed again.
+    Only the specimens and trips that a change touches are attributed again. All changes are kept, and
+    are applied anew whenever the other inputs may have changed.
     """
     stamp = collection.inputs.fingerprint("occurrences", "claims", "profiles", "person_payloads")
     ledger = ClaimLedger(collection, f"{folder}/verified_claims")
@@ -71,11 +89,13 @@ def refresh(collection: Collection, changes: DataFrame, folder: str) -> DataFram
             trips.selectExpr("'trip'", TRIP, "profile_object")
         )
 
-    def store_starting_state() -> None:
-        ledger.begin(stamp)
-        stored.begin(attributions(ledger.at_start(), ledger.at_start()), stamp)
+    if not stored.is_started(stamp):
+        ledger.begin()
+        stored.begin(attributions(ledger.at_start(), ledger.at_start()), stamp, forget_changes=True)
 
-    _, edits = run_together(collection.spark, store_starting_state, lambda: materialize(ledger.verified_edits(changes)))
+    received = StoredTable(collection.spark, f"{folder}/received_changes")
+    received.append(claim_edits(changes))
+    edits = materialize(ledger.verified_edits(claim_edits(changes) if stored.has_changes else received.read()))
     ledger.merge(edits)
 
     specimens, trips = edits.select("gbifid").distinct(), clustered_rows(edits).select(TRIP).distinct()

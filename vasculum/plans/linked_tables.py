@@ -1,7 +1,7 @@
 """The five linked tables that make up an edition, and the staged build that stores them."""
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vasculum import __version__
-from vasculum.columns import TRIP
+from vasculum.columns import TRIP, quoted
 from vasculum.operators import attribution, datasets, keys, people
 from vasculum.operators.cleaning import with_key_status
 from vasculum.operators.quality import dangling_references
 from vasculum.plans.collection import Collection
 from vasculum.plans.concurrency import run_together
 from vasculum.reporting import log
-from vasculum.scaling.joins import join_hot
-from vasculum.sources.stored import StoredTable
+from vasculum.scaling.joins import join_hot, join_salted
+from vasculum.sources.stored import StoredTable, in_ranges
 
 VERIFIED = "verified_claims"
+TRIP_PEOPLE = "trip_people"
 _INPUTS = ("occurrences", "trip_summaries", "claims", "profiles", "person_payloads", "dataset_payloads")
 _VERIFICATION_INPUTS = ("occurrences", "claims", "profiles", VERIFIED)
 _NAMING_INPUTS = (*_VERIFICATION_INPUTS, "person_payloads", "people")
@@ -29,7 +30,7 @@ _NAMING_INPUTS = (*_VERIFICATION_INPUTS, "person_payloads", "people")
 class Table:
     """A linked table: its key, the inputs it depends on, and its references as column to parent table.
 
-    ``person`` is the column that attribution fills. Files are sorted by the key unless ``sorted_by`` says otherwise.
+    ``person`` is the column that attribution fills. Files cover ranges of ``sorted_by``, if given, and the key.
     """
 
     key: str
@@ -49,10 +50,16 @@ TABLES = {
 
 
 def draft_tables(
-    collection: Collection, specimens: DataFrame, summaries: DataFrame, verified: DataFrame, within: Sequence[str] = ()
+    collection: Collection,
+    specimens: DataFrame,
+    summaries: DataFrame,
+    verified: DataFrame,
+    within: Sequence[str] = (),
+    consensus: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The rows of the five tables, each with its ``key_status``; separately for each value of ``within``."""
-    consensus = attribution.trip_consensus(attribution.trip_evidence(verified), collection.names, within)
+    if consensus is None:
+        consensus = attribution.trip_consensus(attribution.trip_evidence(verified), collection.names, within)
     drafts = {
         "occ": attribution.with_specimen_person(specimens, verified, within),
         "cluster": summaries,
@@ -71,9 +78,9 @@ class LinkedTables:
         self.checked = dict(checked)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "LinkedTables":
-        """The tables that a build stored in a folder."""
-        return cls({name: StoredTable(spark, f"{folder}/{name}").read() for name in TABLES})
+    def open(cls, spark: SparkSession, folder: str, names: Iterable[str] = TABLES) -> "LinkedTables":
+        """The tables that a build stored in a folder, or some of them."""
+        return cls({name: StoredTable(spark, f"{folder}/{name}").read() for name in names})
 
     @classmethod
     def derive(cls, collection: Collection) -> "LinkedTables":
@@ -124,6 +131,24 @@ class LinkedTables:
         )
         return reduce(DataFrame.union, found)
 
+    def changes_since(self, earlier: "LinkedTables") -> DataFrame:
+        """Every published row that was inserted, deleted or updated, with the columns that an update changed."""
+        return reduce(DataFrame.union, (self._changes(name, earlier.published(name)) for name in TABLES))
+
+    def _changes(self, name: str, earlier: DataFrame) -> DataFrame:
+        key, columns = TABLES[name].key, sorted(earlier.columns)
+        row = F.struct([quoted(column) for column in columns])
+        current = self.published(name).select(key, row.alias("new"))
+        paired = earlier.select(key, row.alias("old")).join(current, key, "full")
+        old, new = F.col("old"), F.col("new")
+        differing = F.array([F.when(~old[column].eqNullSafe(new[column]), column) for column in columns])
+        return paired.where(~old.eqNullSafe(new)).select(
+            F.lit(name).alias("table_name"),
+            F.col(key).cast("string").alias("row_key"),
+            F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated").alias("outcome"),
+            F.array_compact(F.when(old != new, differing).otherwise(F.array())).alias("changed_columns"),
+        )
+
     def flattened(self) -> DataFrame:
         """One wide row per specimen with its trip, the trip's person and its dataset."""
         trips = self.published("cluster").selectExpr(
@@ -132,29 +157,31 @@ class LinkedTables:
         names = self.published("profile").selectExpr("object AS profile_object", "family", "given")
         holders = self.published("dataset").selectExpr("datasetkey", "name AS dataset_name", "license", "source_url")
         specimens = self.published("occ").select("gbifid", "scientificname", "profile_id", TRIP, "datasetkey")
-        with_trips = join_hot(specimens, join_hot(trips, names, "profile_object", "left"), TRIP, "left")
+        with_trips = join_salted(specimens, join_hot(trips, names, "profile_object", "left"), TRIP, "left")
         return join_hot(with_trips, holders, "datasetkey", "left").select(
             "gbifid", "scientificname", "profile_id", *trips.columns, "family", "given", *holders.columns
         )
 
 
 def build(collection: Collection, folder: str) -> LinkedTables:
-    """Store the verified claims and then the five tables, skipping every stage that is up to date.
+    """Store the verified claims, the trips' people and then the five tables, skipping what is up to date.
 
-    Delimited inputs are first copied to Parquet, since the later stages read them several times.
+    Delimited inputs are first stored as Parquet, so that a resumed build does not parse them again.
     """
     stages, inputs = _Stages(collection, folder), collection.inputs
     check_inputs(collection)
     for name in filter(inputs.is_delimited, _INPUTS):
-        inputs.read_from_copy(name, stages.run(f"inputs/{name}", inputs.read(name), [name]))
-    verified = stages.run(VERIFIED, collection.verified_with_trip, _VERIFICATION_INPUTS)
+        inputs.read_from_copy(name, stages.run(f"inputs/{name}", partial(inputs.read, name), [name]))
+    verified = stages.run(VERIFIED, lambda: collection.verified_with_trip, _VERIFICATION_INPUTS)
+    evidence = attribution.trip_evidence(verified)
+    consensus = stages.run(TRIP_PEOPLE, partial(attribution.trip_consensus, evidence, collection.names), _NAMING_INPUTS)
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
         table = TABLES[name]
-        ordered = rows.sortWithinPartitions("key_status", table.sorted_by or table.key)
+        ordered = partial(in_ranges, rows, *filter(None, ["key_status", table.sorted_by, table.key]))
         return stages.run(name, ordered, table.inputs, partition_by=["key_status"])
 
-    drafts = draft_tables(collection, collection.specimens, collection.summaries, verified)
+    drafts = draft_tables(collection, collection.specimens, collection.summaries, verified, consensus=consensus)
     stored = run_together(collection.spark, *(partial(publish, name, rows) for name, rows in drafts.items()))
     return LinkedTables(dict(zip(drafts, stored)))
 
@@ -162,8 +189,8 @@ def build(collection: Collection, folder: str) -> LinkedTables:
 def check_inputs(collection: Collection) -> None:
     """Raise an ``InputError`` now if an input of the build is absent or lacks a column, not hours into it."""
     for name in _INPUTS:
-        collection.inputs.read(name)
-    collection.inputs.read("occurrences", required=(*keys.EVENT_FIELDS, "datasetkey"))
+        collection.inputs.require(name)
+    collection.inputs.require("occurrences", (*keys.EVENT_FIELDS, "datasetkey"))
 
 
 class _Stages:
@@ -178,14 +205,16 @@ class _Stages:
         # The files are listed before any is read, so one that changes in between is noticed by the next build.
         self._stamp(sorted({name for table in TABLES.values() for name in table.inputs}))
 
-    def run(self, name: str, rows: DataFrame, depends_on: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+    def run(
+        self, name: str, rows: Callable[[], DataFrame], depends_on: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """The stage's stored rows, written now unless they are up to date."""
         stored, stamp = StoredTable(self._collection.spark, f"{self._folder}/{name}"), self._stamp(depends_on)
         if stored.has_stamp(stamp):
             log.info("%s is up to date", name)
             return stored.read()
         log.info("building %s", name)
-        return stored.replace(rows, partition_by=partition_by, stamp=stamp)
+        return stored.replace(rows(), partition_by=partition_by, stamp=stamp)
 
     def _stamp(self, tables: Sequence[str]) -> str | None:
         inputs = self._collection.inputs

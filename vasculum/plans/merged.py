@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vasculum.columns import DELETED
@@ -14,66 +14,112 @@ from vasculum.sources.stored import StoredTable
 BATCHES_BEFORE_FOLDING = 32
 
 _MERGE_NUMBER = "_merge_number"
+_BUCKET = "key_bucket"
 
 
 class MergedTable:
-    """A starting table and the changes made to it since, combined when read.
+    """A starting table and the changes made to it, combined when read.
 
     For each key, the change that is greatest in the ``version`` columns (or else was merged last) replaces
     all starting rows of that key, or removes them if its ``is_deleted`` is true. A merge costs as much as its
     changes, not as much as the table, and versioned changes can be merged twice or in any order.
+
+    With ``bucket_by``, a key column, rows are stored in a folder per hash bucket, one for each shuffle partition.
+    Reading given values of that column then opens only their buckets.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], version: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        version: Sequence[str] = (),
+        bucket_by: str | None = None,
+    ) -> None:
+        self._spark = spark
         self._start = StoredTable(spark, f"{folder}/start")
         self._folder = folder
         self._key = list(key)
         self._version = [*version, _MERGE_NUMBER]
+        self._bucket_by = bucket_by
+        self._partition_by = [_BUCKET] if bucket_by else []
 
     @property
     def exists(self) -> bool:
         return self._start.current() is not None
 
-    def begin(self, rows: DataFrame, stamp: str | None = None) -> None:
-        """Start afresh from these rows, unless the table was already started under this stamp."""
-        if not self._start.has_stamp(stamp):
-            self._start.replace(rows, stamp=stamp)
+    @property
+    def has_changes(self) -> bool:
+        return self._changes().current() is not None
+
+    def is_started(self, stamp: str | None) -> bool:
+        """Whether the starting rows were stored under this stamp."""
+        return self._start.has_stamp(stamp)
+
+    def begin(self, rows: DataFrame, stamp: str | None = None, *, forget_changes: bool = False) -> None:
+        """Make these the starting rows, unless they already are by the stamp.
+
+        Earlier changes apply to the new rows as they did to the old, unless they are to be forgotten.
+        """
+        if self.is_started(stamp) and not forget_changes:
+            return
+        layout = {"log": 1, "buckets": int(self._spark.conf.get("spark.sql.shuffle.partitions"))}
+        if start := self._start.current():
+            layout = layout | {"log": start.notes["log"] + 1} if forget_changes else start.notes
+        self._start.replace(self._filed(rows, layout), partition_by=self._partition_by, stamp=stamp, notes=layout)
 
     def merge(self, changes: DataFrame, stamp: str | None = None) -> None:
         """Add a batch of changes. Repeating the latest merge under the same stamp adds nothing."""
-        log = self._changes()
+        log, layout = self._changes(), self._layout()
         latest = log.current()
         if latest and latest.number - latest.since >= BATCHES_BEFORE_FOLDING:
-            log.replace(latest_per_key(log.read(), self._key, self._version), stamp=latest.stamp)
+            folded = self._filed(latest_per_key(log.read(), self._key, self._version), layout)
+            log.replace(folded, partition_by=self._partition_by, stamp=latest.stamp)
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        log.append(changes.withColumn(_MERGE_NUMBER, F.lit(latest.number if latest else 0)), stamp=stamp)
+        numbered = changes.withColumn(_MERGE_NUMBER, F.lit(latest.number if latest else 0))
+        log.append(self._filed(numbered, layout), partition_by=self._partition_by, stamp=stamp)
 
     def starting_rows(self) -> DataFrame:
-        return self._start.read()
+        return self._start.read().drop(_BUCKET)
 
-    def deciding_changes(self, only: DataFrame | None = None) -> DataFrame:
+    def deciding_changes(self) -> DataFrame:
         """The winning change of every changed key, deletions included."""
-        return latest_per_key(_narrowed(self._changes().read(), only), self._key, self._version).drop(_MERGE_NUMBER)
+        return self._deciding(self._changes().read().drop(_BUCKET))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The rows in force. Columns that only changes have are null in rows that never changed.
 
         ``only`` narrows the result to given values of columns that the key determines.
         """
-        start = _narrowed(self.starting_rows(), only)
-        if self._changes().current() is None:
+        stored = [self._start.read(), *([self._changes().read()] if self.has_changes else [])]
+        start, *changes = (rows.drop(_BUCKET) for rows in (stored if only is None else self._narrowed(stored, only)))
+        if not changes:
             return start
-        deciding = self.deciding_changes(only)
+        deciding = self._deciding(*changes)
         untouched = join_hot(start, deciding.select(self._key), self._key, "left_anti").select(start.columns)
         return untouched.unionByName(deciding.where(f"NOT {DELETED}").drop(DELETED), allowMissingColumns=True)
 
-    def _changes(self) -> StoredTable:
+    def _deciding(self, changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, self._key, self._version).drop(_MERGE_NUMBER)
+
+    def _narrowed(self, stored: list[DataFrame], only: DataFrame) -> list[DataFrame]:
+        if self._bucket_by in only.columns:
+            touched = [bucket for (bucket,) in only.select(self._bucket(self._layout())).distinct().collect()]
+            stored = [rows.where(F.col(_BUCKET).isin(touched)) for rows in stored]
+        return [join_hot(rows, only, only.columns, "left_semi").select(rows.columns) for rows in stored]
+
+    def _filed(self, rows: DataFrame, layout: dict) -> DataFrame:
+        return rows.withColumn(_BUCKET, self._bucket(layout)).hint("rebalance", _BUCKET) if self._bucket_by else rows
+
+    def _bucket(self, layout: dict) -> Column:
+        return F.pmod(F.xxhash64(self._bucket_by), F.lit(layout["buckets"]))
+
+    def _layout(self) -> dict:
         start = self._start.current()
         if start is None:
             raise FileNotFoundError(f"no starting table in {self._folder}")
-        return StoredTable(self._start.spark, f"{self._folder}/changes-{start.number}")
-
+        return start.notes
 
-def _narrowed(rows: DataFrame, only: DataFrame | None) -> DataFrame:
-    return rows if only is None else join_hot(rows, only, only.columns, "left_semi").select(rows.columns)
+    def _changes(self) -> StoredTable:
+        return StoredTable(self._spark, f"{self._folder}/changes-{self._layout()['log']}")

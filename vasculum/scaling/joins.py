@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vasculum.columns import quoted
+from vasculum.sources.scratch import materialize
 
 
 def join_hot(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,6 +23,37 @@ def join_hot(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how:
     return _unpartitioned(rows.join(_unpartitioned(other, keys), keys, how), keys)
 
 
+def join_salted(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left equi-join that splits the hot keys of ``rows`` itself, whatever the session's skew settings.
+
+    Adaptive execution judges skew by compressed bytes, and the narrow rows of a hot key compress so well that it
+    can miss them. So unless ``other`` is small enough for Spark to broadcast, the keys are counted first. Each key
+    with more than a partition's share of the rows, null included, is dealt over as many salts as it has shares.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if _will_be_broadcast(other):
+        return join_hot(rows, other, keys, how)
+
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*map(quoted, keys))
+    counts = rows.groupBy(key_hash.alias("_hot")).count()
+    shares = F.ceil(F.col("count") * partitions / counts.agg(F.sum("count")).scalar())
+    # Fewer keys than there are partitions can each have more than a partition's share.
+    hot = F.broadcast(materialize(counts.select("_hot", shares.alias("_salts")).where("_salts > 1")))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(hot, key_hash == F.col("_hot"), "left").fillna(1, ["_salts"])
+        return marked.selectExpr(*map(quoted, side.columns), f"{salt} AS _salt")
+
+    dealt = with_salt(rows, f"pmod(xxhash64({', '.join(map(quoted, rows.columns))}), _salts)")
+    return join_hot(dealt, with_salt(other, "explode(sequence(0, _salts - 1))"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimated_bytes)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _unpartitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     # greatest(k, k) is k, but the planner does not carry a partitioning through it.
     template = {True: "greatest({0}, {0}) AS {0}", False: "{0}"}

@@ -114,6 +114,23 @@ def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], limi
     return numbered.where(F.col("position") <= limit).withColumn("position", F.expr("bigint(position)"))
 
 
+def lower_medians(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each group's number of ``rows`` and, under their own names, the exact lower medians of non-null columns."""
+    values = rows.unpivot(list(group), list(columns), "_column", "_value")
+    counted = values.groupBy(*group, "_column", "_value").agg(F.expr("count(*) AS _equal"))
+    ranked = in_order(counted, [*group, "_column"], ["_value"]).with_running(
+        _lower=Running("sum", "_equal"), _higher=Running("sum", "_equal", following=True)
+    )
+    middle = (
+        ranked.result()
+        .selectExpr("*", "_lower + _equal + _higher AS rows")
+        .where("(rows + 1) DIV 2 BETWEEN _lower + 1 AND _lower + _equal")
+    )
+    return middle.groupBy(*group, "rows").agg(
+        *(F.max(F.when(F.col("_column") == name, F.col("_value"))).alias(name) for name in columns)
+    )
+
+
 def with_nearest(rows: DataFrame, known: DataFrame, group: str, along: str, row_id: str) -> DataFrame:
     """An as-of join in both directions: give each row its neighbours among the known rows of its group.
 

@@ -15,10 +15,6 @@ SETTINGS = {
     # shrinks exact copies some two hundredfold, which would hide them; this one stops at about twenty.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.io.compression.codec": "snappy",
-    # Keeps streaming state on disk instead of on the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,33 +1,60 @@
 """Comma-separated exports from which one trip can be fetched without reading the others.
 
-A folder per trip would mean billions of tiny files, so trips share numbered shelves.
+A folder per trip would mean billions of tiny files, so trips share numbered shelves. A shelf is sorted by trip and
+cut into files of bounded size, and a list of contents says which range of trips each file holds.
 """
 
+from dataclasses import replace
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vasculum.columns import TRIP
-from vasculum.sources.formats import CSV
-from vasculum.sources.stored import StoredTable
+from vasculum.sources.formats import CSV, PARQUET
+from vasculum.sources.stored import StoredTable, Version
+
+ROWS_PER_FILE = 200_000
 
 _SHELF = "shelf"
+_CONTENTS = f"file string, {_SHELF} bigint, first_trip bigint, last_trip bigint"
 
 
 def write_trip_exports(rows: DataFrame, folder: str | None, shelves: int | None = None) -> DataFrame:
     """Replace the exports in a folder and return what they hold. By default there is a shelf per shuffle partition."""
-    spark = rows.sparkSession
-    shelves = shelves or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    exports = StoredTable(rows.sparkSession, folder)
+    shelves = shelves or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def list_contents(version: Version) -> None:
+        by_file = exports.read(version).groupBy(F.col("_metadata.file_path").alias("file"), _SHELF)
+        contents = by_file.agg(F.min(TRIP).alias("first_trip"), F.max(TRIP).alias("last_trip"))
+        PARQUET.write(contents, _contents_path(exports, version))
+
     # Rebalancing gives each shelf few files, yet spreads the shelf of a huge trip over several tasks.
     shelved = rows.withColumn(_SHELF, F.pmod(TRIP, F.lit(shelves))).hint("rebalance", _SHELF)
-    written = StoredTable(spark, folder).replace(
-        shelved.sortWithinPartitions(_SHELF, TRIP), CSV, partition_by=[_SHELF], notes={"shelves": shelves}
+    written = exports.replace(
+        shelved.sortWithinPartitions(_SHELF, TRIP),
+        replace(CSV, rows_per_file=ROWS_PER_FILE),
+        partition_by=[_SHELF],
+        notes={"shelves": shelves},
+        before_commit=list_contents,
     )
     return written.drop(_SHELF)
 
 
 def fetch_trip_export(spark: SparkSession, folder: str, trip_id: int) -> DataFrame:
-    """The exported rows of one trip, read from its shelf alone."""
+    """The exported rows of one trip, read from only those files that can hold it."""
     exports = StoredTable(spark, folder)
     version = exports.current()
-    shelf = exports.read(version).where(F.col(_SHELF) == trip_id % version.notes["shelves"])
-    return shelf.where(F.col(TRIP) == trip_id).drop(_SHELF)
+    if version is None:
+        raise FileNotFoundError(f"no finished exports in {folder}")
+    contents = spark.read.schema(_CONTENTS).parquet(_contents_path(exports, version))
+    shelf = trip_id % version.notes["shelves"]
+    holding = contents.where(f"{_SHELF} = {shelf} AND {trip_id:d} BETWEEN first_trip AND last_trip").collect()
+    schema = StructType([column for column in StructType.fromJson(version.schema) if column.name != _SHELF])
+    return CSV.read(spark, [unquote(entry.file) for entry in holding], schema).where(F.col(TRIP) == trip_id)
+
+
+def _contents_path(exports: StoredTable, version: Version) -> str:
+    return f"{exports.path(version.number)}/_contents/files"

@@ -3,18 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vasculum.columns import quoted
-from vasculum.functions.fields import field_count
-
 # Spark reads a quoted empty field as null unless null has another spelling. This one is a Unicode
 # noncharacter, which no text holds, so only an unquoted empty field is null and 'NA' stays a country.
 _NO_SUCH_TEXT = chr(0xFFFF) * 2
-_UNEVEN_LINE = "_uneven_line"
 
 
 @dataclass(frozen=True)
@@ -23,6 +17,7 @@ class FileFormat:
 
     separator: str | None = None
     compression: str | None = None
+    rows_per_file: int | None = None
 
     @property
     def name(self) -> str:
@@ -48,12 +43,13 @@ class FileFormat:
         return {**self._dialect, "multiLine": True, "nullValue": _NO_SUCH_TEXT, "enforceSchema": False}
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-        """Read files that are known to have this schema."""
-        return spark.read.load(list(paths), self.name, schema, **self.read_options)
+        """Read files that ``write`` made from rows of this schema, from any number of its folders."""
+        return spark.read.load(list(paths), self.name, schema, ignoreInvalidPartitionPaths=True, **self.read_options)
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-        """Write rows to a new folder, one file per task."""
-        options = {**self._dialect, **({"compression": self.compression} if self.compression else {})}
+        """Write rows to a new folder: one file per task, or more to keep within ``rows_per_file``."""
+        optional = {"compression": self.compression, "maxRecordsPerFile": self.rows_per_file}
+        options = self._dialect | {name: value for name, value in optional.items() if value}
         rows.write.save(path, self.name, partitionBy=list(partition_by), **options)
 
 
@@ -70,30 +66,3 @@ def format_of(path: str) -> FileFormat:
     """The format that the name of a file or folder announces; Parquet if it announces none."""
     name = path.rstrip("/").lower()
     return next((found for suffix, found in SUFFIXES.items() if name.endswith(suffix)), PARQUET)
-
-
-def read_delimited(spark: SparkSession, path: str, file_format: FileFormat, line_breaks: bool = True) -> DataFrame:
-    """Read delimited files from outside as text columns named by the header.
-
-    Lines with too many fields are skipped, since their values have slipped into the wrong columns.
-    Short lines are padded with nulls. Each file is read by one task, because a quoted value may hold
-    line breaks, so the rows of a few large files are spread over the cluster at once. Pass
-    ``line_breaks=False`` for uncompressed files known to have none, and Spark splits the files themselves.
-    """
-    reader = spark.read.options(**{**file_format.read_options, "multiLine": line_breaks})
-    rows = load_without_long_lines(reader, path, reader.csv(path).schema, file_format.separator)
-    cores = spark.sparkContext.defaultParallelism
-    one_task_per_file = line_breaks or file_format.compression
-    return rows.repartition(cores) if one_task_per_file and len(rows.inputFiles()) < cores else rows
-
-
-def load_without_long_lines(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, separator: str
-) -> DataFrame:
-    """Load delimited files, as a table or a stream, leaving out lines with more fields than the schema."""
-    reader = reader.options(columnPruning=False, columnNameOfCorruptRecord=_UNEVEN_LINE)
-    lines = reader.csv(path, StructType(list(schema)).add(_UNEVEN_LINE, "string"))
-    too_long = field_count(_UNEVEN_LINE, separator) > len(schema)
-    # Spark refuses a scan of nothing but the uneven lines, as a count would be, so the filter names a column.
-    first = F.col(quoted(schema.names[0]))
-    return lines.where(F.coalesce(~too_long, first.isNull() | first.isNotNull())).drop(_UNEVEN_LINE)

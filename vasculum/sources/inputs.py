@@ -2,26 +2,33 @@
 
 import hashlib
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from vasculum.columns import quoted
+from vasculum.columns import TRIP, quoted
 from vasculum.functions.numbers import truth_value, whole_number
 from vasculum.sources import files
-from vasculum.sources.formats import PARQUET, SUFFIXES, format_of, load_without_long_lines, read_delimited
+from vasculum.sources.delimited import column_names, read_delimited
+from vasculum.sources.formats import PARQUET, SUFFIXES, format_of
 from vasculum.sources.lines import read_lines
-from vasculum.sources.schemas import SCHEMAS
-from vasculum.sources.stored import StoredTable
+from vasculum.sources.schemas import RESULTS, SCHEMAS, InputError
+from vasculum.sources.stored import FOLDER_PATTERN, StoredTable, write_number
 
 Locations = str | os.PathLike | Mapping[str, str | os.PathLike | DataFrame]
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
-class InputError(ValueError):
-    """An input is absent or lacks a required column."""
+
+@dataclass(frozen=True)
+class Feed:
+    """A growing input: a stream of ``arrivals``, and the function that gives the ``rows`` of a batch of them."""
+
+    arrivals: DataFrame
+    rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
 
 
 def find_tables(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -41,12 +48,10 @@ class Inputs:
 
     A location is a Parquet or delimited file or folder, the output folder of an earlier job, or a
     DataFrame such as ``spark.table(...)``. ``occurrence_lines`` may also be a folder of text files.
-    Pass ``line_breaks=False`` if no delimited value holds one, so that large files can be split.
     """
 
-    def __init__(self, spark: SparkSession, locations: Locations, line_breaks: bool = True) -> None:
+    def __init__(self, spark: SparkSession, locations: Locations) -> None:
         self.spark = spark
-        self._line_breaks = line_breaks
         if not isinstance(locations, Mapping):
             locations = find_tables(spark, os.fspath(locations))
         if unknown := sorted(set(locations) - set(SCHEMAS)):
@@ -60,42 +65,65 @@ class Inputs:
 
     def read(self, table: str, required: Sequence[str] | None = None) -> DataFrame:
         """Read a table with its declared columns typed and in lower case, and other columns as they are."""
+        self.require(table, required)
+        return self._table(table)
+
+    def require(self, table: str, columns: Sequence[str] | None = None) -> None:
+        """Raise an ``InputError`` unless the table has these columns, or else its required ones. No row is read."""
         location = self._location(table)
-        if table not in self._tables:
-            rows = location if isinstance(location, DataFrame) else self._load(table, location)
-            self._tables[table] = _with_declared_types(rows, SCHEMAS[table].types)
-        present = {name.lower() for name in self._tables[table].columns}
-        required = SCHEMAS[table].required if required is None else required
-        if missing := [name for name in required if name.lower() not in present]:
+        if table not in self._tables and self.is_delimited(table):
+            present = column_names(self.spark, [location], format_of(location))
+        else:
+            present = self._table(table).columns
+        columns = SCHEMAS[table].required if columns is None else columns
+        if missing := [name for name in columns if name.lower() not in map(str.lower, present)]:
             raise InputError(f"input {table} lacks the required column {', '.join(missing)} (read from {location})")
-        return self._tables[table]
+
+    def replaced(self, **tables: DataFrame) -> Locations:
+        """These inputs with other rows for some tables, and without the supplied results that the old rows gave."""
+        return {name: location for name, location in self._locations.items() if name not in RESULTS} | tables
 
     def is_delimited(self, table: str) -> bool:
+        """Whether a table is given as delimited files that have to be parsed."""
         location = self._location(table)
-        return not isinstance(location, DataFrame) and format_of(location) != PARQUET
+        if isinstance(location, DataFrame) or table == "occurrence_lines" or format_of(location) == PARQUET:
+            return False
+        return StoredTable(self.spark, location).current() is None
 
     def read_from_copy(self, table: str, copy: DataFrame) -> None:
         """Let later reads of a table use a copy of it that is cheaper to scan."""
         self._tables[table] = copy
 
-    def stream(self, table: str, files_per_batch: int) -> DataFrame:
-        """Read a table's files as they appear. Delimited ones must have exactly the declared columns, in order."""
+    def feed(self, table: str, files_per_batch: int) -> Feed:
+        """Follow a table's files as they appear, or the writes to a stored table as they finish.
+
+        Parquet rows are streamed with the declared schema. Otherwise only the names of new files are, and each batch
+        is then read just as ``read`` would.
+        """
         location = self._location(table)
         if isinstance(location, DataFrame):
             if not location.isStreaming:
                 raise InputError(f"input {table} must be a file, a folder or a streaming DataFrame")
-            return location
-        file_format = format_of(location)
+            return Feed(location)
+
+        stored = StoredTable(self.spark, location)
+        is_stored = stored.current() is not None
+        watched = f"{stored.folder}/{FOLDER_PATTERN}.json" if is_stored else location
         if not files.is_folder(self.spark, location):
             # A file stream takes a folder or a pattern, so a single file is written as a pattern.
             folder, slash, name = location.rpartition("/")
-            location = f"{folder}{slash}{{{name}}}"
+            watched = f"{folder}{slash}{{{name}}}"
         # By default Spark ignores a file that is a week older than the newest, but a late file must count.
-        options = {**file_format.read_options, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-        reader, schema = self.spark.readStream.options(**options), StructType.fromDDL(SCHEMAS[table].ddl)
-        if file_format == PARQUET:
-            return reader.schema(schema).parquet(location)
-        return load_without_long_lines(reader, location, schema, file_format.separator)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        if not is_stored and not self._is_text(table, location):
+            return Feed(reader.schema(SCHEMAS[table].ddl).parquet(watched))
+
+        def rows_of(arrived: DataFrame) -> DataFrame:
+            paths = [file.path for file in arrived.collect()]
+            rows = stored.added_by(list(map(write_number, paths))) if is_stored else self._read_text(table, paths)
+            return _with_declared_types(rows, SCHEMAS[table].types)
+
+        return Feed(reader.load(watched, "binaryFile", _FILE_COLUMNS).select("path"), rows_of)
 
     def fingerprint(self, *tables: str) -> str | None:
         """A text that changes whenever a file of these tables does; None if one is given as a DataFrame."""
@@ -107,15 +135,26 @@ class Inputs:
             self._fingerprints.update({table: digests.get(table, 0) for table in unseen})
         return hashlib.sha256(repr([(table, self._fingerprints[table]) for table in tables]).encode()).hexdigest()
 
+    def _table(self, table: str) -> DataFrame:
+        if table not in self._tables:
+            location = self._location(table)
+            rows = location if isinstance(location, DataFrame) else self._load(table, location)
+            self._tables[table] = _with_declared_types(rows, SCHEMAS[table].types)
+        return self._tables[table]
+
     def _load(self, table: str, path: str) -> DataFrame:
         stored = StoredTable(self.spark, path)
         if version := stored.current():
             return stored.read(version)
-        if table == "occurrence_lines" and not _holds_parquet(self.spark, path):
-            return read_lines(self.spark, path)
-        if (file_format := format_of(path)) == PARQUET:
-            return self.spark.read.parquet(path)
-        return read_delimited(self.spark, path, file_format, self._line_breaks)
+        return self._read_text(table, [path]) if self._is_text(table, path) else self.spark.read.parquet(path)
+
+    def _is_text(self, table: str, path: str) -> bool:
+        return not _holds_parquet(self.spark, path) if table == "occurrence_lines" else format_of(path) != PARQUET
+
+    def _read_text(self, table: str, paths: Sequence[str]) -> DataFrame:
+        if table == "occurrence_lines":
+            return read_lines(self.spark, paths)
+        return read_delimited(self.spark, paths, format_of(self._location(table)))
 
     def _listing(self, table: str) -> DataFrame:
         found = self.spark.read.load(self._location(table), "binaryFile", recursiveFileLookup=True)
@@ -133,9 +172,10 @@ def _holds_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def _with_declared_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Trip ids that are already repaired stay numbers, so that filters on them reach the files."""
     for name, found in rows.dtypes:
         declared = types.get(name.lower())
-        if declared and declared != found:
+        if declared and declared != found and (name.lower(), found) != (TRIP, "bigint"):
             rows = rows.withColumn(name.lower(), _converted(name, declared))
         elif declared and name != name.lower():
             rows = rows.withColumnRenamed(name, name.lower())

@@ -1,18 +1,53 @@
-"""Delivered text files as a table of raw lines."""
+"""Text files as tables of numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files under a path, with a ``line_id`` that rises within each file.
+from vasculum.scaling.joins import join_hot
+from vasculum.sources.scratch import materialize
 
-    A file's modification time stands in for both the time of export and the time of delivery.
+# A date in a file name, with or without separators and a time of day: 2026-03-01, 20260301T1430, ...
+_DATE_IN_NAME = r"(?<!\d)(?:19|20)\d\d-?\d\d-?\d\d(?:[T_-]?\d\d[:-]?\d\d(?:[:-]?\d\d)?)?(?!\d)"
+
+
+def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each ``line`` with its ``number`` from 1, and its ``file``, ``file_name`` and ``modified_at``.
+
+    Large uncompressed files are read in blocks by many tasks. Numbers follow from the line counts of the blocks.
+    """
+    scanned = materialize(
+        spark.read.text(list(paths), lineSep="\n").selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_name AS file_name",
+            "_metadata.file_modification_time AS modified_at",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS serial",
+            "value AS line",
+        )
+    )
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file").orderBy("block"))
+    blocks = materialize(scanned.groupBy("file", "block").agg((lines_so_far - F.max("serial")).alias("shift")))
+    return join_hot(scanned, blocks, ["file", "block"]).selectExpr(
+        "file", "file_name", "modified_at", "serial + shift AS number", "line"
+    )
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Delivered files as raw lines.
+
+    ``line_id`` depends only on the file's name and rises with the line's number, so it is the same whenever and with
+    whatever other files a line is read. ``exported_at`` is the date and time in the file's name. Only for a name
+    without one does the modification time, which copying may change, stand in.
     """
-    modified = "to_timestamp_ntz(_metadata.file_modification_time)"
-    return spark.read.text(path, lineSep="\n").selectExpr(
-        "monotonically_increasing_id() AS line_id",
-        "_metadata.file_name AS file_name",
-        f"convert_timezone('UTC', {modified}) AS exported_at",
-        f"convert_timezone('UTC', {modified}) AS delivered_at",
-        r"regexp_replace(value, r'\r\z', '') AS line",
+    modified = "convert_timezone('UTC', to_timestamp_ntz(modified_at))"
+    digits = f"regexp_replace(regexp_substr(file_name, r'{_DATE_IN_NAME}'), '[^0-9]', '')"
+    named = f"try_cast(regexp_replace(rpad({digits}, 14, '0'), '(.{{4}})(..)(..)(..)(..)', '$1-$2-$3 $4:$5:')"
+    return numbered_lines(spark, paths).selectExpr(
+        "shiftrightunsigned(xxhash64(file_name), 2) + number AS line_id",
+        "file_name",
+        f"coalesce({named} AS TIMESTAMP_NTZ), {modified}) AS exported_at",
+        f"{modified} AS delivered_at",
+        r"regexp_replace(line, r'\r\z', '') AS line",
     )

@@ -3,6 +3,10 @@
 from dataclasses import dataclass
 
 
+class InputError(ValueError):
+    """An input is absent, lacks a required column or contradicts itself."""
+
+
 @dataclass(frozen=True)
 class TableSchema:
     """Column types by name, and the columns without which the table is of no use.
@@ -21,6 +25,9 @@ class TableSchema:
 
 _PAYLOADS = TableSchema("id string, payload string", required=("id", "payload"))
 
+# Results of earlier jobs. When one is supplied, it is used instead of being worked out again.
+RESULTS = ("verified_claims", "people")
+
 SCHEMAS = {
     "occurrences": TableSchema(
         """gbifid bigint, institutionid string, basisofrecord string, catalognumber string,
@@ -77,7 +84,6 @@ SCHEMAS = {
         "cluster_stage1_id string, profile string",
         required=("cluster_stage1_id", "profile"),
     ),
-    # Results of earlier jobs. When one is supplied, it is used instead of being worked out again.
     "verified_claims": TableSchema(
         "subject bigint, predicate string, object string, family_name_agreement boolean",
         required=("subject", "predicate", "object", "family_name_agreement"),

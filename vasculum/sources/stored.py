@@ -7,8 +7,8 @@ writer at a time.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,19 +18,29 @@ from vasculum.sources import files
 from vasculum.sources.formats import PARQUET, FileFormat
 from vasculum.sources.scratch import scratch_path
 
-_FOLDER_PATTERN = "v" + "[0-9]" * 8
+FOLDER_PATTERN = "v" + "[0-9]" * 8
+
+# So many folders of one generation are compacted into one of the next. A row is thus rewritten, and a table's
+# folders grow, only with the logarithm of the number of appends.
+FOLDERS_PER_COMPACTION = 16
 
 
 @dataclass(frozen=True)
 class Version:
-    """The record of one finished write. The table consists of all finished writes from ``since`` on."""
+    """The record of one finished write.
+
+    ``since`` is the write that last replaced the table. ``parts`` has the number and generation of every folder that
+    holds its rows. A ``compaction`` adds no rows.
+    """
 
     number: int
     since: int
+    parts: list[tuple[int, int]]
     schema: dict
     file_format: dict
-    stamp: str | None
-    notes: dict
+    stamp: str | None = None
+    notes: dict = field(default_factory=dict)
+    compaction: bool = False
 
 
 class StoredTable:
@@ -40,40 +50,42 @@ class StoredTable:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_path(spark)
 
-    def history(self) -> Iterator[Version]:
-        """The finished writes, newest first."""
-        for number in reversed(self._numbers(".json")):
-            yield Version(**json.loads(files.read_text(self.spark, f"{self._path(number)}.json")))
+    def version(self, number: int) -> Version:
+        return Version(**json.loads(files.read_text(self.spark, f"{self.path(number)}.json")))
 
     def current(self) -> Version | None:
-        return next(self.history(), None)
+        finished = self._numbers(".json")
+        return self.version(finished[-1]) if finished else None
 
     def has_stamp(self, stamp: str | None) -> bool:
         """Whether the latest write was made under this stamp."""
         current = self.current()
         return stamp is not None and current is not None and current.stamp == stamp
 
-    def paths(self, version: Version) -> list[str]:
-        """The folders that hold the rows of a version."""
-        return [self._path(number) for number in self._numbers(".json") if version.since <= number <= version.number]
+    def path(self, number: int) -> str:
+        """The folder of one write."""
+        return f"{self.folder}/v{number:08d}"
 
     def superseded(self) -> list[str]:
-        """The folders of replaced and abandoned writes, which the current version does not need."""
+        """The folders of replaced, compacted and abandoned writes, which the current version does not need."""
         current = self.current()
         if current is None:
             return []
-        needed = set(self.paths(current))
-        earlier = (self._path(number) for number in self._numbers() if number < current.number)
-        return [path for path in earlier if path not in needed]
+        needed = {number for number, _ in current.parts}
+        return [self.path(number) for number in self._numbers() if number < current.number and number not in needed]
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one. Later writes do not affect the result."""
         version = version or self.current()
         if version is None:
             raise FileNotFoundError(f"no finished table in {self.folder}")
-        schema = StructType.fromJson(version.schema)
-        rows = FileFormat(**version.file_format).read(self.spark, self.paths(version), schema)
-        return rows.selectExpr(*map(quoted, schema.names))
+        return self._read_folders(version, [number for number, _ in version.parts])
+
+    def added_by(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows that these finished writes brought into the current table."""
+        current = self.current()
+        adding = [number for number in numbers if number >= current.since and not self.version(number).compaction]
+        return self._read_folders(current, adding)
 
     def replace(
         self,
@@ -83,36 +95,70 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         stamp: str | None = None,
         notes: Mapping[str, object] | None = None,
+        before_commit: Callable[[Version], None] | None = None,
     ) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        return self.read(self._write(rows, file_format, partition_by, None, stamp, notes or {}))
+        version = self._write(rows, file_format, partition_by, stamp=stamp, notes=dict(notes or {}))
+        if before_commit:
+            before_commit(version)
+        return self.read(self._commit(version))
 
-    def append(self, rows: DataFrame, *, stamp: str | None = None) -> None:
+    def append(self, rows: DataFrame, *, partition_by: Sequence[str] = (), stamp: str | None = None) -> None:
         """Add rows to a Parquet table. Repeating the latest append under the same stamp adds nothing."""
         current = self.current()
-        if current is None or stamp is None or current.stamp != stamp:
-            self._write(rows, PARQUET, (), current.since if current else None, stamp, {})
+        if current and stamp is not None and current.stamp == stamp:
+            return
+        earlier = {"kept": current.parts, "since": current.since} if current else {}
+        current = self._commit(self._write(rows, PARQUET, partition_by, stamp=stamp, **earlier))
+        while True:
+            generation = current.parts[-1][1]
+            youngest = [number for number, own in current.parts if own == generation]
+            if len(youngest) < FOLDERS_PER_COMPACTION:
+                return
+            compacted = self._write(
+                self._read_folders(current, youngest).hint("rebalance", *partition_by),
+                PARQUET,
+                partition_by,
+                kept=current.parts[: -len(youngest)],
+                since=current.since,
+                generation=generation + 1,
+                stamp=stamp,
+                compaction=True,
+            )
+            current = self._commit(compacted)
 
     def _write(
         self,
         rows: DataFrame,
         file_format: FileFormat,
         partition_by: Sequence[str],
-        since: int | None,
-        stamp: str | None,
-        notes: Mapping[str, object],
+        *,
+        kept: Sequence[tuple[int, int]] = (),
+        since: int | None = None,
+        generation: int = 0,
+        **details: object,
     ) -> Version:
         number = max(self._numbers(), default=0) + 1
-        file_format.write(rows, self._path(number), partition_by)
-        version = Version(number, since or number, rows.schema.jsonValue(), asdict(file_format), stamp, dict(notes))
-        files.create_text(self.spark, f"{self._path(number)}.json", json.dumps(asdict(version)))
+        file_format.write(rows, self.path(number), partition_by)
+        parts = [*kept, (number, generation)]
+        return Version(number, since or number, parts, rows.schema.jsonValue(), asdict(file_format), **details)
+
+    def _commit(self, version: Version) -> Version:
+        files.create_text(self.spark, f"{self.path(version.number)}.json", json.dumps(asdict(version)))
         return version
 
+    def _read_folders(self, version: Version, numbers: Sequence[int]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        rows = FileFormat(**version.file_format).read(self.spark, list(map(self.path, numbers)), schema)
+        return rows.selectExpr(*map(quoted, schema.names))
+
     def _numbers(self, suffix: str = "") -> list[int]:
-        return [int(name[1:9]) for name in files.names_in(self.spark, self.folder, _FOLDER_PATTERN + suffix)]
+        return list(map(write_number, files.names_in(self.spark, self.folder, FOLDER_PATTERN + suffix)))
 
-    def _path(self, number: int) -> str:
-        return f"{self.folder}/v{number:08d}"
+
+def write_number(path: str) -> int:
+    """The number in the name of a write's folder or record."""
+    return int(path.rpartition("/")[2][1:9])
 
 
 def store(rows: DataFrame, folder: str | None, file_format: FileFormat = PARQUET) -> DataFrame:
@@ -123,3 +169,8 @@ def store(rows: DataFrame, folder: str | None, file_format: FileFormat = PARQUET
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder under which a job stores several tables: the given one, or one in scratch space."""
     return str(output).rstrip("/") if output else scratch_path(spark)
+
+
+def in_ranges(rows: DataFrame, *columns: str) -> DataFrame:
+    """Arrange rows for writing so that each file covers a range of its own, and a lookup can skip the others."""
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)

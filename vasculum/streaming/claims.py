@@ -5,33 +5,38 @@ from pyspark.sql import functions as F
 
 from vasculum.columns import DELETED, SURNAME, TRIP
 from vasculum.operators import attribution
-from vasculum.operators.claim_changes import daily_activity, invalid_changes, valid_changes
-from vasculum.operators.claims import COLLECTOR, claims_in_role, verify_claims
+from vasculum.operators.claim_changes import (
+    ACTIVITY_KEY,
+    claim_edits,
+    daily_activity,
+    dated_changes,
+    invalid_changes,
+    valid_changes,
+)
 from vasculum.plans.collection import Collection, Source
 from vasculum.plans.concurrency import run_together
-from vasculum.plans.ledger import ClaimLedger
+from vasculum.plans.ledger import ClaimLedger, StoredLabels
 from vasculum.plans.merged import MergedTable
+from vasculum.scaling.joins import join_hot
 from vasculum.sources.stored import StoredTable, output_folder
-from vasculum.streaming.running import CATCH_UP, Pace, held, in_batches, no_rows, run_streams
+from vasculum.streaming.running import CATCH_UP, Pace, follow, held, no_rows
 
 MAX_DELAY_HOURS = 7 * 24
 
 
-def _verified(collection: Collection, claims: DataFrame) -> DataFrame:
-    collected = claims_in_role(claims, COLLECTOR, collection.addresses)
-    return verify_claims(collected, collection.labels, collection.profiles)
-
-
 def stream_verify_claims(
     spark: SparkSession, source: Source, *, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Verify collector claims as they arrive, and append them to a stored table."""
     collection, folder = Collection.of(spark, source), output_folder(spark, output)
-    claims = collection.inputs.stream("claims", pace.files_per_batch)
-    verified = _verified(collection, claims).select("gbifid", "object", TRIP)
-    table = f"{folder}/verified_claims"
-    run_streams(folder, pace, verification=verified.writeStream.format("parquet").option("path", table))
-    return spark.read.schema(verified.schema).parquet(table)
+    labels = StoredLabels(collection, f"{folder}/labels")
+    verified = StoredTable(spark, f"{folder}/verified_claims")
+
+    def process(claims: DataFrame, stamp: str) -> None:
+        verified.append(labels.verify(claims).select("gbifid", "object", TRIP), stamp=stamp)
+
+    follow(collection.inputs.feed("claims", pace.files_per_batch), process, folder, pace)
+    return verified.read() if verified.current() else no_rows(spark, f"gbifid bigint, object string, {TRIP} bigint")
 
 
 def stream_specimen_attribution(
@@ -50,7 +55,7 @@ def stream_specimen_attribution(
         attributions.begin(attribution.claim_counts(ledger.at_start(), copies="copies"))
 
     def attribute_again(changes: DataFrame) -> None:
-        with held(ledger.verified_edits(changes)) as edits:
+        with held(ledger.verified_edits(claim_edits(changes))) as edits:
             ledger.merge(edits)
             touched = edits.select("gbifid").distinct()
             counts = attribution.claim_counts(ledger.in_force(touched), copies="copies")
@@ -61,8 +66,7 @@ def stream_specimen_attribution(
             spark, lambda: attribute_again(changes), lambda: quarantine.append(invalid_changes(changes), stamp=stamp)
         )
 
-    feed = collection.inputs.stream("claim_changes", pace.files_per_batch)
-    run_streams(folder, pace, attribution=in_batches(feed, process))
+    follow(collection.inputs.feed("claim_changes", pace.files_per_batch), process, folder, pace)
     return attributions.read()
 
 
@@ -76,22 +80,22 @@ def stream_trip_consensus(
     """
     collection, folder = Collection.of(spark, source), output_folder(spark, output)
     ballot = [TRIP, "object", SURNAME]
-    votes = MergedTable(spark, f"{folder}/votes", ballot)
+    labels = StoredLabels(collection, f"{folder}/labels")
+    votes = MergedTable(spark, f"{folder}/votes", ballot, bucket_by=TRIP)
     trips = MergedTable(spark, f"{folder}/trips", [TRIP])
     if not trips.exists:
         no_votes = no_rows(spark, f"{TRIP} bigint, object string, {SURNAME} string, votes bigint")
         votes.begin(no_votes)
         trips.begin(attribution.consensus_status(no_votes, collection.names))
 
-    def process(evidence: DataFrame, stamp: str) -> None:
-        arrived = evidence.groupBy(ballot).agg(F.expr("count(*) AS votes"))
-        totals = arrived.unionByName(votes.read(arrived.select(ballot))).groupBy(ballot)
-        votes.merge(totals.agg(F.expr("sum(votes) AS votes")), stamp)
-        trips.merge(attribution.consensus_status(votes.read(evidence.select(TRIP).distinct()), collection.names))
+    def process(claims: DataFrame, stamp: str) -> None:
+        evidence = attribution.trip_evidence(labels.verify(claims))
+        with held(evidence.groupBy(ballot).agg(F.expr("count(*) AS votes"))) as arrived:
+            totals = arrived.unionByName(votes.read(arrived.select(ballot))).groupBy(ballot)
+            votes.merge(totals.agg(F.expr("sum(votes) AS votes")), stamp)
+            trips.merge(attribution.consensus_status(votes.read(arrived.select(TRIP).distinct()), collection.names))
 
-    claims = collection.inputs.stream("claims", pace.files_per_batch)
-    evidence = attribution.trip_evidence(_verified(collection, claims)).select(ballot)
-    run_streams(folder, pace, consensus=in_batches(evidence, process))
+    follow(collection.inputs.feed("claims", pace.files_per_batch), process, folder, pace)
     return trips.read()
 
 
@@ -102,29 +106,34 @@ def stream_claim_activity(
     output: str | None = None,
     pace: Pace = CATCH_UP,
     max_delay_hours: int = MAX_DELAY_HOURS,
-    max_disorder: str | None = None,
 ) -> DataFrame:
     """Count the claims added and withdrawn per person and day, each change once.
 
     Invalid changes, and those received too long after they were made, go to ``set_aside``. Lateness is judged
-    row by row, so files may arrive in any order, at the price of remembering every change id. If no change
-    ever trails the newest one by more than ``max_disorder`` (such as "10 days"), give it, and older ids are
-    forgotten.
+    row by row, so files may arrive in any order. The stream itself holds no state: counted changes are stored in
+    a folder per day, and a batch reads only the days that it touches.
     """
     collection, folder = Collection.of(spark, source), output_folder(spark, output)
-    feed = collection.inputs.stream("claim_changes", pace.files_per_batch)
-    timely = valid_changes(feed, max_delay_hours)
-    if max_disorder:
-        watermarked = timely.withColumn("moment", F.expr("timestamp(changed_at)")).withWatermark("moment", max_disorder)
-        distinct = watermarked.dropDuplicates(["change_id", "moment"])
-    else:
-        distinct = timely.dropDuplicates(["change_id"])
-    counts = daily_activity(distinct, collection.addresses)
-
-    activity = MergedTable(spark, f"{folder}/activity", ["activity_date", "object"])
+    counted, set_aside = (StoredTable(spark, f"{folder}/{name}") for name in ("counted", "set_aside"))
+    activity = MergedTable(spark, f"{folder}/activity", ACTIVITY_KEY)
     if not activity.exists:
-        activity.begin(no_rows(spark, counts.schema))
-    aside = invalid_changes(feed, max_delay_hours).writeStream.format("parquet").option("path", f"{folder}/set_aside")
-    updates = counts.writeStream.outputMode("update").foreachBatch(lambda updated, _: activity.merge(updated))
-    run_streams(folder, pace, activity=updates, set_aside=aside)
+        activity.begin(no_rows(spark, "activity_date date, object string, added bigint, removed bigint"))
+
+    def count(changes: DataFrame, stamp: str) -> None:
+        arrived = dated_changes(valid_changes(changes, max_delay_hours), collection.addresses).distinct()
+        days = [day for (day,) in arrived.select("activity_date").distinct().collect()]
+
+        def counted_on_those_days() -> DataFrame:
+            return counted.read().where(F.col("activity_date").isin(days))
+
+        new = arrived.join(counted_on_those_days(), "change_id", "left_anti") if counted.current() else arrived
+        counted.append(new.hint("rebalance", "activity_date"), partition_by=["activity_date"], stamp=stamp)
+        touched = join_hot(counted_on_those_days(), arrived.select(ACTIVITY_KEY).distinct(), ACTIVITY_KEY, "left_semi")
+        activity.merge(daily_activity(touched))
+
+    def process(changes: DataFrame, stamp: str) -> None:
+        rejected = invalid_changes(changes, max_delay_hours)
+        run_together(spark, lambda: count(changes, stamp), lambda: set_aside.append(rejected, stamp=stamp))
+
+    follow(collection.inputs.feed("claim_changes", pace.files_per_batch), process, folder, pace)
     return activity.read()

@@ -10,7 +10,7 @@ from vasculum.operators.keys import composite_key, event_keys
 from vasculum.plans.collection import Collection, Source
 from vasculum.plans.merged import MergedTable
 from vasculum.sources.stored import StoredTable, output_folder
-from vasculum.streaming.running import CATCH_UP, Pace, in_batches, run_streams
+from vasculum.streaming.running import CATCH_UP, Pace, follow, held
 
 
 def stream_occurrence_deliveries(
@@ -27,12 +27,12 @@ def stream_occurrence_deliveries(
     if not keys.exists:
         keys.begin(event_keys(collection.specimens).withColumn("line_id", F.expr("bigint(NULL)")))
 
-    def process(parsed: DataFrame, stamp: str) -> None:
+    def process(lines: DataFrame, stamp: str) -> None:
         key = F.when(real_trip().isNotNull(), composite_key())
-        edits = accepted_lines(parsed).select("gbifid", key.alias(MATCH_KEY), *LINE_VERSION)
-        keys.merge(edits.withColumn(DELETED, F.isnull(MATCH_KEY)))
-        quarantine.append(rejected_lines(parsed), stamp=stamp)
+        with held(parse_lines(lines)) as parsed:
+            edits = accepted_lines(parsed).select("gbifid", key.alias(MATCH_KEY), *LINE_VERSION)
+            keys.merge(edits.withColumn(DELETED, F.isnull(MATCH_KEY)))
+            quarantine.append(rejected_lines(parsed), stamp=stamp)
 
-    lines = collection.inputs.stream("occurrence_lines", pace.files_per_batch)
-    run_streams(folder, pace, deliveries=in_batches(parse_lines(lines), process))
+    follow(collection.inputs.feed("occurrence_lines", pace.files_per_batch), process, folder, pace)
     return keys.read().select("gbifid", MATCH_KEY, "line_id")

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vasculum.operators.keys import event_keys
-from vasculum.operators.reconcile import best_candidates, key_index
+from vasculum.operators.reconcile import KeyIndex, best_candidates
 from vasculum.plans.collection import Collection, Source
-from vasculum.sources.scratch import materialize
+from vasculum.sources.schemas import SCHEMAS
 from vasculum.sources.stored import StoredTable, output_folder
-from vasculum.streaming.running import CATCH_UP, Pace, in_batches, no_rows, run_streams
+from vasculum.streaming.running import CATCH_UP, Pace, follow, no_rows
 
 
 def stream_reconcile_requests(
@@ -15,12 +14,13 @@ def stream_reconcile_requests(
 ) -> DataFrame:
     """Answer reconciliation requests as they arrive, each once, with its best candidate."""
     collection, folder = Collection.of(spark, source), output_folder(spark, output)
-    index = materialize(key_index(event_keys(collection.specimens)))
+    index = KeyIndex(collection.event_keys)
     answers = StoredTable(spark, f"{folder}/answers")
-    requests = collection.inputs.stream("lookup_requests", pace.files_per_batch).where("service = 'reconcile'")
 
-    def process(batch: DataFrame, stamp: str) -> None:
-        answers.append(best_candidates(index, batch), stamp=stamp)
+    def process(requests: DataFrame, stamp: str) -> None:
+        answers.append(best_candidates(index, requests.where("service = 'reconcile'")), stamp=stamp)
 
-    run_streams(folder, pace, reconciliation=in_batches(requests, process))
-    return answers.read() if answers.current() else best_candidates(index, no_rows(spark, requests.schema))
+    follow(collection.inputs.feed("lookup_requests", pace.files_per_batch), process, folder, pace)
+    if answers.current() is None:
+        return best_candidates(index, no_rows(spark, SCHEMAS["lookup_requests"].ddl))
+    return answers.read()

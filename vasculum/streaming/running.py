@@ -5,9 +5,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from vasculum.sources.inputs import Feed
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -20,28 +21,23 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_streams(folder: str, pace: Pace, **writers: DataStreamWriter) -> None:
-    """Run the writers, each with its own checkpoint under the folder, until all end or one fails."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    running = []
-    try:
-        for name, writer in writers.items():
-            running.append(writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoints/{name}"))
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
-    finally:
-        for query in running:
-            query.stop()
-
+def follow(feed: Feed, process: Callable[[DataFrame, str], None], folder: str, pace: Pace) -> None:
+    """Hand each batch of a feed to ``process``, keeping the stream's checkpoint under the folder.
 
-def in_batches(stream: DataFrame, process: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """Hand each batch to ``process`` with a stamp, which is the same when a batch is retried after a stop."""
+    With the rows comes a stamp, which is the same when a batch is retried after a stop.
+    """
 
-    def handle(batch: DataFrame, number: int) -> None:
-        with held(batch):
+    def handle(arrived: DataFrame, number: int) -> None:
+        with held(feed.rows(arrived)) as batch:
             process(batch, f"batch {number}")
 
-    return stream.writeStream.foreachBatch(handle)
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer = feed.arrivals.writeStream.foreachBatch(handle).trigger(**trigger)
+    query = writer.start(checkpointLocation=f"{folder}/checkpoint")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 @contextmanager
