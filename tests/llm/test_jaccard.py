@@ -68,21 +68,35 @@ def test_pairs_hold_every_link_between_different_sets(spark, texts):
     assert rows_of(found) == sorted((*pair, value) for pair, value in wanted.items())
 
 
-def test_a_large_family_is_connected_without_listing_its_pairs(spark, monkeypatch):
-    rng = random.Random(2)
-    base = prose(rng, 200)
-    family = [base] + [f"{edited(rng, base, 2)} {member}" for member in range(1_500)]
+@pytest.fixture
+def tile_passes(monkeypatch):
+    """For each pass over tiles, the number of sets that it placed and of links that it found."""
     counts, tile_links = [], jaccard._tile_links
 
     def counted(tiles, *arguments, **options):
         links = tile_links(tiles, *arguments, **options)
-        counts.append(tiles.count() + links.count())
+        counts.append((tiles.count(), links.count()))
         return links
 
     monkeypatch.setattr(jaccard, "_tile_links", counted)
+    return counts
+
+
+def test_a_large_family_is_connected_without_listing_its_pairs(spark, tile_passes):
+    rng = random.Random(2)
+    base = prose(rng, 200)
+    family = [base] + [f"{edited(rng, base, 2)} {member}" for member in range(1_500)]
     found = similarity_classes(documents(spark, enumerate(family)), Similarity(shard_weight=50_000))
     assert set(rows_of(found, "component_id")) == {(0,)}
-    assert sum(counts) < 15 * len(family)
+    assert sum(map(sum, tile_passes)) < 15 * len(family)
+
+
+def test_links_between_the_shards_of_a_cell_are_found(spark, tile_passes):
+    rng, similarity = random.Random(5), Similarity(1, 75, 3_000)
+    texts = [" ".join(rng.sample("abcdefghijklmnop", 7)) for _ in range(150)]
+    found = similarity_classes(documents(spark, enumerate(texts)), similarity)
+    assert rows_of(found) == classes_by_brute_force(texts, similarity)
+    assert tile_passes[1][1] > 0
 
 
 def test_odd_rows(spark):

@@ -37,14 +37,17 @@ class CountTree:
     def candidates(self, member: int, percent: int, wanted: np.ndarray) -> np.ndarray:
         """The sets in the mask ``wanted`` whose bound lets them be similar to ``member``, the likeliest first."""
         size = self._sizes[member]
-        open_boxes = np.flatnonzero(wanted[self._members])
+        boxes = np.zeros(1, np.int64)
         for height, (corners, smallest) in reversed(list(enumerate(self._levels))):
-            boxes, box_of = np.unique(open_boxes // _FANOUT**height, return_inverse=True)
-            overlaps = np.minimum(corners[boxes], self._points[member]).sum(axis=1)
-            other_sizes = np.maximum(smallest[boxes], overlaps)
+            children = (boxes[:, None] * _FANOUT + np.arange(_FANOUT)).ravel()
+            children = children[children < len(corners)]
+            if height == 0:
+                children = children[wanted[self._members[children]]]
+            overlaps = np.minimum(corners[children], self._points[member]).sum(axis=1)
+            other_sizes = np.maximum(smallest[children], overlaps)
             reachable = is_similar(overlaps, size, other_sizes, percent)
-            open_boxes = open_boxes[reachable[box_of]]
-        return self._members[open_boxes[np.argsort(-(overlaps / (size + other_sizes))[reachable])]]
+            boxes = children[reachable]
+        return self._members[boxes[np.argsort(-(overlaps / (size + other_sizes))[reachable])]]
 
 
 def _count_vectors(sets: Sequence[np.ndarray]) -> np.ndarray:
