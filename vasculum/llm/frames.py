@@ -8,9 +8,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vasculum.scaling.joins import join_hot
 from vasculum.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BITMAP_WORDS = 1 << 20
 
 
 class Shared:
@@ -39,6 +41,18 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is among the distinct ``ids``, found without shuffling most of the others.
+
+    A bitmap of the ids' hashes, whose size is fixed, discards rows as they are read. An exact join then decides.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64(doc_id), 6), {_BITMAP_WORDS})")
+    bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
+    bitmap = ids.groupBy(word).agg(F.bit_or(bit)).toDF(unused_name("word"), unused_name("bits"))
+    likely = docs.join(F.broadcast(bitmap), (word == bitmap[0]) & (bit.bitwiseAND(bitmap[1]) != 0), "left_semi")
+    return join_hot(likely, ids, "doc_id", "left_semi")
+
+
 def unused_name(hint: str) -> str:
     """A name for a working column that cannot clash with a caller's columns."""
     return f"_{hint}_{uuid4().int % 10**12}"

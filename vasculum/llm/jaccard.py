@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from vasculum.graphs.components import connected_components, with_component
 from vasculum.llm.arrays import bounds_of, list_array, text_slices
 from vasculum.llm.count_tree import CountTree, is_similar
-from vasculum.llm.frames import settle
+from vasculum.llm.frames import rows_with_ids, settle
 from vasculum.llm.shingles import shingle_sets
 from vasculum.scaling.joins import join_hot
 
@@ -66,7 +66,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     sets = _candidate_sets(docs, similarity)
     copies = _copies(sets)
-    distinct = _ranked_sets(sets, copies, similarity)
+    distinct = _ranked_sets(sets, similarity)
     members = _cell_members(distinct, similarity)
 
     links = _tile_links(_own_shards(members), distinct, similarity, spanning=True)
@@ -93,7 +93,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     """
     sets = _candidate_sets(docs, similarity)
     copies = _copies(sets)
-    distinct = _ranked_sets(sets, copies, similarity)
+    distinct = _ranked_sets(sets, similarity)
     members = _cell_members(distinct, similarity)
 
     divided = members.where("shards > 1").selectExpr("*", "doc_id AS component", "true AS stray")
@@ -114,27 +114,34 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _candidate_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id`` and ``n_shingles`` of every row, with ``digest`` and ``shingles`` unless it provably has no link."""
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    private = settle(_private_shingle_counts(docs, similarity))
+    isolated = settle(_isolated_documents(docs, similarity))
+    others = settle(docs.select("doc_id").dropna().distinct().join(isolated, "doc_id", "left_anti"))
+    remaining = rows_with_ids(docs, others).unionByName(docs.where("doc_id IS NULL"))
     schema = "doc_id bigint, n_shingles bigint, digest binary, shingles array<bigint>"
-    return settle(join_hot(docs, private, "doc_id", "left").mapInArrow(partial(_linkable_sets, similarity), schema))
+    sets = settle(remaining.mapInArrow(partial(_whole_sets, similarity), schema))
+    return sets.unionByName(isolated, allowMissingColumns=True)
 
 
-def _private_shingle_counts(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """A lower bound, ``private``, on the number of shingles that only this ``doc_id`` has.
+def _isolated_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``doc_id`` and ``n_shingles`` of documents with too many shingles of their own to be similar to any other.
 
-    Counting within part of the hash range gives a true bound at a fraction of the shuffle. An id with several rows
-    gets no bound, since the count would mix their texts.
+    Counting within part of the hash range gives a true lower bound at a fraction of the shuffle. An id with several
+    rows is never ruled out, since the count would mix their texts.
     """
-    listed = docs.mapInArrow(partial(_low_shingles, similarity), "doc_id bigint, shingles array<bigint>")
-    counts = (
-        listed.selectExpr("explode(shingles) AS shingle", "doc_id")
+    schema = "doc_id bigint, size bigint, shingles array<bigint>"
+    shareable = F.expr("size - count")
+    ruled_out = (
+        docs.mapInArrow(partial(_low_shingles, similarity), schema)
+        .selectExpr("explode(shingles) AS shingle", "doc_id", "size")
         .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"))
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"), F.max("size").alias("size"))
         .where("doc_id = last_id")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("private"))
+        .groupBy("doc_id", "size")
+        .count()
+        .where(~is_similar(shareable, F.col("size"), shareable, similarity.percent))
+        .selectExpr("doc_id", "size AS n_shingles")
     )
-    return counts.join(docs.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti")
+    return ruled_out.join(docs.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti")
 
 
 def _low_shingles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,21 +150,17 @@ def _low_shingles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) ->
     highest = int(share * 2**64) - 2**63 - 1
     for rows, shingles, bounds in _sets_by_slice(batches, similarity):
         low = shingles <= highest
-        yield pa.record_batch({"doc_id": rows["doc_id"], "shingles": list_array(shingles[low], bounds_of(low)[bounds])})
+        listed = list_array(shingles[low], bounds_of(low)[bounds])
+        yield pa.record_batch({"doc_id": rows["doc_id"], "size": np.diff(bounds), "shingles": listed})
 
 
-def _linkable_sets(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_sets(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, shingles, bounds in _sets_by_slice(batches, similarity):
-        sizes = np.diff(bounds)
-        shareable = sizes - rows["private"].fill_null(0).to_numpy()
-        has_id = rows["doc_id"].is_valid().to_numpy(zero_copy_only=False)
-        linkable = has_id & (sizes > 0) & is_similar(shareable, sizes, shareable, similarity.percent)
         digests = [
-            blake2b(shingles[start:end], digest_size=16).digest() if wanted else None
-            for wanted, (start, end) in zip(linkable, pairwise(bounds))
+            blake2b(shingles[start:end], digest_size=16).digest() if doc_id.is_valid and end > start else None
+            for doc_id, (start, end) in zip(rows["doc_id"], pairwise(bounds))
         ]
-        kept = list_array(shingles[np.repeat(linkable, sizes)], bounds_of(sizes * linkable))
-        columns = [rows["doc_id"], sizes, pa.array(digests, pa.binary()), kept]
+        columns = [rows["doc_id"], np.diff(bounds), pa.array(digests, pa.binary()), list_array(shingles, bounds)]
         yield pa.record_batch(columns, names=["doc_id", "n_shingles", "digest", "shingles"])
 
 
@@ -177,16 +180,16 @@ def _copies(sets: DataFrame) -> DataFrame:
     return join_hot(named, named.groupBy("digest").agg(F.min("doc_id").alias("representative_id")), "digest")
 
 
-def _ranked_sets(sets: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
+def _ranked_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each distinct set that shares enough shingles with others to have a link.
 
     ``shared`` lists those shingles from rare to common, and ``typicality`` says how common its shingles are.
     """
-    representatives = copies.where("doc_id = representative_id").select("digest", "doc_id")
     numbered = settle(
-        sets.join(representatives, ["digest", "doc_id"], "left_semi")
-        .dropDuplicates(["digest", "doc_id"])
-        .selectExpr("monotonically_increasing_id() AS set_id", "doc_id", "n_shingles AS size", "shingles")
+        sets.where("digest IS NOT NULL")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), F.any_value("shingles").alias("shingles"))
+        .selectExpr("monotonically_increasing_id() AS set_id", "doc_id", "bigint(size(shingles)) AS size", "shingles")
     )
     held = numbered.selectExpr("explode(shingles) AS shingle", "set_id")
     frequencies = held.groupBy("shingle").count().where("count > 1")
