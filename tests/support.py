@@ -72,10 +72,10 @@ def claim(gbifid: object, person: str, role: str = "recordedBy") -> dict:
     }
 
 
-def run_sql(folder: Path | str, statement: str) -> pa.Table:
+def run_sql(folder: Path | str, statement: str, tables: Sequence[str] = INPUT_TABLES) -> pa.Table:
     """Run a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
+        for table in tables:
             path = Path(folder) / f"{table}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return connection.sql(statement).to_arrow_table()

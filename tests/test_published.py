@@ -5,7 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, physical_plan, rows_of, run_sql, session_settings
+from tests.support import assert_same_rows, physical_plan, run_sql, session_settings
 from vasculum.jobs import answers, answers_sql, exports, lookups, maps, matching, search, trips
 from vasculum.jobs.publishing import build_linked_tables
 from vasculum.operators import search as search_operators

@@ -13,7 +13,9 @@ from vasculum.jobs import preparation_sql, updates, updates_sql
 from vasculum.jobs.shared_sql import attribution
 from vasculum.plans.collection import Collection
 from vasculum.plans.ledger import stored_attributions
+from vasculum.plans.linked_tables import TABLES, TRIP_PEOPLE, BuiltTable, build
 from vasculum.sources import files
+from vasculum.sources.inputs import find_tables
 from vasculum.sources.stored import StoredTable
 from vasculum.streaming import claims, deliveries, final_states_sql, requests
 from vasculum.streaming.running import Pace
@@ -105,6 +107,24 @@ def test_a_merge_into_dataframes_keeps_earlier_batches(spark, awkward_rows, tmp_
     assert_same_rows(merged, run_sql(write_tables(tmp_path / "all", **awkward_rows), statement))
 
 
+def test_refreshed_tables_equal_a_full_rebuild_after_a_stop(spark, awkward_tables, tmp_path, monkeypatch):
+    refreshed, rebuilt = str(tmp_path / "refreshed"), str(tmp_path / "rebuilt")
+    with stopping_at("amendments/cluster", monkeypatch):
+        updates.refresh_linked_tables(spark, awkward_tables, output=refreshed)
+    updates.refresh_linked_tables(spark, awkward_tables, output=refreshed)
+    assert StoredTable(spark, f"{refreshed}/occ").current().number == 1
+
+    original = Collection(spark, awkward_tables).specimens
+    merged = updates.upsert_occurrences(spark, awkward_tables)
+    current = {
+        "occurrences": merged.join(original.drop(*merged.columns[1:]), "gbifid", "left").select(original.columns),
+        "claims": updates.apply_claim_changes(spark, awkward_tables),
+    }
+    build(Collection(spark, find_tables(spark, awkward_tables) | current), rebuilt)
+    for name in (*TABLES, TRIP_PEOPLE):
+        assert_same_rows(BuiltTable(spark, refreshed, name).read(), BuiltTable(spark, rebuilt, name).read())
+
+
 def test_a_restart_drops_earlier_changes(spark, tmp_path):
     def apply(gbifid, **options):
         added = {"change_id": gbifid, "change_kind": "add", "changed_at": datetime(2026, 1, 1), **claim(gbifid, "Q1")}

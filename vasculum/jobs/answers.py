@@ -16,7 +16,7 @@ from vasculum.plans.collection import Collection, Source
 from vasculum.plans.concurrency import run_together
 from vasculum.plans.linked_tables import build
 from vasculum.plans.published import PublishedCollection
-from vasculum.scaling.joins import join_hot
+from vasculum.scaling.joins import join_hot, pruned_for
 from vasculum.sources.exports import write_trip_exports
 from vasculum.sources.schemas import SCHEMAS
 from vasculum.sources.scratch import materialize
@@ -97,11 +97,11 @@ def _reconciled(published: PublishedCollection, requests: DataFrame) -> DataFram
 
 
 def _found_specimens(published: PublishedCollection, requests: DataFrame) -> DataFrame:
-    return search.search(published.word_index("occ"), requests).toDF("question", "gbifid")
+    return search.search(search.words_for(published.word_index("occ"), requests), requests).toDF("question", "gbifid")
 
 
 def _found_trips(published: PublishedCollection, requests: DataFrame) -> DataFrame:
-    return search.search(published.word_index("cluster"), requests).toDF("question", TRIP)
+    return search.search(search.words_for(published.word_index("cluster"), requests), requests).toDF("question", TRIP)
 
 
 def _trips_under_way(published: PublishedCollection, requests: DataFrame) -> DataFrame:
@@ -109,7 +109,12 @@ def _trips_under_way(published: PublishedCollection, requests: DataFrame) -> Dat
 
 
 def _trip_specimens(published: PublishedCollection, requests: DataFrame) -> DataFrame:
-    return lookups.specimens_of_trips(published.specimens, requests).withColumnRenamed(TRIP, "question")
+    specimens = pruned_for(published.specimens, _trips_asked_for(requests))
+    return lookups.specimens_of_trips(specimens, requests).withColumnRenamed(TRIP, "question")
+
+
+def _trips_asked_for(requests: DataFrame) -> DataFrame:
+    return requests.where("service = 'trip'").select(whole_number("cluster_id").alias(TRIP)).distinct()
 
 
 _SERVICES = {
@@ -137,8 +142,10 @@ def _results(published: PublishedCollection, asked: DataFrame, service: str) ->
 
 
 def _deliver_trips(published: PublishedCollection, asked: DataFrame, folder: str) -> None:
-    wanted = materialize(asked.where("service = 'trip'").select(whole_number("cluster_id").alias(TRIP)).distinct())
-    specimens, trips = (join_hot(rows, wanted, TRIP, "left_semi") for rows in (published.specimens, published.trips))
+    wanted = materialize(_trips_asked_for(asked))
+    specimens, trips = (
+        join_hot(pruned_for(rows, wanted), wanted, TRIP, "left_semi") for rows in (published.specimens, published.trips)
+    )
     run_together(
         published.spark,
         lambda: store(describe_trips(trips, specimens, published.addresses), f"{folder}/trip_reports"),

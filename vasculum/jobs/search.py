@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vasculum.columns import SURNAME, TRIP
-from vasculum.functions.text import tokens
 from vasculum.operators import search
-from vasculum.plans.collection import Collection, Source
+from vasculum.plans.collection import Source
 from vasculum.plans.published import open_collection
 from vasculum.scaling.joins import join_hot
 from vasculum.sources.stored import StoredTable, in_ranges
@@ -33,11 +32,12 @@ def search_occurrences(
 ) -> DataFrame:
     """Answer the requested word searches, or one ``query``, over specimen localities and collector names."""
     collection = open_collection(spark, source, built)
+    requests = collection.requests("search_specimens", query_text=query)
     if index:
-        words = _stored_words(collection, index, "occ", query)
+        words = _stored_words(index, "occ", requests)
     else:
         words = search.word_rows(collection.occurrences, "gbifid", search.SPECIMEN_TEXTS)
-    return search.search(words, collection.requests("search_specimens", query_text=query)).toDF("query_text", "gbifid")
+    return search.search(words, requests).toDF("query_text", "gbifid")
 
 
 def search_trips(
@@ -45,18 +45,14 @@ def search_trips(
 ) -> DataFrame:
     """Answer the requested word searches, or one ``query``, over trip habitats, itineraries and areas."""
     collection = open_collection(spark, source, built)
+    requests = collection.requests("search_trips", query_text=query)
     if index:
-        words = _stored_words(collection, index, "cluster", query)
+        words = _stored_words(index, "cluster", requests)
     else:
         words = search.word_rows(collection.trips, TRIP, search.TRIP_TEXTS)
-    found = search.search(words, collection.requests("search_trips", query_text=query)).toDF("query_text", TRIP)
+    found = search.search(words, requests).toDF("query_text", TRIP)
     return join_hot(found, collection.trips, TRIP).select("query_text", TRIP, SURNAME)
 
 
-def _stored_words(collection: Collection, index: str, source: str, query: str | None) -> DataFrame:
-    """One source's part of the index. For a single query, its words go to the scan as literals."""
-    words = StoredTable(collection.spark, index).read().where(F.col("source") == source)
-    if query is None:
-        return words
-    [wanted] = collection.requests("search", query_text=query).select(tokens("query_text")).first()
-    return words.where(F.col("token").isin(wanted))
+def _stored_words(index: str, source: str, requests: DataFrame) -> DataFrame:
+    return search.words_for(StoredTable(requests.sparkSession, index).read().where(F.col("source") == source), requests)

@@ -1,6 +1,15 @@
 """DuckDB statements of what the trip jobs return."""
 
-from vasculum.jobs.shared_sql import ATTRIBUTION, HAS_POINT, REAL_TRIP, SPECIMENS, SURNAME, TRIPS, components, distance_km
+from vasculum.jobs.shared_sql import (
+    ATTRIBUTION,
+    HAS_POINT,
+    REAL_TRIP,
+    SPECIMENS,
+    SURNAME,
+    TRIPS,
+    components,
+    distance_km,
+)
 
 TRIP_REPORT = f"""
 WITH {ATTRIBUTION}, {TRIPS}

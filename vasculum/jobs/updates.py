@@ -5,15 +5,18 @@ lost: if the starting table is replaced, all earlier changes apply to the new on
 instead, as when a new download already includes them.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from vasculum.columns import TRIPLE, quoted
+from vasculum.columns import TRIPLE
 from vasculum.operators import deliveries
 from vasculum.operators.claim_changes import CHANGE_VERSION, claim_edits, invalid_changes
+from vasculum.plans.amendments import amend
 from vasculum.plans.collection import Collection, Source
 from vasculum.plans.concurrency import run_together
 from vasculum.plans.ledger import refresh
-from vasculum.plans.linked_tables import build
+from vasculum.plans.linked_tables import TABLES, BuiltTable, LinkedTables, build
 from vasculum.plans.merged import MergedTable
 from vasculum.sources.scratch import materialize
 from vasculum.sources.stored import StoredTable, output_folder
@@ -26,21 +29,7 @@ def upsert_occurrences(
 
     Malformed lines go to ``quarantine``. Once the specimens are stored, the source may hold only the lines.
     """
-    collection, folder = Collection.of(spark, source), output_folder(spark, output)
-    specimens = MergedTable(spark, f"{folder}/specimens", ["gbifid"], deliveries.LINE_VERSION)
-
-    def store_starting_table() -> None:
-        if "occurrences" in collection.inputs:
-            stamp = collection.inputs.fingerprint("occurrences")
-            specimens.begin(collection.specimens.select(*deliveries.FIELDS), stamp, forget_changes=restart)
-
-    lines = collection.inputs.read("occurrence_lines")
-    _, parsed = run_together(spark, store_starting_table, lambda: materialize(deliveries.parse_lines(lines)))
-    run_together(
-        spark,
-        lambda: specimens.merge(deliveries.accepted_lines(parsed)),
-        lambda: _quarantine(deliveries.rejected_lines(parsed), folder),
-    )
+    specimens = _merge_deliveries(Collection.of(spark, source), output_folder(spark, output), restart)
     return deliveries.merge_outcomes(specimens.starting_rows(), specimens.deciding_changes())
 
 
@@ -51,17 +40,7 @@ def apply_claim_changes(
 
     Invalid changes go to ``quarantine``. Once the dump is stored, the source may hold only the changes.
     """
-    collection, folder = Collection.of(spark, source), output_folder(spark, output)
-    claims = MergedTable(spark, f"{folder}/claims", TRIPLE, CHANGE_VERSION)
-    changes = collection.inputs.read("claim_changes")
-
-    def merge() -> None:
-        if "claims" in collection.inputs:
-            stamp = collection.inputs.fingerprint("claims")
-            claims.begin(collection.claim_dump, stamp, forget_changes=restart)
-        claims.merge(claim_edits(changes))
-
-    run_together(spark, merge, lambda: _quarantine(invalid_changes(changes), folder))
+    claims = _merge_claim_changes(Collection.of(spark, source), output_folder(spark, output), restart)
     return claims.read().select(*TRIPLE, "change_id")
 
 
@@ -74,25 +53,52 @@ def refresh_attribution(spark: SparkSession, source: Source, *, output: str | No
 def refresh_linked_tables(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Bring the five linked tables up to date with deliveries and claim changes, and list the rows that changed.
 
-    The feeds are merged into the stored specimens and claims, each with its ``quarantine``, and a new version of the
-    tables is built from those in ``current``. Changes are relative to the tables of the inputs alone, in ``start``.
+    ``output`` may be that of an earlier build or refresh, and afterwards serves as ``built`` for any lookup. Only
+    affected rows are worked out and written. The list compares with the tables as they were before any change.
     """
     collection, folder = Collection.of(spark, source), output_folder(spark, output)
-    before = build(collection, f"{folder}/start")
+    build(collection, folder)
+    merged = run_together(
+        spark,
+        lambda: _merge_deliveries(collection, f"{folder}/deliveries"),
+        lambda: _merge_claim_changes(collection, f"{folder}/claim_changes"),
+    )
+    amend(collection, folder, *merged)
+    LinkedTables.open(spark, folder).register_views()
+    changes = (BuiltTable(spark, folder, name).changes().selectExpr(f"'{name}' AS table_name", "*") for name in TABLES)
+    return reduce(DataFrame.union, changes)
+
+
+def _merge_deliveries(collection: Collection, folder: str, restart: bool = False) -> MergedTable:
+    spark, inputs = collection.spark, collection.inputs
+    specimens = MergedTable(spark, f"{folder}/specimens", ["gbifid"], deliveries.LINE_VERSION)
+
+    def store_starting_table() -> None:
+        if "occurrences" in inputs:
+            stamp = inputs.fingerprint("occurrences")
+            specimens.begin(collection.specimens.select(*deliveries.FIELDS), stamp, forget_changes=restart)
+
+    lines = inputs.read("occurrence_lines")
+    _, parsed = run_together(spark, store_starting_table, lambda: materialize(deliveries.parse_lines(lines)))
+    run_together(
+        spark,
+        lambda: specimens.merge(deliveries.accepted_lines(parsed)),
+        lambda: _quarantine(deliveries.rejected_lines(parsed), folder),
+    )
+    return specimens
 
-    def current_specimens() -> DataFrame:
-        delivered = upsert_occurrences(spark, collection, output=f"{folder}/deliveries").select(*deliveries.FIELDS)
-        others = collection.specimens.drop(*(name for name in deliveries.FIELDS if name != "gbifid"))
-        return materialize(delivered.join(others, "gbifid", "left").select(*map(quoted, collection.specimens.columns)))
 
-    def current_claims() -> DataFrame:
-        return apply_claim_changes(spark, collection, output=f"{folder}/claim_changes")
+def _merge_claim_changes(collection: Collection, folder: str, restart: bool = False) -> MergedTable:
+    claims = MergedTable(collection.spark, f"{folder}/claims", TRIPLE, CHANGE_VERSION)
+    changes = collection.inputs.read("claim_changes")
+
+    def merge() -> None:
+        if "claims" in collection.inputs:
+            claims.begin(collection.claim_dump, collection.inputs.fingerprint("claims"), forget_changes=restart)
+        claims.merge(claim_edits(changes))
 
-    specimens, claims = run_together(spark, current_specimens, current_claims)
-    updated = Collection(spark, collection.inputs.replaced(occurrences=specimens, claims=claims), collection.addresses)
-    after = build(updated, f"{folder}/current")
-    after.register_views()
-    return after.changes_since(before)
+    run_together(collection.spark, merge, lambda: _quarantine(invalid_changes(changes), folder))
+    return claims
 
 
 def _quarantine(rejected: DataFrame, folder: str) -> None:

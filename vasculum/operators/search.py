@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vasculum.functions.evaluation import computed_once
 from vasculum.functions.text import tokens
-from vasculum.scaling.joins import join_hot, join_salted
+from vasculum.scaling.joins import join_hot, join_salted, pruned_for
 from vasculum.sources.scratch import materialize
 
 SPECIMEN_TEXTS = ("locality", "recordedby")
@@ -42,6 +42,11 @@ def vocabulary(index: DataFrame) -> DataFrame:
     )
 
 
+def words_for(stored_index: DataFrame, requests: DataFrame) -> DataFrame:
+    """A stored index as far as these requests need it. The words of a few requests reach the scan."""
+    return pruned_for(stored_index, requests.select(F.explode(tokens("query_text")).alias("token")))
+
+
 def search(index: DataFrame, requests: DataFrame) -> DataFrame:
     """Pair each distinct ``query_text`` with the ``row_id`` of every row that holds all of its words.
 

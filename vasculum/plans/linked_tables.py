@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vasculum import __version__
-from vasculum.columns import TRIP, quoted
+from vasculum.columns import DELETED, TRIP, quoted
 from vasculum.operators import attribution, datasets, keys, people
 from vasculum.operators.cleaning import with_key_status
 from vasculum.operators.quality import dangling_references
@@ -17,7 +17,7 @@ from vasculum.plans.collection import Collection
 from vasculum.plans.concurrency import run_together
 from vasculum.reporting import log
 from vasculum.scaling.joins import join_hot, join_salted
-from vasculum.sources.stored import StoredTable, in_ranges
+from vasculum.sources.stored import StoredTable, Version, in_ranges
 
 VERIFIED = "verified_claims"
 TRIP_PEOPLE = "trip_people"
@@ -71,6 +71,55 @@ def draft_tables(
     return {**checked, "cluster": attribution.with_trip_person(checked["cluster"], consensus, within)}
 
 
+class BuiltTable:
+    """One table of a build, with the amendment that a refresh has made to it. Building it again voids that."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
+        self._built = StoredTable(spark, f"{folder}/{name}")
+        self._amendments = StoredTable(spark, f"{folder}/amendments/{name}")
+
+    @property
+    def state(self) -> str:
+        """A text that changes whenever the rows may have."""
+        return " ".join(str(version.number) for version in self._versions() if version)
+
+    def read(self) -> DataFrame:
+        built, amendment = self._versions()
+        rows = self._built.read(built)
+        if amendment is None:
+            return rows
+        amended, key = self._amendments.read(amendment), amendment.notes["key"]
+        untouched = rows.join(amended.select(key), key, "left_anti").select(*map(quoted, rows.columns))
+        return untouched.unionByName(amended.where(f"NOT {DELETED}").drop(DELETED))
+
+    def amend(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Replace the amendment: each of ``keys`` gets its new rows, or is deleted if it has none."""
+        amended = keys.join(rows.withColumn(DELETED, F.lit(False)), keys.columns, "left").fillna(True, [DELETED])
+        self._amendments.replace(amended, notes={"amends": self._built.current().number, "key": keys.columns})
+
+    def changes(self) -> DataFrame:
+        """Each published row that the amendment inserts, deletes or updates, with the columns of an update."""
+        built, amendment = self._versions()
+        rows, amended, [key] = self._built.read(built), self._amendments.read(amendment), amendment.notes["key"]
+        columns = sorted(set(rows.columns) - {"key_status"})
+
+        def published(side: DataFrame, name: str) -> DataFrame:
+            return side.where("key_status = 'ok'").select(key, F.struct(*map(quoted, columns)).alias(name))
+
+        paired = published(rows.join(amended, key, "left_semi"), "old").join(published(amended, "new"), key, "full")
+        old, new = F.col("old"), F.col("new")
+        differing = F.array([F.when(~old[column].eqNullSafe(new[column]), column) for column in columns])
+        return paired.where(~old.eqNullSafe(new)).select(
+            F.col(key).cast("string").alias("row_key"),
+            F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated").alias("outcome"),
+            F.array_compact(F.when(old != new, differing).otherwise(F.array())).alias("changed_columns"),
+        )
+
+    def _versions(self) -> tuple[Version | None, Version | None]:
+        built, amendment = self._built.current(), self._amendments.current()
+        return built, amendment if amendment and amendment.notes["amends"] == built.number else None
+
+
 class LinkedTables:
     """The five tables. A row is published if its key is present and unique, and quarantined otherwise."""
 
@@ -80,7 +129,7 @@ class LinkedTables:
     @classmethod
     def open(cls, spark: SparkSession, folder: str, names: Iterable[str] = TABLES) -> "LinkedTables":
         """The tables that a build stored in a folder, or some of them."""
-        return cls({name: StoredTable(spark, f"{folder}/{name}").read() for name in names})
+        return cls({name: BuiltTable(spark, folder, name).read() for name in names})
 
     @classmethod
     def derive(cls, collection: Collection) -> "LinkedTables":
@@ -131,24 +180,6 @@ class LinkedTables:
         )
         return reduce(DataFrame.union, found)
 
-    def changes_since(self, earlier: "LinkedTables") -> DataFrame:
-        """Every published row that was inserted, deleted or updated, with the columns that an update changed."""
-        return reduce(DataFrame.union, (self._changes(name, earlier.published(name)) for name in TABLES))
-
-    def _changes(self, name: str, earlier: DataFrame) -> DataFrame:
-        key, columns = TABLES[name].key, sorted(earlier.columns)
-        row = F.struct([quoted(column) for column in columns])
-        current = self.published(name).select(key, row.alias("new"))
-        paired = earlier.select(key, row.alias("old")).join(current, key, "full")
-        old, new = F.col("old"), F.col("new")
-        differing = F.array([F.when(~old[column].eqNullSafe(new[column]), column) for column in columns])
-        return paired.where(~old.eqNullSafe(new)).select(
-            F.lit(name).alias("table_name"),
-            F.col(key).cast("string").alias("row_key"),
-            F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated").alias("outcome"),
-            F.array_compact(F.when(old != new, differing).otherwise(F.array())).alias("changed_columns"),
-        )
-
     def flattened(self) -> DataFrame:
         """One wide row per specimen with its trip, the trip's person and its dataset."""
         trips = self.published("cluster").selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vasculum.operators import search
 from vasculum.plans.collection import Collection, Source
-from vasculum.plans.linked_tables import TABLES, TRIP_PEOPLE, LinkedTables
+from vasculum.plans.linked_tables import TABLES, TRIP_PEOPLE, BuiltTable, LinkedTables
 from vasculum.sources.stored import StoredTable, in_ranges
 
 _SEARCHED_TEXTS = {"occ": search.SPECIMEN_TEXTS, "cluster": search.TRIP_TEXTS}
@@ -44,7 +44,7 @@ class PublishedCollection(Collection):
 
     @cached_property
     def consensus(self) -> DataFrame:
-        return StoredTable(self.spark, f"{self._folder}/{TRIP_PEOPLE}").read()
+        return BuiltTable(self.spark, self._folder, TRIP_PEOPLE).read()
 
     @cached_property
     def event_keys(self) -> DataFrame:
@@ -53,7 +53,7 @@ class PublishedCollection(Collection):
     def word_index(self, name: str) -> DataFrame:
         """The words of ``occ`` or ``cluster``. They are stored beside the table when its version is first searched."""
         index = StoredTable(self.spark, f"{self._folder}/{name}_words")
-        stamp = f"version {StoredTable(self.spark, f'{self._folder}/{name}').current().number}"
+        stamp = BuiltTable(self.spark, self._folder, name).state
         if index.has_stamp(stamp):
             return index.read()
         words = search.word_rows(self._published(name), TABLES[name].key, _SEARCHED_TEXTS[name])

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from vasculum.columns import quoted
 from vasculum.sources.scratch import materialize
 
+_MOST_LITERALS = 100
+
 
 def join_hot(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in a shape that lets adaptive execution split a hot key over many tasks.
@@ -49,6 +51,15 @@ def join_salted(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], ho
     return join_hot(dealt, with_salt(other, "explode(sequence(0, _salts - 1))"), [*keys, "_salt"], how).drop("_salt")
 
 
+def pruned_for(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Prepare stored rows for a join to the one column of ``wanted``.
+
+    If that has few values, they become a literal filter, with which the scan can skip most files.
+    """
+    values = [value for (value,) in wanted.dropna().distinct().take(_MOST_LITERALS + 1)]
+    return rows if len(values) > _MOST_LITERALS else rows.where(F.col(wanted.columns[0]).isin(values))
+
+
 def _will_be_broadcast(rows: DataFrame) -> bool:
     estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimated_bytes)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -15,7 +15,7 @@ from vasculum.sources import files
 from vasculum.sources.delimited import column_names, read_delimited
 from vasculum.sources.formats import PARQUET, SUFFIXES, format_of
 from vasculum.sources.lines import read_lines
-from vasculum.sources.schemas import RESULTS, SCHEMAS, InputError
+from vasculum.sources.schemas import SCHEMAS, InputError
 from vasculum.sources.stored import FOLDER_PATTERN, StoredTable, write_number
 
 Locations = str | os.PathLike | Mapping[str, str | os.PathLike | DataFrame]
@@ -79,10 +79,6 @@ class Inputs:
         if missing := [name for name in columns if name.lower() not in map(str.lower, present)]:
             raise InputError(f"input {table} lacks the required column {', '.join(missing)} (read from {location})")
 
-    def replaced(self, **tables: DataFrame) -> Locations:
-        """These inputs with other rows for some tables, and without the supplied results that the old rows gave."""
-        return {name: location for name, location in self._locations.items() if name not in RESULTS} | tables
-
     def is_delimited(self, table: str) -> bool:
         """Whether a table is given as delimited files that have to be parsed."""
         location = self._location(table)
