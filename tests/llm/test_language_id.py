@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
-from vasculum.llm.language_id import fit_language_model, with_language
+from vasculum.llm.language_id import _sample, fit_language_model, with_language
 from vasculum.llm.lattice import Lattice, PieceTrie
 from vasculum.llm.queries import LANGUAGE_VOCABULARY
 from vasculum.llm.vocabulary import default_path, read_ranks
@@ -89,3 +89,8 @@ def test_ties_go_to_the_first_language_and_no_language_gives_und(spark, pieces):
     assert lang == "xx" and math.isclose(score, 0.5)
     untrained = fit_language_model(labelled.limit(0), pieces)
     assert rows_of(with_language(docs, untrained), "lang_pred", "score") == [("und", 0.0)]
+
+
+def test_the_sample_is_bounded_per_language_and_keeps_a_rare_one_whole(spark):
+    labelled = spark.range(60_000).selectExpr("IF(id < 7, 'rare', 'common') AS lang", "'text ' || id % 20000 AS text")
+    assert rows_of(_sample(labelled, 100).groupBy("lang").count()) == [("common", 100), ("rare", 7)]

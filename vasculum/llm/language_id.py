@@ -115,11 +115,18 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def _sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:
-    """The texts with the lowest hashes in each language. Only hashes are ranked, so few texts are shuffled."""
-    drawn = labelled.select("lang", "text").dropna().withColumn("lot", F.xxhash64("text"))
-    winners = first_rows(drawn.select("lang", "lot").distinct(), ["lang"], ["lot"], docs_per_language)
-    limit_per_language = settle(winners.groupBy("lang").agg(F.max("lot").alias("last_lot")))
-    return drawn.join(F.broadcast(limit_per_language), "lang").where("lot <= last_lot").dropDuplicates(["lang", "lot"])
+    """The texts with the lowest hashes in each language.
+
+    Hashes are spread evenly, so a language's size says how low they must be. Only about twice as many texts as are
+    wanted are therefore shuffled and ranked, however large the language.
+    """
+    drawn = labelled.select("lang", "text").dropna().withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    highest_lot = F.lit((2.0 * docs_per_language + 50) * 2**63) / F.approx_count_distinct("lot")
+    per_language = settle(drawn.groupBy("lang").agg(highest_lot.alias("highest_lot")))
+    low = drawn.join(F.broadcast(per_language), "lang").where("lot <= highest_lot")
+    shortlist = settle(low.dropDuplicates(["lang", "lot"]))
+    winners = first_rows(shortlist.select("lang", "lot"), ["lang"], ["lot"], docs_per_language)
+    return shortlist.join(winners, ["lang", "lot"], "left_semi")
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
