@@ -187,7 +187,7 @@ def test_merges_give_the_same_table_in_any_order_and_after_folding(spark, tmp_pa
     batches = [
         [("a", "newest", 3, False), ("b", None, 2, True)],
         [("a", "newer", 2, False), ("d", "added", 1, False)],
-        [("b", "stale", 1, False), ("e", None, 1, True)],
+        [("b", "stale", 1, False), ("e", None, 1, True), ("d", "a tie", 1, False)],
     ]
     for name, ordered in {"forward": batches, "backward and repeated": [*batches[::-1], batches[2]]}.items():
         table = MergedTable(spark, str(tmp_path / name), ["key"], ["version"], bucket_by)

@@ -191,9 +191,11 @@ def test_a_stream_of_gzip_claim_files_skips_long_lines(spark, tmp_path):
     add_file(tmp_path, "profiles", [{"family": "Arn", "wikidata": "Q1"}])
     # Made-up claims, the second with a field too many on purpose.
     lines = b"Subject,Predicate,Object\n1,recordedBy,Q1\n2,recordedBy,Q1,stray\n"
-    (tmp_path / "claims.csv.gz").write_bytes(gzip.compress(lines))
+    (folder := tmp_path / "claims.csv.gz").mkdir()
+    (folder / "full.csv.gz").write_bytes(gzip.compress(lines))
+    (folder / "empty.csv.gz").touch()
 
-    assert rows_of(claims.stream_verify_claims(spark, tmp_path)) == [(1, "Q1", 7)]
+    assert rows_of(claims.stream_verify_claims(spark, tmp_path, pace=Pace(1))) == [(1, "Q1", 7)]
 
 
 def test_a_stream_follows_a_stored_table(spark, tmp_path):

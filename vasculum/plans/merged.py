@@ -40,7 +40,7 @@ class MergedTable:
         self._start = StoredTable(spark, f"{folder}/start")
         self._folder = folder
         self._key = list(key)
-        self._version = [*version, _MERGE_NUMBER]
+        self._version = list(version)
         self._bucket_by = bucket_by
         self._partition_by = [_BUCKET] if bucket_by else []
 
@@ -73,7 +73,7 @@ class MergedTable:
         log, layout = self._changes(), self._layout()
         latest = log.current()
         if latest and latest.number - latest.since >= BATCHES_BEFORE_FOLDING:
-            folded = self._filed(latest_per_key(log.read(), self._key, self._version), layout)
+            folded = self._filed(self._winners(log.read()), layout)
             log.replace(folded, partition_by=self._partition_by, stamp=latest.stamp)
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
@@ -101,7 +101,12 @@ class MergedTable:
         return untouched.unionByName(deciding.where(f"NOT {DELETED}").drop(DELETED), allowMissingColumns=True)
 
     def _deciding(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self._key, self._version).drop(_MERGE_NUMBER)
+        return self._winners(changes).drop(_MERGE_NUMBER)
+
+    def _winners(self, changes: DataFrame) -> DataFrame:
+        """Between changes of equal version the content decides, so that their order of arrival never does."""
+        content = [name for name in changes.columns if name not in (*self._key, *self._version, _MERGE_NUMBER)]
+        return latest_per_key(changes, self._key, [*self._version, *content] if self._version else [_MERGE_NUMBER])
 
     def _narrowed(self, stored: list[DataFrame], only: DataFrame) -> list[DataFrame]:
         if self._bucket_by in only.columns:

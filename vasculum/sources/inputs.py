@@ -116,10 +116,12 @@ class Inputs:
 
         def rows_of(arrived: DataFrame) -> DataFrame:
             paths = [file.path for file in arrived.collect()]
+            if not paths:
+                return self.spark.createDataFrame([], SCHEMAS[table].ddl).limit(0)
             rows = stored.added_by(list(map(write_number, paths))) if is_stored else self._read_text(table, paths)
             return _with_declared_types(rows, SCHEMAS[table].types)
 
-        return Feed(reader.load(watched, "binaryFile", _FILE_COLUMNS).select("path"), rows_of)
+        return Feed(reader.load(watched, "binaryFile", _FILE_COLUMNS).where("length > 0").select("path"), rows_of)
 
     def fingerprint(self, *tables: str) -> str | None:
         """A text that changes whenever a file of these tables does; None if one is given as a DataFrame."""
