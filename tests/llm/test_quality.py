@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import WORD, documents, prose, with_clashing_columns
 from tests.support import rows_of
-from vasculum.llm.quality import drop_low_quality, estimate_rules, first_rejection, text_measures, with_quality_verdict
+from vasculum.llm.quality import (
+    draw_sample,
+    drop_low_quality,
+    estimate_rules,
+    first_rejection,
+    text_measures,
+    with_quality_verdict,
+)
 
 
 def measures_by_brute_force(text):
@@ -64,7 +71,7 @@ def test_rules_are_ordered_by_rejections_per_cost(spark):
         "selective_but_slow": F.expr(f"{slow} AND id % 10 < 9"),
         "selective_and_cheap": F.expr("id % 2 = 0"),
     }
-    estimates = estimate_rules(spark.range(100_000), rules, sample_rows=1_000)
+    estimates = estimate_rules(draw_sample(spark.range(100_000), 1_000), rules)
     assert [estimate.name for estimate in estimates] == ["selective_and_cheap", "selective_but_slow", "never"]
     assert [round(estimate.rejection_rate, 1) for estimate in estimates] == [0.5, 0.9, 0.0]
 

@@ -6,7 +6,7 @@ independent rules this order has the least expected cost. It never changes which
 Words are runs of anything but ASCII white space. A null text counts as empty.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,6 +20,7 @@ SAMPLE_ROWS = 2_000
 
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _OTHER_WHITE_SPACE = "\t\n\x0b\x0c\r"
+# A power of two, since windows are built by doubling.
 _REPEAT_WINDOW = 8
 
 
@@ -45,12 +46,30 @@ def text_measures(text: Column) -> dict[str, Column]:
     eight which the text holds more than once.
     """
     text = F.coalesce(text, F.lit(""))
+    return _measures(text, _words(text))
+
+
+def measured_together(text: Column, names: Sequence[str]) -> Column:
+    """A struct of the named ``text_measures``, for which the text is split into words only once."""
+    text = F.coalesce(text, F.lit(""))
+
+    def chosen(words: Column) -> Column:
+        measures = _measures(text, words)
+        return F.struct([measures[name].alias(name) for name in names])
+
+    return evaluated_once(_words(text), chosen)
+
+
+def _words(text: Column) -> Column:
     spaced = reduce(lambda so_far, space: F.replace(so_far, F.lit(space), F.lit(" ")), _OTHER_WHITE_SPACE, text)
-    words = F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def _measures(text: Column, words: Column) -> dict[str, Column]:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.replace(spaced, F.lit(" "))),
+        "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
@@ -81,13 +100,17 @@ def standard_rules(known: Sequence[str] = ()) -> dict[str, Column]:
     }
 
 
-def estimate_rules(docs: DataFrame, rules: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[RuleEstimate]:
-    """Try each rule on about ``sample_rows`` random rows, and order the rules by rejections per unit of time.
+def draw_sample(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """About so many random rows. This reads ``docs`` twice, so draw before adding costly columns."""
+    return settle(docs.sample(min(1.0, rows / max(docs.count(), 1)), seed=0))
+
+
+def estimate_rules(sample: DataFrame, rules: Mapping[str, Column]) -> list[RuleEstimate]:
+    """Try each rule on a sample, and order the rules by rejections per unit of time.
 
     Rules that reject nothing come last, the cheapest first. The clock is read on the executors, just before and
     after each evaluation, so scheduling and reading do not count.
     """
-    sample = settle(docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0))
 
     def clock() -> Column:
         return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("bigint")
@@ -107,38 +130,37 @@ def estimate_rules(docs: DataFrame, rules: Mapping[str, Column], sample_rows: in
     return sorted(estimates.values(), key=lambda estimate: (-estimate.merit, estimate.nanoseconds))
 
 
-def first_rejection(docs: DataFrame, rules: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> Column:
-    """The cascade for ``docs``: the name of the first rule that rejects a row, or null. Later rules do not run."""
-    estimates = estimate_rules(docs, rules, sample_rows) if rules else []
+def first_rejection(sample: DataFrame, rules: Mapping[str, Column] | None = None) -> Column:
+    """The cascade for rows like these: the name of the first rule that rejects a row, or null. Later ones do not run.
+
+    Without ``rules``, the standard ones apply.
+    """
+    rules = standard_rules() if rules is None else rules
+    estimates = estimate_rules(sample, rules) if rules else []
     report("quality_cascade", order=estimates)
     return F.coalesce(*(F.when(rules[rule.name], rule.name) for rule in estimates), F.lit(None).cast("string"))
 
 
 def with_quality_verdict(
-    docs: DataFrame, rules: Mapping[str, Column] | None = None, sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame, rules: Mapping[str, Column] | None = None, sample: DataFrame | None = None
 ) -> DataFrame:
-    """Add or replace ``rejected_by`` and ``kept``. Without ``rules``, the standard ones apply.
+    """Add or replace ``rejected_by`` and ``kept``. Without a ``sample`` to order the rules by, one is drawn.
 
     Each row is judged on its own. A rule that gives null does not reject, and a null or empty text has too few
     words. Where several rules would reject a row, the measured order decides which is named.
     """
-    rejection = first_rejection(docs, standard_rules() if rules is None else rules, sample_rows)
+    rejection = first_rejection(draw_sample(docs) if sample is None else sample, rules)
     return docs.withColumn("rejected_by", rejection).withColumn("kept", F.col("rejected_by").isNull())
 
 
 def drop_low_quality(
-    docs: DataFrame, rules: Mapping[str, Column] | None = None, sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame, rules: Mapping[str, Column] | None = None, sample: DataFrame | None = None
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``with_quality_verdict`` keeps."""
-    return docs.where(first_rejection(docs, standard_rules() if rules is None else rules, sample_rows).isNull())
+    return docs.where(first_rejection(draw_sample(docs) if sample is None else sample, rules).isNull())
 
 
 def _repeated_words(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - (_REPEAT_WINDOW - 1))
-
-    def window(start: Column) -> Column:
-        return F.slice(words, start, _REPEAT_WINDOW)
-
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
             return entry.run.isin(F.get(ordered, place - 1).run, F.get(ordered, place + 1).run)
@@ -149,13 +171,22 @@ def _repeated_words(words: Column) -> Column:
         gains = F.transform(found, lambda start, place: F.least(F.get(found, place + 1) - start, F.lit(_REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
+    runs = _windows(words, lambda left, right: F.concat_ws(" ", left, right))
+    placed = F.transform(runs, lambda run, start: F.struct(run.alias("run"), start.alias("start")))
     # Distinct hashes prove that no window is repeated, which spares most texts the sort.
-    distinct_hashes = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start)))))
-    windows = F.transform(
-        starts, lambda start: F.struct(F.array_join(window(start), " ").alias("run"), start.alias("start"))
-    )
+    distinct_hashes = F.size(F.array_distinct(_windows(words, lambda left, right: F.xxhash64(left, right))))
     return (
         F.when(F.size(words) <= _REPEAT_WINDOW, 0)
         .when(distinct_hashes == F.size(words) - (_REPEAT_WINDOW - 1), 0)
-        .otherwise(evaluated_once(evaluated_once(F.sort_array(windows), repeated_starts), covered))
+        .otherwise(evaluated_once(evaluated_once(F.sort_array(placed), repeated_starts), covered))
     )
+
+
+def _windows(parts: Column, combine: Callable[[Column, Column], Column], width: int = 1) -> Column:
+    """One value per repeat window, from the values of all windows of ``width`` words, by combining halves."""
+
+    def doubled(halves: Column) -> Column:
+        count = F.size(halves) - width
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, width + 1, count), combine)
+
+    return parts if width == _REPEAT_WINDOW else _windows(evaluated_once(parts, doubled), combine, 2 * width)

@@ -15,7 +15,7 @@ from vasculum.llm.jaccard import similarity_classes
 from vasculum.llm.language_id import fit_language_model, with_language
 from vasculum.llm.licenses import find_licenses
 from vasculum.llm.line_dedup import delete_repeated_lines
-from vasculum.llm.quality import standard_rules, text_measures, with_quality_verdict
+from vasculum.llm.quality import draw_sample, measured_together, standard_rules, with_quality_verdict
 from vasculum.llm.secret_scan import BASE_DETECTORS, scan_secrets
 from vasculum.llm.url_filter import ListedRule, judge_urls, mine_block_rules, with_listed_verdict
 from vasculum.llm.vocabulary import default_path, read_ranks
@@ -112,15 +112,15 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or repetitive, and the verdict of all standard rules."""
-    measures = text_measures(F.col("text"))
-    measured = (
-        read_table(spark, folder, "documents")
-        .withColumn("counts", computed_once(F.struct([measures[name].alias(name) for name in _REPORTED_MEASURES])))
-        .select("doc_id", "text", "counts.*")
-    )
-    rules = standard_rules(known=_REPORTED_MEASURES)
+
+    def measured(rows: DataFrame) -> DataFrame:
+        counts = computed_once(measured_together(F.col("text"), _REPORTED_MEASURES))
+        return rows.withColumn("counts", counts).select("doc_id", "text", "counts.*")
+
+    docs, rules = read_table(spark, folder, "documents"), standard_rules(known=_REPORTED_MEASURES)
+    judged = with_quality_verdict(measured(docs), rules, sample=settle(measured(draw_sample(docs))))
     base_failed = (rules["too_few_words"] | rules["repeated_passages"]).alias("base_failed")
-    return with_quality_verdict(measured, rules).select("doc_id", *_REPORTED_MEASURES, base_failed, "kept")
+    return judged.select("doc_id", *_REPORTED_MEASURES, base_failed, "kept")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
