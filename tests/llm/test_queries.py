@@ -4,7 +4,6 @@ import random
 from base64 import b32encode
 from hashlib import sha1, sha256
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,7 +12,7 @@ from tests.llm.corpus import edited, prose, with_clashing_columns
 from tests.llm.test_bpe import both_encoders
 from tests.llm.test_quality import measures_by_brute_force
 from tests.llm.test_secret_scan import spans_by_brute_force
-from tests.support import assert_same_rows, frame, physical_plan, rows_of
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql
 from vasculum.llm import frames, queries
 from vasculum.llm.queries_sql import NEAR_DUPLICATE_CLASSES
 from vasculum.llm.vocabulary import default_path, read_ranks
@@ -72,9 +71,7 @@ def test_archive_round_trip(spark, sample_tables):
 
 
 def test_near_duplicate_classes(spark, sample_tables):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample_tables}/documents.parquet").create_view("documents")
-        wanted = connection.sql(NEAR_DUPLICATE_CLASSES).to_arrow_table()
+    wanted = run_sql(sample_tables, NEAR_DUPLICATE_CLASSES, ["documents"])
     assert_same_rows(queries.near_duplicate_classes(spark, sample_tables), wanted)
 
 
@@ -164,3 +161,10 @@ def test_each_pipeline_stage_takes_effect(spark, tmp_path):
     assert rows_of(kept.where("doc_id = 2"), "text", "n_chars") == [(own, len(own))]
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert rows_of(encoded, "doc_id", "round_trip_ok") == [(None, True), (1, True), (2, True)]
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:]])
+def test_later_stages_keep_odd_rows_that_reach_them(spark, sample_tables, stage):
+    rows = [(None, None, None), (1, None, 7), (2, "", 0), (3, "", None), (4, prose(random.Random(2), 100_000), None)]
+    docs = with_clashing_columns(frame(spark, "doc_id bigint, text string, n_chars bigint", rows))
+    assert rows_of(stage(spark, docs, sample_tables), "doc_id") == [row[:1] for row in rows]
