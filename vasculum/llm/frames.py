@@ -12,7 +12,7 @@ from vasculum.scaling.joins import join_hot
 from vasculum.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BITMAP_WORDS = 1 << 20
+_BROADCAST_ROWS = 1 << 20
 
 
 class Shared:
@@ -44,9 +44,12 @@ def settle(rows: DataFrame) -> DataFrame:
 def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is among the distinct ``ids``, found without shuffling most of the others.
 
-    A bitmap of the ids' hashes, whose size is fixed, discards rows as they are read. An exact join then decides.
+    Up to a million ids are broadcast. Of more, a bitmap of a million words is, which discards rows by their hash as
+    they are read; an exact join then decides. The result is the same.
     """
-    word = F.expr(f"pmod(shiftright(xxhash64(doc_id), 6), {_BITMAP_WORDS})")
+    if ids.count() <= _BROADCAST_ROWS:
+        return docs.join(F.broadcast(ids), "doc_id", "left_semi")
+    word = F.expr(f"pmod(shiftright(xxhash64(doc_id), 6), {_BROADCAST_ROWS})")
     bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
     bitmap = ids.groupBy(word).agg(F.bit_or(bit)).toDF(unused_name("word"), unused_name("bits"))
     likely = docs.join(F.broadcast(bitmap), (word == bitmap[0]) & (bit.bitwiseAND(bitmap[1]) != 0), "left_semi")
