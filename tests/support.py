@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from vasculum.sources.schemas import SCHEMAS
+from vasculum.sources.scratch import scratch_path
 
 INPUT_TABLES = (
     "occurrences",
@@ -126,6 +127,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def new_scratch_tables(spark: SparkSession) -> Iterator[set[Path]]:
+    """A set that, once the block has ended, holds the intermediate tables which it left behind."""
+    folder = Path(scratch_path(spark).removeprefix("file:")).parent
+    before, left = set(folder.iterdir()), set()
+    yield left
+    left.update(set(folder.iterdir()) - before)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; after ``collect`` it is the one that adaptive execution ended up with."""
     return rows._jdf.queryExecution().executedPlan().toString()

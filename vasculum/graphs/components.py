@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vasculum.graphs.in_task import local_leaders
 from vasculum.scaling.joins import join_hot
-from vasculum.sources.scratch import materialize
+from vasculum.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     while not edges.isEmpty():
         passes.append(materialize(_leaders(edges, seed=len(passes))))
-        edges = materialize(_contracted(edges, passes[-1]))
+        edges, larger = materialize(_contracted(edges, passes[-1])), edges
+        release(larger)
 
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):

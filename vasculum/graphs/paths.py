@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vasculum.scaling.joins import join_hot
-from vasculum.sources.scratch import materialize
+from vasculum.sources.scratch import materialize, release
 
 _WAY = ["node", "distance", "via"]
 
@@ -24,12 +24,15 @@ def shortest_ways(graph: DataFrame) -> DataFrame:
     """
     settled, bypassed = [], []
     while True:
-        frontier, graph = _advance_frontier(graph)
+        frontier, unsettled = _advance_frontier(graph, _least_offer(graph))
         settled.append(frontier)
-        if graph.where("target IS NULL").isEmpty():
+        if bypassed:
+            release(graph)
+        if unsettled.where("target IS NULL").isEmpty():
             return _with_bypassed(settled, bypassed)
-        removed, graph = _bypass_chain_nodes(graph, seed=len(bypassed))
+        removed, graph = _bypass_chain_nodes(unsettled, seed=len(bypassed))
         bypassed.append(removed)
+        release(unsettled)
 
 
 def handed_on(ways: DataFrame) -> DataFrame:
@@ -37,11 +40,16 @@ def handed_on(ways: DataFrame) -> DataFrame:
     return ways.groupBy("node", "distance").agg(F.expr("IF(count(*) = 1, min(via), node) AS onward"))
 
 
-def _advance_frontier(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ways to the nodes that are offered at the least distance, and the graph without those nodes."""
+def _least_offer(graph: DataFrame) -> int | None:
+    nearest = graph.where("target IS NULL").select("distance").orderBy("distance").first()
+    return nearest and nearest.distance
+
+
+def _advance_frontier(graph: DataFrame, least: int | None) -> tuple[DataFrame, DataFrame]:
+    """The ways to the nodes that are offered at the ``least`` distance, and the graph without those nodes."""
     offers = graph.where("target IS NULL").select(_WAY)
-    frontier = offers.join(offers.agg(F.min("distance").alias("distance")), "distance").select(_WAY).distinct()
-    reached = materialize(handed_on(frontier).withColumnRenamed("distance", "so_far"))
+    frontier = materialize(offers.where(F.col("distance") == least).distinct())
+    reached = handed_on(frontier).withColumnRenamed("distance", "so_far")
     inward = join_hot(graph, reached.selectExpr("node AS target"), "target", "left_anti")
     remaining = (
         join_hot(inward, reached, "node", "left")

@@ -65,3 +65,15 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(located)
     system.deleteOnExit(located)
     return path
+
+
+class OwnFolder:
+    """A new, uniquely named ``path`` within ``parent``. Nothing else can be there, so it is safe to remove."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark = spark
+        self.path = f"{parent}/{uuid4().hex}"
+
+    def remove(self) -> None:
+        system, located = _locate(self._spark, self.path)
+        system.delete(located, True)

@@ -2,7 +2,9 @@
 
 import re
 import tempfile
-from uuid import uuid4
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vasculum.sources import files
 
 _run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_table_folders: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
+_working_tables: ContextVar[set[DataFrame]] = ContextVar("working_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,10 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in this application's own part of the shared folder; it goes when the application ends."""
-    context = spark.sparkContext
-    if context not in _run_folders:
-        _run_folders[context] = files.create_temporary_folder(spark, shared_folder(spark))
-    return f"{_run_folders[context]}/{uuid4().hex}"
+    return _new_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,6 +39,45 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size of the rows when it chooses how to join them.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark)
+    rows.write.parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _table_folders[table] = folder
+    _working_tables.get(set()).add(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again. Other rows are left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            folder.remove()
+
+
+def self_cleaning[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Let a function leave only its result in the shared folder, however many tables it writes on the way.
+
+    The result is written down unless it already is, and the other tables are then released. Tables that the
+    function was given, and those of other threads, stay.
+    """
+
+    @wraps(compute)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        token = _working_tables.set(written := set())
+        try:
+            rows = compute(*args, **kwargs)
+            result = rows if rows in written else materialize(rows)
+        finally:
+            _working_tables.reset(token)
+        release(*written - {result})
+        _working_tables.get(set()).add(result)
+        return result
+
+    return run
+
+
+def _new_folder(spark: SparkSession) -> files.OwnFolder:
+    context = spark.sparkContext
+    if context not in _run_folders:
+        _run_folders[context] = files.create_temporary_folder(spark, shared_folder(spark))
+    return files.OwnFolder(spark, _run_folders[context])
