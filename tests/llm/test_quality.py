@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
@@ -39,6 +40,8 @@ def test_measures_equal_brute_force(spark):
     wanted = [(doc, *measures_by_brute_force(text).values()) for doc, text in enumerate(texts)]
     found = documents(spark, enumerate(texts)).withColumns(text_measures(F.col("text")))
     assert rows_of(found.select("doc_id", *measures_by_brute_force(""))) == wanted
+    echoes = [sum(word == following for word, following in pairwise(WORD.findall(text or ""))) for text in texts]
+    assert rows_of(found.select("doc_id", "n_echoes")) == list(enumerate(echoes))
 
 
 def test_each_standard_rule_rejects_its_kind_of_junk(spark):
@@ -49,19 +52,20 @@ def test_each_standard_rule_rejects_its_kind_of_junk(spark):
         "too_few_words": prose(rng, 19),
         "repeated_passages": f"{clean} {clean[:200]}",
         "repeated_lines": "\n".join(f"{prose(rng, 9)}\nHome\nMenu" for _ in range(9)),
+        "stuttering": " ".join(word for word in clean.split()[:12] for _ in range(4)),
         "many_symbols": clean.replace(" ", " | "),
         "mostly_capitals": clean.upper(),
         "few_letters": " ".join(map(str, range(1_000, 1_080))),
     }
-    rows = [*enumerate(junk.values()), (6, clean), (6, clean), (7, None), (8, ""), (None, prose(rng, 20))]
+    rows = [*enumerate(junk.values()), (20, clean), (20, clean), (21, None), (22, ""), (None, prose(rng, 20))]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("kept", F.lit("mine"))
     assert rows_of(with_quality_verdict(docs), "doc_id", "rejected_by", "kept") == [
         (None, None, True),
         *((doc, name, False) for doc, name in enumerate(junk)),
-        *[(6, None, True)] * 2,
-        *((doc, "too_few_words", False) for doc in (7, 8)),
+        *[(20, None, True)] * 2,
+        *((doc, "too_few_words", False) for doc in (21, 22)),
     ]
-    assert rows_of(drop_low_quality(docs)) == rows_of(docs.where("doc_id IS NULL OR doc_id = 6"))
+    assert rows_of(drop_low_quality(docs)) == rows_of(docs.where("doc_id IS NULL OR doc_id = 20"))
 
 
 def test_rules_are_ordered_by_rejections_per_cost(spark):

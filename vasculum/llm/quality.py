@@ -19,6 +19,7 @@ from vasculum.reporting import report
 SAMPLE_ROWS = 2_000
 
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+_ECHOED_WORD = r"(?<!\S)(\S++)\s++(?=\1(?!\S))"
 _OTHER_WHITE_SPACE = "\t\n\x0b\x0c\r"
 # A power of two, since windows are built by doubling.
 _REPEAT_WINDOW = 8
@@ -42,8 +43,8 @@ def text_measures(text: Column) -> dict[str, Column]:
 
     ``word_chars`` counts the code points in words, ``n_symbols`` those of ``#*$%&|<>``, ``n_capitals`` the
     upper-case letters and ``n_non_letters`` those in words that are neither letters nor marks. ``n_dup_lines``
-    counts the lines with a word that equal an earlier line, and ``n_repeat_words`` the words that lie in a run of
-    eight which the text holds more than once.
+    counts the lines with a word that equal an earlier line, ``n_echoes`` the words that equal the word before, and
+    ``n_repeat_words`` the words that lie in a run of eight which the text holds more than once.
     """
     text = F.coalesce(text, F.lit(""))
     return _measures(text, _words(text))
@@ -74,6 +75,7 @@ def _measures(text: Column, words: Column) -> dict[str, Column]:
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
         "n_dup_lines": evaluated_once(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        "n_echoes": F.regexp_count(text, F.lit(_ECHOED_WORD)),
         "n_repeat_words": evaluated_once(words, _repeated_words),
     }
     return {name: count.cast("bigint") for name, count in counts.items()}
@@ -94,6 +96,7 @@ def standard_rules(known: Sequence[str] = ()) -> dict[str, Column]:
         "too_few_words": words < 20,
         "repeated_passages": above(measure["n_repeat_words"], 30, words),
         "repeated_lines": above(measure["n_dup_lines"], 50, F.size(F.split("text", "\n")).cast("bigint")),
+        "stuttering": above(measure["n_echoes"], 30, words),
         "many_symbols": above(measure["n_symbols"], 10, words),
         "mostly_capitals": above(measure["n_capitals"], 30, characters),
         "few_letters": above(measure["n_non_letters"], 50, characters),
