@@ -48,6 +48,22 @@ def test_a_template_of_very_many_tokens_does_not_blow_up(spark):
     assert rows_of(mine_block_rules(labels(spark, rows))) == [(["host:spam"], 30, 1.0)]
 
 
+def test_rules_of_inconspicuous_tokens_are_found_in_long_urls(spark):
+    rng = random.Random(2)
+    rows = []
+    for page in range(300):
+        quiet = [word for word in ("a", "m", "z") if rng.random() < 0.7]
+        blocked = len(quiet) == 3
+        suspicious = [f"{letter}x" for letter in "bcdefghnopqrst" if blocked or page % 4 == 0]
+        rows.append((f"http://site/{'/'.join(quiet + suspicious)}/{page}", blocked))
+    # Too rare for a rule, though each of these long URLs enters FP-growth many times.
+    rows += [(f"{url}?first&second", True) for url, _ in [row for row in rows if row[1]][:2]]
+    rows += [(f"http://other/{page}?{word}", page < 9) for word in ("first", "second") for page in range(30)]
+
+    rules = {frozenset(rule.tokens): rule.support for rule in mine_block_rules(labels(spark, rows)).collect()}
+    assert rules == {frozenset({"path:a", "path:m", "path:z"}): sum("/a/m/z/" in url for url, _ in rows)}
+
+
 def test_listed_rules_and_odd_rows(spark):
     cases = [
         (None, "", "", None, "allow"),

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from vasculum.functions.evaluation import computed_once
 from vasculum.llm.frames import settle, unused_name
 from vasculum.scaling.joins import join_hot
+from vasculum.sources.scratch import self_cleaning
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
+_PART_TOKENS = 3
 
 
 @dataclass(frozen=True)
@@ -36,17 +38,21 @@ class ListedRule:
 
 @dataclass(frozen=True)
 class Mining:
-    """How rules are pruned.
+    """What makes a rule.
 
-    A rule must fit ``min_support`` of the blocked URLs, and ``min_count`` of them. FP-growth lists every subset of a
-    frequent combination, so each labelled URL enters it with only the ``mined_tokens`` tokens that speak most for
-    blocking. Support and confidence are then counted on all tokens of all labels.
+    A rule combines up to ``rule_tokens`` tokens. It must fit ``min_support`` of the blocked URLs and ``min_count`` of
+    them, and ``min_confidence`` of the labelled URLs that it fits must be blocked. All such rules are found, from all
+    tokens of all labels.
     """
 
     min_support: float = 0.01
     min_count: int = 5
     min_confidence: float = 0.95
-    mined_tokens: int = 10
+    rule_tokens: int = 3
+
+    def __post_init__(self) -> None:
+        if self.rule_tokens < 1 or not (0 <= self.min_support <= 1 and 0 <= self.min_confidence <= 1):
+            raise ValueError(f"out of range: {self}")
 
 
 def url_host(url: Column) -> Column:
@@ -87,6 +93,7 @@ def with_listed_verdict(pages: DataFrame, listed: Sequence[ListedRule]) -> DataF
     return parsed.withColumns({"rule": chosen[0], "verdict": chosen[1]})
 
 
+@self_cleaning
 def mine_block_rules(labels: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Rules from rows of ``url`` and boolean ``blocked``: their ``tokens``, rarest first, ``support``, ``confidence``.
 
@@ -103,7 +110,7 @@ def mine_block_rules(labels: DataFrame, mining: Mining = Mining()) -> DataFrame:
         .groupBy("tokens")
         .agg(F.expr("sum(blocked) AS support"), F.expr("sum(blocked) / sum(urls) AS confidence"))
     )
-    confident = settle(counted.where(F.col("confidence") >= mining.min_confidence))
+    confident = settle(counted.where((F.col("support") >= needed) & (F.col("confidence") >= mining.min_confidence)))
     redundant = _matches(confident.selectExpr("tokens AS held"), confident).where("size(tokens) < size(held)")
     return settle(confident.join(redundant.selectExpr("held AS tokens"), "tokens", "left_anti"))
 
@@ -135,19 +142,22 @@ def _url_part(url: Column, group: int) -> Column:
 
 
 def _frequent_combinations(labelled: DataFrame, baskets: DataFrame, needed: float, mining: Mining) -> DataFrame:
-    """The combinations of ``tokens`` that at least ``needed`` blocked URLs have, each with its rarest token first."""
+    """Combinations of ``tokens``, rarest first, that include every rule which ``needed`` blocked URLs have.
+
+    A token that is a rule by itself would make any longer rule redundant, so it gets transactions of its own.
+    """
     holdings = baskets.selectExpr("held", "blocked", "urls", "explode(held) AS token")
     frequent = settle(
         holdings.groupBy("token")
         .agg(F.sum("blocked").alias("blocks"), F.sum("urls").alias("holders"))
         .where(F.col("blocks") >= needed)
     )
-    telling = f"slice(sort_array(collect_list(struct(-blocks / holders, token))).token, 1, {mining.mined_tokens})"
+    alone = F.when(F.expr("blocks / holders") >= mining.min_confidence, F.col("token"))
     weighed = join_hot(holdings.where("blocked > 0"), frequent, "token")
-    items = weighed.groupBy("held").agg(F.expr(f"{telling} AS items"))
-    transactions = settle(join_hot(labelled.where("blocked"), items, "held").select("items"))
+    combinable = weighed.groupBy("held", alone.alias("alone")).agg(F.expr("sort_array(collect_list(token)) AS tokens"))
+    transactions = settle(_short_transactions(join_hot(labelled.where("blocked"), combinable, "held"), mining))
     growth = FPGrowth(minSupport=min(1.0, max(needed - 0.5, 0.0) / max(transactions.count(), 1)))
-    itemsets = growth.fit(transactions).freqItemsets.where(F.col("freq") >= needed)
+    itemsets = growth.fit(transactions).freqItemsets.where(F.size("items") <= mining.rule_tokens)
     return (
         join_hot(itemsets.selectExpr("items", "explode(items) AS token"), frequent, "token")
         .groupBy("items")
@@ -156,6 +166,22 @@ def _frequent_combinations(labelled: DataFrame, baskets: DataFrame, needed: floa
     )
 
 
+def _short_transactions(rows: DataFrame, mining: Mining) -> DataFrame:
+    """Short lists of ``items`` such that any ``rule_tokens`` of a row's ``tokens`` stand together in one of them.
+
+    FP-growth lists every subset of a frequent combination, which would never end for a long URL template. So the
+    tokens are cut into parts, and each choice of ``rule_tokens`` parts is a transaction. An ordinary URL stays whole.
+    A long one may count several times, which can only add candidates.
+    """
+    parts = f"greatest(int(ceil(size(tokens) / {_PART_TOKENS})), {mining.rule_tokens})"
+    chosen = rows.selectExpr("tokens", "-1 AS part", "slice(tokens, 1, 0) AS items")
+    for to_choose in range(mining.rule_tokens, 0, -1):
+        chosen = chosen.selectExpr("tokens", "items", f"explode(sequence(part + 1, {parts} - {to_choose})) AS part")
+        part = F.slice("tokens", F.col("part") * _PART_TOKENS + 1, _PART_TOKENS)
+        chosen = chosen.withColumn("items", F.concat("items", part))
+    return chosen.select("items")
+
+
 def _matches(holders: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each row with the rules whose ``tokens`` are all among those it has ``held``."""
     index = rules.withColumn("token", F.col("tokens")[0])
