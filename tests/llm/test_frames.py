@@ -8,5 +8,8 @@ from vasculum.llm import frames
 def test_rows_are_selected_exactly_however_many_ids_can_be_broadcast(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(frames, "_BROADCAST_ROWS", broadcast_rows)
     docs = spark.range(-3_000, 3_000).selectExpr("nullif(id, 0) AS doc_id", "'mine' AS word")
-    found = frames.rows_with_ids(docs, spark.range(-4_000, 4_000, 8).toDF("doc_id"))
-    assert rows_of(found) == [(doc, "mine") for doc in range(-3_000, 3_000, 8) if doc]
+    ids = spark.range(-4_000, 4_000, 8).toDF("doc_id")
+    for rows in (docs, docs.selectExpr("int(doc_id) AS doc_id", "word")):
+        found, others = frames.rows_with_ids(rows, ids), frames.rows_with_other_ids(rows, ids)
+        assert rows_of(found) == [(doc, "mine") for doc in range(-3_000, 3_000, 8) if doc]
+        assert rows_of(others) == [(doc, "mine") for doc in range(-3_000, 3_000) if doc % 8]

@@ -116,6 +116,14 @@ def test_odd_rows(spark):
     assert rows_of(kept, "doc_id") == [(None,), (-(2**63),), (1,), (4,), (5,), (6,)]
 
 
+def test_repeated_rows_stay_once_and_columns_keep_their_order(spark):
+    rows = [(None, "a"), (None, "a"), (None, "b"), (1, "c"), (1, "c"), (1, "d"), (2, "D"), (2, "D"), (3, "e")]
+    docs = documents(spark, rows).selectExpr("text", "map('key', text) AS details", "int(doc_id) AS doc_id")
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert rows_of(kept, "doc_id", "text") == [(None, "a"), (None, "b"), (1, "c"), (1, "d"), (3, "e")]
+
+
 @given(st.lists(st.none() | st.text("ab AB\t\n\x0b\x1c\xa0É\0", max_size=40), min_size=1), st.integers(1, 5))
 def test_shingle_hashes_stand_for_the_shingles(texts, width):
     hashes, bounds = shingle_sets(pa.array(texts, pa.string()), width)

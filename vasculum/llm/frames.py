@@ -49,11 +49,23 @@ def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """
     if ids.count() <= _BROADCAST_ROWS:
         return docs.join(F.broadcast(ids), "doc_id", "left_semi")
-    word = F.expr(f"pmod(shiftright(xxhash64(doc_id), 6), {_BROADCAST_ROWS})")
-    bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
+    return join_hot(_by_bitmap(docs, ids, "left_semi"), ids, "doc_id", "left_semi")
+
+
+def rows_with_other_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with a ``doc_id`` that ``rows_with_ids`` leaves out. Those that the bitmap clears are not shuffled."""
+    docs = docs.where("doc_id IS NOT NULL")
+    if ids.count() <= _BROADCAST_ROWS:
+        return docs.join(F.broadcast(ids), "doc_id", "left_anti")
+    lookalikes = join_hot(_by_bitmap(docs, ids, "left_semi"), ids, "doc_id", "left_anti")
+    return lookalikes.unionByName(_by_bitmap(docs, ids, "left_anti"))
+
+
+def _by_bitmap(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    word = F.expr(f"pmod(shiftright(xxhash64(bigint(doc_id)), 6), {_BROADCAST_ROWS})")
+    bit = F.expr("shiftleft(1L, int(xxhash64(bigint(doc_id)) & 63))")
     bitmap = ids.groupBy(word).agg(F.bit_or(bit)).toDF(unused_name("word"), unused_name("bits"))
-    likely = docs.join(F.broadcast(bitmap), (word == bitmap[0]) & (bit.bitwiseAND(bitmap[1]) != 0), "left_semi")
-    return join_hot(likely, ids, "doc_id", "left_semi")
+    return docs.join(F.broadcast(bitmap), (word == bitmap[0]) & (bit.bitwiseAND(bitmap[1]) != 0), how)
 
 
 def unused_name(hint: str) -> str:

@@ -27,12 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vasculum.columns import quoted
 from vasculum.graphs.components import connected_components, with_component
 from vasculum.llm.arrays import bounds_of, list_array, text_slices
 from vasculum.llm.count_tree import CountTree, is_similar
-from vasculum.llm.frames import rows_with_ids, settle
+from vasculum.llm.frames import rows_with_ids, rows_with_other_ids, settle
 from vasculum.llm.shingles import shingle_sets
 from vasculum.scaling.joins import join_hot
+from vasculum.sources.scratch import self_cleaning
 
 _SLICE_BYTES = 1 << 20
 # What a set weighs in a shard besides its shingles. This bounds the number of tiny sets in one tree.
@@ -64,22 +66,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     links. Rows that share an id are one node, with the links of all their texts. A row without an id has no links
     and a null component. Other columns are ignored.
     """
-    sets = _candidate_sets(docs, similarity)
-    copies = _copies(sets)
-    distinct = _ranked_sets(sets, similarity)
-    members = _cell_members(distinct, similarity)
-
-    links = _tile_links(_own_shards(members), distinct, similarity, spanning=True)
-    labels = settle(connected_components(links.select("a", "b").union(copies.select("doc_id", "representative_id"))))
-    placed = with_component(sets.select("doc_id", "n_shingles"), "doc_id", labels)
-
-    divided = members.where("shards > 1")
-    if not divided.isEmpty():
-        visits = _visits(_with_strays(with_component(divided, "doc_id", labels)))
-        bridges = _tile_links(visits, distinct, similarity, spanning=True)
-        placed = with_component(placed.withColumnRenamed("component", "part"), "part", connected_components(bridges))
-
-    placed = settle(placed)
+    placed = _components(docs, similarity)
     lowest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return join_hot(placed, lowest, "component", "left").select("doc_id", "n_shingles", "component_id")
 
@@ -105,10 +92,35 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the least id of each class, with all its columns.
 
-    Of rows that repeat an id and a text, one stays. Documents that link to nothing all stay.
+    Of rows that repeat an id and a text, one stays. Documents that link to nothing all stay. Texts are compared
+    only where their id is repeated or null.
     """
-    later = settle(similarity_classes(docs, similarity).where("doc_id > component_id").select("doc_id"))
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
+    per_id = similarity_classes(docs, similarity).where("doc_id IS NOT NULL").groupBy("doc_id", "component_id").count()
+    affected = settle(per_id.where("doc_id > component_id OR count > 1"))
+    repeated = rows_with_ids(docs, affected.where("doc_id = component_id").select("doc_id"))
+    compared = repeated.unionByName(docs.where("doc_id IS NULL")).dropDuplicates(["doc_id", "text"])
+    kept = rows_with_other_ids(docs, affected.select("doc_id")).unionByName(compared)
+    return kept.select(*map(quoted, docs.columns))
+
+
+@self_cleaning
+def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``doc_id`` and ``n_shingles`` of every row, and a ``component`` that linked documents have in common."""
+    sets = _candidate_sets(docs, similarity)
+    copies = _copies(sets)
+    distinct = _ranked_sets(sets, similarity)
+    members = _cell_members(distinct, similarity)
+
+    links = _tile_links(_own_shards(members), distinct, similarity, spanning=True)
+    labels = settle(connected_components(links.select("a", "b").union(copies.select("doc_id", "representative_id"))))
+    placed = with_component(sets.select("doc_id", "n_shingles"), "doc_id", labels)
+
+    divided = members.where("shards > 1")
+    if not divided.isEmpty():
+        visits = _visits(_with_strays(with_component(divided, "doc_id", labels)))
+        bridges = _tile_links(visits, distinct, similarity, spanning=True)
+        placed = with_component(placed.withColumnRenamed("component", "part"), "part", connected_components(bridges))
+    return settle(placed)
 
 
 def _candidate_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -180,6 +192,7 @@ def _copies(sets: DataFrame) -> DataFrame:
     return join_hot(named, named.groupBy("digest").agg(F.min("doc_id").alias("representative_id")), "digest")
 
 
+@self_cleaning
 def _ranked_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each distinct set that shares enough shingles with others to have a link.
 
