@@ -5,6 +5,7 @@ documents that the stage before it kept, and that folder. All but the last retur
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from vasculum.llm.line_dedup import delete_repeated_lines
 from vasculum.llm.quality import drop_low_quality
 from vasculum.llm.queries import read_table, standard_tokenizer
 from vasculum.session import open_session
+from vasculum.sources.scratch import release, self_cleaning
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,13 +67,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written as Parquet to the shared folder and read again."""
+    """Apply all stages to the documents. Each result is written as Parquet to the shared folder and read again.
+
+    Once it is, the stage's working tables and the result before it go, so the folder holds one stage at a time.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs, spent = _applied(stage, spark, docs, sf_dir), docs
+        release(spent)
     return docs
 
 
+@self_cleaning
+def _applied(stage: Callable[..., DataFrame], spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return settle(stage(spark, docs, sf_dir))
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")

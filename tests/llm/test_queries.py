@@ -12,7 +12,7 @@ from tests.llm.corpus import edited, prose, with_clashing_columns
 from tests.llm.test_bpe import both_encoders
 from tests.llm.test_quality import measures_by_brute_force
 from tests.llm.test_secret_scan import spans_by_brute_force
-from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql
+from tests.support import assert_same_rows, frame, new_scratch_tables, physical_plan, rows_of, run_sql
 from vasculum.llm import frames, queries
 from vasculum.llm.queries_sql import NEAR_DUPLICATE_CLASSES
 from vasculum.llm.vocabulary import default_path, read_ranks
@@ -159,7 +159,9 @@ def test_each_pipeline_stage_takes_effect(spark, tmp_path):
         survivors.append([doc for (doc,) in rows_of(kept, "doc_id")])
     assert survivors == [[None, 1, 1, 2, 5, 6, 7], [None, 1, 1, 2, 6, 7], [None, 1, 2, 7], [None, 1, 2]]
     assert rows_of(kept.where("doc_id = 2"), "text", "n_chars") == [(own, len(own))]
-    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    with new_scratch_tables(spark) as left:
+        encoded = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(left) == 1 and queries.read_table(spark, str(tmp_path), "documents").count() == len(rows)
     assert rows_of(encoded, "doc_id", "round_trip_ok") == [(None, True), (1, True), (2, True)]
 
 

@@ -24,6 +24,7 @@ from vasculum.llm.shingles import SPLIT_AT_PUNCTUATION, window_hashes, word_hash
 from vasculum.llm.simhash import HammingIndex, window_fingerprints
 from vasculum.scaling.joins import join_hot
 from vasculum.scaling.ordered import Running, in_order
+from vasculum.sources.scratch import release
 
 _LEAKS = "array<struct<item_id: bigint, first_word: bigint, words: bigint, similarity: double>>"
 _SLICE_BYTES = 1 << 21
@@ -70,11 +71,14 @@ def with_leaks(
     whole. Repeated benchmark rows count once, and a null ``item_id`` is reported as null.
     """
     items = _weighted_items(benchmark, search)
-    docs = docs.withColumn(column, F.array().cast(_LEAKS))
+    searched = docs = docs.withColumn(column, F.array().cast(_LEAKS))
     for number, (block,) in enumerate(items.select("block").distinct().collect()):
+        if number:
+            docs, spent = settle(searched), docs
+            release(spent)
         found = _leaks_of(items.where(F.col("block") == block), search)
-        docs = (settle(docs) if number else docs).withColumn(column, F.sort_array(F.concat(column, found)))
-    return docs
+        searched = docs.withColumn(column, F.sort_array(F.concat(column, found)))
+    return searched
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:

@@ -14,6 +14,7 @@ from vasculum.llm.frames import settle, unused_name
 from vasculum.llm.suffix_array import suffix_array, with_order_preserving_id
 from vasculum.scaling.joins import join_hot
 from vasculum.scaling.ordered import Running, in_order
+from vasculum.sources.scratch import self_cleaning
 
 _DOCUMENT = ["document", "version"]
 _PLACE = [*_DOCUMENT, "first_line"]
@@ -33,26 +34,32 @@ def delete_repeated_lines(docs: DataFrame, min_chars: int = 40, column: str = "r
     """
     if min_chars < 1:
         raise ValueError("min_chars must be positive")
+    return _rewritten(docs, _removed_lines(docs, min_chars), column)
+
+
+@self_cleaning
+def _removed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """The sorted numbers of the ``removed`` lines of each document that loses any."""
     stretches = _stretches(docs, min_chars)
     earliest = stretches.groupBy("symbols", "widths").agg(F.min(F.struct(_PLACE)).alias("place"))
     distinct = settle(with_order_preserving_id(earliest.select("symbols", "widths", "place.*"), "sequence", *_PLACE))
 
     copied_runs = _later_runs(distinct, min_chars).join(distinct.select("sequence", *_PLACE), "sequence")
     copied_stretches = stretches.selectExpr(*_PLACE, "size(symbols) AS lines").join(distinct, _PLACE, "left_anti")
-    removed = (
+    return settle(
         copied_runs.selectExpr(*_DOCUMENT, "first_line + offset AS first_line", "lines")
         .unionByName(copied_stretches)
         .selectExpr(*_DOCUMENT, "explode(sequence(first_line, first_line + lines - 1)) AS line")
         .groupBy(_DOCUMENT)
         .agg(F.sort_array(F.collect_set("line")).alias("removed"))
     )
-    return _rewritten(docs, settle(removed), column)
 
 
 def _identity() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)), F.xxhash64("text")]
 
 
+@self_cleaning
 def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
     """The place, line ids (``symbols``) and line ``widths`` of each stretch that is long enough to hold a repeat."""
     split = docs.select(*_identity(), "text").toDF(*_DOCUMENT, "text")
