@@ -21,6 +21,7 @@ SAMPLE_ROWS = 2_000
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _ECHOED_WORD = r"(?<!\S)(\S++)\s++(?=\1(?!\S))"
 _OTHER_WHITE_SPACE = "\t\n\x0b\x0c\r"
+_FEWEST_WORDS = 20
 # A power of two, since windows are built by doubling.
 _REPEAT_WINDOW = 8
 
@@ -68,9 +69,10 @@ def _words(text: Column) -> Column:
 
 def _measures(text: Column, words: Column) -> dict[str, Column]:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER))
+    unspaced = reduce(lambda so_far, space: F.replace(so_far, F.lit(space)), f" {_OTHER_WHITE_SPACE}", text)
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
+        "word_chars": F.length(unspaced),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
@@ -88,12 +90,14 @@ def standard_rules(known: Sequence[str] = ()) -> dict[str, Column]:
     """
     measure = text_measures(F.col("text")) | {name: F.col(name) for name in known}
     words, characters = measure["n_words"], measure["word_chars"]
+    # This stops reading as soon as it has seen enough words.
+    long_enough = F.coalesce("text", F.lit("")).rlike(rf"\A(?:\s*+\S++){{{_FEWEST_WORDS}}}")
 
     def above(count: Column, percent: int, total: Column) -> Column:
         return evaluated_once(count, lambda found: (found > 0) & (100 * found > percent * total))
 
     return {
-        "too_few_words": words < 20,
+        "too_few_words": words < _FEWEST_WORDS if "n_words" in known else ~long_enough,
         "repeated_passages": above(measure["n_repeat_words"], 30, words),
         "repeated_lines": above(measure["n_dup_lines"], 50, F.size(F.split("text", "\n")).cast("bigint")),
         "stuttering": above(measure["n_echoes"], 30, words),
