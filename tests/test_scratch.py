@@ -3,9 +3,12 @@
 from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 
+import pytest
+
 from tests.support import frame, new_scratch_tables, rows_of
 from vasculum.graphs.components import connected_components
-from vasculum.sources.scratch import materialize, release, self_cleaning
+from vasculum.plans.concurrency import run_together
+from vasculum.sources.scratch import materialize, release, self_cleaning, working_tables
 
 
 def test_only_a_materialized_table_is_released(spark, tmp_path):
@@ -46,6 +49,14 @@ def test_a_table_that_is_handed_back_or_written_by_another_thread_stays(spark):
     assert rows_of(busy()) == rows_of(given) == rows_of(others[0]) == [(0,)]
 
 
+def test_a_failed_block_releases_its_tables_and_those_of_its_concurrent_steps(spark):
+    with new_scratch_tables(spark) as left, pytest.raises(OSError, match="on purpose"), working_tables():
+        run_together(spark, lambda: materialize(spark.range(1)), lambda: materialize(spark.range(2)))
+        materialize(spark.range(3))
+        raise OSError("stopped on purpose")
+    assert not left
+
+
 def test_contracted_graphs_do_not_pile_up(spark, many_partitions):
     with new_scratch_tables(spark) as left:
         labels = connected_components(frame(spark, "a bigint, b bigint", pairwise(range(30))))

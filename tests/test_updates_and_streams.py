@@ -8,7 +8,17 @@ from random import Random
 
 import pytest
 
-from tests.support import add_file, assert_same_rows, claim, frame, rows_of, run_sql, specimen, write_tables
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    claim,
+    frame,
+    new_scratch_tables,
+    rows_of,
+    run_sql,
+    specimen,
+    write_tables,
+)
 from vasculum.jobs import preparation_sql, updates, updates_sql
 from vasculum.jobs.shared_sql import attribution
 from vasculum.plans.collection import Collection
@@ -198,6 +208,26 @@ def test_a_stream_of_gzip_claim_files_skips_long_lines(spark, tmp_path):
     assert rows_of(claims.stream_verify_claims(spark, tmp_path, pace=Pace(1))) == [(1, "Q1", 7)]
 
 
+def test_batches_leave_no_tables_behind(spark, tmp_path):
+    add_file(tmp_path, "occurrences", [specimen(1, 7, "Arn", recordnumber_mainnumber="12", year=1964)])
+    for request_id in range(3):
+        add_file(tmp_path, "lookup_requests", [{"request_id": request_id, "service": "reconcile", "query_text": "Arn"}])
+
+    with new_scratch_tables(spark) as left:
+        answers = requests.stream_reconcile_requests(spark, tmp_path, output=f"{tmp_path}/output", pace=Pace(1))
+    assert rows_of(answers, "request_id", "gbifid") == [(0, 1), (1, 1), (2, 1)]
+    assert [spark.read.parquet(str(table)).columns for table in left] == [["gbifid", "name", "key_phrase"]]
+
+
+def test_parsed_profiles_outlive_the_first_batch(spark, tmp_path):
+    add_file(tmp_path, "occurrences", [specimen(1, 7, "Arn"), specimen(2, 7, "Arn")])
+    (tmp_path / "profiles.csv").write_text("family,given,orcid,wikidata\nArn,,,Q1\n")
+    for gbifid in (1, 2):
+        add_file(tmp_path, "claims", [claim(gbifid, "Q1")])
+
+    assert rows_of(claims.stream_verify_claims(spark, tmp_path, pace=Pace(1))) == [(1, "Q1", 7), (2, "Q1", 7)]
+
+
 def test_a_stream_follows_a_stored_table(spark, tmp_path):
     add_file(tmp_path, "occurrences", [specimen(gbifid, 7, "Arn") for gbifid in range(4)])
     add_file(tmp_path, "profiles", [{"family": "Arn", "wikidata": "Q1"}])

@@ -2,13 +2,17 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run all actions to their end and return their results; the first failure is then raised."""
+    """Run all actions to their end and return their results; the first failure is then raised.
+
+    The intermediate tables that they write count as the caller's.
+    """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -18,15 +18,15 @@ class StoredLabels:
     """The specimens' labels in buckets by id, so that a few claims can be verified without reading them all."""
 
     def __init__(self, collection: Collection, folder: str) -> None:
-        self._collection = collection
+        self._addresses, self._profiles = collection.addresses, collection.profiles
         self._labels = MergedTable(collection.spark, folder, ["gbifid"], bucket_by="gbifid")
         if not self._labels.is_started(stamp := collection.inputs.fingerprint("occurrences")):
             self._labels.begin(collection.labels, stamp)
 
     def verify(self, claims: DataFrame) -> DataFrame:
         """The raw claims that are verified collector claims, each with its specimen's label."""
-        collected = claims_in_role(claims, COLLECTOR, self._collection.addresses).drop("subject", "predicate")
-        return verify_claims(collected, self._labels.read(collected.select("gbifid")), self._collection.profiles)
+        collected = claims_in_role(claims, COLLECTOR, self._addresses).drop("subject", "predicate")
+        return verify_claims(collected, self._labels.read(collected.select("gbifid")), self._profiles)
 
 
 class ClaimLedger:

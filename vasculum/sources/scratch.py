@@ -2,7 +2,8 @@
 
 import re
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from weakref import WeakKeyDictionary
@@ -54,6 +55,17 @@ def release(*tables: DataFrame) -> None:
             folder.remove()
 
 
+@contextmanager
+def working_tables() -> Iterator[set[DataFrame]]:
+    """Gather the tables that a block writes, and release those still in the set when it ends or fails."""
+    token = _working_tables.set(written := set())
+    try:
+        yield written
+    finally:
+        _working_tables.reset(token)
+        release(*written)
+
+
 def self_cleaning[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Let a function leave only its result in the shared folder, however many tables it writes on the way.
 
@@ -63,13 +75,10 @@ def self_cleaning[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame
 
     @wraps(compute)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
-        token = _working_tables.set(written := set())
-        try:
+        with working_tables() as written:
             rows = compute(*args, **kwargs)
             result = rows if rows in written else materialize(rows)
-        finally:
-            _working_tables.reset(token)
-        release(*written - {result})
+            written.remove(result)
         _working_tables.get(set()).add(result)
         return result
 

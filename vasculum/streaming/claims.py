@@ -80,20 +80,20 @@ def stream_trip_consensus(
     """
     collection, folder = Collection.of(spark, source), output_folder(spark, output)
     ballot = [TRIP, "object", SURNAME]
-    labels = StoredLabels(collection, f"{folder}/labels")
+    labels, names = StoredLabels(collection, f"{folder}/labels"), collection.names
     votes = MergedTable(spark, f"{folder}/votes", ballot, bucket_by=TRIP)
     trips = MergedTable(spark, f"{folder}/trips", [TRIP])
     if not trips.exists:
         no_votes = no_rows(spark, f"{TRIP} bigint, object string, {SURNAME} string, votes bigint")
         votes.begin(no_votes)
-        trips.begin(attribution.consensus_status(no_votes, collection.names))
+        trips.begin(attribution.consensus_status(no_votes, names))
 
     def process(claims: DataFrame, stamp: str) -> None:
         evidence = attribution.trip_evidence(labels.verify(claims))
         with held(evidence.groupBy(ballot).agg(F.expr("count(*) AS votes"))) as arrived:
             totals = arrived.unionByName(votes.read(arrived.select(ballot))).groupBy(ballot)
             votes.merge(totals.agg(F.expr("sum(votes) AS votes")), stamp)
-            trips.merge(attribution.consensus_status(votes.read(arrived.select(TRIP).distinct()), collection.names))
+            trips.merge(attribution.consensus_status(votes.read(arrived.select(TRIP).distinct()), names))
 
     follow(collection.inputs.feed("claims", pace.files_per_batch), process, folder, pace)
     return trips.read()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vasculum.sources.inputs import Feed
+from vasculum.sources.scratch import working_tables
 
 
 @dataclass(frozen=True)
@@ -24,11 +25,12 @@ CATCH_UP = Pace()
 def follow(feed: Feed, process: Callable[[DataFrame, str], None], folder: str, pace: Pace) -> None:
     """Hand each batch of a feed to ``process``, keeping the stream's checkpoint under the folder.
 
-    With the rows comes a stamp, which is the same when a batch is retried after a stop.
+    With the rows comes a stamp, which is the same when a batch is retried after a stop. The intermediate tables
+    of a batch go when it ends, so whatever later batches share has to be prepared beforehand.
     """
 
     def handle(arrived: DataFrame, number: int) -> None:
-        with held(feed.rows(arrived)) as batch:
+        with working_tables(), held(feed.rows(arrived)) as batch:
             process(batch, f"batch {number}")
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
