@@ -139,6 +139,13 @@ def test_a_long_surname_gives_one_candidate_per_full_citation(spark, size):
     assert index.probe(keys.selectExpr("lower(key) AS citation")).count() == size
 
 
+def test_a_pasted_page_matches_nothing_and_a_repetitive_citation_still_does(spark):
+    index = KeyIndex(frame(spark, "gbifid bigint, reconciliation_backend_key string", [(1, "Arn 12 1964")]))
+    page, repetitive = " ".join(map(str, range(100_000))), " ".join(["arn 12 1964"] * 1_000)
+    found = index.candidates(frame(spark, "citation string", [(page,), (repetitive,)]))
+    assert rows_of(found, "gbifid", "citation") == [(1, repetitive)]
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [

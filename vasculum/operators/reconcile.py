@@ -5,7 +5,7 @@ and numbers repeat across all collectors and a surname across all of a collector
 words is, so keys are filed under all their pairs, and a citation looks up its rarest.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vasculum.addresses import DEFAULT_ADDRESSES, Addresses
@@ -28,10 +28,15 @@ class KeyIndex:
     def __init__(self, keys: DataFrame) -> None:
         phrased = keys.select("gbifid", F.col(MATCH_KEY).alias("name"), phrase(MATCH_KEY).alias("key_phrase"))
         self._keys = materialize(phrased)
+        self._most_words = self._keys.agg(F.max(F.size(_distinct_words("key_phrase")))).first()[0] or 0
 
     def probe(self, citations: DataFrame) -> DataFrame:
-        """Pair each distinct ``citation`` phrase with the ``gbifid`` of every key that has its rarest word pair."""
-        wanted = _word_pairs(citations, "citation", "citation")
+        """Pair each distinct ``citation`` phrase with the ``gbifid`` of every key that has its rarest word pair.
+
+        No key can hold a citation with more words than the longest key has, so a pasted page forms no pairs.
+        """
+        answerable = citations.where(F.size(_distinct_words("citation")) <= self._most_words)
+        wanted = _word_pairs(answerable, "citation", "citation")
         filed = _word_pairs(self._keys, "gbifid", "key_phrase")
         hits = materialize(join_hot(filed, wanted.select("pair").distinct(), "pair"))
         rarest = (
@@ -47,9 +52,13 @@ class KeyIndex:
         return probed.where("size(array_except(split(citation, ' '), split(key_phrase, ' '))) = 0")
 
 
+def _distinct_words(text: str) -> Column:
+    return F.array_distinct(F.split(text, " "))
+
+
 def _word_pairs(rows: DataFrame, owner: str, text: str) -> DataFrame:
     """The hash of each unordered ``pair`` of a phrase's words. A word also pairs with itself, and so is found alone."""
-    words = rows.select(owner, computed_once(F.expr(f"sort_array(array_distinct(split({text}, ' ')))")).alias("words"))
+    words = rows.select(owner, computed_once(F.sort_array(_distinct_words(text))).alias("words"))
     return (
         words.selectExpr("*", "posexplode(words) AS (place, first)")
         .selectExpr(owner, "first", "explode(slice(words, place + 1, size(words))) AS second")
