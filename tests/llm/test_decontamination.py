@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns
 from tests.support import frame, rows_of
+from vasculum.llm import decontamination
 from vasculum.llm.decontamination import LeakSearch, drop_contaminated, with_leaks
 from vasculum.llm.simhash import HammingIndex, window_fingerprints
 
@@ -57,7 +58,28 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     noise = np.packbits(rng.random((4_000, 64)) < rng.random((4_000, 1)) / 4).view(np.uint64)
     queries = rng.choice(stored, 4_000) ^ noise
     wanted = np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)
-    assert set(zip(*HammingIndex(stored, radius).search(queries))) == set(zip(*wanted))
+    assert {pair for part in HammingIndex(stored, radius).search(queries) for pair in zip(*part)} == set(zip(*wanted))
+
+
+def test_a_crowded_bucket_is_searched_whole_but_in_portions():
+    equal = np.full(2_000, 7, np.uint64)
+    met = np.zeros((len(equal), len(equal)), bool)
+    for query, entry in HammingIndex(equal, 0).search(equal):
+        assert len(query) < met.size / 10
+        met[query, entry] = True
+    assert met.all()
+
+
+def test_items_that_are_mostly_one_template_are_told_apart_however_candidates_are_divided(spark, monkeypatch):
+    rng = random.Random(3)
+    template = prose(rng, 60)
+    items = [f"{template} {prose(rng, 5)}" for _ in range(60)]
+    texts = [f"{template} " * 5, " ".join(items[:9]), f"{prose(rng, 30)} {edited(rng, items[20], 1)}"]
+    docs, asked = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    wanted = pytest.approx(leaks_by_brute_force(texts, items))
+    assert leaks_found(docs, asked) == wanted
+    monkeypatch.setattr(decontamination, "_CANDIDATES_AT_ONCE", 50)
+    assert leaks_found(docs, asked) == wanted
 
 
 def test_leaks_agree_with_brute_force_however_the_benchmark_is_divided(spark):

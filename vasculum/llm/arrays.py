@@ -1,7 +1,7 @@
 """Helpers for the ragged arrays that tasks work on: many short lists, stored end to end."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def portions(counts: np.ndarray, size: int) -> Iterator[slice]:
+    """Cut lists of these lengths into consecutive portions of ``size`` elements plus at most one list."""
+    return starmap(slice, pairwise([*run_starts(bounds_of(counts)[:-1] // size).tolist(), len(counts)]))
+
+
 def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
@@ -43,6 +48,4 @@ def text_slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
     No text is cut, and null texts become empty.
     """
     texts = texts.fill_null("")
-    starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
-    for first, end in pairwise([*run_starts(starts // size), len(texts)]):
-        yield texts[first:end]
+    return (texts[part] for part in portions(pc.binary_length(texts).to_numpy(), size))

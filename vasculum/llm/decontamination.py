@@ -8,7 +8,7 @@ Words are runs of letters, marks and digits in lower case, so case, punctuation
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vasculum.llm.arrays import bounds_of, expand, list_array, run_starts, text_slices
+from vasculum.llm.arrays import bounds_of, expand, list_array, portions, run_starts, text_slices
 from vasculum.llm.frames import settle, unused_name
 from vasculum.llm.shingles import SPLIT_AT_PUNCTUATION, window_hashes, word_hashes
 from vasculum.llm.simhash import HammingIndex, window_fingerprints
@@ -28,6 +28,7 @@ from vasculum.sources.scratch import release
 
 _LEAKS = "array<struct<item_id: bigint, first_word: bigint, words: bigint, similarity: double>>"
 _SLICE_BYTES = 1 << 21
+_CANDIDATES_AT_ONCE = 1 << 18
 _WORDS_VERIFIED_AT_ONCE = 1 << 19
 
 
@@ -132,6 +133,19 @@ def _leaks_of(block: DataFrame, search: LeakSearch) -> Column:
     return find_leaks("text")
 
 
+def _gathered(candidates: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Small arrays of candidates, joined into sorted ones without repeats that are worth verifying together."""
+    waiting, count = [], 0
+    for part in candidates:
+        if count >= _CANDIDATES_AT_ONCE:
+            yield np.unique(np.concatenate(waiting, axis=1), axis=1)
+            waiting, count = [], 0
+        waiting.append(part)
+        count += part.shape[1]
+    if count:
+        yield np.unique(np.concatenate(waiting, axis=1), axis=1)
+
+
 class _ItemIndex:
     """One block of the benchmark, as a task searches it."""
 
@@ -154,13 +168,8 @@ class _ItemIndex:
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         words, bounds = _plain_words(texts)
-        (item, text, start), similarity = self._best(self._candidates(words, bounds), words, bounds)
-
-        # An edited copy may have been met a little off its place: by no more words than it seems to lack.
-        reach = np.ceil((1 - similarity) * (similarity > 0) * self._sizes[item]).astype(np.int64)
-        near, step = expand(2 * reach + 1)
-        nearby = np.stack([item[near], text[near], (start - reach)[near] + step])
-        windows, similarity = self._best(nearby, words, bounds)
+        met = self._best(self._candidates(words, bounds), words, bounds)
+        windows, similarity = self._best(self._nearby(*met), words, bounds)
 
         leaked = np.flatnonzero(similarity >= self._search.threshold)
         leaked = leaked[np.argsort(windows[1, leaked])]
@@ -173,19 +182,41 @@ class _ItemIndex:
         )
         return list_array(found, bounds_of(np.bincount(text, minlength=len(texts))))
 
-    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Three rows, sorted by the first: an item, a text, and the word at which the item would start there."""
-        found = [np.empty((3, 0), np.int64)]
+    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """Arrays of three rows: an item, a text, and the word at which the item would start there."""
         for size, first, fingerprints in window_fingerprints(words, self._by_size):
             index, items, offsets = self._by_size[size]
-            window, entry = index.search(fingerprints)
-            start = first + window
-            text = np.searchsorted(bounds, start, side="right") - 1
-            found.append(np.stack([items[entry], text, start - offsets[entry]])[:, start + size <= bounds[text + 1]])
-        return np.unique(np.concatenate(found, axis=1), axis=1)
-
-    def _best(self, candidates: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of the candidates for each text and item, the most similar and then first one, and its similarity."""
+            for window, entry in index.search(fingerprints):
+                start = first + window
+                text = np.searchsorted(bounds, start, side="right") - 1
+                yield np.stack([items[entry], text, start - offsets[entry]])[:, start + size <= bounds[text + 1]]
+
+    def _nearby(self, windows: np.ndarray, similarity: np.ndarray) -> Iterator[np.ndarray]:
+        """An edited copy may have been met a little off its place: by no more words than it seems to lack."""
+        reach = np.ceil((1 - similarity) * (similarity > 0) * self._sizes[windows[0]]).astype(np.int64)
+        for part in portions(2 * reach + 1, _CANDIDATES_AT_ONCE):
+            near, step = expand(2 * reach[part] + 1)
+            item, text, start = windows[:, part][:, near]
+            yield np.stack([item, text, start - reach[part][near] + step])
+
+    def _best(
+        self, candidates: Iterable[np.ndarray], words: np.ndarray, bounds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Of the candidates for each text and item, the most similar and then first one, and its similarity.
+
+        Only the best so far are held, since a template that many items share can make every window a candidate.
+        """
+        windows, similarity = np.empty((3, 0), np.int64), np.empty(0)
+        for arrived in _gathered(candidates):
+            item, text, start = windows = np.concatenate([windows, arrived], axis=1)
+            similarity = np.concatenate([similarity, self._verified(arrived, words, bounds)])
+            ranked = np.lexsort((start, -similarity, text, item))
+            best = ranked[run_starts(item[ranked] * len(bounds) + text[ranked])]
+            windows, similarity = windows[:, best], similarity[best]
+        return windows, similarity
+
+    def _verified(self, candidates: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The similarity of each of some candidates that are sorted by item."""
         item, text, start = candidates
         similarity = np.zeros(len(item))
         for first, end in pairwise([*run_starts(item), len(item)]):
@@ -195,10 +226,7 @@ class _ItemIndex:
                 places = start[part, None] + np.arange(size)
                 inside = (places >= bounds[text[part], None]) & (places < bounds[text[part] + 1, None])
                 similarity[part] = self._similarity(item[first], words.take(places, mode="clip") * inside)
-
-        ranked = np.lexsort((start, -similarity, text, item))
-        best = ranked[run_starts(item[ranked] * len(bounds) + text[ranked])]
-        return candidates[:, best], similarity[best]
+        return similarity
 
     def _similarity(self, item: int, windows: np.ndarray) -> np.ndarray:
         """For each row of word hashes, the share of the item's shingle weight that it holds, repeats counted."""

@@ -4,12 +4,13 @@ from collections.abc import Collection, Iterator
 
 import numpy as np
 
-from vasculum.llm.arrays import bounds_of, expand
+from vasculum.llm.arrays import bounds_of, expand, portions
 
 _BITS = 64
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << _BITS // _BLOCKS
 _WINDOWS_AT_ONCE = 1 << 14
+_PAIRS_AT_ONCE = 1 << 18
 
 
 def window_fingerprints(words: np.ndarray, sizes: Collection[int]) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -48,17 +49,21 @@ class HammingIndex:
             entries = (np.argsort(values) // len(flips)).astype(np.int32)
             self._tables.append((counts > 0, bounds_of(counts).astype(np.int32), entries))
 
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the query and of the stored fingerprint in each close pair. A pair may come once per block."""
-        pairs = []
+    def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the places of the query and of the stored fingerprint in each close pair, up to once per block.
+
+        The pairs are compared and come in portions, so a crowded bucket does not fill the memory.
+        """
         for block, (occupied, bounds, entries) in zip(_blocks(queries), self._tables):
             hits = np.flatnonzero(occupied.take(block))
             firsts = bounds.take(values := block[hits])
-            hit, place = expand(bounds[1:].take(values) - firsts)
-            query, entry = hits[hit], entries[firsts[hit] + place]
-            close = np.bitwise_count(queries[query] ^ self._fingerprints[entry]) <= self._radius
-            pairs.append([query[close], entry[close]])
-        return tuple(np.concatenate(pairs, axis=1))
+            counts = bounds[1:].take(values) - firsts
+            for part in portions(counts, _PAIRS_AT_ONCE):
+                hit, place = expand(counts[part])
+                query, entry = hits[part][hit], entries[firsts[part][hit] + place]
+                close = np.bitwise_count(queries[query] ^ self._fingerprints[entry]) <= self._radius
+                if close.any():
+                    yield query[close], entry[close]
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
