@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from tests.support import frame, rows_of
-from vasculum.llm.language_id import _sample, fit_language_model, with_language
+from tests.support import frame, new_scratch_tables, rows_of
+from vasculum.llm.language_id import MAX_LANGUAGES, _sample, fit_language_model, with_language
 from vasculum.llm.lattice import Lattice, PieceTrie
 from vasculum.llm.queries import LANGUAGE_VOCABULARY
 from vasculum.llm.vocabulary import default_path, read_ranks
@@ -94,3 +94,10 @@ def test_ties_go_to_the_first_language_and_no_language_gives_und(spark, pieces):
 def test_the_sample_is_bounded_per_language_and_keeps_a_rare_one_whole(spark):
     labelled = spark.range(60_000).selectExpr("IF(id < 7, 'rare', 'common') AS lang", "'text ' || id % 20000 AS text")
     assert rows_of(_sample(labelled, 100).groupBy("lang").count()) == [("common", 100), ("rare", 7)]
+
+
+def test_too_many_labels_are_refused_before_anything_is_broadcast(spark, pieces):
+    labelled = spark.range(MAX_LANGUAGES + 1).selectExpr("string(id) AS lang", "'words' AS text")
+    with new_scratch_tables(spark) as left, pytest.raises(ValueError, match="different labels"):
+        fit_language_model(labelled, pieces)
+    assert not left

@@ -22,8 +22,11 @@ from vasculum.llm.arrays import text_slices
 from vasculum.llm.frames import Shared, settle, unused_name
 from vasculum.llm.lattice import Lattice, PieceTrie
 from vasculum.scaling.ordered import first_rows
+from vasculum.sources.scratch import working_tables
 
 UNDETERMINED = "und"
+# Every task holds the model, which takes 0.4 MB for each language with a vocabulary of 50,000 pieces.
+MAX_LANGUAGES = 1_000
 
 # Working memory grows with bytes times languages. These bound it for the texts and the words handled at once.
 _TEXT_CELLS = 1 << 24
@@ -57,6 +60,7 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], names=["lang_pred", "score"])
 
 
+@working_tables()
 def fit_language_model(
     labelled: DataFrame,
     pieces: Mapping[bytes, int],
@@ -69,7 +73,8 @@ def fit_language_model(
 
     The sample is chosen by a hash of the text. Rows with a null in either column are ignored, repeated rows count
     once, and without any row the model knows no language. ``smoothing`` is the share of probability that is spread
-    evenly over all pieces, so an unseen piece costs the same in every language.
+    evenly over all pieces, so an unseen piece costs the same in every language. More than ``MAX_LANGUAGES``
+    different labels are refused.
     """
     words = settle(_word_counts(_sample(labelled, docs_per_language)))
     languages = sorted(row.lang for row in words.select("lang").distinct().collect())
@@ -123,6 +128,8 @@ def _sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:
     drawn = labelled.select("lang", "text").dropna().withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
     highest_lot = F.lit((2.0 * docs_per_language + 50) * 2**63) / F.approx_count_distinct("lot")
     per_language = settle(drawn.groupBy("lang").agg(highest_lot.alias("highest_lot")))
+    if (labels := per_language.count()) > MAX_LANGUAGES:
+        raise ValueError(f"{labels} different labels, but a model holds at most {MAX_LANGUAGES} languages")
     low = drawn.join(F.broadcast(per_language), "lang").where("lot <= highest_lot")
     shortlist = settle(low.dropDuplicates(["lang", "lot"]))
     winners = first_rows(shortlist.select("lang", "lot"), ["lang"], ["lot"], docs_per_language)
