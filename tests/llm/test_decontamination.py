@@ -98,6 +98,24 @@ def test_leaks_agree_with_brute_force_however_the_benchmark_is_divided(spark):
     assert leaks_found(docs, benchmark(spark, enumerate(items)), LeakSearch(block_words=700)) == found
 
 
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(radius=0)])
+def test_every_copy_near_the_threshold_is_found(spark, search):
+    rng = random.Random(4)
+    items = [prose(rng, size) for size in (16, 20, 24, 31, 32, 40, 48, 59)] + [f"{prose(rng, 6)} " * 4]
+    # Shortened and corrupted copies, made up for the test.
+    passages = [edited(rng, item, 2) for item in items]
+    for item in map(str.split, items):
+        spare = (len(item) - 4) // 4
+        for cut in (spare, spare + 1):
+            passages += [" ".join(item[cut:]), " ".join(item[:-cut])]
+            passages += [" ".join([*item[:6], *["other"] * (cut - 4), *item[2 + cut :]])]
+    texts = passages + [f"{prose(rng, 20)} {passage} {prose(rng, 20)}" for passage in passages]
+    wanted = leaks_by_brute_force(texts, items)
+    assert min(wanted.values()) == 0.75 and len(wanted) < len(texts)
+    found = leaks_found(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), search)
+    assert found == pytest.approx(wanted)
+
+
 def test_odd_rows(spark):
     rng = random.Random(2)
     question = "What is the capital of the country that lies north of Ärland"

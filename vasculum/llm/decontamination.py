@@ -1,8 +1,9 @@
 """Finding the benchmark items that have leaked into documents.
 
 A window of each item's size slides over every whole text. Windows whose SimHash lies within a Hamming radius of an
-item's are candidates, and an exact weighted-shingle similarity decides. The documents are never shuffled: the
-benchmark goes to them, in blocks of bounded size.
+item's are candidates, and an exact weighted-shingle similarity decides. No radius covers every shortened or edited
+copy, so the windows around an item's rarest shingles are searched too, which misses none. The documents are never
+shuffled: the benchmark goes to them, in blocks of bounded size.
 
 Words are runs of letters, marks and digits in lower case, so case, punctuation and layout hide no leak.
 """
@@ -30,6 +31,8 @@ _LEAKS = "array<struct<item_id: bigint, first_word: bigint, words: bigint, simil
 _SLICE_BYTES = 1 << 21
 _CANDIDATES_AT_ONCE = 1 << 18
 _WORDS_VERIFIED_AT_ONCE = 1 << 19
+_FILTER_BITS = 22
+_ROUNDING_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -40,8 +43,8 @@ class LeakSearch:
     ``threshold``. A shingle that n different items contain weighs 1/n, so a shared prompt template counts little.
 
     Window sizes are item sizes rounded down to ``size_bits`` significant bits, which lets items of about one size
-    share a pass, and an item is indexed at every alignment of that window. A verbatim copy is thus always found,
-    and an edited one whenever a window stays within ``radius`` of 64 bits.
+    share a pass, and an item is indexed at every alignment of that window. A copy that is met within ``radius``
+    of 64 bits spares verifying the worse windows of its text. Every leak is found whatever these two settings are.
 
     The benchmark is searched in blocks of ``block_words`` words plus at most one item. This changes no result.
     """
@@ -146,6 +149,13 @@ def _gathered(candidates: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.unique(np.concatenate(waiting, axis=1), axis=1)
 
 
+def _covered(ends: np.ndarray, length: int) -> np.ndarray:
+    """The sorted distinct places in the ranges of ``length`` whose last places are the sorted ``ends``."""
+    added = np.minimum(np.diff(ends, prepend=ends[0] - length), length)
+    end, step = expand(added)
+    return (ends - added + 1)[end] + step
+
+
 class _ItemIndex:
     """One block of the benchmark, as a task searches it."""
 
@@ -166,10 +176,19 @@ class _ItemIndex:
             fingerprints, owners, offsets = map(np.concatenate, zip(*parts))
             self._by_size[size] = HammingIndex(fingerprints, search.radius), owners, offsets
 
+        keyed = defaultdict(list)
+        for item, words in enumerate(self._words):
+            keys = self._key_shingles(item)
+            keyed[min(search.shingle_words, len(words))].append((keys, np.full(len(keys), item)))
+        self._by_width = {width: tuple(map(np.concatenate, zip(*parts))) for width, parts in keyed.items()}
+        self._may_be_key = np.zeros(1 << _FILTER_BITS, bool)
+        for keys, _ in self._by_width.values():
+            self._may_be_key[keys >> (64 - _FILTER_BITS)] = True
+
     def leaks(self, texts: pa.Array) -> pa.Array:
         words, bounds = _plain_words(texts)
         met = self._best(self._candidates(words, bounds), words, bounds)
-        windows, similarity = self._best(self._nearby(*met), words, bounds)
+        windows, similarity = self._best(self._contenders(*met, words, bounds), words, bounds)
 
         leaked = np.flatnonzero(similarity >= self._search.threshold)
         leaked = leaked[np.argsort(windows[1, leaked])]
@@ -191,13 +210,62 @@ class _ItemIndex:
                 text = np.searchsorted(bounds, start, side="right") - 1
                 yield np.stack([items[entry], text, start - offsets[entry]])[:, start + size <= bounds[text + 1]]
 
-    def _nearby(self, windows: np.ndarray, similarity: np.ndarray) -> Iterator[np.ndarray]:
-        """An edited copy may have been met a little off its place: by no more words than it seems to lack."""
-        reach = np.ceil((1 - similarity) * (similarity > 0) * self._sizes[windows[0]]).astype(np.int64)
-        for part in portions(2 * reach + 1, _CANDIDATES_AT_ONCE):
-            near, step = expand(2 * reach[part] + 1)
-            item, text, start = windows[:, part][:, near]
-            yield np.stack([item, text, start - reach[part][near] + step])
+    def _shingles(self, item: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The item's sorted distinct shingle hashes, how often it has each, and their weights."""
+        shingles = window_hashes(self._words[item], min(self._search.shingle_words, self._sizes[item]))
+        own, places, counts = np.unique(shingles, return_index=True, return_counts=True)
+        return own, counts, self._weights[item][places]
+
+    def _key_shingles(self, item: int) -> np.ndarray:
+        """So many of the item's heaviest shingles that a window without any of them cannot reach the threshold."""
+        own, counts, weights = self._shingles(item)
+        lightest_first = np.argsort(weights, kind="stable")
+        running = np.cumsum((counts * weights)[lightest_first])
+        return own[lightest_first[running / running[-1] >= self._search.threshold - _ROUNDING_SLACK]]
+
+    def _key_places(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each item whose key shingles occur, their sorted places, and the words' shingles of that item's width."""
+        for width, (keys, owners) in self._by_width.items():
+            if width > len(words):
+                continue
+            shingles = window_hashes(words, width)
+            places = np.flatnonzero(self._may_be_key[shingles >> (64 - _FILTER_BITS)])
+            places = places[np.argsort(shingles[places])]
+            firsts, ends = (shingles[places].searchsorted(keys, side) for side in ("left", "right"))
+            met = np.flatnonzero(firsts < ends)
+            for own in np.split(met, run_starts(owners[met]))[1:]:
+                key, step = expand(ends[own] - firsts[own])
+                yield owners[own[0]], np.sort(places[firsts[own][key] + step]), shingles
+
+    def _contenders(
+        self, met: np.ndarray, similarity: np.ndarray, words: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Candidates that include every window which reaches the threshold and the best one ``met`` in its text.
+
+        Such a window holds a key shingle. Running totals that count every repeat bound its similarity from above.
+        """
+        for item, places, shingles in self._key_places(words):
+            own, counts, weights = self._shingles(item)
+            span = counts.sum()
+            around = _covered(places + span - 1, 2 * span - 1)
+            seen = shingles.take(around, mode="clip")
+            nearest = own.searchsorted(seen).clip(max=len(own) - 1)
+            totals = np.insert(np.cumsum(weights[nearest] * (own[nearest] == seen)), 0, 0) / (counts * weights).sum()
+
+            needed = np.full(len(bounds), self._search.threshold, float)
+            known = slice(*met[0].searchsorted([item, item + 1]))
+            np.maximum.at(needed, met[1, known], similarity[known])
+
+            texts = np.searchsorted(bounds, places, side="right") - 1
+            # Each place adds the windows that hold it and not the place before it in its text.
+            added = np.minimum(np.diff(places, prepend=0), span)
+            added[run_starts(texts)] = span
+            for part in portions(added, _CANDIDATES_AT_ONCE):
+                place, step = expand(added[part])
+                text, start = texts[part][place], places[part][place] - step
+                first = around.searchsorted(start)
+                enough = totals[first + span] - totals[first] >= needed[text] - _ROUNDING_SLACK
+                yield np.stack([np.full(len(text), item), text, start])[:, enough]
 
     def _best(
         self, candidates: Iterable[np.ndarray], words: np.ndarray, bounds: np.ndarray
@@ -231,8 +299,7 @@ class _ItemIndex:
     def _similarity(self, item: int, windows: np.ndarray) -> np.ndarray:
         """For each row of word hashes, the share of the item's shingle weight that it holds, repeats counted."""
         width = min(self._search.shingle_words, windows.shape[1])
-        own, places, counts = np.unique(window_hashes(self._words[item], width), return_index=True, return_counts=True)
-        weights = self._weights[item][places]
+        own, counts, weights = self._shingles(item)
         shingles = window_hashes(windows, width)
         nearest = own.searchsorted(shingles).clip(max=len(own) - 1)
         cells = (nearest + len(own) * np.arange(len(windows))[:, None])[own[nearest] == shingles]
