@@ -30,7 +30,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Delete later copies of line runs. A shortened document gets a new ``n_chars``, and goes if no word is left."""
     runs = unused_name("runs")
     untouched = F.size(runs) == 0
-    kept = delete_repeated_lines(docs, column=runs).where(untouched | F.col("text").rlike(r"\S"))
+    kept = delete_repeated_lines(docs, column=runs, keep_short=False).where(untouched | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         kept = kept.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(length))

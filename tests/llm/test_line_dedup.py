@@ -4,9 +4,11 @@ from os.path import commonprefix
 
 import pytest
 
+import corpus_pipeline
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import rows_of
 from vasculum.llm.line_dedup import delete_repeated_lines
+from vasculum.llm.queries import deduplicated_lines
 from vasculum.llm.suffix_array import suffix_array
 
 
@@ -50,6 +52,15 @@ def test_deletions_equal_brute_force(spark, min_chars, many_partitions):
     assert rows_of(found, "doc_id", "text") == deduplicate_by_brute_force(texts, min_chars)
 
 
+def test_short_lines_stay_once_in_a_corpus_and_paragraph_breaks_remain(spark, tmp_path):
+    texts = ["Home\none\n\ntwo\nShare", "three\nHome\nfour\n\nfive\n \nsix", "seven\n \neight\nShare\nseven"]
+    wanted = list(enumerate([texts[0], "three\nfour\n\nfive\n \nsix", "seven\n \neight"]))
+    docs = documents(spark, enumerate(texts))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(deduplicated_lines(spark, str(tmp_path)), "doc_id", "text") == wanted
+    assert rows_of(corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path)), "doc_id", "text") == wanted
+
+
 def test_worked_case_with_odd_rows(spark):
     footer = "This footer is long enough to count on its own."
     very_long = "\n".join(f"line {number}" for number in range(30_000))

@@ -21,26 +21,31 @@ _PLACE = [*_DOCUMENT, "first_line"]
 _RUN = ["sequence", "offset", "lines"]
 
 
-def delete_repeated_lines(docs: DataFrame, min_chars: int = 40, column: str = "removed_runs") -> DataFrame:
+def delete_repeated_lines(
+    docs: DataFrame, min_chars: int = 40, column: str = "removed_runs", keep_short: bool = True
+) -> DataFrame:
     """Delete every line within a run of at least ``min_chars`` characters that also starts at an earlier place.
 
     Lines end at ``\\n``, count that break as a character and are compared exactly. So a long line goes whenever it
     is repeated, while a short or blank one goes only as part of a longer repeat. Places are ordered by ``doc_id``,
     nulls last, and then by line, so repeats within a document count too.
 
+    Without ``keep_short``, a run of any length goes unless it is all blank. Every line that is not blank then stays
+    exactly once, and ``min_chars`` only protects the breaks between paragraphs.
+
     All rows and columns stay. ``text`` is rewritten: null stays null, and a full copy becomes empty. ``column`` is
     added or replaced; it lists the maximal deleted runs by ``first_line``, from 0, and ``lines``. Rows that repeat an
     id and a text are one document and get the same result. Different texts under one id are ordered by a hash.
     """
     if min_chars < 1:
         raise ValueError("min_chars must be positive")
-    return _rewritten(docs, _removed_lines(docs, min_chars), column)
+    return _rewritten(docs, _removed_lines(docs, min_chars, keep_short), column)
 
 
 @self_cleaning
-def _removed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+def _removed_lines(docs: DataFrame, min_chars: int, keep_short: bool) -> DataFrame:
     """The sorted numbers of the ``removed`` lines of each document that loses any."""
-    stretches = _stretches(docs, min_chars)
+    stretches = _stretches(docs, min_chars, keep_short)
     earliest = stretches.groupBy("symbols", "widths").agg(F.min(F.struct(_PLACE)).alias("place"))
     distinct = settle(with_order_preserving_id(earliest.select("symbols", "widths", "place.*"), "sequence", *_PLACE))
 
@@ -60,12 +65,16 @@ def _identity() -> list[Column]:
 
 
 @self_cleaning
-def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
+def _stretches(docs: DataFrame, min_chars: int, keep_short: bool) -> DataFrame:
     """The place, line ids (``symbols``) and line ``widths`` of each stretch that is long enough to hold a repeat."""
+    width = "length(content) + 1"
+    if not keep_short:
+        # A line that is not blank counts as long enough by itself.
+        width = rf"IF(content RLIKE r'\S', {min_chars}, {width})"
     split = docs.select(*_identity(), "text").toDF(*_DOCUMENT, "text")
     lines = settle(
         split.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "content")).selectExpr(
-            *_DOCUMENT, "line", "substring(unhex(sha2(content, 256)), 1, 16) AS digest", "length(content) + 1 AS width"
+            *_DOCUMENT, "line", "substring(unhex(sha2(content, 256)), 1, 16) AS digest", f"{width} AS width"
         )
     )
     repeated = lines.groupBy("digest").count().where("count > 1")

@@ -70,7 +70,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the line runs that occur earlier in the corpus, and which runs those were."""
-    return delete_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text")).selectExpr(
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return delete_repeated_lines(docs, keep_short=False).selectExpr(
         "doc_id", "text", "aggregate(removed_runs, 0L, (total, run) -> total + run.lines) AS n_removed", "removed_runs"
     )
 
