@@ -1,5 +1,8 @@
 import random
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
@@ -38,6 +41,39 @@ def test_variants_of_a_wording_match_and_altered_terms_do_not(spark):
     assert rows_of(found) == [(doc, *match) for doc, matches in enumerate(cases.values()) for match in matches]
 
 
+def test_entire_long_licences_match(spark):
+    folder = Path("/usr/share/common-licenses")
+    ids = {name: name for name in ("Apache-2.0", "MPL-2.0", "CC0-1.0")}
+    ids |= {"GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only"}
+    if not all((folder / name).exists() for name in ids):
+        pytest.skip("this system has no licence texts to compare with")
+    cases = [((folder / name).read_text(), license_id) for name, license_id in ids.items()]
+    apache = cases[0][0]
+    cases += [(apache.split("APPENDIX")[0], "Apache-2.0"), (apache.replace("[yyyy]", "2020"), "Apache-2.0")]
+    # The altered terms are made up for the test.
+    texts = [text for text, _ in cases] + [apache.replace("royalty-free", "paid")]
+    found = find_licenses(documents(spark, enumerate(texts))).where("unit = 'text'")
+    assert rows_of(found, "doc_id", "license_id") == [(doc, license_id) for doc, (_, license_id) in enumerate(cases)]
+
+
+def test_headers_match_above_code(spark):
+    gnu = (
+        "This program is free software; you can redistribute it and/or modify\n"
+        "it under the terms of the GNU {} Public License as published by\n"
+        "the Free Software Foundation; {}.\n\nThis program is distributed in the hope that it will be useful."
+    )
+    later = "either version 3 of the License, or\n(at your option) any later version"
+    headers = {
+        "Apache-2.0": LICENSE_TEXTS["Apache-2.0"],
+        "GPL-2.0-only": gnu.format("General", "version 2 of the License"),
+        "GPL-3.0-or-later": gnu.format("General", later),
+        "AGPL-3.0-or-later": gnu.format("Affero General", later),
+    }
+    sources = [f"# Copyright 2020 Ann Example\n{textwrap.indent(text, '# ')}\nprint(1)" for text in headers.values()]
+    found = find_licenses(documents(spark, enumerate(sources)))
+    assert rows_of(found) == [(doc, license_id, "paragraph", 0) for doc, license_id in enumerate(headers)]
+
+
 def test_every_known_wording_matches_only_its_own_licence(spark):
     catalogue = known_licenses(spark)
     found = find_licenses(catalogue.withColumnRenamed("license_id", "doc_id")).where("unit = 'text'")

@@ -1,5 +1,7 @@
 """The licence wordings that a scan knows by default, by SPDX identifier."""
 
+from importlib.resources import files
+
 # A notice is one of these openings followed by a licence's name.
 NOTICE_OPENINGS = (
     "License:",
@@ -8,6 +10,14 @@ NOTICE_OPENINGS = (
     *(f"This {thing} is licensed under" for thing in ("work", "file", "project", "software", "program", "document")),
 )
 
+_GNU_LICENSES = (
+    ("GPL", "", "2.0"),
+    ("GPL", "", "3.0"),
+    ("LGPL", "Lesser ", "2.1"),
+    ("LGPL", "Lesser ", "3.0"),
+    ("AGPL", "Affero ", "3.0"),
+)
+
 # The names under which notices cite a licence, besides its identifier.
 LICENSE_NAMES = {
     "MIT": ("MIT License",),
@@ -24,13 +34,7 @@ LICENSE_NAMES = {
             f"{name}, version {version}{ending}"
             for name in (f"GNU {kind}General Public License", f"GNU {family}", family)
         )
-        for family, kind, version in (
-            ("GPL", "", "2.0"),
-            ("GPL", "", "3.0"),
-            ("LGPL", "Lesser ", "2.1"),
-            ("LGPL", "Lesser ", "3.0"),
-            ("AGPL", "Affero ", "3.0"),
-        )
+        for family, kind, version in _GNU_LICENSES
         for reach, ending in (("only", ""), ("or-later", " or later"))
     },
     **{
@@ -99,10 +103,11 @@ SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSE
 WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
-_APACHE_HEADER = """
+_APACHE_OPENING = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
 License. You may obtain a copy of the License at
-
+"""
+_APACHE_HEADER = f"""{_APACHE_OPENING}
 http://www.apache.org/licenses/LICENSE-2.0
 
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
@@ -124,3 +129,32 @@ LICENSE_TEXTS = {
     "MPL-2.0": _MPL_HEADER,
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
+
+# Above code, a header of several paragraphs is known by the one that grants the licence.
+HEADER_OPENINGS = (
+    ("Apache-2.0", _APACHE_OPENING),
+    *(
+        (
+            f"{family}-{version}-{reach}",
+            f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            f"{kind}General Public License as published by the Free Software Foundation, {versions}.",
+        )
+        for family, kind, version in _GNU_LICENSES
+        for thing in ("program", "library", "file")
+        for named in (f"version {version}", f"version {version} of the License")
+        for reach, versions in (("only", named), ("or-later", f"either {named}, or (at your option) any later version"))
+    ),
+)
+
+
+def long_license_texts() -> list[tuple[str, str]]:
+    """The identifier and text of each file in ``license_texts``, also without the appendix on how to apply it.
+
+    A GNU licence's own text does not grant later versions, so it is filed as ``-only``.
+    """
+    texts = []
+    for file in (files(__package__) / "license_texts").iterdir():
+        whole = file.read_text(encoding="utf-8")
+        terms, end, _ = whole.partition("END OF TERMS AND CONDITIONS")
+        texts += [(file.name.removesuffix(".txt"), text) for text in {whole, terms + end, terms}]
+    return sorted(texts)

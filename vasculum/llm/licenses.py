@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vasculum.functions.evaluation import computed_once
-from vasculum.llm.known_licenses import LICENSE_NAMES, LICENSE_TEXTS, NOTICE_OPENINGS
+from vasculum.llm.known_licenses import (
+    HEADER_OPENINGS,
+    LICENSE_NAMES,
+    LICENSE_TEXTS,
+    NOTICE_OPENINGS,
+    long_license_texts,
+)
 
 # Spellings that mean the same in a licence, and the one that stands for them.
 EQUIVALENT_SPELLINGS = {
@@ -54,7 +60,7 @@ def canonical_text(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The default catalogue, ``license_id`` and ``text``: about a thousand notices, short licences and headers."""
+    """The default catalogue, ``license_id`` and ``text``: about a thousand notices, licences and headers."""
     notices = [
         (license_id, f"{opening} {name}")
         for license_id, names in LICENSE_NAMES.items()
@@ -67,7 +73,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         for name in LICENSE_NAMES.get(license_id, ())
         for title in (name, f"The {name}")
     ]
-    listed = json.dumps([*notices, *LICENSE_TEXTS.items(), *titled])
+    listed = json.dumps([*notices, *LICENSE_TEXTS.items(), *titled, *HEADER_OPENINGS, *long_license_texts()])
     entries = F.explode(F.from_json(F.lit(listed), "array<array<string>>"))
     return spark.range(1).select(entries.alias("entry")).selectExpr("entry[0] AS license_id", "entry[1] AS text")
 
@@ -75,8 +81,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 def find_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """One row per match: ``doc_id``, ``license_id``, the ``unit`` (text, paragraph or line) and its ``number`` from 0.
 
-    ``catalogue`` has a ``license_id`` and a ``text``; add a full licence list to the default one to know the long
-    licences too. A wording that is listed under two ids matches both. Paragraphs end at lines without a letter or
+    ``catalogue`` has a ``license_id`` and a ``text``; add a full licence list to the default one to know further
+    licences. A wording that is listed under two ids matches both. Paragraphs end at lines without a letter or
     digit, and a unit that is all of its text or paragraph is reported once. Null and empty texts match nothing, a
     repeated row repeats its matches, and other columns are ignored.
     """
