@@ -64,6 +64,22 @@ def test_rules_of_inconspicuous_tokens_are_found_in_long_urls(spark):
     assert rules == {frozenset({"path:a", "path:m", "path:z"}): sum("/a/m/z/" in url for url, _ in rows)}
 
 
+def test_rules_of_any_length_are_found(spark):
+    patterns = ["abcd", "cdefg"]
+    rows = [
+        (f"http://site/same/on/all/{'/'.join(held)}/{page}", any(set(pattern) <= set(held) for pattern in patterns))
+        for size in range(8)
+        for held in combinations("abcdefg", size)
+        for page in range(2)
+    ]
+    rules = mine_block_rules(labels(spark, rows))
+    assert sorted((sorted(rule.tokens), rule.support, rule.confidence) for rule in rules.collect()) == [
+        ([f"path:{word}" for word in pattern], support, 1.0) for pattern, support in zip(patterns, (16, 8))
+    ]
+    unseen = labels(spark, [("http://new/a/b/c", None), ("http://new/g/f/e/d/c", None)])
+    assert [verdict for _, verdict in rows_of(judge_urls(unseen, rules), "url", "verdict")] == ["allow", "block"]
+
+
 def test_listed_rules_and_odd_rows(spark):
     cases = [
         (None, "", "", None, "allow"),

@@ -2,10 +2,11 @@
 
 FP-growth finds the combinations of tokens that are frequent among blocked URLs. A combination becomes a rule if
 enough labelled URLs have it (support), nearly all of them are blocked (confidence), and no part of it is a rule
-already. Rules are matched through an inverted index, in which each is filed under its rarest token.
+already. Combinations that are frequent but not confident grow a token at a time until none is left, so a rule may
+have any length. Rules are matched through an inverted index, in which each is filed under its rarest token.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
@@ -21,6 +22,8 @@ from vasculum.sources.scratch import self_cleaning
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _PART_TOKENS = 3
+# Where FP-growth hands over to growing combinations one token at a time. This changes no result.
+_SEED_TOKENS = 3
 
 
 @dataclass(frozen=True)
@@ -40,18 +43,17 @@ class ListedRule:
 class Mining:
     """What makes a rule.
 
-    A rule combines up to ``rule_tokens`` tokens. It must fit ``min_support`` of the blocked URLs and ``min_count`` of
-    them, and ``min_confidence`` of the labelled URLs that it fits must be blocked. All such rules are found, from all
+    A rule combines any number of tokens. It must fit ``min_support`` of the blocked URLs and ``min_count`` of them,
+    and ``min_confidence`` of the labelled URLs that it fits must be blocked. All such rules are found, from all
     tokens of all labels.
     """
 
     min_support: float = 0.01
     min_count: int = 5
     min_confidence: float = 0.95
-    rule_tokens: int = 3
 
     def __post_init__(self) -> None:
-        if self.rule_tokens < 1 or not (0 <= self.min_support <= 1 and 0 <= self.min_confidence <= 1):
+        if not (0 <= self.min_support <= 1 and 0 <= self.min_confidence <= 1):
             raise ValueError(f"out of range: {self}")
 
 
@@ -105,12 +107,11 @@ def mine_block_rules(labels: DataFrame, mining: Mining = Mining()) -> DataFrame:
     baskets = settle(labelled.groupBy("held").agg(F.count_if("blocked").alias("blocked"), F.count("*").alias("urls")))
     needed = max(mining.min_count, mining.min_support * baskets.selectExpr("coalesce(sum(blocked), 0)").first()[0])
 
-    counted = (
-        _matches(baskets, settle(_frequent_combinations(labelled, baskets, needed, mining)))
-        .groupBy("tokens")
-        .agg(F.expr("sum(blocked) AS support"), F.expr("sum(blocked) / sum(urls) AS confidence"))
-    )
-    confident = settle(counted.where((F.col("support") >= needed) & (F.col("confidence") >= mining.min_confidence)))
+    seeds = _counted(baskets, settle(_frequent_combinations(labelled, baskets, needed, mining)), needed)
+    counted = seeds
+    for longer in _longer_combinations(baskets, seeds, needed, mining):
+        counted = counted.unionByName(longer)
+    confident = settle(counted.where(F.col("confidence") >= mining.min_confidence).drop("allowed"))
     redundant = _matches(confident.selectExpr("tokens AS held"), confident).where("size(tokens) < size(held)")
     return settle(confident.join(redundant.selectExpr("held AS tokens"), "tokens", "left_anti"))
 
@@ -142,7 +143,7 @@ def _url_part(url: Column, group: int) -> Column:
 
 
 def _frequent_combinations(labelled: DataFrame, baskets: DataFrame, needed: float, mining: Mining) -> DataFrame:
-    """Combinations of ``tokens``, rarest first, that include every rule which ``needed`` blocked URLs have.
+    """Combinations of ``tokens``, rarest first, that include every rule of up to ``_SEED_TOKENS`` tokens.
 
     A token that is a rule by itself would make any longer rule redundant, so it gets transactions of its own.
     """
@@ -155,9 +156,9 @@ def _frequent_combinations(labelled: DataFrame, baskets: DataFrame, needed: floa
     alone = F.when(F.expr("blocks / holders") >= mining.min_confidence, F.col("token"))
     weighed = join_hot(holdings.where("blocked > 0"), frequent, "token")
     combinable = weighed.groupBy("held", alone.alias("alone")).agg(F.expr("sort_array(collect_list(token)) AS tokens"))
-    transactions = settle(_short_transactions(join_hot(labelled.where("blocked"), combinable, "held"), mining))
+    transactions = settle(_short_transactions(join_hot(labelled.where("blocked"), combinable, "held")))
     growth = FPGrowth(minSupport=min(1.0, max(needed - 0.5, 0.0) / max(transactions.count(), 1)))
-    itemsets = growth.fit(transactions).freqItemsets.where(F.size("items") <= mining.rule_tokens)
+    itemsets = growth.fit(transactions).freqItemsets.where(F.size("items") <= _SEED_TOKENS)
     return (
         join_hot(itemsets.selectExpr("items", "explode(items) AS token"), frequent, "token")
         .groupBy("items")
@@ -166,16 +167,58 @@ def _frequent_combinations(labelled: DataFrame, baskets: DataFrame, needed: floa
     )
 
 
-def _short_transactions(rows: DataFrame, mining: Mining) -> DataFrame:
-    """Short lists of ``items`` such that any ``rule_tokens`` of a row's ``tokens`` stand together in one of them.
+def _counted(baskets: DataFrame, combinations: DataFrame, needed: float) -> DataFrame:
+    """The combinations whose ``support`` reaches ``needed``, their ``confidence`` and number of ``allowed`` URLs."""
+    return settle(
+        _matches(baskets, combinations.select("tokens"))
+        .groupBy("tokens")
+        .agg(F.sum("blocked").alias("support"), F.sum("urls").alias("urls"))
+        .where(F.col("support") >= needed)
+        .selectExpr("tokens", "support", "support / urls AS confidence", "urls - support AS allowed")
+    )
+
+
+def _longer_combinations(baskets: DataFrame, seeds: DataFrame, needed: float, mining: Mining) -> Iterator[DataFrame]:
+    """Counted combinations, one length after another, that include every rule which is longer than the ``seeds``.
+
+    Each part of a rule is frequent and not confident. Each of its tokens also keeps out an allowed URL that its other
+    tokens fit, or the rule would be as confident without that token. So the tokens of a template never pile up.
+    """
+    unsure = F.col("confidence") < mining.min_confidence
+    growing, longest = seeds.where(unsure), seeds.where(F.size("tokens") == _SEED_TOKENS)
+    while not longest.where(unsure).isEmpty():
+        growing = settle(_made_of(longest.where(unsure), growing).where("allowed < allowed_by_parts"))
+        if growing.isEmpty():
+            return
+        heads = growing.selectExpr("tokens[0] AS head", "slice(tokens, 2, size(tokens)) AS shared")
+        tails = growing.selectExpr("tokens", "slice(tokens, 1, size(tokens) - 1) AS shared")
+        joined = join_hot(heads, tails, "shared").selectExpr("array_prepend(tokens, head) AS tokens")
+        longest = _counted(baskets, settle(_made_of(joined, growing)), needed)
+        yield longest
+
+
+def _made_of(combinations: DataFrame, parts: DataFrame) -> DataFrame:
+    """The combinations that are among ``parts`` without any one token, and the least ``allowed`` of those parts."""
+    shortened = combinations.withColumn("part", F.expr("explode(transform(tokens, one -> array_remove(tokens, one)))"))
+    return (
+        join_hot(shortened, parts.selectExpr("tokens AS part", "allowed AS allowed_by_part"), "part")
+        .groupBy(combinations.columns)
+        .agg(F.count("*").alias("parts"), F.min("allowed_by_part").alias("allowed_by_parts"))
+        .where("parts = size(tokens)")
+        .drop("parts")
+    )
+
+
+def _short_transactions(rows: DataFrame) -> DataFrame:
+    """Short lists of ``items`` such that any ``_SEED_TOKENS`` of a row's ``tokens`` stand together in one of them.
 
     FP-growth lists every subset of a frequent combination, which would never end for a long URL template. So the
-    tokens are cut into parts, and each choice of ``rule_tokens`` parts is a transaction. An ordinary URL stays whole.
+    tokens are cut into parts, and each choice of ``_SEED_TOKENS`` parts is a transaction. An ordinary URL stays whole.
     A long one may count several times, which can only add candidates.
     """
-    parts = f"greatest(int(ceil(size(tokens) / {_PART_TOKENS})), {mining.rule_tokens})"
+    parts = f"greatest(int(ceil(size(tokens) / {_PART_TOKENS})), {_SEED_TOKENS})"
     chosen = rows.selectExpr("tokens", "-1 AS part", "slice(tokens, 1, 0) AS items")
-    for to_choose in range(mining.rule_tokens, 0, -1):
+    for to_choose in range(_SEED_TOKENS, 0, -1):
         chosen = chosen.selectExpr("tokens", "items", f"explode(sequence(part + 1, {parts} - {to_choose})) AS part")
         part = F.slice("tokens", F.col("part") * _PART_TOKENS + 1, _PART_TOKENS)
         chosen = chosen.withColumn("items", F.concat("items", part))
