@@ -1,14 +1,16 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from vasculum.sources.schemas import SCHEMAS
 from vasculum.sources.scratch import scratch_path
@@ -139,3 +141,17 @@ def new_scratch_tables(spark: SparkSession) -> Iterator[set[Path]]:
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; after ``collect`` it is the one that adaptive execution ended up with."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def planned_shuffles() -> Iterator[list[set[str]]]:
+    """A list that holds the column names of each shuffle behind the tables that the block writes."""
+    shuffles, create_writer = [], DataFrameWriter.__init__
+
+    def note_and_create(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        shuffles.extend(set(re.findall(r"(\w+)#", line)) for line in re.findall(r"\) Exchange\nInput (.*)", plan))
+        create_writer(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", note_and_create):
+        yield shuffles

@@ -4,8 +4,19 @@ import logging
 
 import pytest
 
-from tests.support import add_file, claim, frame, rows_of, specimen, write_tables
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    claim,
+    frame,
+    planned_shuffles,
+    rows_of,
+    session_settings,
+    specimen,
+    write_tables,
+)
 from vasculum.jobs.publishing import build_country_editions, build_linked_tables, expand_references, orphan_references
+from vasculum.plans.collection import Collection
 from vasculum.plans.editions import open_edition
 from vasculum.plans.linked_tables import LinkedTables
 from vasculum.sources import files
@@ -76,6 +87,17 @@ def test_a_stopped_build_resumes_and_later_redoes_only_what_changed(spark, table
     assert rows_of(orphan_references(spark, {}, built=output)) == [("occ_to_cluster", "-1", 1)]
 
 
+def test_whole_specimens_are_shuffled_only_once(spark, tables, tmp_path):
+    add_file(tables, "occurrences", [sheet(3, 1, "XA"), sheet(7, None, "XA"), sheet(None, None, "XA")])
+    add_file(tables, "claims", [claim(7, "Q1")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), planned_shuffles() as shuffles:
+        build_linked_tables(spark, tables, output=f"{tmp_path}/built")
+
+    assert sum("fieldnotes" in columns for columns in shuffles) == 1
+    stored, derived = LinkedTables.open(spark, f"{tmp_path}/built"), LinkedTables.derive(Collection(spark, tables))
+    assert_same_rows(stored.checked["occ"], derived.checked["occ"])
+
+
 def test_a_build_from_delimited_files_parses_them_once(spark, tables, tmp_path, caplog):
     caplog.set_level(logging.INFO, "vasculum")
     delivered = {"occurrences": f"{tmp_path}/occurrences.tsv", "claims": f"{tmp_path}/claims.csv.gz"}

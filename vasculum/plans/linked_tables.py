@@ -16,7 +16,7 @@ from vasculum.operators.quality import dangling_references
 from vasculum.plans.collection import Collection
 from vasculum.plans.concurrency import run_together
 from vasculum.reporting import log
-from vasculum.scaling.joins import join_hot, join_salted
+from vasculum.scaling.joins import join_hot, join_in_ranges, join_salted
 from vasculum.sources.stored import StoredTable, Version, in_ranges
 
 VERIFIED = "verified_claims"
@@ -30,18 +30,17 @@ _NAMING_INPUTS = (*_VERIFICATION_INPUTS, "person_payloads", "people")
 class Table:
     """A linked table: its key, the inputs it depends on, and its references as column to parent table.
 
-    ``person`` is the column that attribution fills. Files cover ranges of ``sorted_by``, if given, and the key.
+    ``person`` is the column that attribution fills. Files cover ranges of the key; for specimens, of trip and key.
     """
 
     key: str
     inputs: Sequence[str]
     references: Mapping[str, str] = field(default_factory=dict)
     person: str | None = None
-    sorted_by: str | None = None
 
 
 TABLES = {
-    "occ": Table("gbifid", _VERIFICATION_INPUTS, {TRIP: "cluster", "datasetkey": "dataset"}, "profile_id", TRIP),
+    "occ": Table("gbifid", _VERIFICATION_INPUTS, {TRIP: "cluster", "datasetkey": "dataset"}, "profile_id"),
     "cluster": Table(TRIP, (*_NAMING_INPUTS, "trip_summaries"), {"profile_object": "profile"}, "profile_object"),
     "profile": Table("object", _NAMING_INPUTS),
     "dataset": Table("datasetkey", ("occurrences", "dataset_payloads")),
@@ -71,6 +70,17 @@ def draft_tables(
     return {**checked, "cluster": attribution.with_trip_person(checked["cluster"], consensus, within)}
 
 
+def specimens_in_ranges(specimens: DataFrame, verified: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The rows that ``draft_tables`` gives for ``occ``, in ranges of ``within``, trip and key.
+
+    Person and key status are worked out on the ids alone, so that the wide rows are shuffled only once.
+    """
+    key, order = [*within, "gbifid"], [*within, TRIP, "gbifid"]
+    judged = with_key_status(attribution.with_specimen_person(specimens.select(order), verified, within), key)
+    notable = judged.where("profile_id IS NOT NULL OR key_status <> 'ok'")
+    return join_in_ranges(specimens.drop("profile_id", "key_status"), notable, order).fillna("ok", ["key_status"])
+
+
 class BuiltTable:
     """One table of a build, with the amendment that a refresh has made to it. Building it again voids that."""
 
@@ -207,13 +217,17 @@ def build(collection: Collection, folder: str) -> LinkedTables:
     evidence = attribution.trip_evidence(verified)
     consensus = stages.run(TRIP_PEOPLE, partial(attribution.trip_consensus, evidence, collection.names), _NAMING_INPUTS)
 
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        table = TABLES[name]
-        ordered = partial(in_ranges, rows, *filter(None, ["key_status", table.sorted_by, table.key]))
-        return stages.run(name, ordered, table.inputs, partition_by=["key_status"])
+    def ordered(name: str) -> DataFrame:
+        if name == "occ":
+            rows = specimens_in_ranges(collection.specimens, verified)
+            return rows.sortWithinPartitions("key_status", TRIP, "gbifid")
+        return in_ranges(drafts[name], "key_status", TABLES[name].key)
+
+    def publish(name: str) -> DataFrame:
+        return stages.run(name, partial(ordered, name), TABLES[name].inputs, partition_by=["key_status"])
 
     drafts = draft_tables(collection, collection.specimens, collection.summaries, verified, consensus=consensus)
-    stored = run_together(collection.spark, *(partial(publish, name, rows) for name, rows in drafts.items()))
+    stored = run_together(collection.spark, *(partial(publish, name) for name in drafts))
     return LinkedTables(dict(zip(drafts, stored)))
 
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vasculum.columns import quoted
 from vasculum.sources.scratch import materialize
+from vasculum.sources.stored import in_ranges
 
 _MOST_LITERALS = 100
 
@@ -51,6 +52,18 @@ def join_salted(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], ho
     return join_hot(dealt, with_salt(other, "explode(sequence(0, _salts - 1))"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_in_ranges(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give rows the further columns of ``other``, in the one shuffle that arranges them ``in_ranges`` of the keys.
+
+    Null keys match each other, and a row without a match gets nulls. Rows of ``other`` with equal keys must be equal.
+    """
+    added = [name for name in other.columns if name not in keys]
+    both = rows.withColumn("_own", F.lit(True)).unionByName(other, allowMissingColumns=True)
+    same_keys = Window.partitionBy(*keys)
+    matched = {name: F.first(quoted(name), ignorenulls=True).over(same_keys) for name in added}
+    return in_ranges(both, *keys, expected_rows=rows.count()).withColumns(matched).where("_own").drop("_own")
+
+
 def pruned_for(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Prepare stored rows for a join to the one column of ``wanted``.
 

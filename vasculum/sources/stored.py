@@ -7,6 +7,7 @@ writer at a time.
 """
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -24,6 +25,9 @@ FOLDER_PATTERN = "v" + "[0-9]" * 8
 # folders grow, only with the logarithm of the number of appends.
 FOLDERS_PER_COMPACTION = 16
 
+# One task sorts about this many values, rows times columns, which take some 200 MB of memory.
+VALUES_PER_RANGE = 8_000_000
+
 
 @dataclass(frozen=True)
 class Version:
@@ -171,6 +175,14 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output).rstrip("/") if output else scratch_path(spark)
 
 
-def in_ranges(rows: DataFrame, *columns: str) -> DataFrame:
-    """Arrange rows for writing so that each file covers a range of its own, and a lookup can skip the others."""
-    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+def in_ranges(rows: DataFrame, *columns: str, expected_rows: int = 0) -> DataFrame:
+    """Arrange rows for writing so that each file covers a range of its own, and a lookup can skip the others.
+
+    Spark makes no more ranges than there are shuffle partitions, and may merge them down to one per core. If the
+    ``expected_rows`` are too many for that, they get more ranges instead of larger ones.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(expected_rows * len(rows.columns) / VALUES_PER_RANGE)
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    ranged = rows.repartitionByRange(needed, *columns) if needed > usual else rows.repartitionByRange(*columns)
+    return ranged.sortWithinPartitions(*columns)
