@@ -13,7 +13,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import TEXTS
-from tests.support import add_file, assert_same_rows, frame, physical_plan, rows_of, session_settings, specimen
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    frame,
+    new_scratch_tables,
+    physical_plan,
+    rows_of,
+    session_settings,
+    specimen,
+)
 from vasculum.plans import merged
 from vasculum.plans.merged import MergedTable
 from vasculum.sources import files, stored
@@ -85,6 +94,17 @@ def test_one_file_with_line_breaks_in_its_values_is_read_by_many_tasks(spark, tm
         assert rows_of(read_delimited(spark, [str(path)], TSV)) == sorted(map(tuple, values))
 
 
+def test_whole_records_are_written_down_only_once(spark, tmp_path):
+    values = [(str(number), "two\nlines" if number == 500 else 'a "plain" one') for number in range(1000)]
+    with (path := tmp_path / "rows.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("a", "b"), *values])
+
+    with new_scratch_tables(spark) as written:
+        assert rows_of(read_delimited(spark, [str(path)], CSV)) == sorted(values)
+    copies = sum(pd.read_parquet(table).filter(["line", "field_1"]).count().sum() for table in written)
+    assert copies < 1.1 * len(values)
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")

@@ -2,10 +2,11 @@
 
 Spark's own reader must choose between splitting a file and allowing line breaks in quoted values, and a stray quote
 makes it swallow everything that follows. Here files are split into lines, and only lines with quotes are compared
-to find the values that span several.
+to find the values that span several. A line that is a whole record is parsed as it is read, and takes no part in that.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,49 +37,76 @@ def read_delimited(spark: SparkSession, paths: Sequence[str], file_format: FileF
     are counted in the log, and the first is named. Short lines are padded with nulls, and blank ones ignored.
     """
     names, separator = column_names(spark, paths, file_format), file_format.separator
-    lines = numbered_lines(spark, paths).select("file", "number", "line")
-    if not lines.where(ends_in_quotes(F.col("line"), separator)).isEmpty():
-        lines = _with_broken_lines_joined(lines, separator, len(names))
+    columns = [f"field_{place}" for place in range(max(len(names), 1))]
+    scanned = numbered_lines(spark, paths, partial(_with_records_parsed, separator=separator, columns=columns))
+    whole, lines = scanned.where("line IS NULL"), scanned.where("line IS NOT NULL").select("file", "number", "line")
+    if not scanned.where("opens").isEmpty():
+        lines = _with_broken_lines_joined(lines, _quoted_spans(scanned), separator, len(names))
 
     fault = f"CASE WHEN fields IS NULL THEN 'bad_quoting' WHEN size(fields) > {len(names)} THEN 'too_long' END"
     header = "IF(number = 1, array_join(fields, ',', ''), NULL)"
     tally = Tally()
     records = tally.measure(
         lines.where(r"line NOT IN ('', '\r')")
-        .withColumn("fields", computed_once(_fields(F.col("line"), separator)))
+        .select("file", "number", computed_once(_fields(F.col("line"), separator)).alias("fields"))
+        .union(whole.where("number = 1").select("file", "number", F.array(columns)))
         .withColumn("fault", F.expr(fault)),
         bad_quoting=F.expr("count_if(fault = 'bad_quoting')"),
         too_long=F.expr("count_if(fault = 'too_long')"),
         first_skipped=F.expr("min(IF(fault IS NULL, NULL, struct(file, number)))"),
         headers_differ=F.expr(f"min(lower({header})) <> max(lower({header}))"),
     )
-    rows = materialize(
-        records.where("number > 1 AND fault IS NULL").select(
-            [F.get("fields", place).alias(f"field_{place}") for place in range(max(len(names), 1))]
-        )
-    )
+    mended = materialize(records.where("number > 1 AND fault IS NULL").select(_spread("fields", columns)))
     figures = tally.report("read_delimited")
     if figures["headers_differ"] or not names:
         raise InputError(f"the files at {', '.join(paths)} do not all start with the same header")
     if skipped := figures["first_skipped"]:
         count = figures["bad_quoting"] + figures["too_long"]
         log.warning("skipped %d malformed line(s), first line %d of %s", count, skipped[1], skipped[0])
-    return rows.toDF(*names)
+    return whole.where("number > 1").select(columns).union(mended).toDF(*names)
 
 
 def _fields(line: Column, separator: str) -> Column:
     return field_values(F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line), separator)
 
 
-def _with_broken_lines_joined(lines: DataFrame, separator: str, width: int) -> DataFrame:
+def _spread(fields: str, columns: Sequence[str]) -> list[Column]:
+    return [F.get(fields, place).alias(name) for place, name in enumerate(columns)]
+
+
+def _with_records_parsed(lines: DataFrame, separator: str, columns: Sequence[str]) -> DataFrame:
+    """Say whether each line ``opens`` a quoted value, and whether it ``continues`` or ``closes`` one left open before.
+
+    A line of full width that neither opens nor closes one is a record whatever surrounds it. Its values go to the
+    ``columns``, and its ``line`` becomes null.
+    """
+    line = F.col("line")
+    has_quote, continued = line.contains('"'), F.concat(F.lit('"'), line)
+    quoting = {
+        "opens": ends_in_quotes(line, separator),
+        "continues": ~has_quote | ends_in_quotes(continued, separator),
+        "closes": has_quote & is_well_quoted(F.regexp_replace(continued, r"\r\z", ""), separator),
+    }
+    is_record = rf"size(fields) = {len(columns)} AND NOT (opens OR closes) AND line NOT IN ('', '\r')"
+    return (
+        lines.withColumns(quoting)
+        .withColumn("fields", computed_once(_fields(line, separator)))
+        .withColumn("record", computed_once(F.expr(f"IF({is_record}, fields, NULL)")))
+        .withColumn("line", F.expr("IF(record IS NULL, line, NULL)"))
+        .select(*lines.columns, *quoting, *_spread("record", columns))
+    )
+
+
+def _with_broken_lines_joined(lines: DataFrame, spans: DataFrame, separator: str, width: int) -> DataFrame:
     """Join the lines of each record whose quoted values hold line breaks.
 
     Two stray quotes can look like such a value. So lines are joined only if that gives a record of full width, and
-    none of those in between is one by itself.
+    none of those in between is one by itself, as are all that are absent from ``lines``.
     """
     is_full_record = F.size(_fields(F.col("line"), separator)).eqNullSafe(width)
-    members = materialize(_line_numbers(_quoted_spans(lines, separator)).join(lines, ["file", "number"]))
-    doubtful = members.where(F.expr("number NOT IN (first, last)") & is_full_record).select(_SPAN).distinct()
+    members = materialize(_line_numbers(spans).join(lines, ["file", "number"]))
+    pieces = members.where(F.expr("number IN (first, last)") | ~is_full_record).groupBy(_SPAN).count()
+    doubtful = pieces.where("count <= last - first").select(_SPAN)
     joined = materialize(
         join_hot(members, doubtful, _SPAN, "left_anti")
         .groupBy(_SPAN)
@@ -89,26 +117,14 @@ def _with_broken_lines_joined(lines: DataFrame, separator: str, width: int) -> D
     return single.unionByName(joined.selectExpr("file", "first AS number", "line"))
 
 
-def _quoted_spans(lines: DataFrame, separator: str) -> DataFrame:
+def _quoted_spans(lines: DataFrame) -> DataFrame:
     """The ``first`` and ``last`` line of each stretch that begins with an open quote and ends properly.
 
     Most lines leave a reader in the same state, inside quotes or not, however it entered them; the others reverse
     the state. So the state before a line follows from the last line of the first kind and the reversals since. A
     line that cannot continue an open value shows its quote to have been a stray, and is read afresh.
     """
-    line = F.col("line")
-    continued = F.concat(F.lit('"'), line)
-    telling = (
-        lines.where(line.contains('"'))
-        .select(
-            "file",
-            "number",
-            ends_in_quotes(line, separator).alias("opens"),
-            ends_in_quotes(continued, separator).alias("continues"),
-            is_well_quoted(F.regexp_replace(continued, r"\r\z", ""), separator).alias("closes"),
-        )
-        .where("opens OR NOT continues")
-    )
+    telling = lines.where("opens OR NOT continues").select("file", "number", "opens", "continues", "closes")
     inside = "coalesce(settled.opens, false) <> ((reversals - coalesce(settled.reversals, 0)) % 2 = 1)"
     return (
         in_order(telling, ["file"], ["number"])

@@ -1,6 +1,6 @@
 """Text files as tables of numbered lines."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,25 +12,28 @@ from vasculum.sources.scratch import materialize
 _DATE_IN_NAME = r"(?<!\d)(?:19|20)\d\d-?\d\d-?\d\d(?:[T_-]?\d\d[:-]?\d\d(?:[:-]?\d\d)?)?(?!\d)"
 
 
-def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def numbered_lines(
+    spark: SparkSession, paths: Sequence[str], parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """Each ``line`` with its ``number`` from 1, and its ``file``, ``file_name`` and ``modified_at``.
 
     Large uncompressed files are read in blocks by many tasks. Numbers follow from the line counts of the blocks.
+    ``parse`` may change ``line`` and add columns before the lines are written down. It must keep every row.
     """
-    scanned = materialize(
-        spark.read.text(list(paths), lineSep="\n").selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_name AS file_name",
-            "_metadata.file_modification_time AS modified_at",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            "value AS line",
-        )
+    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_name AS file_name",
+        "_metadata.file_modification_time AS modified_at",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS serial",
+        "value AS line",
     )
+    scanned = materialize(parse(lines))
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file").orderBy("block"))
     blocks = materialize(scanned.groupBy("file", "block").agg((lines_so_far - F.max("serial")).alias("shift")))
+    contents = scanned.drop("file", "file_name", "modified_at", "block", "serial").columns
     return join_hot(scanned, blocks, ["file", "block"]).selectExpr(
-        "file", "file_name", "modified_at", "serial + shift AS number", "line"
+        "file", "file_name", "modified_at", "serial + shift AS number", *contents
     )
 
 
