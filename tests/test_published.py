@@ -5,7 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, physical_plan, run_sql, session_settings
+from tests.support import assert_same_rows, physical_plan, planned_shuffles, rows_of, run_sql, session_settings
 from vasculum.jobs import answers, answers_sql, exports, lookups, maps, matching, search, trips
 from vasculum.jobs.publishing import build_linked_tables
 from vasculum.operators import search as search_operators
@@ -71,6 +71,16 @@ def test_the_word_of_a_single_search_reaches_the_scan(spark, built, tmp_path, mo
     assert "EqualTo(token,rio)" in plan and re.search(r"PartitionFilters: \[.*source#\d+ = occ", plan)
 
 
+def test_a_long_log_of_few_words_does_not_shuffle_the_index(spark):
+    index = spark.range(50_000).selectExpr("'w' || id % 25000 AS token", "id AS row_id")
+    requests = spark.range(50_000).selectExpr("id AS request_id", "'w' || id % 2 AS query_text")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), planned_shuffles() as shuffles:
+        found = search_operators.search(index, requests)
+
+    assert shuffles and not any("row_id" in columns for columns in shuffles)
+    assert rows_of(found) == [("w0", 0), ("w0", 25_000), ("w1", 1), ("w1", 25_001)]
+
+
 def test_the_request_log_is_answered_without_the_raw_inputs(spark, awkward_tables, only_requests, built, tmp_path):
     summaries = answers.answer_request_log(spark, only_requests, built=str(built), output=str(tmp_path))
     assert_same_rows(summaries, run_sql(awkward_tables, answers_sql.ANSWER_SUMMARIES))

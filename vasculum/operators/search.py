@@ -56,7 +56,9 @@ def search(index: DataFrame, requests: DataFrame) -> DataFrame:
     queries = requests.groupBy("query_text").agg(F.expr("min(request_id) AS query"))
     split = queries.withColumn("words", computed_once(F.array_distinct(tokens("query_text"))))
     terms = split.selectExpr("query", "query_text", "size(words) AS needed", "explode(words) AS token")
-    hits = materialize(join_salted(index.select("token", "row_id"), terms.select("token").distinct(), "token"))
+    # Even a long log has few distinct words. Once Spark sees their true size, it need not shuffle the index.
+    sought = materialize(terms.select("token").distinct())
+    hits = materialize(join_salted(index.select("token", "row_id"), sought, "token"))
 
     one_word = join_hot(hits, terms.where("needed = 1"), "token")
     several_words = join_hot(_rows_with_all_words(hits, terms.where("needed > 1").drop("query_text")), queries, "query")

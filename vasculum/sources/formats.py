@@ -53,7 +53,7 @@ class FileFormat:
         rows.write.save(path, self.name, partitionBy=list(partition_by), **options)
 
 
-PARQUET = FileFormat()
+PARQUET = FileFormat(compression="zstd")
 TSV = FileFormat("\t")
 CSV = FileFormat(",")
 GZIP_TSV = FileFormat("\t", "gzip")
