@@ -21,7 +21,7 @@ from vasculum.operators.attribution import trip_claims
 from vasculum.operators.claims import verify_claims
 from vasculum.operators.reconcile import KeyIndex
 from vasculum.scaling.intervals import join_contained
-from vasculum.scaling.joins import join_hot, join_salted
+from vasculum.scaling.joins import join_hot, join_salted, sieved_for
 from vasculum.scaling.ordered import Running, first_rows, in_order, with_nearest
 
 GROUPS = ["hot"] * 6 + ["a", "m", "z", None]
@@ -120,6 +120,15 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, no_help_with_skew, h
     assert_same_rows(join_salted(rows, other, "key", how), rows.join(other, "key", how))
 
 
+def test_a_sieve_keeps_every_wanted_row_and_few_others_without_moving_them(spark, no_help_with_skew):
+    rows = spark.range(50_000).selectExpr("nullif(id, 7) AS key", "spark_partition_id() AS task")
+    wanted = spark.range(0, 60_000, 20).selectExpr("nullif(int(id), 0) AS key")
+    kept = rows_of(sieved_for(rows, wanted).withColumn("task_now", F.spark_partition_id()))
+
+    assert {key for key, _, _ in kept} >= set(range(20, 50_000, 20)) and len(kept) < 2_600
+    assert all(task == task_now for _, task, task_now in kept)
+
+
 def test_no_task_holds_a_whole_hot_person_or_trip(spark, no_help_with_skew):
     hot = "IF(id % 3 = 0, 0, id % 500 + 1)"
     numbers = spark.range(30_000)

@@ -17,7 +17,7 @@ from vasculum.plans.collection import Collection
 from vasculum.plans.concurrency import run_together
 from vasculum.plans.linked_tables import TRIP_PEOPLE, VERIFIED, BuiltTable, draft_tables
 from vasculum.plans.merged import MergedTable
-from vasculum.scaling.joins import join_hot
+from vasculum.scaling.joins import join_hot, sieved_for
 from vasculum.sources.scratch import materialize
 from vasculum.sources.stored import StoredTable
 
@@ -69,7 +69,7 @@ def _values(column: str, one: DataFrame, other: DataFrame) -> DataFrame:
 
 
 def _among(rows: DataFrame, values: DataFrame) -> DataFrame:
-    return join_hot(rows, values, values.columns, "left_semi").select(*map(quoted, rows.columns))
+    return join_hot(sieved_for(rows, values), values, values.columns, "left_semi").select(*map(quoted, rows.columns))
 
 
 def _one_each(rows: DataFrame, values: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from vasculum.operators.quality import dangling_references
 from vasculum.plans.collection import Collection
 from vasculum.plans.concurrency import run_together
 from vasculum.reporting import log
-from vasculum.scaling.joins import join_hot, join_in_ranges, join_salted
+from vasculum.scaling.joins import join_hot, join_in_ranges, join_salted, sieved_for
 from vasculum.sources.stored import StoredTable, Version, in_ranges
 
 VERIFIED = "verified_claims"
@@ -116,7 +116,8 @@ class BuiltTable:
         def published(side: DataFrame, name: str) -> DataFrame:
             return side.where("key_status = 'ok'").select(key, F.struct(*map(quoted, columns)).alias(name))
 
-        paired = published(rows.join(amended, key, "left_semi"), "old").join(published(amended, "new"), key, "full")
+        replaced = sieved_for(rows, amended.select(key)).join(amended, key, "left_semi")
+        paired = published(replaced, "old").join(published(amended, "new"), key, "full")
         old, new = F.col("old"), F.col("new")
         differing = F.array([F.when(~old[column].eqNullSafe(new[column]), column) for column in columns])
         return paired.where(~old.eqNullSafe(new)).select(

@@ -10,6 +10,7 @@ from vasculum.sources.scratch import materialize
 from vasculum.sources.stored import in_ranges
 
 _MOST_LITERALS = 100
+_BITMAP_WORDS = 1 << 20
 
 
 def join_hot(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -73,6 +74,21 @@ def pruned_for(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows if len(values) > _MOST_LITERALS else rows.where(F.col(wanted.columns[0]).isin(values))
 
 
+def sieved_for(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Prepare wide rows for a join to the one column of ``wanted``, so that few of those without a match are shuffled.
+
+    If the values are too many to broadcast, a bitmap of their hashes is broadcast instead, whose size is bounded.
+    It keeps every row with a match and a few others, which the join then discards.
+    """
+    if _will_be_broadcast(wanted):
+        return rows
+    key_hash = f"xxhash64(string({quoted(wanted.columns[0])}))"
+    word = F.expr(f"pmod(shiftright({key_hash}, 6), {_BITMAP_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int({key_hash} & 63))")
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return rows.join(bitmap, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def _will_be_broadcast(rows: DataFrame) -> bool:
     estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimated_bytes)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
