@@ -97,3 +97,11 @@ def test_a_long_chain_needs_few_steps(spark, monkeypatch):
 
     assert_nearest_labels(spark, chain + twigs, [("c0", 1, "left"), ("c400", 1, "right")])
     assert 0 < paths._advance_frontier.call_count <= math.log(len(chain), 1.5) + 3
+
+
+def test_separate_groups_at_many_distances_need_few_steps(spark, monkeypatch):
+    monkeypatch.setattr(paths, "_advance_frontier", Mock(wraps=paths._advance_frontier))
+    pairs = [(f"a{n}", f"b{n}", n + 1) for n in range(12)]
+
+    assert_nearest_labels(spark, pairs, [(f"a{n}", 1, f"label {n}") for n in range(12)])
+    assert 0 < paths._advance_frontier.call_count <= 2

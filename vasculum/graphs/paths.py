@@ -67,10 +67,12 @@ def _advance_frontier(graph: DataFrame, least: int | None) -> tuple[DataFrame, D
 def _bypass_chain_nodes(graph: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """The rows of some nodes with at most two arcs, and the graph with their arcs and offers led past them.
 
-    A node is chosen if it ranks below its neighbours in a random order, so no two chosen nodes are adjacent.
+    A node is chosen if it ranks below its neighbours in a random order, so no two chosen nodes are adjacent. One
+    that has only offers left is always chosen, or else each distinct distance among such nodes would cost a step.
     """
-    is_chosen = F.expr(f"count(*) <= 2 AND xxhash64({seed}, node) < min(xxhash64({seed}, target)) AS chosen")
-    chosen = graph.where("target IS NOT NULL").groupBy("node").agg(is_chosen).where("chosen").select("node")
+    ranks_lowest = f"bool_and(target IS NULL OR xxhash64({seed}, node) < xxhash64({seed}, target))"
+    is_chosen = F.expr(f"count(target) <= 2 AND {ranks_lowest} AS chosen")
+    chosen = graph.groupBy("node").agg(is_chosen).where("chosen").select("node")
     removed = materialize(join_hot(graph, chosen, "node"))
 
     exits = removed.where("target IS NOT NULL").selectExpr("node", "target AS exit", "distance AS length")
@@ -79,22 +81,38 @@ def _bypass_chain_nodes(graph: DataFrame, seed: int) -> tuple[DataFrame, DataFra
         .where("target IS DISTINCT FROM exit")
         .selectExpr("exit AS node", "target", "distance + length AS distance", "via")
     )
-    kept = join_hot(graph, exits.select("node"), "node", "left_anti")
+    kept = join_hot(graph, removed.select("node").distinct(), "node", "left_anti")
     kept = join_hot(kept, exits.selectExpr("node AS target"), "target", "left_anti")
     shortened = kept.unionByName(shortcuts).groupBy("node", "target", "via").agg(F.min("distance").alias("distance"))
     return removed, materialize(shortened)
 
 
 def _with_bypassed(settled: list[DataFrame], bypassed: list[DataFrame]) -> DataFrame:
-    """All ways: the settled ones, and those to the bypassed nodes, worked out from their neighbours last to first."""
+    """All ways: the settled ones, and those to the bypassed nodes, worked out from their neighbours last to first.
+
+    The settled ways are looked up once for all steps, so each step meets only the few nodes bypassed after it.
+    """
     ways = materialize(reduce(DataFrame.union, settled))
-    for removed in reversed(bypassed):
-        offers = (
-            join_hot(removed, handed_on(ways).toDF("target", "so_far", "onward"), "target", "left")
-            .selectExpr("node", "distance + coalesce(so_far, 0) AS distance", "coalesce(onward, via) AS via")
-            .where("via IS NOT NULL")
-            .distinct()
-        )
+    if not bypassed:
+        return ways
+    steps = (removed.withColumn("step", F.lit(step)) for step, removed in enumerate(bypassed))
+    anchored = materialize(_offered_through(reduce(DataFrame.union, steps), ways))
+    later = ways.limit(0)
+    for step in reversed(range(len(bypassed))):
+        removed = anchored.where(F.col("step") == step)
+        offers = _offered_through(removed, later).where("target IS NULL").select(_WAY).distinct()
         least = offers.groupBy("node").agg(F.min("distance").alias("distance"))
-        ways = ways.union(materialize(join_hot(offers, least, ["node", "distance"])))
-    return ways
+        later = later.union(materialize(join_hot(offers, least, ["node", "distance"])))
+    return ways.union(later)
+
+
+def _offered_through(graph: DataFrame, ways: DataFrame) -> DataFrame:
+    """Turn each arc whose target has ``ways`` into an offer to its node."""
+    arcs = graph.where("target IS NOT NULL")
+    joined = join_hot(arcs, handed_on(ways).toDF("target", "so_far", "onward"), "target", "left")
+    offered = {
+        "target": F.expr("IF(onward IS NULL, target, NULL)"),
+        "distance": F.expr("distance + coalesce(so_far, 0)"),
+        "via": F.expr("coalesce(onward, via)"),
+    }
+    return joined.withColumns(offered).select(graph.columns).union(graph.where("target IS NULL"))
