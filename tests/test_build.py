@@ -145,3 +145,14 @@ def test_editions_are_judged_stored_and_rebuilt_apart(spark, tables, tmp_path):
     add_file(tables, "occurrences", [sheet(7, 2, "NA")])
     build_country_editions(spark, tables, output=str(output))
     assert published("NA", "occ", "gbifid") == [(2,), (5,), (7,)]
+
+
+def test_the_specimens_of_a_country_are_written_together(spark, tables, tmp_path, many_partitions):
+    countries = ["XA", "XB", "XC", "XD", "NA", "x/y"]
+    add_file(tables, "occurrences", [sheet(gbifid, 1, countries[gbifid % 6]) for gbifid in range(100, 700)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "4"}):
+        build_country_editions(spark, tables, output=f"{tmp_path}/editions")
+
+    written = list(tmp_path.glob("editions/all/occ/v*/*/*.parquet"))
+    assert len(countries) <= len(written) < len(countries) + 4
+    assert open_edition(spark, f"{tmp_path}/editions", "XB").published("occ").count() == 100

@@ -16,7 +16,7 @@ from vasculum.columns import SURNAME, TRIP
 from vasculum.operators.cleaning import clustered_rows, real_trip
 from vasculum.plans.collection import Collection
 from vasculum.plans.concurrency import run_together
-from vasculum.plans.linked_tables import TABLES, VERIFIED, LinkedTables, check_inputs, draft_tables
+from vasculum.plans.linked_tables import TABLES, VERIFIED, LinkedTables, check_inputs, draft_tables, specimens_in_ranges
 from vasculum.scaling.joins import join_hot
 from vasculum.sources.scratch import materialize
 from vasculum.sources.stored import StoredTable
@@ -35,6 +35,7 @@ def build_editions(collection: Collection, folder: str, country: str | None = No
     visited = clustered_rows(specimens).select(TRIP, COUNTRY).distinct()
     verified = materialize(collection.verified_on(specimens.select("gbifid", TRIP, SURNAME, COUNTRY)))
     drafts = draft_tables(collection, specimens, join_hot(collection.summaries, visited, TRIP), verified, [COUNTRY])
+    drafts["occ"] = specimens_in_ranges(specimens, verified, [COUNTRY])
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
         filed = rows.withColumn(_SUBFOLDER, _subfolder(F.col(COUNTRY)))
