@@ -5,10 +5,20 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, physical_plan, planned_shuffles, rows_of, run_sql, session_settings
+from tests.support import (
+    assert_same_rows,
+    physical_plan,
+    planned_shuffles,
+    rows_of,
+    run_sql,
+    session_settings,
+    specimen,
+    write_tables,
+)
 from vasculum.jobs import answers, answers_sql, exports, lookups, maps, matching, search, trips
 from vasculum.jobs.publishing import build_linked_tables
 from vasculum.operators import search as search_operators
+from vasculum.sources import stored
 from vasculum.sources.exports import fetch_trip_export
 from vasculum.sources.stored import StoredTable
 
@@ -71,6 +81,17 @@ def test_the_word_of_a_single_search_reaches_the_scan(spark, built, tmp_path, mo
     assert "EqualTo(token,rio)" in plan and re.search(r"PartitionFilters: \[.*source#\d+ = occ", plan)
 
 
+def test_a_larger_index_is_sorted_in_more_ranges_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "VALUES_PER_RANGE", 2_000)
+    sheets = [specimen(gbifid, locality=f"upper ridge n{gbifid}") for gbifid in range(3_000)]
+    tables = write_tables(tmp_path / "inputs", occurrences=sheets)
+    vocabulary = search.build_search_index(spark, tables, output=f"{tmp_path}/index")
+
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("index/v*/*/*.parquet")]
+    assert sum(sizes) == 9_000 and max(sizes) < 800
+    assert rows_of(vocabulary.where("token = 'ridge'")) == [("occ", "ridge", 3_000, 3_000)]
+
+
 def test_a_long_log_of_few_words_does_not_shuffle_the_index(spark):
     index = spark.range(50_000).selectExpr("'w' || id % 25000 AS token", "id AS row_id")
     requests = spark.range(50_000).selectExpr("id AS request_id", "'w' || id % 2 AS query_text")

@@ -23,7 +23,9 @@ def build_search_index(
     specimens = search.postings(collection.occurrences, "gbifid", search.SPECIMEN_TEXTS)
     trips = search.postings(collection.trips, TRIP, search.TRIP_TEXTS)
     index = specimens.selectExpr("'occ' AS source", "*").union(trips.selectExpr("'cluster'", "*"))
-    ordered = in_ranges(index, "source", "token", "row_id")
+    words = search.expected_words(collection.occurrences, search.SPECIMEN_TEXTS)
+    words += search.expected_words(collection.trips, search.TRIP_TEXTS)
+    ordered = in_ranges(index, "source", "token", "row_id", expected_rows=words)
     return search.vocabulary(StoredTable(spark, output).replace(ordered, partition_by=["source"]))
 
 

@@ -13,6 +13,8 @@ from vasculum.sources.scratch import materialize
 SPECIMEN_TEXTS = ("locality", "recordedby")
 TRIP_TEXTS = ("habitat", "itinerary", "collecting_areas")
 
+_BYTES_PER_WORD = 5
+
 
 def word_rows(rows: DataFrame, id_column: str, texts: Sequence[str]) -> DataFrame:
     """One ``token`` and ``row_id`` for each distinct word in the texts of a row."""
@@ -35,6 +37,12 @@ def postings(rows: DataFrame, id_column: str, texts: Sequence[str]) -> DataFrame
     )
 
 
+def expected_words(rows: DataFrame, texts: Sequence[str]) -> int:
+    """About how many words the texts hold, judging by their length. It serves only to divide work."""
+    [length] = rows.agg(F.sum(F.octet_length(F.concat_ws(" ", *texts)))).first()
+    return (length or 0) // _BYTES_PER_WORD
+
+
 def vocabulary(index: DataFrame) -> DataFrame:
     """For each source and word of an index, the rows that hold it and its mentions."""
     return index.groupBy("source", "token").agg(

@@ -56,8 +56,10 @@ class PublishedCollection(Collection):
         stamp = BuiltTable(self.spark, self._folder, name).state
         if index.has_stamp(stamp):
             return index.read()
-        words = search.word_rows(self._published(name), TABLES[name].key, _SEARCHED_TEXTS[name])
-        return index.replace(in_ranges(words, "token", "row_id"), stamp=stamp)
+        rows, texts = self._published(name), _SEARCHED_TEXTS[name]
+        words = search.word_rows(rows, TABLES[name].key, texts)
+        ordered = in_ranges(words, "token", "row_id", expected_rows=search.expected_words(rows, texts))
+        return index.replace(ordered, stamp=stamp)
 
 
 def open_collection(spark: SparkSession, source: Source, built: str | None) -> Collection:
