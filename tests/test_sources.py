@@ -56,6 +56,14 @@ def test_random_runs_of_special_characters_survive(spark):
     assert_same_rows(store(rows, None, TSV), rows)
 
 
+def test_a_large_delimited_result_of_one_task_is_read_back_by_several(spark):
+    empty = [f"string(NULL) AS empty_{place}" for place in range(48)]
+    rows = store(spark.range(0, 100_000, 1, 1).selectExpr("id", r"'two\nlines' AS text", *empty), None, TSV)
+
+    shares = rows.where(F.col("text") == "two\nlines").groupBy(F.spark_partition_id()).count()
+    assert rows_of(shares, "count") == [(20_000,), (80_000,)]
+
+
 def test_long_lines_are_skipped_and_short_ones_padded(spark, tmp_path, reported):
     path = tmp_path / "rows.tsv"
     path.write_text('a\tb\tc\n1\tx\tNA\n2\t"x\ty"\n3\tx\ty\tz\n4\tx\ty\t\n5\t6" tall\t\n')

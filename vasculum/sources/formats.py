@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 # noncharacter, which no text holds, so only an unquoted empty field is null and 'NA' stays a country.
 _NO_SUCH_TEXT = chr(0xFFFF) * 2
 
+# Values may hold line breaks, so one task has to read a whole delimited file. This bounds its rows times columns.
+_VALUES_PER_FILE = 4_000_000
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -47,8 +50,12 @@ class FileFormat:
         return spark.read.load(list(paths), self.name, schema, ignoreInvalidPartitionPaths=True, **self.read_options)
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-        """Write rows to a new folder: one file per task, or more to keep within ``rows_per_file``."""
-        optional = {"compression": self.compression, "maxRecordsPerFile": self.rows_per_file}
+        """Write rows to a new folder: one file per task, or more to keep within ``rows_per_file``.
+
+        Delimited files are of bounded size even without that setting.
+        """
+        usual = _VALUES_PER_FILE // len(rows.columns) if self.separator else None
+        optional = {"compression": self.compression, "maxRecordsPerFile": self.rows_per_file or usual}
         options = self._dialect | {name: value for name, value in optional.items() if value}
         rows.write.save(path, self.name, partitionBy=list(partition_by), **options)
 
